@@ -110,7 +110,7 @@ def _kpss(values: str) -> str:
         walk=vectors.running_total("e", "0D"),
         variance=f"{vectors.dot('e', 'e')} + {covariances}",
     )
-    return vectors.let(f"if(array_min(v) < array_max(v), {statistic}, NULL)", v=values)
+    return vectors.let(f"if(array_min(v) < array_max(v), nanvl({statistic}, NULL), NULL)", v=values)
 
 
 def _search(values: np.ndarray, order: tuple[int, int] | None = None) -> dict[str, np.ndarray]:

@@ -1,7 +1,7 @@
-"""Measuring forecasts against what was sold.
+"""Letting the models forecast months whose demand is known.
 
-A *backtest* has one row per item, model and test month, with ``step``, ``forecast`` and ``actual``.
-Everything here stays within an item, so it runs without a shuffle on series packed by item.
+``hold_out`` splits a series into training ``pieces`` and ``actuals``. With a forecast column per
+model added, that is a table of *predictions*: still one row per item, so nothing here shuffles.
 """
 
 from __future__ import annotations
@@ -9,17 +9,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockcast.functions import vectors
-from stockcast.functions.months import calendar_parts
-from stockcast.functions.numbers import round_half_even
 from stockcast.models import MODELS, Model, holt_winters
 from stockcast.models.linear import linear_trend_forecast
 from stockcast.settings import MONTHS_PER_YEAR, Weights
 
-METRICS = ("mad", "mse", "mape")
-
 
 def temporal_split(
     monthly: DataFrame, test_size: float = 0.2, future: int = MONTHS_PER_YEAR
@@ -34,7 +29,7 @@ def temporal_split(
         "row_number() OVER (PARTITION BY item ORDER BY year_month) AS position",
         "int(count(*) OVER (PARTITION BY item)) AS length",
     )
-    # The share is a decimal: as doubles, 0.2 times 15 is a little more than 3.
+    # The share is a decimal, because a product of doubles can land just above a whole number.
     extended = counted.selectExpr(
         "*",
         f"length - int(ceil(length * {test_size}BD)) AS train",
@@ -43,10 +38,9 @@ def temporal_split(
     return extended.selectExpr(
         "item",
         "add_months(year_month, ahead) AS year_month",
-        "CASE WHEN ahead > 0 THEN 'future' WHEN position > train THEN 'test' ELSE 'train' END AS role",
-        "CASE WHEN ahead > 0 THEN ahead WHEN position > train THEN position - train "
-        "ELSE position END AS step",
-        "if(ahead = 0, pieces, NULL) AS pieces",
+        "if(ahead > 0, 'future', if(position > train, 'test', 'train')) AS role",
+        "if(ahead > 0, ahead, if(position > train, position - train, position)) AS step",
+        "if(ahead > 0, NULL, pieces) AS pieces",
     )
 
 
@@ -68,144 +62,91 @@ def run_models(
     return series
 
 
-def align_actuals(predicted: DataFrame, models: Iterable[str] = MODELS, *kept: str) -> DataFrame:
-    """Turn held-out series with one forecast column per model into a backtest."""
-    pairs = ", ".join(f"struct('{name}' AS model, get({name}, offset) AS forecast)" for name in models)
-    months = predicted.selectExpr(
-        "*",
-        "add_months(first_month, size(pieces)) AS test_start",
-        "posexplode_outer(actuals) AS (offset, actual)",
-    )
-    return months.selectExpr(
-        "item",
-        "add_months(test_start, offset) AS year_month",
-        "offset + 1 AS step",
-        f"inline(array({pairs}))",
-        "actual",
-        *kept,
-    )
-
-
-def holdout_backtest(
+def holdout_predictions(
     series: DataFrame, models: Mapping[str, Model] = MODELS, months: int = MONTHS_PER_YEAR
 ) -> DataFrame:
     """Train every model without the last ``months`` and let it forecast them."""
-    return align_actuals(run_models(hold_out(series, months), models, months), models)
+    return run_models(hold_out(series, months), models, months)
 
 
-def fit_all_models(series: DataFrame, in_sample: bool = True) -> DataFrame:
-    """Everything that a monthly run fits, in one stage and one row per item.
+def with_seasonal_fit(series: DataFrame) -> DataFrame:
+    """Learn the seasonal model on the full history, and add two arrays of twelve values.
 
-    The result is ``hold_out`` of the last year with a column of test values per model, plus
-    ``next_year``, the seasonal model's forecast from the full history. With ``in_sample``, the
-    seasonal model's test values are the one-step values of that same fit, which flatters it.
+    ``next_year`` is its forecast. ``in_sample`` are its one-step values for the last year, which
+    look better than a forecast because the model has been trained on them.
     """
-    seasonal = holt_winters.extend_season(holt_winters.holt_winters_fit(series))
-    columns, models = ["forecast AS next_year"], dict(MODELS)
-    if in_sample:
-        seasonal = holt_winters.holt_winters_fitted(seasonal)
-        columns.append(f"{vectors.take_last('fitted', MONTHS_PER_YEAR)} AS holt_winters")
-        del models["holt_winters"]
-    return run_models(hold_out(seasonal.selectExpr(*series.columns, *columns)), models)
-
-
-def forecast_errors(backtest: DataFrame, places: int | None = 2) -> DataFrame:
-    """Round the forecast and add its errors. A month with no demand has a ``pct_error`` of 0."""
-    if places is not None:
-        backtest = backtest.withColumn("forecast", round_half_even(F.col("forecast"), places))
-    return backtest.selectExpr("*", "abs(actual - forecast) AS abs_error").selectExpr(
-        "*",
-        "abs_error * abs_error AS squared_error",
-        "if(actual = 0, 0D, try_divide(100 * abs_error, abs(actual))) AS pct_error",
+    fit = holt_winters.holt_winters_fit(series)
+    return holt_winters.extend_season(holt_winters.holt_winters_fitted(fit)).selectExpr(
+        *series.columns,
+        "forecast AS next_year",
+        f"{vectors.take_last('fitted', MONTHS_PER_YEAR)} AS in_sample",
     )
 
 
-def forecast_metrics(backtest: DataFrame, *kept: str) -> DataFrame:
-    """Mean absolute, squared and percentage error per item and model, to 2 places.
+def published_predictions(series: DataFrame, in_sample: bool = True) -> DataFrame:
+    """Everything that a monthly run fits: the predictions of all models, and ``next_year``.
 
-    Months without demand stay in every mean, and a ``mape`` that rounds to 0 becomes null.
+    With ``in_sample``, the seasonal model is not trained a second time without the test year.
     """
-    # Means of two-place errors often end in exactly 5. Summed as whole hundredths they are exact,
-    # so such a half goes to the even digit whatever the order of the rows.
-    errors = forecast_errors(backtest).selectExpr("*", "rint(abs_error * 1e6) / 1e4 AS hundredths")
-    return errors.groupBy("item", "model", *kept).agg(
-        F.expr("rint(avg(hundredths)) / 100 AS mad"),
-        F.expr("rint(try_divide(sum(hundredths * hundredths), count(hundredths) * 100)) / 100 AS mse"),
-        F.expr("nullif(rint(avg(pct_error) * 100), 0) / 100 AS mape"),
-        F.expr("int(count_if(actual = 0)) AS zero_actuals"),
-    )
-
-
-def pivot_backtest(backtest: DataFrame, models: Iterable[str] = MODELS) -> DataFrame:
-    """One row per item and test month: each model's value and the ``actual``, to 2 places."""
-    months = _as_published(backtest).groupBy("item", *calendar_parts("year_month"), "actual")
-    wide = months.pivot("model", list(models)).max("forecast")
-    return wide.select("item", "year", "month", *models, "actual")
-
-
-def pivot_metrics(metrics: DataFrame, models: Iterable[str] = MODELS) -> DataFrame:
-    """One row per item, with a ``<model>_<metric>`` column for each model and error measure."""
-    by_model = metrics.groupBy("item").pivot("model", list(models))
-    return by_model.agg(*(F.expr(f"max({metric}) AS {metric}") for metric in METRICS))
-
+    fitted = with_seasonal_fit(series)
+    if not in_sample:
+        return holdout_predictions(fitted.drop("in_sample"))
+    others = {name: model for name, model in MODELS.items() if name != "holt_winters"}
+    return holdout_predictions(fitted.withColumnRenamed("in_sample", "holt_winters"), others)
 
-def metrics_report(backtest: DataFrame) -> DataFrame:
-    """The error measures that a reader would get from the rounded rows of ``pivot_backtest``."""
-    return pivot_metrics(forecast_metrics(_as_published(backtest)))
 
-
-def stack_backtest(panel: DataFrame, backtest: DataFrame) -> DataFrame:
-    """The rows behind the backtest charts: the history as model ``actual``, then the test values."""
-    history = panel.selectExpr(
-        "item", "'actual' AS model", "year_month", "pieces AS value", "pieces AS actual"
-    )
-    tested = backtest.selectExpr("item", "model", "year_month", "forecast AS value", "actual")
-    return history.unionByName(tested)
-
-
-def in_sample_gap(series: DataFrame) -> DataFrame:
-    """How much better the seasonal model scores on the last year when it was trained on it."""
-    fitted = holt_winters.holt_winters_fitted(holt_winters.holt_winters_fit(series)).selectExpr(
-        *series.columns, f"{vectors.take_last('fitted', MONTHS_PER_YEAR)} AS mad_in_sample"
-    )
-    both = run_models(hold_out(fitted), {"mad_holdout": holt_winters.holt_winters_forecast})
-    both = both.selectExpr("*", f"{vectors.total('actuals')} AS test_pieces")
-    protocols = ["mad_in_sample", "mad_holdout"]
-    scores = forecast_metrics(align_actuals(both, protocols, "test_pieces"), "test_pieces")
-    wide = scores.groupBy("item", "test_pieces").pivot("model", protocols).max("mad")
-    return wide.withColumn("gap", round_half_even(F.expr("mad_holdout - mad_in_sample"), 2))
-
-
-def rolling_origin_backtest(
+def rolling_predictions(
     series: DataFrame, weights: Weights = Weights(), origins: int = 24, steps: int = MONTHS_PER_YEAR
 ) -> DataFrame:
-    """Forecast from each of the last ``origins`` months, and average the errors per model and step.
+    """The ``holt_winters`` and ``linear_trend`` predictions from each of the last ``origins`` months.
 
     The seasonal model is smoothed once per item: under fixed weights, its state after a month is
     what a refit up to that month would give.
     """
-    states = vectors.let(f"slice(reverse(states), 2, {origins})", states=holt_winters.ALL_STATES)
+    states = f"slice(reverse({holt_winters.ALL_STATES}), 2, {origins})"
     from_origin = holt_winters.holt_winters_fit(series, weights).selectExpr(
         "item", "first_month", "pieces", f"posexplode({states}) AS (back, state)"
     )
-    seasonal = vectors.for_steps(steps, holt_winters.project("state", "step"))
     # An earlier origin would be started from months that it is supposed not to know.
-    trained = hold_out(from_origin, "(back + 1)").where(f"size(pieces) >= {holt_winters.MIN_MONTHS}")
-    predicted = run_models(
-        trained.withColumns({"holt_winters": F.expr(seasonal), "actuals": F.slice("actuals", 1, steps)}),
-        {"linear_trend": linear_trend_forecast},
-        steps,
+    started = f"size(pieces) >= {holt_winters.MIN_MONTHS}"
+    trained = hold_out(from_origin, "(back + 1)").where(started)
+    seasonal = trained.selectExpr(
+        "* EXCEPT (actuals)",
+        f"slice(actuals, 1, {steps}) AS actuals",
+        f"{vectors.for_steps(steps, holt_winters.project('state', 'step'))} AS holt_winters",
+    )
+    return run_models(seasonal, {"linear_trend": linear_trend_forecast}, steps)
+
+
+def held_out_months(predictions: DataFrame, models: Iterable[str] = MODELS) -> DataFrame:
+    """One row per item and held-out month, with its ``step``, a column per model and ``actual``."""
+    months = predictions.selectExpr(
+        "item",
+        "add_months(first_month, size(pieces)) AS test_start",
+        "posexplode_outer(actuals) AS (offset, actual)",
+        *models,
     )
-    errors = forecast_errors(align_actuals(predicted, ["holt_winters", "linear_trend"]), places=None)
-    return errors.groupBy("item", "model", "step").agg(
-        F.expr("int(count(*)) AS origins"),
-        F.expr("avg(abs_error) AS mad"),
-        F.expr("avg(squared_error) AS mse"),
-        F.expr("avg(pct_error) AS mape"),
+    return months.selectExpr(
+        "item", "add_months(test_start, offset) AS year_month", "offset + 1 AS step", *models, "actual"
     )
 
 
-def _as_published(backtest: DataFrame) -> DataFrame:
-    return backtest.withColumns(
-        {name: round_half_even(F.col(name), 2) for name in ("forecast", "actual")}
+def align_actuals(predictions: DataFrame, models: Iterable[str] = MODELS) -> DataFrame:
+    """One row per item, held-out month and ``model``, with its ``forecast`` and the ``actual``."""
+    values = ", ".join(f"'{name}', {name}" for name in models)
+    return held_out_months(predictions, models).selectExpr(
+        "item",
+        "year_month",
+        "step",
+        f"explode(map({values})) AS (model, forecast)",
+        "actual",
     )
+
+
+def stack_backtest(panel: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The rows behind the backtest charts: the history as model ``actual``, then the test values."""
+    history = panel.selectExpr(
+        "item", "'actual' AS model", "year_month", "pieces AS value", "pieces AS actual"
+    )
+    tested = align_actuals(predictions).withColumnRenamed("forecast", "value").drop("step")
+    return history.unionByName(tested)

@@ -13,9 +13,11 @@ from stockcast.functions.months import month_label
 from stockcast.functions.numbers import total_amount, total_pieces, whole_number
 from stockcast.models import MODELS, Model
 from stockcast.models.holt_winters import MIN_MONTHS, holt_winters_forecast
-from stockcast.operators.backtest import forecast_metrics, hold_out, holdout_backtest, run_models
+from stockcast.operators.backtest import hold_out, holdout_predictions, run_models
 from stockcast.operators.panel import month_spine, unpack_series
 from stockcast.operators.pricing import attach_prices
+from stockcast.operators.relational import evaluate_once
+from stockcast.operators.scoring import with_scores
 from stockcast.settings import Calendar, Weights
 
 
@@ -37,10 +39,11 @@ def forecast_column(month: date) -> str:
     return f"m{month:%Y_%m}"
 
 
-def pivot_forecast(horizon: DataFrame, months: Sequence[date]) -> DataFrame:
-    """The planners' sheet: one row per item, and its whole pieces in a column per month."""
-    wide = horizon.groupBy("item").pivot("year_month", [str(month) for month in months]).max("pieces")
-    return wide.toDF("item", *map(forecast_column, months))
+def pivot_forecast(forecasted: DataFrame, months: Sequence[date]) -> DataFrame:
+    """The planners' sheet: one row per item, with its whole pieces for each of the next ``months``."""
+    whole = evaluate_once(forecasted, whole="transform(forecast, value -> bigint(rint(value)))")
+    columns = (f"get(whole, {at}) AS {forecast_column(month)}" for at, month in enumerate(months))
+    return whole.selectExpr("item", *columns)
 
 
 def tag_series(monthly: DataFrame, kind: str) -> DataFrame:
@@ -85,14 +88,11 @@ def forecast_from_first_sale(series: DataFrame, weights: Weights | None = None)
 
 def best_model_forecast(series: DataFrame, models: Mapping[str, Model] = MODELS) -> DataFrame:
     """Forecast each item with the ``model`` that had the lowest ``mad`` on its held-out year."""
-    winners = (
-        forecast_metrics(holdout_backtest(series, models))
-        .groupBy("item")
-        .agg(F.expr("min(struct(mad, model)) FILTER (WHERE mad IS NOT NULL) AS best"))
-        .select("item", "best.*")
+    ranking = """transform(map_entries(map_filter(scores, (name, score) -> score.mad IS NOT NULL)),
+        entry -> struct(entry.value.mad, entry.key AS model))"""
+    chosen = with_scores(holdout_predictions(series, models), models).selectExpr(
+        "item", "first_month", "pieces || actuals AS history", f"inline(array(array_min({ranking})))"
     )
-    # Both sides are partitioned by item already, so the join needs no shuffle and no broadcast.
-    chosen = series.withColumnRenamed("pieces", "history").join(winners.hint("merge"), "item")
     for name, model in models.items():
         # A model sees only the series it won, so each item is refitted once.
         own = chosen.withColumn("pieces", F.expr(f"if(model = '{name}', history, NULL)"))
@@ -106,16 +106,21 @@ def best_model_forecast(series: DataFrame, models: Mapping[str, Model] = MODELS)
 
 def forecast_tracking(series: DataFrame, until: Column) -> DataFrame:
     """Forecast the last year of each series from the years before, and compare up to ``until``."""
-    horizon = forecast_horizon(holt_winters_forecast(hold_out(series)), "actuals")
-    months = horizon.where(F.col("year_month") <= until).selectExpr(
-        "item", "year_month", "pieces AS forecast", "get(actuals, step - 1) AS actual"
+    horizon = forecast_horizon(
+        holt_winters_forecast(hold_out(series)).selectExpr(
+            "*", "zip_with(actuals, forecast, (actual, value) -> actual - rint(value)) AS errors"
+        ),
+        "actuals",
+        "errors",
     )
-    so_far = "OVER (PARTITION BY item ORDER BY year_month)"
-    return months.selectExpr(
-        "*",
-        "actual - forecast AS error",
-        f"sum(actual) {so_far} AS actual_to_date",
-        f"sum(actual - forecast) {so_far} AS error_to_date",
+    return horizon.where(F.col("year_month") <= until).selectExpr(
+        "item",
+        "year_month",
+        "pieces AS forecast",
+        "get(actuals, step - 1) AS actual",
+        "get(errors, step - 1) AS error",
+        f"{vectors.total('slice(actuals, 1, step)')} AS actual_to_date",
+        f"{vectors.total('slice(errors, 1, step)')} AS error_to_date",
     )
 
 

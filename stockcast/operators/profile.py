@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions.numbers import round_half_even, total_amount
@@ -33,15 +33,13 @@ def demand_history(panel: DataFrame, sparse_items: DataFrame, marker: date) -> D
 
 
 def period_stddev(labelled: DataFrame) -> DataFrame:
-    """The sample standard deviation of monthly pieces per item and period, to 2 places."""
-    deviation = round_half_even(F.stddev_samp("pieces"), 2)
-    return labelled.groupBy("item", "period").agg(deviation.alias("std"))
+    """Per item, ``std_train`` and ``std_test``: sample deviations of monthly pieces, to 2 places."""
 
+    def deviation(period: str) -> Column:
+        spread = F.expr(f"stddev_samp(pieces) FILTER (WHERE period = '{period}')")
+        return round_half_even(spread, 2).alias(f"std_{period}")
 
-def pivot_stddev(deviations: DataFrame) -> DataFrame:
-    """One row per item, with ``std_train`` and ``std_test`` side by side."""
-    wide = deviations.groupBy("item").pivot("period", ["train", "test"]).max("std")
-    return wide.toDF("item", "std_train", "std_test")
+    return labelled.groupBy("item").agg(deviation("train"), deviation("test"))
 
 
 def rank_by_volatility_shift(wide: DataFrame) -> DataFrame:
@@ -52,7 +50,7 @@ def rank_by_volatility_shift(wide: DataFrame) -> DataFrame:
 
 def volatility_shift(panel: DataFrame, test_start: date) -> DataFrame:
     """Rank items by how much more their demand varied from ``test_start`` on than before."""
-    return rank_by_volatility_shift(pivot_stddev(period_stddev(label_period(panel, test_start))))
+    return rank_by_volatility_shift(period_stddev(label_period(panel, test_start)))
 
 
 def zero_demand_share(panel: DataFrame) -> DataFrame:

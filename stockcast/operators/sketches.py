@@ -58,10 +58,11 @@ def approx_frequent_descriptions(lines: DataFrame, support: float = 0.001) -> Da
             F.expr("count(*) AS lines"),
         )
     )
-    merged = partial.agg(
+    # One constant group rather than none: combining zero sketches is an error.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
         F.expr("sum(lines) AS total_lines"),
-    ).where("total_lines > 0")
+    )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_lines")
         .toDF("description", "lines", "total_lines")

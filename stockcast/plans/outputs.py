@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.cluster import run_together
 from stockcast.models import MODELS
-from stockcast.operators.backtest import METRICS
 from stockcast.operators.inventory import PLAN_SCHEMA
 from stockcast.operators.outlook import forecast_column
+from stockcast.operators.scoring import METRICS
 from stockcast.settings import Calendar
 from stockcast.sources.csv_files import export_csv, scan_csv
 from stockcast.sources.staging import read_staged, stage_table

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from stockcast.cluster import cached, checkpoint, evaluate, run_together
-from stockcast.operators import backtest, cleaning, items, outlook, profile, seasonality
+from stockcast.operators import backtest, cleaning, items, outlook, profile, scoring, seasonality
 from stockcast.operators.inventory import annual_demand, plan_inventory
 from stockcast.operators.panel import demand_series, pack_series, unpack_series, with_calendar_parts
 from stockcast.operators.pricing import attach_prices
@@ -75,23 +75,23 @@ def predictive_analysis(
     calendar = settings.calendar
     panel = folder.read(outputs.PANEL)
     priced = attach_prices(pack_series(panel, calendar), price_exceptions, calendar).drop("amounts")
-    with cached(backtest.fit_all_models(priced, settings.in_sample)) as fits:
-        tested = backtest.align_actuals(fits)
-        forecasted = fits.selectExpr(
-            "item", "first_month", "pieces || actuals AS pieces", "next_year AS forecast", "unit_price"
-        )
-        horizon = outlook.forecast_horizon(forecasted)
-        sheet, plan = outputs.forecast_report(calendar), outputs.plan_report(calendar)
-        folder.write_all(
-            {
-                outputs.BACKTEST_REPORT: lambda: backtest.pivot_backtest(tested),
-                outputs.METRICS_REPORT: lambda: backtest.metrics_report(tested),
-                outputs.BACKTEST_HISTORY: lambda: backtest.stack_backtest(panel, tested),
-                outputs.DEMAND_OUTLOOK: lambda: outlook.stack_outlook(panel, horizon),
-                sheet: lambda: outlook.pivot_forecast(horizon, calendar.plan_months),
-                plan: lambda: plan_inventory(annual_demand(forecasted), settings.policy),
-            }
-        )
+    # The fits are the expensive step. They run once, and every report is a projection of them.
+    fits = checkpoint(backtest.published_predictions(priced, settings.in_sample))
+    forecasted = fits.selectExpr(
+        "item", "first_month", "pieces || actuals AS pieces", "next_year AS forecast", "unit_price"
+    )
+    horizon = outlook.forecast_horizon(forecasted)
+    sheet, plan = outputs.forecast_report(calendar), outputs.plan_report(calendar)
+    folder.write_all(
+        {
+            outputs.BACKTEST_REPORT: lambda: scoring.pivot_backtest(fits),
+            outputs.METRICS_REPORT: lambda: scoring.pivot_metrics(fits),
+            outputs.BACKTEST_HISTORY: lambda: backtest.stack_backtest(panel, fits),
+            outputs.DEMAND_OUTLOOK: lambda: outlook.stack_outlook(panel, horizon),
+            sheet: lambda: outlook.pivot_forecast(forecasted, calendar.plan_months),
+            plan: lambda: plan_inventory(annual_demand(forecasted), settings.policy),
+        }
+    )
 
 
 def load_to_database(folder: OutputFolder, target: Target, settings: Settings = Settings()) -> None:

@@ -4,3 +4,35 @@ Each is a function ``(spark, tables) -> DataFrame`` with the default settings, w
 folder described in ``stockcast.sources.tables``. Those that write do so in a fresh subfolder of
 ``spark.checkpoint.dir``. To choose folders or settings, call the operators and plans that they use.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from inspect import isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stockcast.queries import (
+    accuracy,
+    catalog,
+    forecasts,
+    ingestion,
+    planning,
+    profiles,
+    runs,
+    sales,
+    updates,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def available_queries() -> dict[str, Query]:
+    """All queries by name, in the order in which data flows through them."""
+    topics = (ingestion, catalog, sales, profiles, forecasts, accuracy, planning, updates, runs)
+    return {
+        name: query
+        for topic in topics
+        for name, query in vars(topic).items()
+        if isfunction(query) and query.__module__ == topic.__name__ and not name.startswith("_")
+    }

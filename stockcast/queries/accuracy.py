@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.operators import backtest, panel
+from stockcast.operators import backtest, panel, scoring
 from stockcast.queries.inputs import planned_series
 from stockcast.settings import Calendar
 from stockcast.sources.tables import read_table
@@ -18,7 +18,7 @@ def temporal_split(spark: SparkSession, tables: str) -> DataFrame:
 
 def holdout_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """Every model's forecast of a test year it has not seen, with the actual demand and errors."""
-    errors = backtest.forecast_errors(backtest.holdout_backtest(planned_series(spark, tables)))
+    errors = scoring.forecast_errors(backtest.align_actuals(_held_out(spark, tables)))
     return errors.select(
         "item", "model", "year_month", "forecast", "actual", "abs_error", "squared_error", "pct_error"
     )
@@ -26,35 +26,39 @@ def holdout_backtest(spark: SparkSession, tables: str) -> DataFrame:
 
 def forecast_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Mean absolute, squared and percentage error per item and model on the held-out year."""
-    return backtest.forecast_metrics(backtest.holdout_backtest(planned_series(spark, tables)))
+    return scoring.forecast_metrics(_held_out(spark, tables))
 
 
 def backtest_report(spark: SparkSession, tables: str) -> DataFrame:
     """The published test-year table. Its seasonal model has been trained on that year too."""
-    return backtest.pivot_backtest(_published_backtest(spark, tables))
+    return scoring.pivot_backtest(_published(spark, tables))
 
 
 def model_metrics_report(spark: SparkSession, tables: str) -> DataFrame:
     """The published accuracy table: the error measures of ``backtest_report``, side by side."""
-    return backtest.metrics_report(_published_backtest(spark, tables))
+    return scoring.pivot_metrics(_published(spark, tables))
 
 
 def backtest_history(spark: SparkSession, tables: str) -> DataFrame:
     """The rows behind the backtest charts: the full history and each model's test-year values."""
     history = panel.unpack_series(planned_series(spark, tables))
-    return backtest.stack_backtest(history, _published_backtest(spark, tables))
+    return backtest.stack_backtest(history, _published(spark, tables))
 
 
 def in_sample_gap(spark: SparkSession, tables: str) -> DataFrame:
     """How much the published score flatters the seasonal model, which has seen the test year."""
-    gaps = backtest.in_sample_gap(planned_series(spark, tables))
+    gaps = scoring.in_sample_gap(planned_series(spark, tables))
     return gaps.withColumnRenamed("test_pieces", f"actual_{Calendar().last_year}")
 
 
 def rolling_origin_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """How the error grows with the horizon, over two years of monthly refits."""
-    return backtest.rolling_origin_backtest(planned_series(spark, tables))
+    return scoring.errors_by_horizon(planned_series(spark, tables))
 
 
-def _published_backtest(spark: SparkSession, tables: str) -> DataFrame:
-    return backtest.align_actuals(backtest.fit_all_models(planned_series(spark, tables)))
+def _held_out(spark: SparkSession, tables: str) -> DataFrame:
+    return backtest.holdout_predictions(planned_series(spark, tables))
+
+
+def _published(spark: SparkSession, tables: str) -> DataFrame:
+    return backtest.published_predictions(planned_series(spark, tables))

@@ -92,7 +92,8 @@ def best_model_forecast(spark: SparkSession, tables: str) -> DataFrame:
 
 def next_year_forecast_report(spark: SparkSession, tables: str) -> DataFrame:
     """The planners' sheet: one row per item, with a column for each month of next year."""
-    return outlook.pivot_forecast(holt_winters_forecast(spark, tables), Calendar().plan_months)
+    forecasted = holt_winters.holt_winters_forecast(planned_series(spark, tables))
+    return outlook.pivot_forecast(forecasted, Calendar().plan_months)
 
 
 def demand_outlook(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 MONTHS_PER_YEAR = 12
 
@@ -106,3 +108,10 @@ class Settings:
     policy: StockPolicy = StockPolicy()
     strict: bool = False
     in_sample: bool = True
+
+    @classmethod
+    def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
+        """Settings from nested mappings, as in a TOML file. What is left out keeps its default."""
+        sections = {"calendar": Calendar, "headings": Headings, "policy": StockPolicy}
+        parsed = {name: section(**values.get(name, {})) for name, section in sections.items()}
+        return cls(**{**values, **parsed})

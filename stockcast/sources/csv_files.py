@@ -21,13 +21,15 @@ def export_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None
     order hold the rows in that order.
     """
     ordered = rows.orderBy(*order_by) if order_by else rows
-    ordered.write.options(**_DIALECT, **MARK_SUCCESS, maxRecordsPerFile=ROWS_PER_FILE).csv(
-        path,
-        mode="overwrite",
+    ordered.write.options(
+        **_DIALECT,
+        **MARK_SUCCESS,
+        maxRecordsPerFile=ROWS_PER_FILE,
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-    )
+    ).csv(path, mode="overwrite")
 
 
 def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

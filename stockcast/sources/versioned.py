@@ -66,6 +66,18 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
+class GrowingTable(VersionedTable):
+    """A versioned table whose versions add to the earlier ones."""
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add ``rows``, unless ``label`` was appended before."""
+        if label not in self.labels():
+            self.commit(rows, label)
+
+    def _live_folders(self, versions: list[str]) -> list[str]:
+        return versions
+
+
 class YearlyTable(VersionedTable):
     """A versioned table with a ``year_month``, whose versions hold only the years they change."""
 

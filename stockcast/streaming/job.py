@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stockcast.sources.tables import SCHEMAS
@@ -14,9 +15,16 @@ from stockcast.sources.workbooks import arrival_options
 def watch_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that land in a folder, with the schema of an input table."""
+    """A stream of the Parquet files that land in a folder, with the schema of an input table.
+
+    A path with a glob character makes Spark deliver the other files of its batch twice, so it stops
+    the stream rather than double any sales.
+    """
     reader = spark.readStream.schema(SCHEMAS[table]).options(**arrival_options(files_per_batch))
-    return reader.parquet(folder)
+    path = F.col("_metadata.file_path")
+    refusal = F.raise_error(F.concat(F.lit("Glob characters are not allowed in "), path))
+    unsafe = F.expr("_metadata.row_index = 0") & F.url_decode(path).rlike(r"[\[\]{}*?\\]")
+    return reader.parquet(folder).where(F.when(unsafe, refusal).otherwise(True))
 
 
 class StreamingJob(ABC):
@@ -42,8 +50,16 @@ class StreamingJob(ABC):
         """The job's result so far."""
 
     @abstractmethod
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        """The job's transformation and sink."""
+    def add_batch(self, batch: DataFrame, label: str) -> None:
+        """Take in one batch. Taking in the same label again changes nothing."""
+
+    def _needed(self, arrivals: DataFrame) -> DataFrame:
+        """The columns that the job reads. Spark cannot prune the scan from inside a batch."""
+        return arrivals
 
     def _resumable(self, arrivals: DataFrame) -> DataStreamWriter:
-        return self._writer(arrivals).option("checkpointLocation", f"{self.folder}/progress")
+        return (
+            self._needed(arrivals)
+            .writeStream.foreachBatch(lambda batch, number: self.add_batch(batch, f"batch-{number}"))
+            .option("checkpointLocation", f"{self.folder}/progress")
+        )

@@ -2,50 +2,51 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from stockcast.cluster import checkpoint
+from stockcast.cluster import cached, checkpoint, run_together, task_count
 from stockcast.operators import cleaning, items
 from stockcast.operators.aliases import canonicalize_items
 from stockcast.operators.relational import lookup
+from stockcast.plans.outputs import QUARANTINE
 from stockcast.plans.registry import ItemRegistry
 from stockcast.settings import Headings
 from stockcast.sources.tables import SALE_COLUMNS
-from stockcast.sources.versioned import VersionedTable
+from stockcast.sources.versioned import GrowingTable, VersionedTable
 from stockcast.streaming.job import StreamingJob
 
-_CHECKED_SCHEMA = (
-    f"source_file string, row_idx int, {SALE_COLUMNS}, verdict string, bad_text string, kept boolean"
-)
+_LINES_SCHEMA = f"source_file string, row_idx int, {SALE_COLUMNS}"
 _SIGHTINGS_SCHEMA = "description string, lines bigint, received_at timestamp_ntz"
 
 
 class WorkbookIngest(StreamingJob):
-    """Appends the lines of each workbook exactly once, and sets bad files and rows aside.
-
-    Both go to one table, in separate partitions, so a workbook is decoded once and committed whole.
-    """
+    """Appends the lines of each workbook exactly once, and sets bad files and rows aside."""
 
     def __init__(self, folder: str, aliases: DataFrame, headings: Headings = Headings()) -> None:
         super().__init__(aliases.sparkSession, folder)
-        self._aliases, self._headings, self._path = aliases, headings, f"{folder}/rows"
+        self._aliases, self._headings = aliases, headings
+        self._lines = GrowingTable(self.spark, f"{folder}/lines", _LINES_SCHEMA)
+        self._quarantine = GrowingTable(self.spark, f"{folder}/quarantine", QUARANTINE.schema)
 
     def read(self) -> DataFrame:
-        return cleaning.clean_lines(self._stored().where("kept"))
+        """The clean lines so far, with corrected descriptions."""
+        return self._lines.read()
 
     def rejected(self) -> DataFrame:
         """The files and rows that gave no line, with reasons."""
-        return cleaning.rejected_rows(self._stored().where("NOT kept"))
+        return self._quarantine.read()
 
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(_CHECKED_SCHEMA).parquet(self._path)
-
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        checked = cleaning.impute_pieces(cleaning.check_workbooks(arrivals, self._headings))
-        rows = canonicalize_items(checked, self._aliases).selectExpr("*", f"{cleaning.KEPT} AS kept")
-        return rows.writeStream.format("parquet").partitionBy("kept").option("path", self._path)
+    def add_batch(self, batch: DataFrame, label: str) -> None:
+        with cached(_check_each_once(batch, self._headings)) as checked:
+            lines = canonicalize_items(cleaning.clean_lines(checked), self._aliases)
+            appends = [
+                partial(self._lines.append, lines.drop("raw_description"), label),
+                partial(self._quarantine.append, cleaning.rejected_rows(checked), label),
+            ]
+            run_together(self.spark, appends)
 
 
 class ItemIds(StreamingJob):
@@ -67,11 +68,10 @@ class ItemIds(StreamingJob):
             "description", "id.*", "lines", "received_at AS first_received_at"
         )
 
-    def add_batch(self, lines: DataFrame, batch_id: int) -> None:
-        """Take in the clean lines of one batch of workbooks."""
-        label = f"batch-{batch_id}"
+    def add_batch(self, batch: DataFrame, label: str) -> None:
         if label in self._sightings.labels():
             return
+        lines = cleaning.clean_lines(_check_each_once(batch, self._headings), "received_at")
         census = items.description_census(lines, "received_at")
         census = checkpoint(items.canonical_census(census, self._aliases))
         # The ids come first: if the job dies in between, the replayed batch finds them registered.
@@ -79,6 +79,9 @@ class ItemIds(StreamingJob):
         seen = self._sightings.read().unionByName(census.drop("first_seen"))
         self._sightings.commit(items.merge_census(seen), label)
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        lines = cleaning.clean_lines(cleaning.check_workbooks(arrivals, self._headings), "received_at")
-        return lines.writeStream.foreachBatch(self.add_batch)
+
+def _check_each_once(workbooks: DataFrame, headings: Headings) -> DataFrame:
+    # If one name in a batch holds a glob character, as in "May [2].xlsx", Spark's file stream
+    # delivers the batch's other files twice. The shuffle that undoes this also spreads the decoding.
+    spread = workbooks.repartition(task_count(workbooks.sparkSession), "source_file")
+    return cleaning.check_workbooks(spread.dropDuplicates(["source_file"]), headings)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from stockcast.cluster import checkpoint
 from stockcast.functions.numbers import MONEY_TOTAL
@@ -27,16 +26,14 @@ class MonthlyTotals(StreamingJob):
     def read(self) -> DataFrame:
         return self._months.read()
 
-    def add_batch(self, lines: DataFrame, batch_id: int) -> None:
-        """Take in one batch of lines."""
-        self._add_rollup(checkpoint(monthly_rollup(lines)), f"batch-{batch_id}")
+    def add_batch(self, batch: DataFrame, label: str) -> None:
+        self._add_rollup(checkpoint(monthly_rollup(batch)), label)
 
     def _add_rollup(self, rollup: DataFrame, label: str) -> None:
         self._months.merge(rollup, label, add_rollups)
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        needed = arrivals.select("item", "sold_at", "pieces", "amount")
-        return needed.writeStream.foreachBatch(self.add_batch)
+    def _needed(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select("item", "sold_at", "pieces", "amount")
 
 
 class LatestPrices(MonthlyTotals):

@@ -1,0 +1,64 @@
+"""The Spark session and the folders of input tables that tests run on."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from stockcast.cluster import build_session
+from tests.support.odd_tables import write_empty_tables, write_odd_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    home = tmp_path_factory.mktemp("spark")
+    session = build_session(
+        {
+            "spark.master": "local[4]",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(home / "warehouse"),
+            "spark.ui.showConsoleProgress": "false",
+            # Clocks here jump at midnight, which exposes any result that depends on the time zone.
+            "spark.sql.session.timeZone": "America/Sao_Paulo",
+        }
+    )
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory) -> str:
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["sample", "odd"])
+def tables(request) -> str:
+    return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture
+def configure(spark):
+    """Sets session options for one test."""
+    previous = {}
+
+    def set_options(options: dict[str, str]) -> None:
+        for name, value in options.items():
+            previous.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield set_options
+    for name, value in previous.items():
+        spark.conf.set(name, value)

@@ -1,0 +1,32 @@
+"""Every query whose result SQL can state returns the same rows and types as that SQL."""
+
+from importlib import import_module
+
+import pytest
+
+from stockcast.queries import available_queries
+from tests.support.compare import assert_matches_sql
+
+
+def sql_of(query) -> str | None:
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
+WITH_SQL = [query for query in available_queries().values() if sql_of(query)]
+WITHOUT_SQL = [query for query in available_queries().values() if not sql_of(query)]
+
+
+@pytest.mark.parametrize("query", WITH_SQL)
+def test_query_matches_its_sql(spark, tables, query):
+    assert_matches_sql(query(spark, tables), sql_of(query), tables)
+
+
+@pytest.mark.parametrize("query", WITH_SQL)
+def test_query_matches_its_sql_on_empty_tables(spark, empty_tables, query):
+    assert_matches_sql(query(spark, empty_tables), sql_of(query), empty_tables)
+
+
+@pytest.mark.parametrize("query", WITHOUT_SQL)
+def test_other_queries_accept_empty_tables(spark, empty_tables, query):
+    calendar_rows = 72 if query.__name__ == "revenue_outlook" else 0
+    assert len(query(spark, empty_tables).collect()) == calendar_rows
