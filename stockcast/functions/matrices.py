@@ -13,32 +13,30 @@ from pyspark.sql.pandas.types import from_arrow_type
 # Bounds the memory of a task whatever the session's Arrow batch size is.
 ROWS_PER_CALL = 2_048
 
-Kernel = Callable[..., dict[str, np.ndarray]]
+Kernel = Callable[[np.ndarray], dict[str, np.ndarray]]
 
 
-def matrix_udf(kernel: Kernel, result: pa.StructType) -> Callable[..., Column]:
-    """Wrap a function from matrices to named arrays as a UDF from ``array<double>`` to a struct.
+def matrix_udf(kernel: Kernel, result: pa.StructType, min_length: int = 1) -> Callable[[str], Column]:
+    """Wrap a function from a matrix to named arrays as a UDF from ``array<double>`` to a struct.
 
-    The kernel gets one matrix per argument, with a row per input row; arrays of different lengths
-    go to separate calls. A row with a null, empty or non-finite input gives null and never reaches
-    the kernel, so it cannot disturb the others.
+    The matrix has a row per input row; arrays of different lengths go to separate calls. An input
+    that is null, not finite or shorter than ``min_length`` gives null and never reaches the kernel,
+    so it cannot disturb the others.
     """
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        return apply_to_matrices(kernel, result, *columns)
+    def apply(column: pa.Array) -> pa.Array:
+        return _apply_by_length(kernel, result, min_length, column)
 
     return F.arrow_udf(apply, from_arrow_type(result))
 
 
-def apply_to_matrices(kernel: Kernel, result: pa.StructType, *columns: pa.Array) -> pa.Array:
-    """The body of ``matrix_udf``, for one Arrow batch."""
-    lengths = np.stack([_usable_lengths(column) for column in columns], axis=1)
+def _apply_by_length(kernel: Kernel, result: pa.StructType, min_length: int, column: pa.Array):
+    lengths = _usable_lengths(column)
     answers, answer_of_row, answered = [pa.nulls(1, result)], np.zeros(len(lengths), int), 1
-    for shape in np.unique(lengths[lengths.all(axis=1)], axis=0):
-        alike = np.flatnonzero((lengths == shape).all(axis=1))
+    for length in np.unique(lengths[lengths >= min_length]):
+        alike = np.flatnonzero(lengths == length)
         for rows in np.split(alike, range(ROWS_PER_CALL, len(alike), ROWS_PER_CALL)):
-            matrices = [_values(column.take(rows)).reshape(len(rows), -1) for column in columns]
-            fields = kernel(*matrices)
+            fields = kernel(_values(column.take(rows)).reshape(len(rows), length))
             arrays = [_to_arrow(fields[field.name]).cast(field.type) for field in result]
             answers.append(pa.StructArray.from_arrays(arrays, type=result))
             answer_of_row[rows] = answered + np.arange(len(rows))

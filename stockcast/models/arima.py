@@ -99,16 +99,17 @@ def auto_arima_forecast(
 
 def _kpss(values: str) -> str:
     """SQL for the KPSS statistic, with Bartlett weights in the long-run variance."""
-    covariances = " + ".join(
-        f"{2 * (1 - lag / (KPSS_LAGS + 1))}D * {vectors.dot('e', vectors.drop_first('e', lag))}"
+    lagged = " + ".join(
+        f"{2 * (1 - lag / (KPSS_LAGS + 1))}D * coalesce(get(e, t - {lag}), 0D)"
         for lag in range(1, KPSS_LAGS + 1)
     )
     statistic = vectors.let(
-        f"try_divide({vectors.dot('walk', 'walk')}, size(e) * variance)",
+        "try_divide(walk.squares, size(e) * variance)",
         average=vectors.mean("v"),
         e="transform(v, value -> value - average)",
-        walk=vectors.running_total("e", "0D"),
-        variance=f"{vectors.dot('e', 'e')} + {covariances}",
+        walk="""aggregate(e, struct(0D AS at, 0D AS squares),
+            (w, x) -> struct(w.at + x AS at, w.squares + (w.at + x) * (w.at + x) AS squares))""",
+        variance=vectors.total(f"transform(e, (x, t) -> x * (x + {lagged}))"),
     )
     return vectors.let(f"if(array_min(v) < array_max(v), nanvl({statistic}, NULL), NULL)", v=values)
 

@@ -1,13 +1,13 @@
 """Exponential smoothing with an additive trend and an additive yearly season (Winters, 1960).
 
-A *state* is a struct of ``level``, ``trend`` and ``season``, the twelve seasonal values from the
-next month on. With ``e`` the error of the state's one-step forecast, a month moves it on by::
+A *state* is a struct of ``level``, ``trend`` and ``season1`` to ``season12``, the seasonal values
+of the coming months. With ``e`` the error of the state's one-step forecast, a month moves it on::
 
     level  <- level + trend + alpha * e
     trend  <- trend + alpha * beta * e
     season <- season + gamma * e            (that month's value only)
 
-The recursion is a Spark expression. Only the search for weights runs in numpy.
+Under given weights this is a Spark expression. Only learning the weights runs in numpy.
 """
 
 from __future__ import annotations
@@ -20,95 +20,155 @@ from pyspark.sql import DataFrame
 
 from stockcast.functions import vectors
 from stockcast.functions.matrices import matrix_udf
-from stockcast.models.weight_search import search_weights
+from stockcast.models.weight_search import search_weights, smooth
 from stockcast.operators.relational import evaluate_once
 from stockcast.settings import MONTHS_PER_YEAR, Weights
 
 PERIOD = MONTHS_PER_YEAR
-# The start needs two full years; shorter series get a null fit and null forecasts.
+# A start needs two full years; shorter series get a null fit and null forecasts.
 MIN_MONTHS = 2 * PERIOD
 
-STATE_TYPE = "struct<level double, trend double, season array<double>>"
-_FIT_TYPE = pa.struct(
-    dict.fromkeys(("alpha", "beta", "gamma", "level0", "trend0"), pa.float64())
-    | {"season0": pa.list_(pa.float64())}
+# The season is twelve fields and not an array, because Spark folds a flat struct much faster.
+_STATE_FIELDS = ("level", "trend", *(f"season{ahead}" for ahead in range(1, PERIOD + 1)))
+STATE_TYPE = f"struct<{', '.join(f'{field} double' for field in _STATE_FIELDS)}>"
+_LEARNED_TYPE = pa.struct(
+    dict.fromkeys(("alpha", "beta", "gamma"), pa.float64())
+    | dict.fromkeys(("start", "fitted", "state"), pa.list_(pa.float64()))
 )
-_START = "named_struct('level', fit.level0, 'trend', fit.trend0, 'season', fit.season0)"
-
-
-def project(state: str, step: int | str = 1) -> str:
-    """SQL for the forecast ``step`` months after ``state``."""
-    seasonal = f"get({state}.season, ({step} - 1) % {PERIOD})"
-    return f"({state}.level + {step} * {state}.trend + {seasonal})"
-
-
-def advance(state: str, actual: str, weights: str = "fit") -> str:
-    """SQL for the state after one more month, under a struct of ``alpha``, ``beta``, ``gamma``."""
-    updated_season = f"get({state}.season, 0) + {weights}.gamma * error"
-    return vectors.let(
-        f"""named_struct(
-            'level', {state}.level + {state}.trend + {weights}.alpha * error,
-            'trend', {state}.trend + {weights}.alpha * {weights}.beta * error,
-            'season', array_append(slice({state}.season, 2, {PERIOD}), {updated_season}))""",
-        error=f"{actual} - {project(state)}",
-    )
-
-
-# SQL over the ``pieces`` and ``fit`` of ``holt_winters_fit``.
-FINAL_STATE = f"aggregate(pieces, {_START}, (state, y) -> {advance('state', 'y')})"
-ALL_STATES = f"""aggregate(pieces, array({_START}),
-    (states, y) -> array_append(states, {advance("element_at(states, -1)", "y")}))"""
 
 
 def holt_winters_fit(series: DataFrame, weights: Weights | None = None) -> DataFrame:
-    """Add ``fit``: the three weights and the start, ``level0``, ``trend0`` and ``season0``.
+    """Add ``weights``, the states at the ``start`` and at the end (``state``), and ``fitted``.
+
+    ``fitted`` has each month as predicted from the month before. Columns that are not used later
+    are not computed.
 
     Given ``weights`` start from the first two years: their means fix a line, and the first year's
     distances from it are the season. Without ``weights``, both the weights and the start are chosen
     per item for the least squared one-step error.
     """
-    if weights is not None:
-        given = ", ".join(f"'{name}', {value!r}D" for name, value in asdict(weights).items())
-        fit = f"named_struct({given}, 'level0', level, 'trend0', trend, 'season0', season)"
-        return evaluate_once(series, fit=_from_standard_start(fit))
-    guessed = evaluate_once(series, guess=_from_standard_start("array(level, trend) || season"))
-    return evaluate_once(guessed, fit=matrix_udf(_learn, _FIT_TYPE)("pieces", "guess")).drop("guess")
+    if weights is None:
+        learned = evaluate_once(series, learned=matrix_udf(_learn, _LEARNED_TYPE, MIN_MONTHS)("pieces"))
+        return learned.selectExpr(
+            *series.columns,
+            "struct(learned.alpha, learned.beta, learned.gamma) AS weights",
+            f"{_from_array('learned.start')} AS start",
+            f"{_from_array('learned.state')} AS state",
+            "learned.fitted",
+        )
+
+    given = _literal(weights)
+    recording = f"""aggregate(pieces,
+        {_state([f"start.{field}" for field in _STATE_FIELDS], fitted="array_repeat(0D, 0)")},
+        (past, y) -> {advance("past", "y", given, fitted=f"array_append(past.fitted, {project('past')})")})"""
+    return evaluate_once(series, start=_standard_start()).selectExpr(
+        "*",
+        f"{given} AS weights",
+        f"{_state_after('pieces', given)} AS state",
+        f"{recording}.fitted AS fitted",
+    )
+
+
+def holt_winters_forecast(
+    series: DataFrame, steps: int = MONTHS_PER_YEAR, weights: Weights | None = None
+) -> DataFrame:
+    """Smooth each series, under given or learned weights, and forecast it."""
+    fit = holt_winters_fit(series, weights)
+    return fit.selectExpr(*series.columns, f"{forecast('state', steps)} AS forecast")
 
 
 def holt_winters_fitted(fit: DataFrame) -> DataFrame:
-    """Add ``fitted``, each month as predicted from the month before, and their squared error ``sse``."""
-    fitted = f"slice(transform({ALL_STATES}, state -> {project('state')}), 1, size(pieces))"
+    """One row per item and past month of a fit: ``actual``, ``fitted`` and their ``residual``."""
+    months = fit.selectExpr("item", "first_month", "fitted", "posexplode_outer(pieces) AS (t, actual)")
+    return months.selectExpr(
+        "item",
+        "add_months(first_month, t) AS year_month",
+        "actual",
+        "get(fitted, t) AS fitted",
+        "actual - get(fitted, t) AS residual",
+    )
+
+
+def fit_summary(fit: DataFrame) -> DataFrame:
+    """One row per item of a fit: its weights, its start, and the sum of its squared errors."""
+    season = ", ".join(f"start.{field}" for field in _STATE_FIELDS[2:])
     squares = "zip_with(pieces, fitted, (y, predicted) -> (y - predicted) * (y - predicted))"
-    with_fitted = fit.selectExpr("*", f"{fitted} AS fitted")
-    return with_fitted.selectExpr("*", f"{vectors.total(squares)} AS sse")
+    return fit.selectExpr(
+        "item",
+        "weights.*",
+        "start.level AS level0",
+        "start.trend AS trend0",
+        f"array({season}) AS season0",
+        f"{vectors.total(squares)} AS sse",
+    )
 
 
-def extend_season(fit: DataFrame, steps: int = MONTHS_PER_YEAR) -> DataFrame:
-    """Add the ``forecast`` from the state after the last month."""
-    forecast = vectors.let(vectors.for_steps(steps, project("last", "step")), last=FINAL_STATE)
-    return fit.selectExpr("*", f"{forecast} AS forecast")
+def recent_states(series: DataFrame, weights: Weights, months: int) -> DataFrame:
+    """Add ``states``: the state at the end, then one for each of the ``months`` before, going back."""
+    given = _literal(weights)
+    oldest = _state_after(vectors.drop_last("pieces", months), given)
+    newer = vectors.let(advance("past", "y", given), past="states[0]")
+    recent = vectors.take_last("pieces", months)
+    return evaluate_once(series, start=_standard_start()).selectExpr(
+        *series.columns,
+        f"aggregate({recent}, array({oldest}), (states, y) -> array({newer}) || states) AS states",
+    )
 
 
-def holt_winters_forecast(
-    series: DataFrame, steps: int = MONTHS_PER_YEAR, weights: Weights | None = None
-) -> DataFrame:
-    """Smooth each series, under given or learned weights, and forecast it."""
-    return extend_season(holt_winters_fit(series, weights), steps).drop("fit")
+def project(state: str, step: int = 1) -> str:
+    """SQL for the forecast ``step`` months after ``state``."""
+    trend = f"{state}.trend" if step == 1 else f"{step} * {state}.trend"
+    return f"({state}.level + {trend} + {state}.season{(step - 1) % PERIOD + 1})"
+
+
+def forecast(state: str, steps: int = MONTHS_PER_YEAR) -> str:
+    """SQL for the array of the next ``steps`` forecasts after ``state``."""
+    return f"array({', '.join(project(state, step) for step in range(1, steps + 1))})"
+
+
+def advance(state: str, actual: str, weights: str, **further_fields: str) -> str:
+    """SQL for the state after one more month, under a struct of ``alpha``, ``beta``, ``gamma``."""
+    level, trend, season, *later_seasons = (f"{state}.{field}" for field in _STATE_FIELDS)
+    error = f"({actual} - {project(state)})"
+    moved_on = [
+        f"{level} + {trend} + {weights}.alpha * {error}",
+        f"{trend} + {weights}.alpha * {weights}.beta * {error}",
+        *later_seasons,
+        f"{season} + {weights}.gamma * {error}",
+    ]
+    return _state(moved_on, **further_fields)
+
+
+def _state(values: list[str], **further_fields: str) -> str:
+    fields = dict(zip(_STATE_FIELDS, values, strict=True)) | further_fields
+    return f"struct({', '.join(f'{value} AS {field}' for field, value in fields.items())})"
+
+
+def _from_array(values: str) -> str:
+    return _state([f"get({values}, {position})" for position in range(len(_STATE_FIELDS))])
+
+
+def _literal(weights: Weights) -> str:
+    return f"struct({', '.join(f'{value}D AS {name}' for name, value in asdict(weights).items())})"
+
+
+def _state_after(values: str, weights: str) -> str:
+    return f"aggregate({values}, start, (past, y) -> {advance('past', 'y', weights)})"
 
 
-def _from_standard_start(body: str) -> str:
-    """SQL for ``body``, in which ``level``, ``trend`` and ``season`` are the standard start."""
+def _standard_start() -> str:
     first_year, second_year = (f"slice(pieces, {at}, {PERIOD})" for at in (1, PERIOD + 1))
+    season = [f"get(pieces, {t}) - level - {t + 1} * trend" for t in range(PERIOD)]
     start = vectors.let(
-        body,
+        _state(["level", "trend", *season]),
         first_mean=vectors.mean(first_year),
         trend=f"({vectors.mean(second_year)} - first_mean) / {PERIOD}",
         level=f"first_mean - {(PERIOD + 1) / 2}D * trend",
-        season=f"transform({first_year}, (y, i) -> y - level - (i + 1) * trend)",
     )
     return f"if(size(pieces) >= {MIN_MONTHS}, {start}, NULL)"
 
 
-def _learn(series: np.ndarray, first_guess: np.ndarray) -> dict[str, np.ndarray]:
-    weights, start = search_weights(series, first_guess)
-    return dict(zip(_FIT_TYPE.names, [*weights.T, start[:, 0], start[:, 1], start[:, 2:]]))
+def _learn(series: np.ndarray) -> dict[str, np.ndarray]:
+    weights, start = search_weights(series, PERIOD)
+    errors, state = smooth(series, start, weights)
+    return dict(zip(_LEARNED_TYPE.names, [*weights.T, start, series - errors, state], strict=True))

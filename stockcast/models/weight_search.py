@@ -16,13 +16,15 @@ BLOCK_SERIES = 512
 TIE_TOLERANCE = 1e-9
 
 
-def search_weights(series: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def search_weights(series: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the best ``(alpha, beta, gamma)`` and starting state for each row of ``series``.
 
-    A row of ``start`` is a first guess: level, trend, then one value per month of the season.
+    A state is the level, the trend, and one value for each of the ``period`` months of the season.
     """
-    months, state_size = series.shape[1], start.shape[1]
-    unexplained = _one_step_errors(series, start, np.zeros(3))
+    months, state_size = series.shape[1], 2 + period
+    # Searching on what a first guess leaves unexplained keeps perfectly regular series exact.
+    start = _first_guess(series, period)
+    unexplained, _ = smooth(series, start, np.zeros(3))
 
     grid = _weight_grid()
     to_errors, _ = _fit_start(np.eye(months), grid, state_size)
@@ -33,6 +35,28 @@ def search_weights(series: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, n
     return np.concatenate(refined), start + np.concatenate(shifts)
 
 
+def smooth(series, start, weights) -> tuple[np.ndarray, np.ndarray]:
+    """Return the one-step errors and the final state. The arguments' leading axes broadcast."""
+    alpha, beta, gamma = np.moveaxis(weights, -1, 0)
+    level, trend, *season = np.moveaxis(start, -1, 0)
+    errors = []
+    for value in np.moveaxis(series, -1, 0):
+        level, seasonal = level + trend, season.pop(0)
+        error = value - (level + seasonal)
+        level, trend = level + alpha * error, trend + alpha * beta * error
+        season.append(seasonal + gamma * error)
+        errors.append(error)
+    errors = np.ascontiguousarray(np.stack(np.broadcast_arrays(*errors), axis=-1))
+    return errors, np.stack([level, trend, *season], axis=-1)
+
+
+def _first_guess(series: np.ndarray, period: int) -> np.ndarray:
+    first, second = series[:, :period], series[:, period : 2 * period]
+    trend = (second - first).mean(axis=1, keepdims=True) / period
+    level = first.mean(axis=1, keepdims=True) - (period + 1) / 2 * trend
+    return np.hstack([level, trend, first - level - np.arange(1, period + 1) * trend])
+
+
 def _refine(series, weights, state_size) -> tuple[np.ndarray, np.ndarray]:
     """Try one step up and down in each weight, keep the best, and halve the step."""
     rows = np.arange(len(series))
@@ -77,23 +101,9 @@ def _fit_start(series, weights, state_size) -> tuple[np.ndarray, np.ndarray]:
     directions[2:, -1] = -1
     distinct, position = np.unique(weights.reshape(-1, 3), axis=0, return_inverse=True)
     position = position.reshape(weights.shape[:-1])
-    response = _one_step_errors(np.zeros(series.shape[-1]), directions, distinct[:, None])
+    response, _ = smooth(np.zeros(series.shape[-1]), directions, distinct[:, None])
     regression = -np.linalg.solve(response @ response.mT, response).mT
 
-    errors = _one_step_errors(series, np.zeros(state_size), weights[..., None, :])
+    errors, _ = smooth(series, np.zeros(state_size), weights[..., None, :])
     shift = errors @ regression[position]
     return errors + shift @ response[position], shift @ directions
-
-
-def _one_step_errors(series, start, weights) -> np.ndarray:
-    """Run the smoothing recursion. The leading axes of the three arguments broadcast."""
-    alpha, beta, gamma = np.moveaxis(weights, -1, 0)
-    level, trend, *season = np.moveaxis(start, -1, 0)
-    errors = []
-    for value in np.moveaxis(series, -1, 0):
-        level, seasonal = level + trend, season.pop(0)
-        error = value - level - seasonal
-        level, trend = level + alpha * error, trend + alpha * beta * error
-        season.append(seasonal + gamma * error)
-        errors.append(error)
-    return np.ascontiguousarray(np.stack(np.broadcast_arrays(*errors), axis=-1))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockcast.cluster import checkpoint
 from stockcast.functions.months import month_period, run_time
 from stockcast.functions.numbers import total_amount, total_pieces
 from stockcast.operators.relational import lookup
@@ -63,26 +64,39 @@ def overlapping_ledgers(lines: DataFrame, above_share: float = 0.5) -> DataFrame
     each file counts its sales per owner, so a sale copied a million times costs a million rows.
     """
     # Adding zero turns a negative zero into the zero that it equals.
-    sale = F.expr("struct(item, sold_at, cases + 0D AS cases, pieces + 0D AS pieces, amount) AS sale")
-    holdings = lines.groupBy(sale, "source_file").agg(F.expr("min(received_at) AS received_at"))
-    owners = (
-        holdings.groupBy("sale")
-        .agg(
-            F.expr("min(struct(received_at, source_file)).source_file AS owner"),
-            F.expr("count(*) AS holders"),
-        )
-        .where("holders > 1")
+    sale = "struct(item, sold_at, cases + 0D AS cases, pieces + 0D AS pieces, amount)"
+    sales = lines.selectExpr(
+        "source_file", "received_at", f"{sale} AS sale", f"xxhash64({sale}) AS fingerprint"
     )
+    # A line with a fingerprint of its own is a sale of its own. Only the others need comparing.
+    repeated = sales.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    holdings = checkpoint(
+        lookup(sales, repeated, "fingerprint", "left_semi")
+        .groupBy("sale", "source_file")
+        .agg(F.expr("min(received_at) AS received_at"), F.expr("count(*) - 1 AS repeats"))
+    )
+    files = _borrowings(holdings).join(lines.groupBy("source_file").count(), "source_file")
+    return files.selectExpr(
+        "source_file", "count - repeats AS sale_count", "borrowed", "borrowed_amount", "original_file"
+    ).where(F.col("borrowed") > F.col("sale_count") * above_share)
+
+
+def _borrowings(holdings: DataFrame) -> DataFrame:
+    """Per file: its repeated lines, the sales that others own, and the file that owns most of them."""
+    first_holder = F.expr("min(struct(received_at, source_file)).source_file AS owner")
     by_lender = (
-        lookup(holdings, owners, "sale")
+        lookup(holdings, holdings.groupBy("sale").agg(first_holder), "sale")
         .groupBy("source_file", F.expr("nullif(owner, source_file) AS lender"))
-        .agg(F.expr("count(*) AS sales"), F.expr("sum(sale.amount) AS amount"))
+        .agg(
+            F.expr("count(*) AS sales"),
+            F.expr("sum(repeats) AS repeats"),
+            F.expr("sum(sale.amount) AS amount"),
+        )
     )
     lent = "lender IS NOT NULL"
-    files = by_lender.groupBy("source_file").agg(
-        F.expr("sum(sales) AS sale_count"),
+    return by_lender.groupBy("source_file").agg(
+        F.expr("sum(repeats) AS repeats"),
         F.expr(f"sum(sales) FILTER (WHERE {lent}) AS borrowed"),
         total_amount(where=lent).alias("borrowed_amount"),
         F.expr(f"min_by(lender, struct(-sales, lender)) FILTER (WHERE {lent}) AS original_file"),
     )
-    return files.where(F.col("borrowed") > F.col("sale_count") * above_share)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 
 from stockcast.functions import vectors
 from stockcast.models import MODELS, Model, holt_winters
-from stockcast.models.linear import linear_trend_forecast
 from stockcast.settings import MONTHS_PER_YEAR, Weights
 
 
@@ -75,10 +74,9 @@ def with_seasonal_fit(series: DataFrame) -> DataFrame:
     ``next_year`` is its forecast. ``in_sample`` are its one-step values for the last year, which
     look better than a forecast because the model has been trained on them.
     """
-    fit = holt_winters.holt_winters_fit(series)
-    return holt_winters.extend_season(holt_winters.holt_winters_fitted(fit)).selectExpr(
+    return holt_winters.holt_winters_fit(series).selectExpr(
         *series.columns,
-        "forecast AS next_year",
+        f"{holt_winters.forecast('state')} AS next_year",
         f"{vectors.take_last('fitted', MONTHS_PER_YEAR)} AS in_sample",
     )
 
@@ -95,27 +93,35 @@ def published_predictions(series: DataFrame, in_sample: bool = True) -> DataFram
     return holdout_predictions(fitted.withColumnRenamed("in_sample", "holt_winters"), others)
 
 
-def rolling_predictions(
+def rolling_origin_forecasts(
     series: DataFrame, weights: Weights = Weights(), origins: int = 24, steps: int = MONTHS_PER_YEAR
 ) -> DataFrame:
-    """The ``holt_winters`` and ``linear_trend`` predictions from each of the last ``origins`` months.
+    """Forecast from each of the last ``origins`` months: ``model``, ``step``, ``forecast``, ``actual``.
 
-    The seasonal model is smoothed once per item: under fixed weights, its state after a month is
-    what a refit up to that month would give.
+    Nothing is refitted. Under fixed weights the seasonal model's state after a month is what a refit
+    would give, and the line through the months so far is a running regression.
     """
-    states = f"slice(reverse({holt_winters.ALL_STATES}), 2, {origins})"
-    from_origin = holt_winters.holt_winters_fit(series, weights).selectExpr(
-        "item", "first_month", "pieces", f"posexplode({states}) AS (back, state)"
+    months = holt_winters.recent_states(series, weights, origins).selectExpr(
+        "item", "pieces", "states", "posexplode_outer(pieces) AS (t, y)"
+    )
+    so_far = "OVER (PARTITION BY item ORDER BY t ROWS UNBOUNDED PRECEDING)"
+    origins_of_item = months.selectExpr(
+        "item",
+        "t",
+        f"slice(pieces, t + 2, {steps}) AS actuals",
+        "get(states, size(pieces) - 1 - t) AS state",
+        f"regr_slope(y, t) {so_far} AS slope",
+        f"avg(y) {so_far} AS mean",
     )
     # An earlier origin would be started from months that it is supposed not to know.
-    started = f"size(pieces) >= {holt_winters.MIN_MONTHS}"
-    trained = hold_out(from_origin, "(back + 1)").where(started)
-    seasonal = trained.selectExpr(
-        "* EXCEPT (actuals)",
-        f"slice(actuals, 1, {steps}) AS actuals",
-        f"{vectors.for_steps(steps, holt_winters.project('state', 'step'))} AS holt_winters",
+    usable = origins_of_item.where(f"state IS NOT NULL AND t + 1 >= {holt_winters.MIN_MONTHS}")
+    ahead = usable.selectExpr("*", f"{holt_winters.forecast('state', steps)} AS seasonal").selectExpr(
+        "*", "posexplode(actuals) AS (offset, actual)"
     )
-    return run_models(seasonal, {"linear_trend": linear_trend_forecast}, steps)
+    both = """array(
+        struct('holt_winters' AS model, get(seasonal, offset) AS forecast),
+        struct('linear_trend' AS model, mean + slope * (t / 2 + offset + 1) AS forecast))"""
+    return ahead.selectExpr("item", "offset + 1 AS step", f"inline({both})", "actual")
 
 
 def held_out_months(predictions: DataFrame, models: Iterable[str] = MODELS) -> DataFrame:
@@ -127,20 +133,19 @@ def held_out_months(predictions: DataFrame, models: Iterable[str] = MODELS) -> D
         *models,
     )
     return months.selectExpr(
-        "item", "add_months(test_start, offset) AS year_month", "offset + 1 AS step", *models, "actual"
+        "item",
+        "add_months(test_start, offset) AS year_month",
+        "offset + 1 AS step",
+        *(f"get({name}, offset) AS {name}" for name in models),
+        "actual",
     )
 
 
 def align_actuals(predictions: DataFrame, models: Iterable[str] = MODELS) -> DataFrame:
     """One row per item, held-out month and ``model``, with its ``forecast`` and the ``actual``."""
-    values = ", ".join(f"'{name}', {name}" for name in models)
-    return held_out_months(predictions, models).selectExpr(
-        "item",
-        "year_month",
-        "step",
-        f"explode(map({values})) AS (model, forecast)",
-        "actual",
-    )
+    pairs = ", ".join(f"struct('{name}' AS model, {name} AS forecast)" for name in models)
+    months = held_out_months(predictions, models)
+    return months.selectExpr("item", "year_month", "step", f"inline(array({pairs}))", "actual")
 
 
 def stack_backtest(panel: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -3,11 +3,10 @@
 * A *rollup* has a row for each item and month that had sales.
 * A *panel* has a row for each item and month of the calendar, with zeros in the gaps.
 * A *series* table holds the same as one row per item: ``first_month`` and the arrays ``pieces``
-  and ``amounts``. The forecasting models work on this shape.
+  and ``cents``. The forecasting models work on this shape.
 
-Lines are summed per item and month before any shuffle, so an item with a third of all lines
-weighs no more than any other. Packing then shuffles once by item. Later steps that group, join or
-window by item reuse that partitioning.
+Lines are summed per item before any shuffle, so an item with a third of all lines weighs no more
+than any other. Series are partitioned by item, and steps that group or window by item reuse that.
 """
 
 from __future__ import annotations
@@ -15,13 +14,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.cluster import task_count
 from stockcast.functions.months import calendar_parts, month_period
-from stockcast.functions.numbers import sales_totals
-from stockcast.settings import Calendar
+from stockcast.functions.numbers import MONEY_TOTAL, sales_totals
+from stockcast.settings import MONTHS_PER_YEAR, Calendar
 
 
 def monthly_rollup(lines: DataFrame) -> DataFrame:
@@ -61,54 +60,65 @@ def combined_history(ledgers: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def pack_series(monthly: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
-    """Turn a rollup or a panel into series. An item sold only outside the calendar is all zeros."""
-    slot = f"(year(year_month) - {calendar.first_year}) * 12 + month(year_month)"
-    inside = f"slot BETWEEN 1 AND {calendar.months}"
+def pack_series(rows: DataFrame, calendar: Calendar = Calendar(), time: str = "year_month") -> DataFrame:
+    """Sum ``pieces`` and ``amount`` into series. An item sold only outside the calendar is all zeros.
 
-    def by_slot(measure: str):
-        entries = f"collect_list(struct(slot, {measure})) FILTER (WHERE {inside})"
-        return F.expr(f"map_from_entries({entries}) AS {measure}")
+    A year is one row with a sum per month, which shuffles a twelfth of the rows of a rollup and
+    leaves zeros in the gaps. Money is summed in whole cents: as exact as decimals, and far cheaper.
+    """
+    zeros = {"pieces": "0D", "cents": "0L"}
 
-    def zero_fill(measure: str) -> str:
-        return f"transform(sequence(1, {calendar.months}), slot -> coalesce({measure}[slot], 0))"
+    def months_of_year(measure: str) -> Column:
+        months = range(1, MONTHS_PER_YEAR + 1)
+        sums = (f"sum(if(month = {month}, {measure}, {zeros[measure]}))" for month in months)
+        return F.expr(f"array({', '.join(sums)}) AS {measure}")
 
+    def zero_fill(measure: str) -> Column:
+        no_sales = f"array_repeat({zeros[measure]}, {MONTHS_PER_YEAR})"
+        years = (
+            f"coalesce(first({measure}) FILTER (WHERE year = {year}), {no_sales})"
+            for year in range(calendar.first_year, calendar.last_year + 1)
+        )
+        return F.expr(f"concat({', '.join(years)}) AS {measure}")
+
+    sales = rows.selectExpr(
+        "item",
+        f"year({time}) AS year",
+        f"month({time}) AS month",
+        "coalesce(pieces, 0D) AS pieces",
+        "coalesce(bigint(amount * 100), 0L) AS cents",
+    )
     return (
-        monthly.selectExpr("item", f"{slot} AS slot", "pieces", "amount")
-        .repartition(task_count(monthly.sparkSession), "item")
+        sales.groupBy("item", "year")
+        .agg(*map(months_of_year, zeros))
+        .repartition(task_count(rows.sparkSession), "item")
         .groupBy("item")
-        .agg(by_slot("pieces"), by_slot("amount"))
-        .selectExpr(
-            "item",
-            f"DATE '{calendar.first_month}' AS first_month",
-            f"{zero_fill('pieces')} AS pieces",
-            f"{zero_fill('amount')} AS amounts",
-        )
+        .agg(F.expr(f"DATE '{calendar.first_month}' AS first_month"), *map(zero_fill, zeros))
     )
 
 
 def unpack_series(series: DataFrame, *kept: str) -> DataFrame:
     """Turn series into a panel, repeating the columns named in ``kept`` in every month."""
     months = series.selectExpr(
-        "item", "first_month", "amounts", *kept, "posexplode_outer(pieces) AS (position, pieces)"
+        "item", "first_month", "cents", *kept, "posexplode_outer(pieces) AS (position, pieces)"
     )
     return months.selectExpr(
         "item",
         "add_months(first_month, position) AS year_month",
         "pieces",
-        "amounts[position] AS amount",
+        f"CAST(get(cents, position) * 0.01 AS {MONEY_TOTAL}) AS amount",
         *kept,
     )
 
 
 def demand_series(lines: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """The series of every item that has a sales line."""
-    return pack_series(monthly_rollup(lines), calendar)
+    return pack_series(lines, calendar, time="sold_at")
 
 
-def densify_monthly(monthly: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
-    """The panel of a rollup. Sales outside the calendar are left out, but their items are not."""
-    return with_calendar_parts(unpack_series(pack_series(monthly, calendar)))
+def densify_monthly(lines: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
+    """The panel of sales lines. Sales outside the calendar are left out, but their items are not."""
+    return with_calendar_parts(unpack_series(demand_series(lines, calendar)))
 
 
 def month_spine(rows: DataFrame, first: str, last: str) -> DataFrame:

@@ -30,7 +30,7 @@ def latest_unit_price(series: DataFrame, years: str | None = None) -> DataFrame:
     """
     eligible = f"array_contains({years}, year(add_months(first_month, i)))" if years else "true"
     latest = f"array_max(transform(pieces, (y, i) -> if(y != 0 AND {eligible}, i, NULL)))"
-    price = unit_price(F.expr("get(amounts, latest)"), F.expr("get(pieces, latest)"))
+    price = unit_price(F.expr("get(cents, latest) * 0.01"), F.expr("get(pieces, latest)"))
     return evaluate_once(series, latest=latest).select(
         *series.columns,
         F.expr("add_months(first_month, latest) AS price_month"),

@@ -84,10 +84,8 @@ def in_sample_gap(series: DataFrame) -> DataFrame:
 
 def errors_by_horizon(series: DataFrame, weights: Weights = Weights()) -> DataFrame:
     """The unrounded measures per item, model and ``step`` ahead, over two years of ``origins``."""
-    predictions = backtest.rolling_predictions(series, weights)
-    aligned = backtest.align_actuals(predictions, ["holt_winters", "linear_trend"])
     return (
-        forecast_errors(aligned, places=None)
+        forecast_errors(backtest.rolling_origin_forecasts(series, weights), places=None)
         .groupBy("item", "model", "step")
         .agg(
             F.expr("int(count(*)) AS origins"),

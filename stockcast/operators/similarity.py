@@ -46,8 +46,8 @@ def near_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
 def candidate_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """The ``(probe, target)`` pairs that share a bucket: a small superset of the near matches."""
     tasks = task_count(probes.sparkSession)
-    filed = _buckets(targets.repartition(tasks, "target"), "target", length_changes=[0])
-    looking = _buckets(probes.repartition(tasks, "probe"), "probe", length_changes=[-1, 0, 1])
+    filed = _buckets(targets.repartition(tasks), "target", length_changes=[0])
+    looking = _buckets(probes.repartition(tasks), "probe", length_changes=[-1, 0, 1])
 
     deletions = "max(length(gap) * (length(gap) + 1L) / 2)"
     sizes = filed.groupBy("bucket").agg(

@@ -34,8 +34,8 @@ class ModelStates:
             "item",
             f"DATE '{calendar.last_month}' AS year_month",
             "element_at(pieces, -1) AS actual",
-            "struct(fit.alpha, fit.beta, fit.gamma) AS weights",
-            f"{holt_winters.FINAL_STATE} AS state",
+            "weights",
+            "state",
         )
         self._table.commit(states, str(calendar.last_month))
 

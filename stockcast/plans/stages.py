@@ -74,7 +74,7 @@ def predictive_analysis(
     """Backtest three models on the saved panel, forecast the plan year, and plan the stock."""
     calendar = settings.calendar
     panel = folder.read(outputs.PANEL)
-    priced = attach_prices(pack_series(panel, calendar), price_exceptions, calendar).drop("amounts")
+    priced = attach_prices(pack_series(panel, calendar), price_exceptions, calendar).drop("cents")
     # The fits are the expensive step. They run once, and every report is a projection of them.
     fits = checkpoint(backtest.published_predictions(priced, settings.in_sample))
     forecasted = fits.selectExpr(

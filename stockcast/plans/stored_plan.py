@@ -57,6 +57,6 @@ class StoredPlan:
 
 def changed_series(before: DataFrame, after: DataFrame) -> DataFrame:
     """The series of ``after`` that are new or differ in any month, and nulls for vanished items."""
-    former = before.selectExpr("item", "pieces AS old_pieces", "amounts AS old_amounts")
-    same = "pieces <=> old_pieces AND amounts <=> old_amounts"
+    former = before.selectExpr("item", "pieces AS old_pieces", "cents AS old_cents")
+    same = "pieces <=> old_pieces AND cents <=> old_cents"
     return after.join(former, "item", "full").where(f"NOT ({same})").select(*after.columns)

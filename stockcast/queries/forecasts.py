@@ -23,9 +23,8 @@ def linear_trend_forecast(spark: SparkSession, tables: str) -> DataFrame:
 def holt_winters_given_weights(spark: SparkSession, tables: str) -> DataFrame:
     """Each item's smoothed history and next year's forecast under the planner's weights."""
     fit = holt_winters.holt_winters_fit(planned_series(spark, tables), Weights())
-    smoothed = holt_winters.extend_season(holt_winters.holt_winters_fitted(fit))
-    months = smoothed.selectExpr(
-        "item", "first_month", "size(pieces) AS known", "posexplode(fitted || forecast) AS (t, value)"
+    months = fit.selectExpr("*", f"fitted || {holt_winters.forecast('state')} AS smoothed").selectExpr(
+        "item", "first_month", "size(pieces) AS known", "posexplode_outer(smoothed) AS (t, value)"
     )
     return months.selectExpr(
         "item",
@@ -37,21 +36,12 @@ def holt_winters_given_weights(spark: SparkSession, tables: str) -> DataFrame:
 
 def holt_winters_fit(spark: SparkSession, tables: str) -> DataFrame:
     """Each item's learned smoothing weights and starting state, and the squared error they give."""
-    return _learned_model(spark, tables).select("item", "fit.*", "sse")
+    return holt_winters.fit_summary(_learned_model(spark, tables))
 
 
 def holt_winters_fitted(spark: SparkSession, tables: str) -> DataFrame:
     """The learned seasonal model's one-step-ahead values and residuals over each item's history."""
-    months = _learned_model(spark, tables).selectExpr(
-        "item", "first_month", "posexplode(arrays_zip(pieces, fitted)) AS (t, month)"
-    )
-    return months.selectExpr(
-        "item",
-        "add_months(first_month, t) AS year_month",
-        "month.pieces AS actual",
-        "month.fitted",
-        "month.pieces - month.fitted AS residual",
-    )
+    return holt_winters.holt_winters_fitted(_learned_model(spark, tables))
 
 
 def holt_winters_forecast(spark: SparkSession, tables: str) -> DataFrame:
@@ -114,5 +104,4 @@ def _training_series(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _learned_model(spark: SparkSession, tables: str) -> DataFrame:
-    fit = holt_winters.holt_winters_fit(planned_series(spark, tables))
-    return holt_winters.holt_winters_fitted(fit)
+    return holt_winters.holt_winters_fit(planned_series(spark, tables))

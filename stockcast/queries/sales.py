@@ -21,7 +21,7 @@ def monthly_rollup(spark: SparkSession, tables: str) -> DataFrame:
 
 def monthly_panel(spark: SparkSession, tables: str) -> DataFrame:
     """Pieces and revenue of every item in every month of the calendar, with zeros in the gaps."""
-    return panel.densify_monthly(panel.monthly_rollup(_lines(spark, tables)))
+    return panel.densify_monthly(_lines(spark, tables))
 
 
 def resample_monthly(spark: SparkSession, tables: str) -> DataFrame:

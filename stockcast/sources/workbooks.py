@@ -17,7 +17,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.cluster import evaluate
+from stockcast.cluster import evaluate, task_count
 from stockcast.sources.folders import qualified
 from stockcast.sources.xlsx import first_sheet_rows
 
@@ -43,7 +43,8 @@ def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Every file in a folder. Like any Spark source it skips names that start with ``_`` or ``.``."""
-    return _as_workbooks(spark.read.format("binaryFile").load(folder))
+    # Left alone, Spark starts a task, and later writes a file, for every few dozen small workbooks.
+    return _as_workbooks(spark.read.format("binaryFile").load(folder)).coalesce(task_count(spark))
 
 
 def watch_workbooks(

@@ -7,7 +7,9 @@ import posixpath
 import re
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from functools import cache
+from string import digits
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 from zipfile import ZipFile
 
 # The number formats that the standard reserves for dates and times, East Asian ones included.
@@ -18,6 +20,7 @@ _DATE_FIELD = re.compile("[ymdhs]", re.IGNORECASE)
 # How the format stores characters that XML cannot hold, such as _x000D_. Surrogates stay as typed.
 _ESCAPED_CHARACTER = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
+_CHUNK_BYTES = 1 << 16
 
 
 def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
@@ -30,7 +33,7 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
         decoder = _CellDecoder(package, book, relations)
 
         number = 0
-        for row in _elements(package, relations[tab_id][1], decoder.namespace + "row"):
+        for row in _children(package, relations[tab_id][1], "*/{*}sheetData"):
             number = int(row.get("r", number + 1))
             if not 1 <= number <= _MAX_ROWS:
                 raise ValueError(f"Row {number} lies outside the sheet")
@@ -42,27 +45,27 @@ class _CellDecoder:
     """Turns cells into text with one workbook's strings, styles and date system."""
 
     def __init__(self, package: ZipFile, book: Element, relations: dict) -> None:
-        self.namespace = book.tag.removesuffix("workbook")
+        namespace = book.tag.removesuffix("workbook")
         self._cell, self._value, self._inline, self._run, self._text = (
-            self.namespace + tag for tag in ("c", "v", "is", "r", "t")
+            namespace + tag for tag in ("c", "v", "is", "r", "t")
         )
         properties = book.find("{*}workbookPr")
         self._from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
         styles = _part_of_kind(relations, "styles")
         self._date_styles = _date_styles(fromstring(package.read(styles))) if styles else set()
         strings = _part_of_kind(relations, "sharedStrings")
-        items = _elements(package, strings, self.namespace + "si") if strings else ()
-        self._strings = [self._joined_runs(item) for item in items]
+        self._strings = list(map(self._joined_runs, _children(package, strings, "*") if strings else ()))
+        self._column_number = cache(_column_number)
 
     def cells(self, row: Element) -> list[str | None]:
         """The texts from column A to the row's last value, with None for the gaps."""
         texts, column = {}, 0
         for cell in row.findall(self._cell):
             address = cell.get("r")
-            column = _column_number(address) if address else column + 1
+            column = self._column_number(address.rstrip(digits)) if address else column + 1
             if text := self._cell_text(cell):
                 texts[column] = text
-        return [texts.get(column) for column in range(1, max(texts, default=0) + 1)]
+        return list(map(texts.get, range(1, max(texts, default=0) + 1)))
 
     def _cell_text(self, cell: Element) -> str | None:
         kind = cell.get("t")
@@ -94,8 +97,10 @@ class _CellDecoder:
         return datetime(1899, 12, 31 if 0 < days < 60 else 30) + timedelta(days)
 
     def _joined_runs(self, string: Element) -> str:
-        runs = [string, *string.findall(self._run)]
-        return _unescape("".join([run.findtext(self._text, "") for run in runs]))
+        text = string.findtext(self._text, "")
+        for run in string.findall(self._run):
+            text += run.findtext(self._text, "")
+        return _unescape(text)
 
 
 def _relations(package: ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -117,13 +122,19 @@ def _part_of_kind(relations: dict[str, tuple[str, str]], wanted: str) -> str | N
     return next((part for kind, part in relations.values() if kind == wanted), None)
 
 
-def _elements(package: ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """Stream the elements with this tag, so that a large part is never held as one tree."""
+def _children(package: ZipFile, part: str, parent_path: str) -> Iterator[Element]:
+    """Stream the children of one element, so that a large part is never held as a whole tree."""
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
     with package.open(part) as stream:
-        for _, element in iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            if (parent := document.find(parent_path)) is not None:
+                # The last child may still be incomplete.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{parent_path}/*")
 
 
 def _date_styles(styles: Element) -> set[str]:
@@ -138,12 +149,12 @@ def _date_styles(styles: Element) -> set[str]:
     }
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + int(letter, 36) - 9
     if not 1 <= number <= _MAX_COLUMNS:
-        raise ValueError(f"Cell {address} lies outside the sheet")
+        raise ValueError(f"Column {letters} lies outside the sheet")
     return number
 
 

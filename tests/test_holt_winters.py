@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from stockcast.models.holt_winters import holt_winters_fit, holt_winters_forecast
+from stockcast.models.holt_winters import fit_summary, holt_winters_fit, holt_winters_forecast
 from stockcast.queries import forecasts
 from stockcast.settings import Weights
 from tests.support import by_hand
@@ -73,7 +73,7 @@ def test_the_search_finds_the_best_weights_between_grid_points(spark):
         y.append(level + season[t % 12] + error)
         level += 0.45 * error
         season[t % 12] += 0.25 * error
-    fit = holt_winters_fit(series_frame(spark, {"walk": y})).first().fit
+    fit = fit_summary(holt_winters_fit(series_frame(spark, {"walk": y}))).first()
     fine_grid = product(np.arange(0.25, 0.55, 0.025), [0, 0.0125, 0.025], np.arange(0.15, 0.35, 0.025))
     sse, weights = min((by_hand.least_squared_error(y, weights), weights) for weights in fine_grid)
     assert (fit.alpha, fit.beta, fit.gamma) == approx(weights)
@@ -83,5 +83,5 @@ def test_the_search_finds_the_best_weights_between_grid_points(spark):
 def test_a_fit_depends_on_no_other_item(spark, sample_tables):
     together = keyed(result_of(forecasts.holt_winters_fit, spark, sample_tables), "item")
     some = dict(sorted(by_hand.planned_history(sample_tables).items())[::25])
-    for row in rows_of(holt_winters_fit(series_frame(spark, some).repartition(5))):
-        assert row["fit"].items() <= together[row["item"]].items()
+    for row in rows_of(fit_summary(holt_winters_fit(series_frame(spark, some).repartition(5)))):
+        assert row == together[row["item"]]

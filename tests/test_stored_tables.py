@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from stockcast.operators.inventory import plan_with_weights
-from stockcast.operators.panel import demand_series, densify_monthly, monthly_rollup
+from stockcast.operators.panel import demand_series, densify_monthly
 from stockcast.operators.revisions import latest_revisions, merge_revisions
 from stockcast.plans.backfill import backfill_runs, read_runs
 from stockcast.plans.model_states import ModelStates
@@ -61,7 +61,7 @@ def test_a_delivery_enters_the_panel_once(spark, lines, tmp_path):
     panel = StoredPanel(spark, str(tmp_path))
     for delivery in ("year(sold_at) > 2019", "year(sold_at) < 2019", "year(sold_at) = 2019") * 2:
         panel.merge(lines.where(delivery), delivery)
-    rebuilt = densify_monthly(monthly_rollup(lines)).drop("year", "month")
+    rebuilt = densify_monthly(lines).drop("year", "month")
     assert_same_rows(rows_of(panel.read().drop("action")), rows_of(rebuilt))
 
 
