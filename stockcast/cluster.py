@@ -54,6 +54,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, whose size Spark checks before it broadcasts a table."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def evaluate(rows: DataFrame) -> None:
     """Compute every column of every row and keep nothing; a count would skip most of the work."""
     rows.write.format("noop").mode("append").save()
@@ -78,6 +86,23 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Repartition a file scan that has too few splits to occupy the cluster. Others stay as they are."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
+@contextmanager
+def configured(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Set a session option for the duration of a block."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. All of them end before a failure is raised."""
     with ThreadPoolExecutor() as pool:

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions import vectors
+from stockcast.functions.evaluation import evaluate_once
 from stockcast.functions.matrices import matrix_udf
 from stockcast.models.arma_search import MAX_ORDER, search_arma
-from stockcast.operators.relational import evaluate_once
 from stockcast.settings import MONTHS_PER_YEAR
 
 # The 5% critical value of the level-stationarity test (Kwiatkowski et al., 1992), and the number

@@ -19,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stockcast.functions import vectors
+from stockcast.functions.evaluation import evaluate_once
 from stockcast.functions.matrices import matrix_udf
 from stockcast.models.weight_search import search_weights, smooth
-from stockcast.operators.relational import evaluate_once
 from stockcast.settings import MONTHS_PER_YEAR, Weights
 
 PERIOD = MONTHS_PER_YEAR
 # A start needs two full years; shorter series get a null fit and null forecasts.
 MIN_MONTHS = 2 * PERIOD
+# SQL over the columns of a fit.
+SQUARED_ERRORS = "zip_with(pieces, fitted, (y, predicted) -> (y - predicted) * (y - predicted))"
 
 # The season is twelve fields and not an array, because Spark folds a flat struct much faster.
 _STATE_FIELDS = ("level", "trend", *(f"season{ahead}" for ahead in range(1, PERIOD + 1)))
@@ -92,14 +94,13 @@ def holt_winters_fitted(fit: DataFrame) -> DataFrame:
 def fit_summary(fit: DataFrame) -> DataFrame:
     """One row per item of a fit: its weights, its start, and the sum of its squared errors."""
     season = ", ".join(f"start.{field}" for field in _STATE_FIELDS[2:])
-    squares = "zip_with(pieces, fitted, (y, predicted) -> (y - predicted) * (y - predicted))"
     return fit.selectExpr(
         "item",
         "weights.*",
         "start.level AS level0",
         "start.trend AS trend0",
         f"array({season}) AS season0",
-        f"{vectors.total(squares)} AS sse",
+        f"{vectors.total(SQUARED_ERRORS)} AS sse",
     )
 
 

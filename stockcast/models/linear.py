@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stockcast.functions import vectors
-from stockcast.operators.relational import evaluate_once
+from stockcast.functions.evaluation import evaluate_once
 from stockcast.settings import MONTHS_PER_YEAR
 
 

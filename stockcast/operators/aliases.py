@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.cluster import checkpoint
-from stockcast.operators.relational import lookup
+from stockcast.operators.relational import drop_incomplete, lookup
 
 
 def alias_links(aliases: DataFrame) -> DataFrame:
     """One ``canonical`` per ``spelling``: rows with a null are ignored, the smallest target wins."""
-    complete = aliases.dropna(subset=["spelling", "canonical"])
+    complete = drop_incomplete(aliases, "spelling", "canonical")
     return complete.groupBy("spelling").agg(F.min("canonical").alias("canonical"))
 
 

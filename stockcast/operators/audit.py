@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.cluster import checkpoint
+from stockcast.cluster import checkpoint, materialize
 from stockcast.functions.months import month_period, run_time
 from stockcast.functions.numbers import total_amount, total_pieces
 from stockcast.operators.relational import lookup
 from stockcast.settings import Calendar
 
+_SALE = ["item", "sold_at", "cases", "pieces", "amount"]
+# With its hash in front, sorting by sale compares one long instead of five columns.
+_SALE_KEY = ["fingerprint", *_SALE]
+
 
 def quantity_gaps(lines: DataFrame) -> DataFrame:
     """Per item, the lines without pieces and those whose pieces contradict their cases."""
@@ -63,16 +67,12 @@ def overlapping_ledgers(lines: DataFrame, above_share: float = 0.5) -> DataFrame
     Files are never compared pairwise. Each sale gets one owner, the file that brought it first, and
     each file counts its sales per owner, so a sale copied a million times costs a million rows.
     """
-    # Adding zero turns a negative zero into the zero that it equals.
-    sale = "struct(item, sold_at, cases + 0D AS cases, pieces + 0D AS pieces, amount)"
-    sales = lines.selectExpr(
-        "source_file", "received_at", f"{sale} AS sale", f"xxhash64({sale}) AS fingerprint"
-    )
+    sales = lines.withColumn("fingerprint", F.xxhash64(*_SALE))
     # A line with a fingerprint of its own is a sale of its own. Only the others need comparing.
     repeated = sales.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     holdings = checkpoint(
-        lookup(sales, repeated, "fingerprint", "left_semi")
-        .groupBy("sale", "source_file")
+        lookup(sales, materialize(repeated), "fingerprint", "left_semi")
+        .groupBy(*_SALE_KEY, "source_file")
         .agg(F.expr("min(received_at) AS received_at"), F.expr("count(*) - 1 AS repeats"))
     )
     files = _borrowings(holdings).join(lines.groupBy("source_file").count(), "source_file")
@@ -85,12 +85,12 @@ def _borrowings(holdings: DataFrame) -> DataFrame:
     """Per file: its repeated lines, the sales that others own, and the file that owns most of them."""
     first_holder = F.expr("min(struct(received_at, source_file)).source_file AS owner")
     by_lender = (
-        lookup(holdings, holdings.groupBy("sale").agg(first_holder), "sale")
+        lookup(holdings, holdings.groupBy(_SALE_KEY).agg(first_holder), _SALE_KEY)
         .groupBy("source_file", F.expr("nullif(owner, source_file) AS lender"))
         .agg(
             F.expr("count(*) AS sales"),
             F.expr("sum(repeats) AS repeats"),
-            F.expr("sum(sale.amount) AS amount"),
+            F.expr("sum(amount) AS amount"),
         )
     )
     lent = "lender IS NOT NULL"

@@ -17,8 +17,8 @@ from stockcast.functions.parsing import (
     parse_quantity,
     parse_sale_date,
 )
+from stockcast.functions.evaluation import evaluate_once
 from stockcast.operators.layout import crop_blocks, crop_to_header, locate_header, select_by_anchor
-from stockcast.operators.relational import evaluate_once
 from stockcast.settings import Headings
 from stockcast.sources.workbooks import FILE_ROW, decode_workbooks
 

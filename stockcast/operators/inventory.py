@@ -10,17 +10,18 @@ from __future__ import annotations
 import math
 from dataclasses import asdict
 from functools import reduce
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.cluster import checkpoint
 from stockcast.functions import stock, vectors
+from stockcast.functions.evaluation import evaluate_once
 from stockcast.functions.numbers import whole_number
-from stockcast.models.holt_winters import holt_winters_forecast
+from stockcast.models import holt_winters
 from stockcast.operators.pricing import attach_prices
-from stockcast.operators.relational import evaluate_once
-from stockcast.settings import Settings, StockPolicy, Weights
+from stockcast.settings import MONTHS_PER_YEAR, Settings, StockPolicy, Weights
 
 PLAN_SCHEMA = (
     "item string, pieces bigint, unit_price double, amount double, daily_demand bigint, "
@@ -29,11 +30,12 @@ PLAN_SCHEMA = (
 # About this many policies are sent to the tasks at a time.
 POLICIES_PER_PASS = 1_000
 
+_WHOLE_YEAR = f"bigint({vectors.total('transform(forecast, value -> rint(value))')})"
+
 
 def annual_demand(forecasted: DataFrame) -> DataFrame:
     """Per priced and forecast series: the year's ``pieces``, rounded by month, and their ``amount``."""
-    pieces = f"bigint({vectors.total('transform(forecast, value -> rint(value))')})"
-    demand = evaluate_once(forecasted.select("item", "forecast", "unit_price"), pieces=pieces)
+    demand = evaluate_once(forecasted.select("item", "forecast", "unit_price"), pieces=_WHOLE_YEAR)
     amount = stock.projected_revenue(F.col("pieces"), F.col("unit_price"))
     return demand.select("item", "pieces", "unit_price", amount.alias("amount"))
 
@@ -53,7 +55,7 @@ def plan_with_weights(
 ) -> DataFrame:
     """The stock plan from a seasonal forecast under the planner's own weights."""
     priced = attach_prices(series, price_exceptions, settings.calendar)
-    demand = annual_demand(holt_winters_forecast(priced, weights=weights))
+    demand = annual_demand(holt_winters.holt_winters_forecast(priced, weights=weights))
     return plan_inventory(demand, settings.policy)
 
 
@@ -77,6 +79,33 @@ def policy_scenarios(
     return _apply_policy(scenarios, "policy_id", "item", "pieces")
 
 
+def safety_stock_review(
+    fit: DataFrame, policy: StockPolicy = StockPolicy(), service_level: float = 0.95
+) -> DataFrame:
+    """Compare the policy's flat reserve with the one that each item's forecast errors call for.
+
+    ``safety_stock`` lasts through the lead time with the chance ``service_level``, if the monthly
+    errors of ``holt_winters_fit`` are independent and as large as in the last two years.
+    """
+    recent = vectors.take_last(holt_winters.SQUARED_ERRORS, 2 * MONTHS_PER_YEAR)
+    mean_square = vectors.let(vectors.mean("recent"), recent=recent)
+    items = evaluate_once(
+        fit.selectExpr("*", f"{holt_winters.forecast('state')} AS forecast"),
+        demand=_WHOLE_YEAR,
+        forecast_rmse=f"sqrt({mean_square})",
+    )
+    lead_months = policy.lead_days * MONTHS_PER_YEAR / (policy.weekdays - policy.holidays)
+    errors_to_cover = NormalDist().inv_cdf(service_level) * math.sqrt(lead_months)
+    daily = stock.average_daily_demand(F.col("demand"), F.lit(policy.weekdays), F.lit(policy.holidays))
+    reserves = items.select(
+        "item",
+        "forecast_rmse",
+        (daily * policy.safety_days).alias("policy_reserve"),
+        whole_number(F.col("forecast_rmse") * errors_to_cover).alias("safety_stock"),
+    )
+    return reserves.selectExpr("*", "safety_stock - policy_reserve AS shortfall")
+
+
 def _apply_policy(rows: DataFrame, *kept: str) -> DataFrame:
     """Evaluate the formulas on rows that hold an item's demand and the fields of a policy."""
     pieces = F.col("pieces")

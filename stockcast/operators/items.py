@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.cluster import checkpoint
+from stockcast.cluster import checkpoint, materialize
 from stockcast.functions.parsing import format_item_id, parse_item_number
 from stockcast.operators.aliases import canonicalize_items
 from stockcast.operators.ranking import with_rank
@@ -59,16 +59,17 @@ def assign_item_ids(census: DataFrame, after: int = 0) -> DataFrame:
     )
 
 
-def spelling_dictionary(census: DataFrame, aliases: DataFrame, mapping: DataFrame) -> DataFrame:
-    """For each ``raw_description`` of a census, its corrected ``description`` and its ``item``."""
-    corrected = canonicalize_items(census.select("description"), aliases)
-    return lookup(corrected, mapping.select("description", "item"), "description")
+def attach_item_ids(lines: DataFrame, aliases: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Give lines their corrected description and its ``item`` id.
 
-
-def attach_item_ids(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Give lines their corrected description and their id, in a single join."""
+    Aliases and ids are first folded into one dictionary, so that the lines are joined only once,
+    and not shuffled at all if the catalog is small.
+    """
+    ids = mapping.select("description", "item")
+    spellings = ids.select("description").union(aliases.select("spelling")).distinct()
+    dictionary = lookup(canonicalize_items(spellings, aliases), ids, "description", "inner")
     as_typed = lines.withColumnRenamed("description", "raw_description")
-    return lookup(as_typed, dictionary, "raw_description").select(*lines.columns, "item")
+    return lookup(as_typed, materialize(dictionary), "raw_description").select(*lines.columns, "item")
 
 
 def unregistered(census: DataFrame, registry: DataFrame) -> DataFrame:

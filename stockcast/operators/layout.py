@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.operators.relational import lookup
 from stockcast.settings import Headings
 from stockcast.sources.workbooks import FILE_ROW
 
@@ -22,6 +21,8 @@ _STATUS = """CASE
     WHEN department_col - date_col <= 3 THEN 'too_narrow'
     ELSE 'ok' END"""
 _BELOW_HEADER = "status = 'ok' AND row_idx > header_row"
+# The salt for joins on a file: runs of 4,096 rows, dealt out to at most 65,536 stripes.
+_STRIPE = "pmod(shiftright(row_idx, 12), 65536)"
 _LEDGER_COLUMNS = {
     "date_text": "date_col",
     "description": "description_col",
@@ -36,26 +37,33 @@ def locate_header(grid: DataFrame, headings: Headings = Headings()) -> DataFrame
     """One row per file of a cell grid: ``header_row``, the anchor columns and a ``status``.
 
     The header is the first of the top rows that holds the date heading. The other two headings
-    count only to the right of it.
+    count only to the right of it. ``last_stripe`` tells ``crop_to_header`` how long the sheet is.
     """
     # With the row number in the high half of a long, a plain minimum picks the first row's column.
     # A minimum of structs would do the same, but only after sorting the whole grid.
-    first_found = _with_anchors(grid, headings).groupBy("source_file").agg(
-        *(
-            F.expr(f"min(shiftleft(bigint(header_row), 32) + coalesce({name}, 0)) AS {name}")
-            for name in ANCHOR_COLUMNS
-        )
+    first_found = (
+        F.expr(f"min(shiftleft(bigint(header_row), 32) + coalesce({name}, 0)) AS {name}")
+        for name in ANCHOR_COLUMNS
     )
-    return first_found.selectExpr(
+    files = _with_anchors(grid, headings).groupBy("source_file")
+    layouts = files.agg(*first_found, F.expr(f"max({_STRIPE}) AS last_stripe")).selectExpr(
         "source_file",
         "int(shiftright(date_col, 32)) AS header_row",
         *(f"nullif(int({name} & 4294967295), 0) AS {name}" for name in ANCHOR_COLUMNS),
-    ).withColumn("status", F.expr(_STATUS))
+        "last_stripe",
+    )
+    return layouts.withColumn("status", F.expr(_STATUS))
 
 
 def crop_to_header(grid: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The grid rows below a usable header, each with its file's layout."""
-    return lookup(grid, layouts, "source_file", "inner").where(_BELOW_HEADER)
+    """The grid rows below a usable header, each with its file's layout.
+
+    A long sheet is joined stripe by stripe, so that its rows spread over many tasks.
+    """
+    stripes = layouts.selectExpr("*", "explode(sequence(0, last_stripe)) AS stripe")
+    rows = grid.selectExpr("*", f"{_STRIPE} AS stripe")
+    # Layouts grow with the grid, so neither is broadcast; hashing them spares sorting the grid.
+    return rows.join(stripes.hint("shuffle_hash"), ["source_file", "stripe"]).where(_BELOW_HEADER)
 
 
 def crop_blocks(blocks: DataFrame, headings: Headings = Headings()) -> DataFrame:

@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions import vectors
+from stockcast.functions.evaluation import evaluate_once
 from stockcast.functions.months import month_label
 from stockcast.functions.numbers import total_amount, total_pieces, whole_number
 from stockcast.models import MODELS, Model
 from stockcast.models.holt_winters import MIN_MONTHS, holt_winters_forecast
 from stockcast.operators.backtest import hold_out, holdout_predictions, run_models
-from stockcast.operators.panel import month_spine, unpack_series
+from stockcast.operators.panel import calendar_spine, unpack_series
 from stockcast.operators.pricing import attach_prices
-from stockcast.operators.relational import evaluate_once
 from stockcast.operators.scoring import with_scores
 from stockcast.settings import Calendar, Weights
 
@@ -138,11 +138,8 @@ def revenue_outlook(
         "forecast", whole_number(F.expr(f"if({planned}, get(forecast, month(year_month) - 1), NULL)"))
     )
     # These rows have no item. They keep every month in the result even if nothing was ever sold.
-    every_month = month_spine(
-        series.sparkSession.range(1, numPartitions=1).select(),
-        f"DATE '{calendar.first_month}'",
-        f"DATE '{calendar.plan_months[-1]}'",
-    )
+    no_columns = series.sparkSession.range(1, numPartitions=1).select()
+    every_month = calendar_spine(no_columns, calendar.through_plan_year())
     projections = {
         "forecast_pieces": "coalesce(sum(forecast), 0)",
         "forecast_amount": "coalesce(sum(forecast * unit_price), 0)",

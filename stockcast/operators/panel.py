@@ -11,14 +11,11 @@ than any other. Series are partitioned by item, and steps that group or window b
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.cluster import task_count
-from stockcast.functions.months import calendar_parts, month_period
+from stockcast.functions.months import calendar_parts, month_period, month_start
 from stockcast.functions.numbers import MONEY_TOTAL, sales_totals
 from stockcast.settings import MONTHS_PER_YEAR, Calendar
 
@@ -41,30 +38,12 @@ def with_calendar_parts(monthly: DataFrame) -> DataFrame:
     return monthly.select("item", "year_month", *calendar_parts("year_month"), *measures)
 
 
-def union_ledgers(ledgers: Mapping[str, DataFrame]) -> DataFrame:
-    """All lines of several named sources, with their ``source``. Repeated sales stay."""
-    tagged = (
-        lines.select("description", "sold_at", "pieces", "amount", F.lit(name).alias("source"))
-        for name, lines in ledgers.items()
-    )
-    return reduce(DataFrame.unionByName, tagged)
-
-
-def combined_history(ledgers: Mapping[str, DataFrame]) -> DataFrame:
-    """Monthly totals per description over several sources, and ``<source>_lines`` for each."""
-    counts = [F.count_if(F.col("source") == name).alias(f"{name}_lines") for name in ledgers]
-    return (
-        union_ledgers(ledgers)
-        .groupBy("description", month_period("sold_at").alias("year_month"))
-        .agg(*counts, *sales_totals())
-    )
-
-
 def pack_series(rows: DataFrame, calendar: Calendar = Calendar(), time: str = "year_month") -> DataFrame:
     """Sum ``pieces`` and ``amount`` into series. An item sold only outside the calendar is all zeros.
 
     A year is one row with a sum per month, which shuffles a twelfth of the rows of a rollup and
-    leaves zeros in the gaps. Money is summed in whole cents: as exact as decimals, and far cheaper.
+    leaves zeros in the gaps. Money is summed in whole cents, which is far cheaper than decimals and
+    as exact, up to 9e16 per item and month.
     """
     zeros = {"pieces": "0D", "cents": "0L"}
 
@@ -121,11 +100,17 @@ def densify_monthly(lines: DataFrame, calendar: Calendar = Calendar()) -> DataFr
     return with_calendar_parts(unpack_series(demand_series(lines, calendar)))
 
 
-def month_spine(rows: DataFrame, first: str, last: str) -> DataFrame:
-    """Repeat each row for every ``year_month`` between two SQL expressions, both included."""
-    return rows.selectExpr(
-        "*", f"explode(sequence(0, int(months_between({last}, {first})))) AS _offset"
-    ).selectExpr("* EXCEPT (_offset)", f"add_months({first}, _offset) AS year_month")
+def month_spine(rows: DataFrame, first: Column | str, last: Column | str) -> DataFrame:
+    """Repeat each row for every ``year_month`` from the month ``first`` to the month ``last``."""
+    offsets = F.sequence(F.lit(0), F.months_between(last, first).cast("int"))
+    repeated = rows.select("*", F.explode(offsets).alias("_offset"))
+    return repeated.withColumn("year_month", F.add_months(first, "_offset")).drop("_offset")
+
+
+def calendar_spine(rows: DataFrame, calendar: Calendar) -> DataFrame:
+    """Repeat each row for every ``year_month`` of the calendar."""
+    first = month_start(F.lit(calendar.first_year), F.lit(1))
+    return month_spine(rows, first, F.add_months(first, calendar.months - 1))
 
 
 def resample_monthly(monthly: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockcast.functions.evaluation import evaluate_once
 from stockcast.functions.stock import unit_price
-from stockcast.operators.relational import evaluate_once
+from stockcast.operators.panel import unpack_series
 from stockcast.settings import Calendar
 
 
@@ -46,6 +47,25 @@ def attach_prices(
     return latest_unit_price(window, "price_years").drop("price_years")
 
 
+def monthly_unit_prices(window: DataFrame) -> DataFrame:
+    """Every monthly price in the series of ``price_window``, and its change from the price before.
+
+    ``eligible`` months may set the planning price, and the ``chosen`` one does.
+    """
+    months = unpack_series(latest_unit_price(window, "price_years"), "price_years", "price_month")
+    price = unit_price(F.col("amount"), F.col("pieces"))
+    priced = months.where("pieces != 0").withColumn("unit_price", price)
+    previous = "lag(unit_price) OVER (PARTITION BY item ORDER BY year_month)"
+    return priced.selectExpr(
+        "item",
+        "year_month",
+        "unit_price",
+        f"try_divide(100 * (unit_price - {previous}), abs({previous})) AS change_pct",
+        "array_contains(price_years, year(year_month)) AS eligible",
+        "year_month <=> price_month AS chosen",
+    )
+
+
 def unpriced_items(priced: DataFrame) -> DataFrame:
     """The items that ``attach_prices`` left without a price, and the year that would supply one."""
     unpriced = priced.where("price_month IS NULL").drop("price_month", "unit_price")

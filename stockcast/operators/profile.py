@@ -21,15 +21,15 @@ def label_period(panel: DataFrame, test_start: date) -> DataFrame:
     return panel.selectExpr("*", f"if(year_month >= DATE '{test_start}', 'test', 'train') AS period")
 
 
-def demand_by_sparsity(rows: DataFrame, sparse_items: DataFrame) -> DataFrame:
+def demand_by_sparsity(rows: DataFrame, slow_items: DataFrame) -> DataFrame:
     """Add ``sparse``: whether the row's item is on the list of slow items."""
-    return rows.join(_listed(sparse_items, "sparse"), "item", "left").fillna(False, "sparse")
+    return rows.join(_listed(slow_items, "sparse"), "item", "left").fillna(False, "sparse")
 
 
-def demand_history(panel: DataFrame, sparse_items: DataFrame, marker: date) -> DataFrame:
+def demand_history(panel: DataFrame, slow_items: DataFrame, marker: date) -> DataFrame:
     """The rows behind the demand charts, split at ``marker`` and into slow items and the rest."""
     demand = label_period(panel.select("item", "year_month", "pieces"), marker)
-    return demand_by_sparsity(demand, sparse_items)
+    return demand_by_sparsity(demand, slow_items)
 
 
 def period_stddev(labelled: DataFrame) -> DataFrame:
@@ -114,5 +114,26 @@ def pareto(revenue: DataFrame) -> DataFrame:
     )
 
 
+def abc_xyz_classes(panel: DataFrame) -> DataFrame:
+    """Class items by revenue (``abc``) and by how steady their demand is (``xyz``).
+
+    Taken from the top, A items earn the first 80% of all positive revenue and B items the next 15%.
+    ``variation`` is the deviation of monthly pieces over their mean: X up to 0.5 and Y up to 1.
+    """
+    items = panel.groupBy("item").agg(
+        total_amount().alias("amount"),
+        F.expr("if(avg(pieces) > 0, try_divide(stddev_samp(pieces), avg(pieces)), NULL) AS variation"),
+    )
+    earning = items.withColumn("earned", F.expr("greatest(amount, 0)"))
+    above = "(running_total - earned) * 100"
+    return with_running_total(earning, [F.desc("amount"), "item"], "earned").selectExpr(
+        "item",
+        "amount",
+        "variation",
+        f"if({above} < 80 * grand_total, 'A', if({above} < 95 * grand_total, 'B', 'C')) AS abc",
+        "if(variation <= 0.5, 'X', if(variation <= 1, 'Y', 'Z')) AS xyz",
+    )
+
+
 def _listed(items: DataFrame, flag: str) -> DataFrame:
     return distinct_keys(items, "item").dropna().withColumn(flag, F.lit(True))

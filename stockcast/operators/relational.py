@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
     """Add the columns of ``table``, which has one row per ``key``. A null key matches a null key.
 
     Lookup tables grow with the data, so none is broadcast by force: Spark does so when it finds
@@ -14,8 +14,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     come straight from a shuffle, which a table grouped by ``key`` would skip. The null-safe
     comparison hashes differently from the grouping and so keeps that shuffle.
     """
-    keyed = table.withColumnRenamed(key, "_key")
-    return rows.join(keyed, F.expr(f"{key} <=> _key"), how).drop("_key")
+    theirs = {name: f"_{name}" for name in ([key] if isinstance(key, str) else key)}
+    same_key = " AND ".join(f"{ours} <=> {other}" for ours, other in theirs.items())
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(same_key), how).drop(*theirs.values())
 
 
 def keep_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
@@ -40,14 +41,6 @@ def select_series(rows: DataFrame, **equals: object) -> DataFrame:
     return rows
 
 
-def evaluate_once(rows: DataFrame, **columns: Column | str) -> DataFrame:
-    """Add costly columns, given as ``Column`` or SQL text, and compute each once per row.
-
-    Spark would copy a plain column's expression into later filters and array lambdas and evaluate
-    it again there. It does not look through the one-element array that the values pass here.
-    """
-    fields = [
-        (F.expr(value) if isinstance(value, str) else value).alias(name)
-        for name, value in columns.items()
-    ]
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+def drop_incomplete(rows: DataFrame, *required: str) -> DataFrame:
+    """The rows that have a value in each ``required`` column. Other gaps stay."""
+    return rows.dropna(subset=required)

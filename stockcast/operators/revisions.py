@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions.numbers import sales_totals
-from stockcast.operators.relational import lookup
+from stockcast.operators.relational import drop_incomplete, lookup
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
@@ -20,12 +20,7 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 def revised_lines(latest: DataFrame) -> DataFrame:
     """The sales lines in deliveries. Entries without item, date or amount are skipped."""
     entries = latest.select("source_file", "received_at", F.inline("lines"))
-    return drop_incomplete(entries, ["item", "sold_at", "amount"])
-
-
-def drop_incomplete(lines: DataFrame, required: list[str]) -> DataFrame:
-    """The lines that have all the ``required`` columns. Other gaps stay."""
-    return lines.dropna(subset=required)
+    return drop_incomplete(entries, "item", "sold_at", "amount")
 
 
 def merge_revisions(lines: DataFrame, latest: DataFrame) -> DataFrame:

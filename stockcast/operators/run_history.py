@@ -33,7 +33,8 @@ def history_by_run(lines: DataFrame, last_run: date, calendar: Calendar = Calend
 
 def _files_seen(arrivals: DataFrame, last: str) -> DataFrame:
     new_files = arrivals.groupBy("source_file").agg(F.min("run").alias("run")).groupBy("run").count()
-    return month_spine(new_files, "run", last).groupBy("year_month").agg(F.sum("count").alias("files"))
+    from_then_on = month_spine(new_files, "run", F.expr(last))
+    return from_then_on.groupBy("year_month").agg(F.sum("count").alias("files"))
 
 
 def _sales_seen(arrivals: DataFrame, last: str, calendar: Calendar) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.functions import vectors
+from stockcast.functions.evaluation import evaluate_once
 from stockcast.functions.months import calendar_parts
 from stockcast.functions.numbers import round_half_even
 from stockcast.models import MODELS
 from stockcast.operators import backtest
-from stockcast.operators.relational import evaluate_once
 from stockcast.settings import Weights
 
 METRICS = ("mad", "mse", "mape")

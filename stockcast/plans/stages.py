@@ -38,10 +38,8 @@ def extract_and_transform(
         cleaning.fail_on_fatal(folder.read(outputs.QUARANTINE))
 
     lines = cleaning.clean_lines(checked)
-    census = checkpoint(items.description_census(lines))
-    mapping = items.assign_item_ids(items.canonical_census(census, aliases))
-    dictionary = items.spelling_dictionary(census, aliases, mapping)
-    folder.write(outputs.LINES, items.attach_item_ids(lines, dictionary))
+    mapping = items.assign_item_ids(items.canonical_census(items.description_census(lines), aliases))
+    folder.write(outputs.LINES, items.attach_item_ids(lines, aliases, mapping))
     folder.write_all(
         {outputs.MAPPING: lambda: mapping, outputs.LINES_CSV: lambda: folder.read(outputs.LINES)}
     )
@@ -55,6 +53,9 @@ def descriptive_analysis(
     with cached(demand_series(lines, settings.calendar)) as series:
         panel = unpack_series(series)
         shares = profile.zero_demand_share(panel)
+        if settings.exclude_above_zero_pct is not None:
+            measured = profile.sparse_items(shares, settings.exclude_above_zero_pct)
+            excluded = excluded.select("item").union(measured)
         folder.write_all(
             {
                 outputs.VOLATILITY: lambda: profile.volatility_shift(panel, test_start),

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.cluster import checkpoint
-from stockcast.functions.numbers import MONEY_TOTAL
-from stockcast.operators.panel import monthly_rollup, pack_series, unpack_series
-from stockcast.operators.relational import exclude_items, keep_members, select_series
+from stockcast.functions.numbers import MONEY_TOTAL, sales_totals
+from stockcast.operators.panel import calendar_spine, monthly_rollup
+from stockcast.operators.relational import distinct_keys, exclude_items, select_series
 from stockcast.settings import Calendar
 from stockcast.sources.versioned import YearlyTable
 
+# The last two columns number the deliveries that created the row and that last sold in its month.
 _SCHEMA = (
-    f"item string, year_month date, pieces double, amount {MONEY_TOTAL}, "
-    "action string, delivery string"
+    f"item string, year_month date, pieces double, amount {MONEY_TOTAL}, inserted_by int, updated_by int"
 )
 
 
@@ -26,36 +26,26 @@ class StoredPanel:
 
     def merge(self, lines: DataFrame, delivery: str) -> None:
         """Add lines to the months of their sale, and insert whole series for new items."""
-        if delivery in self._table.labels():
+        earlier = self._table.labels()
+        if delivery in earlier:
             return
-        changes = self._changes(checkpoint(monthly_rollup(lines)))
-        self._table.merge(changes.withColumn("delivery", F.lit(delivery)), delivery, _add_changes)
+        number, first, last = F.lit(len(earlier) + 1), self._calendar.first_month, self._calendar.last_month
+        monthly = checkpoint(monthly_rollup(lines).drop("lines"))
+        # Every stored item has every month, so one month lists them all.
+        stored_items = select_series(self._table.read_years([first.year]), year_month=first)
+        new_items = exclude_items(distinct_keys(monthly, "item"), stored_items)
+
+        blank_series = calendar_spine(new_items, self._calendar).withColumn("inserted_by", number)
+        sales = monthly.where(F.col("year_month").between(first, last)).withColumn("updated_by", number)
+        self._table.merge(sales.unionByName(blank_series, allowMissingColumns=True), delivery, _add_up)
 
     def read(self) -> DataFrame:
         """The panel. ``action`` says if the last delivery inserted, updated or kept the row."""
-        last_delivery = self._table.labels()[-1:]
-        action = F.when(F.col("delivery").isin(last_delivery), F.col("action")).otherwise("kept")
-        return self._table.read().withColumn("action", action).drop("delivery")
+        action = f"""CASE {len(self._table.labels())}
+            WHEN inserted_by THEN 'inserted' WHEN updated_by THEN 'updated' ELSE 'kept' END"""
+        return self._table.read().selectExpr("item", "year_month", "pieces", "amount", f"{action} AS action")
 
-    def _changes(self, monthly: DataFrame) -> DataFrame:
-        first, last = self._calendar.first_month, self._calendar.last_month
-        # Every stored item has every month, so one month lists them all.
-        stored_items = select_series(self._table.read_years([first.year]), year_month=first)
-        inserted = unpack_series(pack_series(exclude_items(monthly, stored_items), self._calendar))
-        updated = keep_members(monthly, stored_items, "item").drop("lines")
-        updated = updated.where(F.col("year_month").between(first, last))
-        return inserted.selectExpr("*", "'inserted' AS action").unionByName(
-            updated.selectExpr("*", "'updated' AS action")
-        )
-
-
-def _add_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    both = stored.alias("old").join(changes.alias("new"), ["item", "year_month"], "full")
-    return both.selectExpr(
-        "item",
-        "year_month",
-        "coalesce(old.pieces, 0) + coalesce(new.pieces, 0) AS pieces",
-        f"CAST(coalesce(old.amount, 0) + coalesce(new.amount, 0) AS {MONEY_TOTAL}) AS amount",
-        "coalesce(new.action, old.action) AS action",
-        "coalesce(new.delivery, old.delivery) AS delivery",
-    )
+
+def _add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    months = stored.unionByName(changes).groupBy("item", "year_month")
+    return months.agg(*sales_totals(), *(F.max(name).alias(name) for name in ("inserted_by", "updated_by")))

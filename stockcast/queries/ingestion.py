@@ -7,8 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.cluster import scratch_folder
-from stockcast.operators import cleaning, layout, panel
-from stockcast.operators.aliases import canonicalize_items
+from stockcast.operators import cleaning, layout
+from stockcast.operators.combine import combined_history
 from stockcast.plans.outputs import QUARANTINE, Output, OutputFolder
 from stockcast.queries.inputs import archived_workbooks, sheet_lines, workbook_folder
 from stockcast.sources import workbooks
@@ -36,7 +36,7 @@ def scan_workbooks(spark: SparkSession, tables: str) -> DataFrame:
 
 def locate_header(spark: SparkSession, tables: str) -> DataFrame:
     """Where each sheet's header and anchor columns stand, or why its layout is unusable."""
-    return layout.locate_header(read_table(spark, tables, "ledger_cells"))
+    return layout.locate_header(read_table(spark, tables, "ledger_cells")).drop("last_stripe")
 
 
 def select_ledger_columns(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,12 +71,7 @@ def validate_workbooks(spark: SparkSession, tables: str) -> DataFrame:
 
 def union_ledger_sources(spark: SparkSession, tables: str) -> DataFrame:
     """One monthly sales history per description from workbooks, sheets and stored lines."""
-    aliases = read_table(spark, tables, "item_aliases")
-    from_workbooks = cleaning.clean_lines(cleaning.check_workbooks(archived_workbooks(spark, tables)))
-    return panel.combined_history(
-        {
-            "workbook": canonicalize_items(from_workbooks, aliases),
-            "sheet": canonicalize_items(sheet_lines(spark, tables), aliases),
-            "stored": read_table(spark, tables, "ledger_lines"),
-        }
-    )
+    from_workbooks = cleaning.check_workbooks(archived_workbooks(spark, tables))
+    as_typed = {"workbook": cleaning.clean_lines(from_workbooks), "sheet": sheet_lines(spark, tables)}
+    corrected = {"stored": read_table(spark, tables, "ledger_lines")}
+    return combined_history(as_typed, corrected, read_table(spark, tables, "item_aliases"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.cluster import scratch_folder, task_count
+from stockcast.cluster import scratch_folder, spread
 from stockcast.operators.cleaning import check_sheets, clean_lines
 from stockcast.operators.items import canonical_census, description_census
 from stockcast.operators.panel import demand_series, unpack_series
@@ -15,9 +15,13 @@ from stockcast.sources.workbooks import restore_workbooks
 
 
 def archived_workbooks(spark: SparkSession, tables: str) -> DataFrame:
-    """The workbook archive, spread over the cluster: decoding costs far more than moving it."""
-    archive = read_table(spark, tables, "ledger_workbooks")
-    return archive.repartition(task_count(spark), "source_file")
+    """The workbook archive, ready to be decoded on all cores."""
+    return spread(read_table(spark, tables, "ledger_workbooks"), "source_file")
+
+
+def lines_to_export(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored lines, ready to be written out on all cores."""
+    return spread(read_table(spark, tables, "ledger_lines"), "source_file", "row_idx")
 
 
 def workbook_folder(spark: SparkSession, tables: str) -> str:

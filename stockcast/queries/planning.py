@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.models.holt_winters import holt_winters_forecast
+from stockcast.models.holt_winters import holt_winters_fit, holt_winters_forecast
 from stockcast.operators import inventory, outlook, pricing
 from stockcast.queries.inputs import all_series, planned_series
 from stockcast.settings import Calendar, Weights
@@ -17,6 +17,12 @@ def latest_unit_price(spark: SparkSession, tables: str) -> DataFrame:
     return priced.select("item", "price_month", "unit_price")
 
 
+def monthly_unit_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """Each item's price month by month, to see whether the one chosen for planning is an outlier."""
+    window = pricing.price_window(all_series(spark, tables), _exceptions(spark, tables))
+    return pricing.monthly_unit_prices(window)
+
+
 def unpriced_items(spark: SparkSession, tables: str) -> DataFrame:
     """The planned items without a price, and the earlier year that could supply one."""
     priced = pricing.attach_prices(planned_series(spark, tables), _exceptions(spark, tables))
@@ -35,6 +41,11 @@ def inventory_policy_scenarios(spark: SparkSession, tables: str) -> DataFrame:
     return inventory.policy_scenarios(demand, read_table(spark, tables, "planning_policies"))
 
 
+def safety_stock_review(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the reserve in ``inventory_plan`` falls short of a 95% chance to avoid running out."""
+    return inventory.safety_stock_review(holt_winters_fit(planned_series(spark, tables), Weights()))
+
+
 def revenue_outlook(spark: SparkSession, tables: str) -> DataFrame:
     """Company-wide pieces and revenue per month: actual so far, and projected for next year."""
     series = planned_series(spark, tables, Calendar().through_plan_year())

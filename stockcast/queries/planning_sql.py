@@ -3,15 +3,22 @@
 from stockcast.queries.forecasts_sql import HOLT_WINTERS_GIVEN_WEIGHTS
 from stockcast.queries.sales_sql import MONTHLY_PANEL
 
+_ELIGIBLE = "(year = 2020 OR EXISTS (FROM price_exceptions e WHERE e.item = p.item AND price_year = year))"
+
 LATEST_UNIT_PRICE = f"""
 SELECT item, max(year_month) FILTER (usable) AS price_month,
     arg_max(amount::DOUBLE / pieces, year_month) FILTER (usable) AS unit_price
+FROM (SELECT *, pieces != 0 AND {_ELIGIBLE} AS usable FROM ({MONTHLY_PANEL}) p) GROUP BY item
+"""
+
+MONTHLY_UNIT_PRICES = f"""
+SELECT item, year_month, unit_price, 100 * (unit_price - previous) / nullif(abs(previous), 0) AS change_pct,
+    eligible, eligible AND year_month = max(year_month) OVER (PARTITION BY item, eligible) AS chosen
 FROM (
-    SELECT *, pieces != 0 AND (
-        year = 2020 OR EXISTS (FROM price_exceptions e WHERE e.item = p.item AND price_year = p.year)
-    ) AS usable
-    FROM ({MONTHLY_PANEL}) p
-) GROUP BY item
+    SELECT item, year_month, amount::DOUBLE / pieces AS unit_price, {_ELIGIBLE} AS eligible,
+        lag(amount::DOUBLE / pieces) OVER (PARTITION BY item ORDER BY year_month) AS previous
+    FROM ({MONTHLY_PANEL}) p WHERE pieces != 0
+)
 """
 
 UNPRICED_ITEMS = f"""
@@ -52,3 +59,15 @@ FROM (
     FROM ({_ANNUAL_DEMAND})
 )
 """
+
+# 1.6448536269514722 is the 95th percentile of the normal distribution.
+SAFETY_STOCK_REVIEW = f"""
+SELECT item, forecast_rmse, daily_demand * 1.5::DOUBLE AS policy_reserve,
+    round_even(1.6448536269514722 * forecast_rmse * sqrt(30 / (246 / 12)), 0)::BIGINT AS safety_stock,
+    safety_stock - policy_reserve AS shortfall
+FROM ({INVENTORY_PLAN}) JOIN (
+    SELECT item, sqrt(avg((pieces - value) ** 2)) AS forecast_rmse
+    FROM ({HOLT_WINTERS_GIVEN_WEIGHTS}) JOIN ({MONTHLY_PANEL}) USING (item, year_month)
+    WHERE year >= 2019 GROUP BY item
+) USING (item)
+"""

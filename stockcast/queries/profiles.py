@@ -37,6 +37,11 @@ def revenue_pareto(spark: SparkSession, tables: str) -> DataFrame:
     return profile.pareto(profile.item_revenue(read_table(spark, tables, "ledger_lines")))
 
 
+def abc_xyz_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Items classed by revenue and by steadiness, to show where planning effort pays."""
+    return profile.abc_xyz_classes(full_panel(spark, tables))
+
+
 def centered_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Each item's underlying trend, apart from its monthly swings."""
     return seasonality.centered_trend(full_panel(spark, tables))

@@ -46,6 +46,20 @@ FULL JOIN (SELECT DISTINCT item, true AS listed FROM excluded_items WHERE item I
 WHERE listed OR zero_pct > 75
 """
 
+ABC_XYZ_CLASSES = f"""
+SELECT item, amount, variation,
+    CASE WHEN before < 0.8 * total THEN 'A' WHEN before < 0.95 * total THEN 'B' ELSE 'C' END AS abc,
+    CASE WHEN variation <= 0.5 THEN 'X' WHEN variation <= 1 THEN 'Y' ELSE 'Z' END AS xyz
+FROM (
+    SELECT *, sum(greatest(amount, 0)) OVER () AS total,
+        sum(greatest(amount, 0)) OVER (ORDER BY rank) - greatest(amount, 0) AS before
+    FROM ({REVENUE_PARETO})
+) LEFT JOIN (
+    SELECT item, stddev_samp(pieces) / avg(pieces) AS variation
+    FROM ({MONTHLY_PANEL}) GROUP BY item HAVING sum(pieces) > 0
+) USING (item)
+"""
+
 CENTERED_TREND = f"""
 SELECT *, pieces - trend AS detrended FROM (
     SELECT item, year_month, pieces,

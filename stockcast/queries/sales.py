@@ -9,6 +9,7 @@ from stockcast.cluster import scratch_folder
 from stockcast.functions.numbers import sales_totals
 from stockcast.operators import audit, panel
 from stockcast.plans.outputs import LINES_CSV, OutputFolder
+from stockcast.queries.inputs import lines_to_export
 from stockcast.settings import Calendar
 from stockcast.sources import staging
 from stockcast.sources.tables import SCHEMAS, read_table
@@ -53,7 +54,7 @@ def late_ledger_revisions(spark: SparkSession, tables: str) -> DataFrame:
 def export_lines_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Export the lines as CSV, and return what reading the export gives."""
     folder = OutputFolder(spark, scratch_folder(spark, "export"))
-    folder.write(LINES_CSV, _lines(spark, tables))
+    folder.write(LINES_CSV, lines_to_export(spark, tables))
     return folder.read(LINES_CSV)
 
 

@@ -101,6 +101,8 @@ class Settings:
     ``strict`` stops the run at the first unusable file or malformed row instead of setting it
     aside. With ``in_sample`` the published reports score the seasonal model that makes the plan,
     which was trained on the test year too; without it all models are compared on a held-out year.
+    With ``exclude_above_zero_pct``, items with a larger percentage of empty months get no forecast,
+    in addition to those on the hand-kept list.
     """
 
     calendar: Calendar = Calendar()
@@ -108,6 +110,7 @@ class Settings:
     policy: StockPolicy = StockPolicy()
     strict: bool = False
     in_sample: bool = True
+    exclude_above_zero_pct: float | None = None
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Settings:

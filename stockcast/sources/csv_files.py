@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.sources.folders import MARK_SUCCESS, is_complete, is_file
+from stockcast.sources.folders import MARK_SUCCESS, is_complete, is_file, require_replaceable
 
 # A file with quoted line breaks cannot be split, so its size bounds the task that reads it.
 ROWS_PER_FILE = 2_000_000
@@ -20,6 +20,7 @@ def export_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None
     Nulls and empty texts both become empty fields. With ``order_by``, the files taken in name
     order hold the rows in that order.
     """
+    require_replaceable(rows.sparkSession, path)
     ordered = rows.orderBy(*order_by) if order_by else rows
     ordered.write.options(
         **_DIALECT,

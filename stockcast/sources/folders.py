@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 # Spark writes this file last, so a folder that has it is complete.
@@ -9,6 +11,8 @@ SUCCESS_MARKER = "_SUCCESS"
 # Writer options that ask for the marker even on clusters that turn it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_WRITTEN_BY_SPARK = re.compile(r"\.?part-|\w+=|_temporary|\.spark-staging|\._SUCCESS")
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and host that Spark would assume for it."""
@@ -36,6 +40,15 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` is unused or holds the output of an earlier Spark write, whole or not."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) and not is_complete(spark, path):
+        names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+        if not all(map(_WRITTEN_BY_SPARK.match, names)):
+            raise FileExistsError(f"{path} holds other files than an earlier output")
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

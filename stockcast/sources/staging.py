@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from stockcast.sources.folders import MARK_SUCCESS, is_complete
+from stockcast.sources.folders import MARK_SUCCESS, is_complete, require_replaceable
 
 
 def stage_table(rows: DataFrame, path: str) -> None:
     """Write a table, replacing an older one."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.options(**MARK_SUCCESS).parquet(path, mode="overwrite")
 
 
 def stage_by_year(lines: DataFrame, path: str) -> None:
     """Write sales lines divided by ``year`` of sale, replacing an older table."""
+    require_replaceable(lines.sparkSession, path)
     _by_year(lines, overwrite="static").parquet(path)
 
 

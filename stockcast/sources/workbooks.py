@@ -44,7 +44,8 @@ def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Every file in a folder. Like any Spark source it skips names that start with ``_`` or ``.``."""
     # Left alone, Spark starts a task, and later writes a file, for every few dozen small workbooks.
-    return _as_workbooks(spark.read.format("binaryFile").load(folder)).coalesce(task_count(spark))
+    # It lists them largest first, so a second wave of tasks evens out the first.
+    return _as_workbooks(spark.read.format("binaryFile").load(folder)).coalesce(2 * task_count(spark))
 
 
 def watch_workbooks(

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stockcast.cluster import configured, task_count
 from stockcast.sources.tables import SCHEMAS
 from stockcast.sources.workbooks import arrival_options
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def watch_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -43,7 +46,9 @@ class StreamingJob(ABC):
 
     def catch_up(self, arrivals: DataFrame) -> None:
         """Work off the files that have arrived since the last time, then stop."""
-        self._resumable(arrivals).trigger(availableNow=True).start().awaitTermination()
+        # By default Spark looks up each new file in a task of its own, which dwarfs reading small ones.
+        with configured(self.spark, _LISTING_TASKS, task_count(self.spark)):
+            self._resumable(arrivals).trigger(availableNow=True).start().awaitTermination()
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -8,7 +8,7 @@ from stockcast.cluster import checkpoint
 from stockcast.functions.numbers import MONEY_TOTAL
 from stockcast.operators.panel import add_rollups, monthly_rollup
 from stockcast.operators.pricing import current_prices
-from stockcast.operators.relational import exclude_items, keep_members
+from stockcast.operators.relational import distinct_keys, exclude_items, keep_members
 from stockcast.sources.versioned import VersionedTable, YearlyTable
 from stockcast.streaming.job import StreamingJob
 
@@ -53,5 +53,6 @@ class LatestPrices(MonthlyTotals):
     def _add_rollup(self, rollup: DataFrame, label: str) -> None:
         super()._add_rollup(rollup, label)
         if label not in self._prices.labels():
-            repriced = current_prices(keep_members(self._months.read(), rollup, "item"))
-            self._prices.commit(exclude_items(self.read(), rollup).unionByName(repriced), label)
+            touched = distinct_keys(rollup, "item")
+            repriced = current_prices(keep_members(self._months.read(), touched, "item"))
+            self._prices.commit(exclude_items(self.read(), touched).unionByName(repriced), label)

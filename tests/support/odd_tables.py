@@ -157,6 +157,9 @@ def _lines() -> list[dict]:
         *(line | {"source_file": "copy", "received_at": datetime(2019, 6, 1)} for line in shared),
         shared[0] | {"source_file": "half copy", "received_at": datetime(2019, 6, 1)},
         sale("S-2", "2019-03-09", 2, 9, source_file="half copy"),
+        sale("S-2", "2019-04-09", 0.0, 9, source_file="zero"),
+        sale("S-2", "2019-04-09", -0.0, 9, source_file="zero with a sign"),
+        sale("S-2", "2019-04-09", None, 9, cases=0.0, source_file="zero cases"),
         sale("vanishes", "2020-02-02", 5, 50, source_file="withdrawn"),
         sale("same", "2020-02-02", 5, 50, source_file="sent again"),
         sale("repriced", "2020-02-02", 500, 50, source_file="edited"),

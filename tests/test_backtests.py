@@ -55,12 +55,13 @@ def test_metrics_are_the_exactly_rounded_means_of_the_holdout(spark, tables):
 
 def test_empty_months_stay_in_the_percentage_error(spark, odd_tables):
     metrics = keyed(result_of(accuracy.forecast_metrics, spark, odd_tables), "item", "model")
-    scores = {
-        item: [metrics[item, "linear_trend"][name] for name in scoring.METRICS] for item in SHAPES.keys() - {"curve"}
-    }
-    assert scores["half zero"] == [10, 100, 25]
-    assert scores["stops"] == [10, 100, None]
-    assert scores["line"] == [0, 0, None]
+
+    def scores(item: str) -> list:
+        return [metrics[item, "linear_trend"][name] for name in scoring.METRICS]
+
+    assert scores("half zero") == [10, 100, 25]
+    assert scores("stops") == [10, 100, None]
+    assert scores("line") == [0, 0, None]
 
 
 def test_the_searched_models_are_as_accurate_as_a_line_on_unseen_months(spark, sample_tables):

@@ -18,7 +18,8 @@ safety_days = 0
 
 @pytest.fixture
 def ledgers(tmp_path) -> str:
-    sales = [[f"{month}/1/{year}", "SOAP", "1", None, "41", "82"] for year in (2022, 2023, 2024) for month in range(1, 13)]
+    days = [f"{month}/1/{year}" for year in (2022, 2023, 2024) for month in range(1, 13)]
+    sales = [[day, "SOAP", "1", None, "41", "82"] for day in days]
     (tmp_path / "ledgers").mkdir()
     (tmp_path / "ledgers" / "shop.xlsx").write_bytes(workbook([HEADER, *sales]))
     return str(tmp_path / "ledgers")

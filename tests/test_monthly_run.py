@@ -113,9 +113,12 @@ def test_the_next_run_shows_edited_and_removed_ledgers_and_new_settings(office):
     office.run()
     (office.ledgers / "a.xlsx").unlink()
     office.file("b.xlsx", "BRUSH", [41] * 48)
+    office.file("c.xlsx", "COMB", [3] * 15)
     calendar = Calendar(2017, 2019)
-    office.run(Settings(calendar, policy=StockPolicy(lead_days=7, safety_days=0)))
-    [brush] = office.overview(calendar).values()
+    office.run(Settings(calendar, policy=StockPolicy(lead_days=7, safety_days=0), exclude_above_zero_pct=75))
+    overview = office.overview(calendar)
+    brush, comb = overview.pop("S-1"), overview.pop("S-2")
+    assert not overview and (comb["description"], comb["lines"], comb["pieces"]) == ("COMB", 15, None)
     assert (brush["lines"], brush["actual_2019"], brush["pieces"], brush["rop"]) == (48, 492, 492, 14)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockcast import cluster
-from stockcast.operators import aliases, audit, cleaning, ranking
+from stockcast.operators import aliases, audit, cleaning, layout, ranking
 from stockcast.queries import accuracy, available_queries, forecasts, planning, profiles, sales
 from stockcast.sources.tables import read_table
 from tests.support.builders import HEADER
@@ -85,15 +85,14 @@ def test_a_hot_description_is_split_over_tasks(spark, configure, final_plan):
     assert "skew=true" in final_plan(aliases.canonicalize_items(lines, links))
 
 
-def test_a_huge_sheet_is_split_over_tasks(spark, configure, final_plan):
-    configure(NO_BROADCASTS | TINY_PARTITIONS)
-    grid = skewed_keys(spark).select(
-        F.col("key").alias("source_file"),
-        F.expr("int(if(key = 'hot', id, id DIV 300)) AS row_idx"),
-        F.lit(HEADER).alias("cells"),
+def test_a_huge_sheet_is_spread_over_tasks_even_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    grid = spark.range(1, 200_001).select(
+        F.lit("huge.xlsx").alias("source_file"), F.expr("int(id) AS row_idx"), F.lit(HEADER).alias("cells")
     )
-    checked = cleaning.check_sheets(cluster.checkpoint(grid))
-    assert "skew=true" in final_plan(cleaning.rejected_rows(checked))
+    rows = layout.crop_to_header(grid, layout.locate_header(grid))
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 199_999 and max(sizes) < 60_000
 
 
 def test_a_sale_copied_into_thousands_of_files_is_split_over_tasks(spark, configure, final_plan):

@@ -63,6 +63,16 @@ def test_a_year_is_replaced_without_touching_the_others(spark, tmp_path):
     assert files_in(tmp_path, "year=2019/*.parquet") == before
 
 
+@pytest.mark.parametrize("write", [export_csv, staging.stage_table])
+def test_a_write_never_replaces_files_of_another_origin(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    assert notes.read_text() == "keep me"
+
+
 def test_a_half_written_table_is_not_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="unfinished"):
         staging.read_staged(spark, str(tmp_path), "item string")
