@@ -1,4 +1,4 @@
-"""The command line: the monthly run, the workbook stream, and any single query."""
+"""The command line: the monthly run, the streaming jobs, and any single query."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ import tomllib
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from stockcast.cluster import build_session
 from stockcast.plans.outputs import OutputFolder
 from stockcast.plans.refresh import run_refresh
@@ -19,10 +21,13 @@ from stockcast.sources.staging import stage_table
 from stockcast.sources.tables import PlannerLists
 from stockcast.sources.targets import CatalogTarget, JdbcTarget, Target
 from stockcast.sources.workbooks import watch_workbooks
+from stockcast.streaming.job import StreamingJob, watch_table
 from stockcast.streaming.ledgers import WorkbookIngest
+from stockcast.streaming.sales import LatestPrices, MonthlyTotals
 
 # Credentials come from the environment, so that they appear in no process list.
 _JDBC_VARIABLES = {"user": "STOCKCAST_JDBC_USER", "password": "STOCKCAST_JDBC_PASSWORD"}
+_LINE_STREAMS = {"totals": MonthlyTotals, "prices": LatestPrices}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -49,10 +54,18 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--jdbc-url", help="publish to this SQL database")
     refresh.set_defaults(command=_refresh)
 
-    ingest = commands.add_parser("ingest", parents=[ledgers], help="clean new workbooks only")
-    ingest.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
+    stream = argparse.ArgumentParser(add_help=False)
+    stream.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
+
+    ingest = commands.add_parser("ingest", parents=[ledgers, stream], help="clean new workbooks only")
     ingest.set_defaults(command=_ingest)
 
+    follow = commands.add_parser("follow", parents=[stream], help="keep a table current as lines arrive")
+    follow.add_argument("table", choices=_LINE_STREAMS)
+    follow.add_argument("lines", help="folder in which Parquet files of sales lines arrive")
+    follow.add_argument("output", help="folder for the table and the job's progress")
+    follow.set_defaults(command=_follow)
+
     query = commands.add_parser("query", help="run one query on a folder of input tables")
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("tables", help="folder of the Parquet input tables")
@@ -74,9 +87,18 @@ def _ingest(options: argparse.Namespace) -> None:
     settings, spark = _settings(options), build_session()
     aliases = PlannerLists.read(spark, options.lists).aliases
     job = WorkbookIngest(options.output, aliases, settings.headings)
-    arrivals = watch_workbooks(spark, options.workbooks)
-    if options.every:
-        job.start(arrivals, options.every).awaitTermination()
+    _run_stream(job, watch_workbooks(spark, options.workbooks), options.every)
+
+
+def _follow(options: argparse.Namespace) -> None:
+    spark = build_session()
+    job = _LINE_STREAMS[options.table](spark, options.output)
+    _run_stream(job, watch_table(spark, options.lines, "ledger_lines"), options.every)
+
+
+def _run_stream(job: StreamingJob, arrivals: DataFrame, every: str | None) -> None:
+    if every:
+        job.start(arrivals, every).awaitTermination()
     else:
         job.catch_up(arrivals)
 

@@ -72,9 +72,11 @@ def check_sheets(grid: DataFrame, headings: Headings = Headings()) -> DataFrame:
 def check_workbooks(workbooks: DataFrame, headings: Headings = Headings()) -> DataFrame:
     """Decode and check workbooks in one pass without a shuffle; also works on a stream of them."""
     cropped = crop_blocks(decode_workbooks(workbooks, headings.probe_rows), headings)
-    rows = check_rows(select_by_anchor(cropped, "received_at", "status"))
-    verdict = F.expr(f"if(row_idx = {FILE_ROW}, status, verdict)")
-    return rows.withColumn("verdict", verdict).drop("status")
+    return check_rows(select_by_anchor(cropped, "received_at", "status", "error")).selectExpr(
+        "* EXCEPT (status, error, verdict, bad_text)",
+        f"if(row_idx = {FILE_ROW}, status, verdict) AS verdict",
+        "coalesce(error, bad_text) AS bad_text",
+    )
 
 
 def clean_lines(checked: DataFrame, *kept: str) -> DataFrame:

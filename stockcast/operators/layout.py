@@ -6,7 +6,7 @@ are fixed, and the other columns are found by their distance from those. Columns
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.settings import Headings
@@ -22,7 +22,7 @@ _STATUS = """CASE
     ELSE 'ok' END"""
 _BELOW_HEADER = "status = 'ok' AND row_idx > header_row"
 # The salt for joins on a file: runs of 4,096 rows, dealt out to at most 65,536 stripes.
-_STRIPE = "pmod(shiftright(row_idx, 12), 65536)"
+_STRIPE = "pmod(greatest(row_idx, 0) DIV 4096, 65536)"
 _LEDGER_COLUMNS = {
     "date_text": "date_col",
     "description": "description_col",
@@ -69,7 +69,7 @@ def crop_to_header(grid: DataFrame, layouts: DataFrame) -> DataFrame:
 def crop_blocks(blocks: DataFrame, headings: Headings = Headings()) -> DataFrame:
     """``locate_header`` and ``crop_to_header`` for decoded workbooks, without a shuffle.
 
-    Each file also keeps its ``FILE_ROW``, whose ``status`` may be ``unreadable`` too.
+    Each file also keeps its ``FILE_ROW``, whose ``status`` may also be ``unreadable``, with an ``error``.
     """
     candidates = F.filter(
         "top_rows",
@@ -80,6 +80,7 @@ def crop_blocks(blocks: DataFrame, headings: Headings = Headings()) -> DataFrame
     layouts = _with_anchors(headers, headings).selectExpr(
         "source_file",
         "received_at",
+        "error",
         "header_row",
         *ANCHOR_COLUMNS,
         f"if(error IS NULL, {_STATUS}, 'unreadable') AS status",
@@ -105,7 +106,7 @@ def _with_anchors(rows: DataFrame, headings: Headings) -> DataFrame:
     date_col = F.when(probed, F.nullifzero(F.array_position("cells", headings.date)))
     to_the_right = F.expr("slice(cells, date_col + 1, size(cells))")
 
-    def column_of(heading: str):
+    def column_of(heading: str) -> Column:
         return (F.nullifzero(F.array_position(to_the_right, heading)) + F.col("date_col")).cast("int")
 
     return rows.withColumn("date_col", date_col.cast("int")).withColumns(

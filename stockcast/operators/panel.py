@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockcast.cluster import task_count
 from stockcast.functions.months import calendar_parts, month_period, month_start
-from stockcast.functions.numbers import MONEY_TOTAL, sales_totals
+from stockcast.functions.numbers import MONEY_TOTAL, net_pieces, sales_totals
 from stockcast.settings import MONTHS_PER_YEAR, Calendar
 
 
@@ -45,21 +45,6 @@ def pack_series(rows: DataFrame, calendar: Calendar = Calendar(), time: str = "y
     leaves zeros in the gaps. Money is summed in whole cents, which is far cheaper than decimals and
     as exact, up to 9e16 per item and month.
     """
-    zeros = {"pieces": "0D", "cents": "0L"}
-
-    def months_of_year(measure: str) -> Column:
-        months = range(1, MONTHS_PER_YEAR + 1)
-        sums = (f"sum(if(month = {month}, {measure}, {zeros[measure]}))" for month in months)
-        return F.expr(f"array({', '.join(sums)}) AS {measure}")
-
-    def zero_fill(measure: str) -> Column:
-        no_sales = f"array_repeat({zeros[measure]}, {MONTHS_PER_YEAR})"
-        years = (
-            f"coalesce(first({measure}) FILTER (WHERE year = {year}), {no_sales})"
-            for year in range(calendar.first_year, calendar.last_year + 1)
-        )
-        return F.expr(f"concat({', '.join(years)}) AS {measure}")
-
     sales = rows.selectExpr(
         "item",
         f"year({time}) AS year",
@@ -67,12 +52,19 @@ def pack_series(rows: DataFrame, calendar: Calendar = Calendar(), time: str = "y
         "coalesce(pieces, 0D) AS pieces",
         "coalesce(bigint(amount * 100), 0L) AS cents",
     )
+    months = range(1, MONTHS_PER_YEAR + 1)
+    pieces = ", ".join(net_pieces(f"sum(if(month = {month}, pieces, 0D))") for month in months)
+    cents = ", ".join(f"sum(if(month = {month}, cents, 0L))" for month in months)
     return (
         sales.groupBy("item", "year")
-        .agg(*map(months_of_year, zeros))
+        .agg(F.expr(f"array({pieces}) AS pieces"), F.expr(f"array({cents}) AS cents"))
         .repartition(task_count(rows.sparkSession), "item")
         .groupBy("item")
-        .agg(F.expr(f"DATE '{calendar.first_month}' AS first_month"), *map(zero_fill, zeros))
+        .agg(
+            F.expr(f"DATE '{calendar.first_month}' AS first_month"),
+            _zero_fill("pieces", calendar),
+            _zero_fill("cents", calendar),
+        )
     )
 
 
@@ -125,3 +117,12 @@ def resample_monthly(monthly: DataFrame) -> DataFrame:
     return month_spine(stretches, "sold_in", "quiet_until").selectExpr(
         "item", "year_month", "if(year_month = sold_in, pieces, 0D) AS pieces"
     )
+
+
+def _zero_fill(measure: str, calendar: Calendar) -> Column:
+    """Join an item's yearly arrays in calendar order, with zeros for the years without sales."""
+    years = (
+        f"coalesce(first({measure}) FILTER (WHERE year = {year}), array_repeat(0, {MONTHS_PER_YEAR}))"
+        for year in range(calendar.first_year, calendar.last_year + 1)
+    )
+    return F.expr(f"concat({', '.join(years)}) AS {measure}")

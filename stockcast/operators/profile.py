@@ -77,7 +77,7 @@ def sparse_list_review(
     shares: DataFrame, listed_items: DataFrame, above_pct: float = SPARSE_ABOVE_PCT
 ) -> DataFrame:
     """Say for each listed or sparse item whether the list should keep, add or remove it."""
-    judged = shares.withColumn("sparse", F.col("zero_pct") > above_pct).join(
+    compared = shares.withColumn("sparse", F.col("zero_pct") > above_pct).join(
         _listed(listed_items, "listed"), "item", "full"
     )
     verdict = """CASE
@@ -85,7 +85,7 @@ def sparse_list_review(
         WHEN NOT sparse THEN 'remove'
         WHEN listed THEN 'keep'
         ELSE 'add' END"""
-    return judged.where("sparse OR listed").selectExpr(
+    return compared.where("sparse OR listed").selectExpr(
         "item", f"{verdict} AS verdict", "zero_pct", "amount"
     )
 

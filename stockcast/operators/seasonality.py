@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import combinations_with_replacement
+from math import factorial, prod
 
 import numpy as np
 import pyarrow as pa
@@ -46,9 +47,9 @@ def month_of_year_mean(panel: DataFrame) -> DataFrame:
 
 
 def month_of_year_interval(
-    panel: DataFrame, level: float = 95.0, resamples: int = 4_000, seed: int = 0
+    series: DataFrame, level: float = 95.0, resamples: int = 4_000, seed: int = 0
 ) -> DataFrame:
-    """``month_of_year_mean`` with a percentile bootstrap interval from ``low`` to ``high``.
+    """The ``month_of_year_mean`` of series, with a percentile bootstrap interval from ``low`` to ``high``.
 
     If no more than ``resamples`` different resamples exist, as with five years, all of them are
     used and the interval has no sampling error. Otherwise they are drawn from ``seed``. Either way
@@ -60,9 +61,10 @@ def month_of_year_interval(
         low, high = _bootstrap_quantiles(values, (tail, 1 - tail), resamples, seed)
         return {"low": low, "high": high}
 
-    # A group holds one value per year of the calendar.
-    years = panel.groupBy("item", F.month("year_month").alias("month")).agg(
-        F.sort_array(F.collect_list("pieces")).alias("yearly")
+    months = series.selectExpr("*", f"explode(sequence(0, least(size(pieces), {MONTHS_PER_YEAR}) - 1)) AS at")
+    same_month = f"transform(sequence(at, size(pieces) - 1, {MONTHS_PER_YEAR}), t -> pieces[t])"
+    years = months.selectExpr(
+        "item", "month(add_months(first_month, at)) AS month", f"sort_array({same_month}) AS yearly"
     )
     bounds = matrix_udf(interval, pa.struct({"low": pa.float64(), "high": pa.float64()}))
     return years.withColumn("bounds", bounds("yearly")).selectExpr(
@@ -70,17 +72,21 @@ def month_of_year_interval(
     )
 
 
-def _bootstrap_quantiles(values, fractions, resamples: int, seed: int) -> list[np.ndarray]:
+def _bootstrap_quantiles(
+    values: np.ndarray, fractions: tuple[float, ...], resamples: int, seed: int
+) -> list[np.ndarray]:
     size = values.shape[1]
     if size**size <= resamples:
-        draws = np.array(list(product(range(size), repeat=size)))
+        # The order within a resample does not matter: the 3,125 of five values are 126 distinct ones.
+        draws = np.array(list(combinations_with_replacement(range(size), size)))
+        weights = np.array([factorial(size) // prod(map(factorial, np.bincount(draw))) for draw in draws])
     else:
         draws = np.random.default_rng(seed).integers(size, size=(resamples, size))
-    # The order within a resample does not matter: 3,125 draws of five values are 126 distinct ones.
-    draws, weights = np.unique(np.sort(draws), axis=0, return_counts=True)
+        weights = np.ones(resamples, int)
 
-    means = sum(values[:, picked] for picked in draws.T) / size
+    means = sum(values.take(picked, axis=1) for picked in draws.T) / size
     order = means.argsort()
-    covered = weights[order].cumsum(axis=1) / weights.sum()
+    covered = weights[order].cumsum(axis=1)
     rows = np.arange(len(values))
-    return [means[rows, order[rows, (covered >= share).argmax(axis=1)]] for share in fractions]
+    reached = ((covered >= fraction * weights.sum()).argmax(axis=1) for fraction in fractions)
+    return [means[rows, order[rows, position]] for position in reached]

@@ -28,7 +28,7 @@ class ModelStates:
         self, series: DataFrame, weights: Weights | None, calendar: Calendar = Calendar()
     ) -> None:
         """Save the states after the calendar's last month, unless states have been saved before."""
-        if self._table.labels():
+        if self._table.version():
             return
         states = holt_winters.holt_winters_fit(series, weights).selectExpr(
             "item",

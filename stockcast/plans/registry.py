@@ -19,7 +19,7 @@ class ItemRegistry:
 
     def read(self) -> DataFrame:
         """All items."""
-        return self._table.read() if self._table.labels() else self._published
+        return self._table.read() if self._table.version() else self._published
 
     def add(self, census: DataFrame, label: str) -> None:
         """Give ids to the descriptions of a census that have none. Repeating it adds nothing."""

@@ -26,10 +26,10 @@ class StoredPanel:
 
     def merge(self, lines: DataFrame, delivery: str) -> None:
         """Add lines to the months of their sale, and insert whole series for new items."""
-        earlier = self._table.labels()
-        if delivery in earlier:
+        if delivery in self._table.labels():
             return
-        number, first, last = F.lit(len(earlier) + 1), self._calendar.first_month, self._calendar.last_month
+        number = F.lit(self._table.version() + 1)
+        first, last = self._calendar.first_month, self._calendar.last_month
         monthly = checkpoint(monthly_rollup(lines).drop("lines"))
         # Every stored item has every month, so one month lists them all.
         stored_items = select_series(self._table.read_years([first.year]), year_month=first)
@@ -41,7 +41,7 @@ class StoredPanel:
 
     def read(self) -> DataFrame:
         """The panel. ``action`` says if the last delivery inserted, updated or kept the row."""
-        action = f"""CASE {len(self._table.labels())}
+        action = f"""CASE {self._table.version()}
             WHEN inserted_by THEN 'inserted' WHEN updated_by THEN 'updated' ELSE 'kept' END"""
         return self._table.read().selectExpr("item", "year_month", "pieces", "amount", f"{action} AS action")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stockcast.cluster import checkpoint
+from stockcast.functions.numbers import PIECE_TOLERANCE
 from stockcast.operators.inventory import PLAN_SCHEMA, plan_with_weights
 from stockcast.operators.relational import exclude_items
 from stockcast.settings import Settings, Weights
@@ -58,5 +59,6 @@ class StoredPlan:
 def changed_series(before: DataFrame, after: DataFrame) -> DataFrame:
     """The series of ``after`` that are new or differ in any month, and nulls for vanished items."""
     former = before.selectExpr("item", "pieces AS old_pieces", "cents AS old_cents")
-    same = "pieces <=> old_pieces AND cents <=> old_cents"
-    return after.join(former, "item", "full").where(f"NOT ({same})").select(*after.columns)
+    largest_move = "array_max(zip_with(pieces, old_pieces, (new, old) -> abs(new - old)))"
+    changed = f"NOT cents <=> old_cents OR {largest_move} > {PIECE_TOLERANCE}"
+    return after.join(former, "item", "full").where(changed).select(*after.columns)

@@ -47,7 +47,7 @@ _SOLD_AT = """CASE
     WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
         THEN try_strptime(date_text, '%m/%d/%Y') END"""
 
-_JUDGED_ROWS = f"""
+_CHECKED_ROWS = f"""
 SELECT *, {_SOLD_AT} AS sold_at, regexp_extract(pack_text, '[0-9]+') AS digits, CASE
     WHEN date_text IS NULL THEN 'no_date'
     WHEN amount_text IS NULL THEN 'no_amount'
@@ -60,7 +60,7 @@ FROM ({SELECT_LEDGER_COLUMNS})
 """
 
 CLEAN_LEDGER_LINES = f"""
-WITH kept AS MATERIALIZED (SELECT * FROM ({_JUDGED_ROWS}) WHERE reason IS NULL), split AS (
+WITH kept AS MATERIALIZED (SELECT * FROM ({_CHECKED_ROWS}) WHERE reason IS NULL), split AS (
     SELECT *, split_part(amount_text, '.', 2) || '00' AS decimals,
         (ltrim(split_part(amount_text, '.', 1), '-') || decimals[:2])::BIGINT AS cents,
         rtrim(decimals[3:], '0') AS rest,
@@ -80,7 +80,7 @@ SELECT source_file, row_idx, reason,
         WHEN 'bad_cases' THEN cases_text WHEN 'bad_pieces' THEN pieces_text
         WHEN 'bad_amount' THEN amount_text END AS bad_text,
     reason LIKE 'bad%' AS fatal
-FROM ({_JUDGED_ROWS}) WHERE reason IS NOT NULL
+FROM ({_CHECKED_ROWS}) WHERE reason IS NOT NULL
 UNION ALL
 SELECT source_file, 0, status, NULL, true FROM ({LOCATE_HEADER}) WHERE status != 'ok'
 """

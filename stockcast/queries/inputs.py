@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.cluster import scratch_folder, spread
+from stockcast.cluster import scratch_folder, spread, task_count
 from stockcast.operators.cleaning import check_sheets, clean_lines
 from stockcast.operators.items import canonical_census, description_census
 from stockcast.operators.panel import demand_series, unpack_series
@@ -15,8 +15,8 @@ from stockcast.sources.workbooks import restore_workbooks
 
 
 def archived_workbooks(spark: SparkSession, tables: str) -> DataFrame:
-    """The workbook archive, ready to be decoded on all cores."""
-    return spread(read_table(spark, tables, "ledger_workbooks"), "source_file")
+    """The workbook archive, spread over the cluster: decoding a file costs far more than moving it."""
+    return read_table(spark, tables, "ledger_workbooks").repartition(task_count(spark), "source_file")
 
 
 def lines_to_export(spark: SparkSession, tables: str) -> DataFrame:
@@ -27,7 +27,7 @@ def lines_to_export(spark: SparkSession, tables: str) -> DataFrame:
 def workbook_folder(spark: SparkSession, tables: str) -> str:
     """A new folder that holds the archived workbooks as files."""
     folder = scratch_folder(spark, "workbooks")
-    restore_workbooks(read_table(spark, tables, "ledger_workbooks"), folder)
+    restore_workbooks(archived_workbooks(spark, tables), folder)
     return folder
 
 

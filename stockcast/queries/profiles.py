@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.operators import profile, seasonality, sketches
-from stockcast.queries.inputs import full_panel
+from stockcast.queries.inputs import all_series, full_panel
 from stockcast.settings import Calendar
 from stockcast.sources.tables import read_table
 
@@ -59,7 +59,7 @@ def month_of_year_mean(spark: SparkSession, tables: str) -> DataFrame:
 
 def month_of_year_interval(spark: SparkSession, tables: str) -> DataFrame:
     """Each item's average demand per calendar month, with 95% bootstrap error bars."""
-    return seasonality.month_of_year_interval(full_panel(spark, tables))
+    return seasonality.month_of_year_interval(all_series(spark, tables))
 
 
 def approx_active_items(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,7 +11,14 @@ from stockcast.sources.folders import MARK_SUCCESS, is_complete, is_file, requir
 # A file with quoted line breaks cannot be split, so its size bounds the task that reads it.
 ROWS_PER_FILE = 2_000_000
 
-_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_DIALECT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    # Left unset, these two would drop a NUL beside a quote and rewrite line breaks inside a field.
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+}
 
 
 def export_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:

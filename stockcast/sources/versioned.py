@@ -17,7 +17,8 @@ class VersionedTable:
 
     A version counts only once Spark has finished writing it, so a job that dies midway leaves the
     table as it was. The label names the batch or delivery behind the update, which lets a repeated
-    one be recognised. A table has one writer at a time, and old versions are never deleted.
+    one be recognised. A table has one writer at a time. It never deletes old versions itself, but
+    works on if they are removed.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -27,6 +28,11 @@ class VersionedTable:
         """The labels of all finished updates, oldest first."""
         return [_label(version) for version in self._versions()]
 
+    def version(self) -> int:
+        """The number of the last finished update, counting from 1; 0 before the first."""
+        versions = self._versions()
+        return int(versions[-1].partition("-")[0]) if versions else 0
+
     def read(self, as_of: str | None = None) -> DataFrame:
         """The current rows, or those right after the update labelled ``as_of``."""
         versions = self._versions()
@@ -36,7 +42,7 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the next version."""
-        self._save(rows, f"{self.path}/{len(self._versions()):09d}-{quote(label, safe='')}")
+        self._save(rows, f"{self.path}/{self.version() + 1:09d}-{quote(label, safe='')}")
 
     def _versions(self) -> list[str]:
         # A number is reused until a write under it finishes. So only the newest number, and one
@@ -67,7 +73,7 @@ class VersionedTable:
 
 
 class GrowingTable(VersionedTable):
-    """A versioned table whose versions add to the earlier ones."""
+    """A versioned table whose versions add to the earlier ones, so all of them must be kept."""
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless ``label`` was appended before."""
@@ -79,7 +85,10 @@ class GrowingTable(VersionedTable):
 
 
 class YearlyTable(VersionedTable):
-    """A versioned table with a ``year_month``, whose versions hold only the years they change."""
+    """A versioned table with a ``year_month``, whose versions hold only the years they change.
+
+    A version must be kept for as long as it has the latest rows of any year.
+    """
 
     def read_years(self, years: Collection[int]) -> DataFrame:
         """The current rows of some years, without opening the files of the others."""

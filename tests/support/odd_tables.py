@@ -20,7 +20,7 @@ AWKWARD_TEXTS = [
     "#HASH",
     "NULL",
     "CRÈME",
-    "CRÈME",
+    "CRE\u0300ME",
     "\U0001f33f",
     "Ａ",
     "LONG " * 400,

@@ -3,7 +3,8 @@ import pytest
 from stockcast.cli import main
 from stockcast.settings import Calendar, Settings, Weights
 from stockcast.sources.csv_files import scan_csv
-from tests.support.builders import HEADER, workbook
+from stockcast.streaming.sales import LatestPrices
+from tests.support.builders import HEADER, frame, sale, workbook
 
 SETTINGS = """
 [calendar]
@@ -39,6 +40,13 @@ def test_ingest_takes_each_workbook_once(spark, ledgers, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/lines/*").count() == 36
 
 
+def test_follow_keeps_prices_current(spark, tmp_path):
+    lines, output = str(tmp_path / "lines"), str(tmp_path / "out")
+    frame(spark, [sale("S-1", "2020-03-09", 4, 10)], "ledger_lines").write.parquet(lines)
+    main(["follow", "prices", lines, output])
+    assert LatestPrices(spark, output).read().first().unit_price == 2.5
+
+
 def test_a_query_is_written_as_csv(spark, odd_tables, tmp_path):
     path = str(tmp_path / "pareto.csv")
     main(["query", "revenue_pareto", odd_tables, "--output", path])

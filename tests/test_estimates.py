@@ -13,7 +13,7 @@ from pytest import approx
 from stockcast.operators import seasonality, sketches
 from stockcast.queries import profiles
 from stockcast.queries.profiles_sql import DEMAND_HISTORY, REVENUE_PARETO
-from tests.support.builders import frame, month_number
+from tests.support.builders import frame, series_frame
 from tests.support.compare import keyed, rows_of, sql_rows
 
 
@@ -128,10 +128,9 @@ def test_five_year_intervals_are_the_percentiles_of_all_resamples(spark, tables)
 
 def test_longer_histories_are_resampled_reproducibly(spark):
     values = np.random.default_rng(4).normal(100, 20, 40)
-    rows = [("S-1", month_number(12 * year), value) for year, value in enumerate(values)]
-    panel = frame(spark, rows, "item string, year_month date, pieces double")
-    interval = seasonality.month_of_year_interval(panel).first()
+    series = series_frame(spark, {"S-1": list(np.repeat(values, 12))})
+    interval = seasonality.month_of_year_interval(series).first()
     half_width = 1.96 * values.std() / math.sqrt(len(values))
     assert interval.low == approx(values.mean() - half_width, abs=0.5)
     assert interval.high == approx(values.mean() + half_width, abs=0.5)
-    assert seasonality.month_of_year_interval(panel.repartition(7)).first() == interval
+    assert seasonality.month_of_year_interval(series.repartition(7)).first() == interval

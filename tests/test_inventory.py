@@ -3,9 +3,11 @@ from pyspark.sql import functions as F
 
 from stockcast.functions.numbers import round_half_even
 from stockcast.operators.inventory import plan_inventory, policy_scenarios
+from stockcast.operators.panel import demand_series, monthly_rollup
+from stockcast.operators.pricing import current_prices, latest_unit_price
 from stockcast.settings import StockPolicy
 from stockcast.sources.tables import read_table
-from tests.support.builders import frame
+from tests.support.builders import frame, sale
 from tests.support.compare import assert_same_rows, rows_of
 
 DEMAND = "item string, pieces bigint, unit_price double, amount double"
@@ -38,6 +40,13 @@ def test_a_long_policy_list_is_worked_off_in_passes(spark, odd_tables):
     assert_same_rows(in_passes, rows_of(policy_scenarios(demand, policies)))
 
 
+def test_fractions_that_cancel_do_not_set_a_price(spark):
+    cancelled = [sale("S-1", "2020-12-01", pieces, 1) for pieces in (0.1, 0.2, -0.3)]
+    lines = frame(spark, [sale("S-1", "2020-11-01", 2, 10), *cancelled], "ledger_lines")
+    assert latest_unit_price(demand_series(lines)).first().unit_price == 5
+    assert current_prices(monthly_rollup(lines)).first().unit_price == 5
+
+
 def test_rounding_agrees_with_numpy_and_has_no_negative_zero(spark):
     values = spark.range(-20_000, 20_000).selectExpr("id / 1000 AS value")
     rounded = values.select("value", round_half_even(F.col("value"), 2).alias("rounded")).toPandas()

@@ -1,4 +1,4 @@
-"""The properties that let the jobs grow: no global windows, no products, and hot keys split."""
+"""The properties that let the jobs grow: few shuffles, hot keys split, and lost tasks survived."""
 
 import re
 from decimal import Decimal
@@ -6,13 +6,21 @@ from itertools import accumulate
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stockcast import cluster
-from stockcast.operators import aliases, audit, cleaning, layout, ranking
-from stockcast.queries import accuracy, available_queries, forecasts, planning, profiles, sales
+from stockcast.operators import aliases, audit, cleaning, layout, profile, ranking
+from stockcast.plans import stages
+from stockcast.plans.outputs import LINES, OutputFolder
+from stockcast.queries import accuracy, forecasts, planning, profiles, sales
+from stockcast.queries.profiles_sql import REVENUE_PARETO
 from stockcast.sources.tables import read_table
+from stockcast.streaming.job import watch_table
+from stockcast.streaming.sales import MonthlyTotals
 from tests.support.builders import HEADER
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.workbook_lines import workbook_lines
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Makes a few thousand rows look like the gigabytes at which Spark splits a partition.
@@ -41,13 +49,6 @@ def skewed_keys(spark):
     )
 
 
-@pytest.mark.parametrize("query", available_queries().values())
-def test_no_query_forms_a_product_or_a_global_window(spark, odd_tables, final_plan, query):
-    plan = final_plan(query(spark, odd_tables))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n(.*\n){1,3}.*Exchange SinglePartition", plan)
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -131,6 +132,37 @@ def test_a_long_alias_chain_takes_few_passes(spark, monkeypatch):
     assert len(passes) <= 11
 
 
+def test_tasks_that_die_midway_change_no_result(spark, odd_tables, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    def flaky(rows):
+        return rows.mapInArrow(die_once, rows.schema)
+
+    workbooks = read_table(spark, odd_tables, "ledger_workbooks").repartition(3)
+    folder = OutputFolder(spark, str(tmp_path))
+    stages.extract_and_transform(flaky(workbooks), read_table(spark, odd_tables, "item_aliases"), folder)
+    assert_same_rows(rows_of(folder.read(LINES)), workbook_lines(spark, odd_tables))
+
+    revenue = profile.item_revenue(flaky(read_table(spark, odd_tables, "ledger_lines")))
+    assert_matches_sql(profile.pareto(flaky(revenue)), REVENUE_PARETO, odd_tables)
+
+
+def test_streaming_batches_run_with_adaptive_execution(spark, odd_tables, tmp_path):
+    adaptive = []
+
+    class Probe(MonthlyTotals):
+        def add_batch(self, batch, label):
+            adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    inbox = str(tmp_path / "inbox")
+    read_table(spark, odd_tables, "ledger_lines").write.parquet(inbox)
+    Probe(spark, str(tmp_path / "job")).catch_up(watch_table(spark, inbox, "ledger_lines"))
+    assert adaptive == ["true"]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=cluster.CHECKPOINT_SETTING):

@@ -1,10 +1,10 @@
 import csv
+import shutil
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from stockcast.sources import staging
@@ -28,9 +28,9 @@ def plain_csv_rows(folder: Path) -> list[dict]:
     return rows
 
 
-@settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.text(alphabet=' ,"\\\r\n\t#aé﻿\U0001f33f', max_size=6), min_size=200))
-def test_any_text_survives_a_csv_export(spark, tmp_path, texts):
+def test_every_short_mix_of_awkward_characters_survives_a_csv_export(spark, tmp_path):
+    alphabet = ' ,"\\\r\n\t#a\x00\ufeff\u2028\U0001f33f'
+    texts = ["".join(characters) for length in range(5) for characters in product(alphabet, repeat=length)]
     schema, path = "first string, n int, last string", str(tmp_path / "texts.csv")
     export_csv(frame(spark, [(text, n, text) for n, text in enumerate(texts)], schema), path)
     expected = [{"first": t or None, "n": n, "last": t or None} for n, t in enumerate(texts)]
@@ -92,6 +92,16 @@ def test_a_failed_update_leaves_a_versioned_table_as_it_was(spark, tmp_path):
     assert (table.read(as_of="second").count(), table.read().count()) == (3, 4)
 
 
+def test_a_versioned_table_outlives_the_removal_of_old_versions(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for size in (1, 2, 3):
+        table.commit(spark.range(size), "update")
+    for old in files_in(tmp_path, "*")[:-1]:
+        shutil.rmtree(old)
+    table.commit(spark.range(4), "update")
+    assert (table.version(), table.read().count()) == (4, 4)
+
+
 def test_a_yearly_table_rewrites_only_the_years_that_change(spark, tmp_path):
     table = YearlyTable(spark, str(tmp_path), "year_month date")
 
