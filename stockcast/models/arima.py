@@ -24,7 +24,7 @@ from stockcast.models.arma_search import MAX_ORDER, search_arma
 from stockcast.settings import MONTHS_PER_YEAR
 
 # The 5% critical value of the level-stationarity test (Kwiatkowski et al., 1992), and the number
-# of autocovariances in its long-run variance, which suits two to eight years of months.
+# of autocovariances in its long-run variance, which suits three to eight years of months.
 KPSS_CRITICAL = 0.463
 KPSS_LAGS = 3
 MAX_DIFFERENCES = 2
@@ -62,7 +62,9 @@ def auto_arima_fit(series: DataFrame, order: Order | None = None) -> DataFrame:
             raise ValueError(f"Unsupported ARIMA order {order}")
         chosen, search = series.withColumn("d", F.lit(d)), partial(_search, order=(p, q))
 
-    differenced = f"aggregate(array_repeat(0, d), pieces, (w, once) -> {vectors.differences('w')})"
+    once = vectors.differences("pieces")
+    twice = vectors.let(vectors.differences("changes"), changes=once)
+    differenced = f"CASE d WHEN 0 THEN pieces WHEN 1 THEN {once} ELSE {twice} END"
     fit = """struct(
         arma.p, d, arma.q, arma.mean,
         slice(arma.ar, 1, arma.p) AS ar, slice(arma.ma, 1, arma.q) AS ma,

@@ -49,26 +49,7 @@ def holt_winters_fit(series: DataFrame, weights: Weights | None = None) -> DataF
     distances from it are the season. Without ``weights``, both the weights and the start are chosen
     per item for the least squared one-step error.
     """
-    if weights is None:
-        learned = evaluate_once(series, learned=matrix_udf(_learn, _LEARNED_TYPE, MIN_MONTHS)("pieces"))
-        return learned.selectExpr(
-            *series.columns,
-            "struct(learned.alpha, learned.beta, learned.gamma) AS weights",
-            f"{_from_array('learned.start')} AS start",
-            f"{_from_array('learned.state')} AS state",
-            "learned.fitted",
-        )
-
-    given = _literal(weights)
-    recording = f"""aggregate(pieces,
-        {_state([f"start.{field}" for field in _STATE_FIELDS], fitted="array_repeat(0D, 0)")},
-        (past, y) -> {advance("past", "y", given, fitted=f"array_append(past.fitted, {project('past')})")})"""
-    return evaluate_once(series, start=_standard_start()).selectExpr(
-        "*",
-        f"{given} AS weights",
-        f"{_state_after('pieces', given)} AS state",
-        f"{recording}.fitted AS fitted",
-    )
+    return _learned_fit(series) if weights is None else _given_fit(series, weights)
 
 
 def holt_winters_forecast(
@@ -140,6 +121,30 @@ def advance(state: str, actual: str, weights: str, **further_fields: str) -> str
     return _state(moved_on, **further_fields)
 
 
+def _given_fit(series: DataFrame, weights: Weights) -> DataFrame:
+    given = _literal(weights)
+    nothing_fitted = _state([f"start.{field}" for field in _STATE_FIELDS], fitted="array_repeat(0D, 0)")
+    one_more = advance("past", "y", given, fitted=f"array_append(past.fitted, {project('past')})")
+    return evaluate_once(series, start=_standard_start()).selectExpr(
+        *series.columns,
+        f"{given} AS weights",
+        "start",
+        f"{_state_after('pieces', given)} AS state",
+        f"aggregate(pieces, {nothing_fitted}, (past, y) -> {one_more}).fitted AS fitted",
+    )
+
+
+def _learned_fit(series: DataFrame) -> DataFrame:
+    learn = matrix_udf(_learn, _LEARNED_TYPE, MIN_MONTHS)
+    return evaluate_once(series, learned=learn("pieces")).selectExpr(
+        *series.columns,
+        "struct(learned.alpha, learned.beta, learned.gamma) AS weights",
+        f"{_from_array('learned.start')} AS start",
+        f"{_from_array('learned.state')} AS state",
+        "learned.fitted",
+    )
+
+
 def _state(values: list[str], **further_fields: str) -> str:
     fields = dict(zip(_STATE_FIELDS, values, strict=True)) | further_fields
     return f"struct({', '.join(f'{value} AS {field}' for field, value in fields.items())})"

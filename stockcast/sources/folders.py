@@ -20,6 +20,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def local_path(qualified_path: str) -> str | None:
+    """The operating system's name for a ``file:`` path; None for any other file system."""
+    return re.sub(r"\Afile:/+", "/", qualified_path) if qualified_path.startswith("file:") else None
+
+
+def lists_ascii_only(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark overlooks other names in ``folder``, as on a local disk without a UTF-8 locale."""
+    name_encoding = spark._jvm.System.getProperty("sun.jnu.encoding")
+    return name_encoding != "UTF-8" and local_path(qualified(spark, folder)) is not None
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing file."""
     file_system, location = _locate(spark, path)

@@ -7,10 +7,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.cluster import run_together, scratch_folder
+from stockcast.sources.folders import MARK_SUCCESS, require_replaceable
 
 
 class Target(Protocol):
@@ -25,7 +27,7 @@ class Target(Protocol):
 
 @dataclass(frozen=True)
 class CatalogTarget:
-    """A database of the session's catalog. If it is missing, it is created at ``location``."""
+    """Parquet tables in a database of the session's catalog, created at ``location`` if missing."""
 
     database: str
     location: str | None = None
@@ -34,14 +36,20 @@ class CatalogTarget:
         create = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)"
         place = " LOCATION :location" if self.location else ""
         spark.sql(create + place, {"database": self.database, "location": self.location})
-        run_together(spark, [partial(self._replace, name, rows) for name, rows in tables.items()])
+        home = unquote(spark.catalog.getDatabase(self.database).locationUri)
+
+        # With its path named, a table is replaced even if this session's catalog has not heard of it.
+        def replace(name: str) -> None:
+            path = f"{home}/{name.lower()}"
+            require_replaceable(spark, path)
+            writer = tables[name].write.options(**MARK_SUCCESS, path=path)
+            writer.saveAsTable(self._qualified(name), format="parquet", mode="overwrite")
+
+        run_together(spark, [partial(replace, name) for name in tables])
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.table(self._qualified(name))
 
-    def _replace(self, name: str, rows: DataFrame) -> None:
-        rows.write.saveAsTable(self._qualified(name), mode="overwrite")
-
     def _qualified(self, name: str) -> str:
         return f"{self.database}.{_quoted(name, '`')}"
 

@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, islice
+from pathlib import Path
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.cluster import evaluate, task_count
-from stockcast.sources.folders import qualified
+from stockcast.sources.folders import lists_ascii_only, local_path, qualified
 from stockcast.sources.xlsx import first_sheet_rows
 
 # Sheet rows count from 1. Row 0 stands for the file itself, so that empty files stay visible.
@@ -38,20 +39,19 @@ _ENCODED_MARK = "%%"
 
 def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The path, change time and length of each file in a folder. No file is opened."""
-    return spark.read.format("binaryFile").load(folder).drop("content")
+    return _scan_files(spark, folder).drop("content")
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in a folder. Like any Spark source it skips names that start with ``_`` or ``.``."""
+    """The files in a folder. Spark skips empty ones and names that start with ``_`` or ``.``."""
     # Left alone, Spark starts a task, and later writes a file, for every few dozen small workbooks.
     # It lists them largest first, so a second wave of tasks evens out the first.
-    return _as_workbooks(spark.read.format("binaryFile").load(folder)).coalesce(2 * task_count(spark))
+    return _as_workbooks(_scan_files(spark, folder)).coalesce(2 * task_count(spark))
 
 
-def watch_workbooks(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
+def watch_workbooks(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the files that land in a folder."""
+    _require_visible_names(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     return _as_workbooks(reader.options(**arrival_options(files_per_batch)).load(folder))
 
@@ -67,8 +67,8 @@ def restore_workbooks(archive: DataFrame, folder: str) -> None:
     folder = qualified(archive.sparkSession, folder)
     file_system, path = _open_folder(folder)
     file_system.create_dir(path)
-    files = archive.select("source_file", "content")
-    evaluate(files.mapInArrow(partial(_write_files, folder=folder), "source_file string"))
+    write = partial(_write_files, folder=folder, ascii_only=lists_ascii_only(archive.sparkSession, folder))
+    evaluate(archive.select("source_file", "content").mapInArrow(write, "source_file string"))
 
 
 def decode_workbooks(workbooks: DataFrame, top_rows: int = 0) -> DataFrame:
@@ -92,6 +92,18 @@ def unreadable_files(blocks: DataFrame) -> DataFrame:
     return blocks.where("error IS NOT NULL").select("source_file", "error")
 
 
+def _scan_files(spark: SparkSession, folder: str) -> DataFrame:
+    _require_visible_names(spark, folder)
+    return spark.read.format("binaryFile").load(folder)
+
+
+def _require_visible_names(spark: SparkSession, folder: str) -> None:
+    if lists_ascii_only(spark, folder):
+        for file in Path(local_path(qualified(spark, folder))).glob("*"):
+            if not file.name.isascii():
+                raise OSError(f"Spark would overlook {file}; start it with LC_ALL=C.UTF-8")
+
+
 def _as_workbooks(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     decoded = F.try_url_decode(F.substr(name, F.lit(len(_ENCODED_MARK) + 1)))
@@ -103,16 +115,18 @@ def _as_workbooks(files: DataFrame) -> DataFrame:
 
 
 def _open_folder(folder: str) -> tuple[FileSystem, str]:
-    if folder.startswith("file:"):
-        return LocalFileSystem(), re.sub(r"\Afile:/+", "/", folder)
+    if path := local_path(folder):
+        return LocalFileSystem(), path
     return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folder))
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    batches: Iterator[pa.RecordBatch], folder: str, ascii_only: bool
+) -> Iterator[pa.RecordBatch]:
     file_system, path = _open_folder(folder)
     for batch in batches:
         for name, content in zip(batch["source_file"].to_pylist(), batch["content"]):
-            if _UNLISTABLE_NAME.search(name):
+            if _UNLISTABLE_NAME.search(name) or (ascii_only and not name.isascii()):
                 name = _ENCODED_MARK + quote(name, safe="").replace("_", "%5F")
             with file_system.open_output_stream(f"{path}/{name}", compression=None) as file:
                 file.write(content.as_buffer())

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from stockcast.sources import staging
 from stockcast.sources.csv_files import export_csv, scan_csv, table_name
 from stockcast.sources.tables import SCHEMAS
+from stockcast.sources.targets import CatalogTarget
 from stockcast.sources.versioned import VersionedTable, YearlyTable
 from tests.support.builders import frame, sale
 from tests.support.compare import assert_same_rows, rows_of
@@ -78,6 +79,16 @@ def test_a_half_written_table_is_not_read(spark, tmp_path):
         staging.read_staged(spark, str(tmp_path), "item string")
 
 
+def test_a_table_that_the_catalog_has_forgotten_is_still_replaced(spark, tmp_path):
+    location = str(tmp_path / "shared tables")
+    CatalogTarget("last_month", location).publish_tables(spark, {"Plan": spark.range(5)})
+    target = CatalogTarget("this_month", location)
+    for size in (3, 2):
+        target.publish_tables(spark, {"Plan": spark.range(size)})
+        assert target.read(spark, "Plan").count() == size
+    assert [path.name for path in tmp_path.iterdir()] == ["shared tables"]
+
+
 def test_a_failed_update_leaves_a_versioned_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
     assert table.read().isEmpty()

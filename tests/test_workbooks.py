@@ -106,6 +106,17 @@ def test_a_file_damaged_midway_is_reported_and_gives_no_rows(spark, tmp_path):
     assert errors.keys() == {"broken.xlsx", "notes.txt"} and "BadZipFile" in errors["notes.txt"]
 
 
+def test_no_file_is_lost_under_an_ascii_locale(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "lists_ascii_only", lambda session, folder: True)
+    archive = frame(spark, [("año.xlsx", None, workbook([]))], "ledger_workbooks")
+    workbooks.restore_workbooks(archive, str(tmp_path))
+    assert workbooks.read_workbooks(spark, str(tmp_path)).first().source_file == "año.xlsx"
+
+    (tmp_path / "año.xlsx").write_bytes(workbook([]))
+    with pytest.raises(OSError, match="would overlook"):
+        workbooks.read_workbooks(spark, str(tmp_path))
+
+
 def test_a_long_sheet_is_read_against_its_header_in_every_block(spark):
     size, header = 2 * workbooks.ROWS_PER_BLOCK + 5, ["DAY", *HEADER[1:]]
     content = workbook([header, *[["2020-01-05", "SOAP", "6", "2", None, "1.50"]] * size])
