@@ -22,8 +22,8 @@ def round_half_even(value: Column, places: int = 0) -> Column:
 
 
 def whole_number(value: Column | str) -> Column:
-    """The nearest integer, the even one at a half."""
-    return F.rint(value).cast("long")
+    """The nearest integer, the even one at a half. One too large for a long is null, not an error."""
+    return F.rint(value).try_cast("long")
 
 
 def net_pieces(total: str) -> str:

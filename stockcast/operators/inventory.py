@@ -30,7 +30,7 @@ PLAN_SCHEMA = (
 # About this many policies are sent to the tasks at a time.
 POLICIES_PER_PASS = 1_000
 
-_WHOLE_YEAR = f"bigint({vectors.total('transform(forecast, value -> rint(value))')})"
+_WHOLE_YEAR = f"try_cast({vectors.total('transform(forecast, value -> rint(value))')} AS bigint)"
 
 
 def annual_demand(forecasted: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def forecast_column(month: date) -> str:
 
 def pivot_forecast(forecasted: DataFrame, months: Sequence[date]) -> DataFrame:
     """The planners' sheet: one row per item, with its whole pieces for each of the next ``months``."""
-    whole = evaluate_once(forecasted, whole="transform(forecast, value -> bigint(rint(value)))")
+    whole = evaluate_once(forecasted, whole="transform(forecast, value -> try_cast(rint(value) AS bigint))")
     columns = (f"get(whole, {at}) AS {forecast_column(month)}" for at, month in enumerate(months))
     return whole.selectExpr("item", *columns)
 

@@ -29,11 +29,12 @@ def export_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None
     """
     require_replaceable(rows.sparkSession, path)
     ordered = rows.orderBy(*order_by) if order_by else rows
-    ordered.write.options(
+    # The writer's own format stops at milliseconds. A cast keeps as many decimals as a time has.
+    times = {name: rows[name].cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    ordered.withColumns(times).write.options(
         **_DIALECT,
         **MARK_SUCCESS,
         maxRecordsPerFile=ROWS_PER_FILE,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

@@ -19,7 +19,7 @@ from stockcast.queries.planning_sql import LATEST_UNIT_PRICE
 from stockcast.settings import Calendar, Settings, StockPolicy
 from stockcast.sources.tables import PlannerLists
 from stockcast.sources.targets import JdbcTarget, scratch_target
-from tests.support.builders import HEADER, SHAPES, month_number, workbook, write_tables
+from tests.support.builders import HEADER, SHAPES, month_number, sale, sales_of, workbook, write_tables
 from tests.support.by_hand import monthly_values
 from tests.support.compare import assert_same_rows, keyed, result_of, rows_of, sql_rows
 from tests.support.workbook_lines import workbook_lines
@@ -172,6 +172,14 @@ def test_the_predictive_stage_agrees_with_the_single_queries(spark, tables):
         assert all(row[name] == metrics[item][name] for name in row if name.endswith("_mad"))
 
 
+def test_an_item_with_absurd_demand_does_not_stop_the_others(spark, tmp_path):
+    absurd = [sale("absurd", month_number(t), 1e200 * (t % 7), 1) for t in range(60)]
+    tables = write_tables(tmp_path, ledger_lines=[*absurd, *sales_of("steady", SHAPES["constant"])])
+    plan = keyed(rows_of(runs.predictive_analysis(spark, tables)), "item")
+    assert plan["absurd"]["pieces"] is None
+    assert (plan["steady"]["pieces"], plan["steady"]["eoq"]) == (2460, 1420.28)
+
+
 def test_the_whole_run_agrees_with_its_stages(spark, tables, tmp_path):
     lines = workbook_lines(spark, tables)
     lists = {name: sql_rows(f"FROM {name}", tables) for name in ("excluded_items", "price_exceptions")}
