@@ -4,10 +4,10 @@ Cut a target text into segments. Two edits touch at most two of them, so a probe
 equals the target everywhere else. Targets are filed in one bucket per pair of segments left out,
 and a probe looks into the buckets it could belong to (after Li et al., "Pass-Join", 2011).
 
-A product family can fill a bucket, since its names differ only in the part left out. Such a crowded
-bucket is split further, by the ways of deleting up to two characters from that part: texts within
-two edits always share one of them (Bocek et al., "Fast Similarity Search", 2007). The work for a
-probe then depends on its length and not on the size of the family. No candidate is ever dropped.
+A product family can fill a bucket, since its names differ only in the part left out. The texts of
+such a crowded bucket are matched by the ways of deleting up to two characters from them instead:
+texts within two edits always share one (Bocek et al., "Fast Similarity Search", 2007). The work for
+a probe then depends on its length and not on the size of the family. No candidate is ever dropped.
 """
 
 from __future__ import annotations
@@ -18,17 +18,18 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.cluster import task_count
-from stockcast.operators.relational import lookup
+from stockcast.cluster import checkpoint, task_count
+from stockcast.operators.relational import distinct_keys, lookup
 
 MAX_EDITS = 2
 SEGMENTS = 5
-# Up to this many targets, comparing a probe with each is always cheaper than splitting the bucket.
-SMALL_BUCKET = 16
 
+# A bucket is crowded once comparing its probes with its targets costs more than listing their deletions.
+_CROWDED = "double(probes) * targets > (probes + targets) * greatest(16, pow(longest, 2) / 32)"
+# The hashes of a text without its characters i and j, which may lie past its end.
 _DELETION_KEYS = """array_distinct(flatten(
-    transform(sequence(1, length(gap) + 1), i -> transform(sequence(i + 1, length(gap) + 2), j ->
-        xxhash64(bucket, left(gap, i - 1) || substr(gap, i + 1, j - i - 1) || substr(gap, j + 1))
+    transform(sequence(1, length(text) + 1), i -> transform(sequence(i + 1, length(text) + 2), j ->
+        xxhash64(left(text, i - 1) || substr(text, i + 1, j - i - 1) || substr(text, j + 1))
     ))))"""
 
 
@@ -38,33 +39,36 @@ def ascii_upper(text: Column | str) -> Column:
 
 
 def near_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """All ``(probe, target, distance)`` within two edits. A pair may appear more than once."""
+    """All ``(probe, target, distance)`` within two edits."""
     distance = f"levenshtein(probe, target, {MAX_EDITS}) AS distance"
     return candidate_pairs(probes, targets).selectExpr("*", distance).where("distance >= 0")
 
 
 def candidate_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """The ``(probe, target)`` pairs that share a bucket: a small superset of the near matches."""
-    tasks = task_count(probes.sparkSession)
-    filed = _buckets(targets.repartition(tasks), "target", length_changes=[0])
-    looking = _buckets(probes.repartition(tasks), "probe", length_changes=[-1, 0, 1])
-
-    deletions = "max(length(gap) * (length(gap) + 1L) / 2)"
-    sizes = filed.groupBy("bucket").agg(
-        F.expr(f"count(*) > greatest({SMALL_BUCKET}, {deletions}) AS crowded")
+    looking = _buckets(probes.selectExpr("probe AS text", "true AS is_probe"), length_changes=[-1, 0, 1])
+    filed = _buckets(targets.selectExpr("target AS text", "false AS is_probe"), length_changes=[0])
+    entries = looking.unionByName(filed)
+    shared = entries.groupBy("bucket").agg(
+        F.expr("count_if(is_probe) AS probes"),
+        F.expr("count_if(NOT is_probe) AS targets"),
+        F.expr("max(length(text)) AS longest"),
     )
-
-    # Spark's size estimates ignore how many rows an explode makes, so broadcasts are ruled out.
-    def keyed(rows: DataFrame, text: str) -> DataFrame:
-        return lookup(rows, sizes.hint("merge"), "bucket", "inner").selectExpr(
-            text, f"explode(if(crowded, {_DELETION_KEYS}, array(bucket))) AS key"
-        )
-
-    return keyed(looking, "probe").join(keyed(filed, "target").hint("merge"), "key").drop("key")
+    # Spark's size estimates ignore how many rows an explode makes, so the hints rule out broadcasts.
+    in_play = checkpoint(
+        lookup(entries, shared.where("probes > 0 AND targets > 0").hint("merge"), "bucket", "inner")
+        .selectExpr("text", "is_probe", f"if({_CROWDED}, NULL, bucket) AS bucket")
+        .repartition(task_count(probes.sparkSession), "text")
+        .distinct()
+    )
+    keyed = in_play.selectExpr("*", f"explode(if(bucket IS NULL, {_DELETION_KEYS}, array(bucket))) AS key")
+    probe_keys = keyed.where("is_probe").selectExpr("text AS probe", "key")
+    target_keys = keyed.where("NOT is_probe").selectExpr("text AS target", "key")
+    return distinct_keys(probe_keys.join(target_keys.hint("merge"), "key"), "probe", "target")
 
 
-def _buckets(rows: DataFrame, text: str, length_changes: list[int]) -> DataFrame:
-    """One row per way of leaving out two segments: the hash of the rest, and the ``gap`` left out.
+def _buckets(texts: DataFrame, length_changes: list[int]) -> DataFrame:
+    """One row per way of leaving out two segments: its ``bucket`` is the hash of the rest.
 
     Segment borders are those of the target. A probe does not know the target's length, so it tries
     each of the ``length_changes`` that an edit may have made to either segment.
@@ -80,7 +84,8 @@ def _buckets(rows: DataFrame, text: str, length_changes: list[int]) -> DataFrame
         return f"int({target_length} * ({segment}) DIV {SEGMENTS})"
 
     spans = (
-        rows.selectExpr(text, f"length({text}) AS size")
+        texts.repartition(task_count(texts.sparkSession))
+        .selectExpr("*", "length(text) AS size")
         .selectExpr("*", f"inline(array({cuts}))")
         .selectExpr(
             "*",
@@ -93,11 +98,7 @@ def _buckets(rows: DataFrame, text: str, length_changes: list[int]) -> DataFrame
     )
 
     def part(start: str, end: str) -> str:
-        return f"substr({text}, {start} + 1, {end} - {start})"
+        return f"substr(text, {start} + 1, {end} - {start})"
 
     rest = f"{part('0', 'start_i')}, {part('end_i', 'start_j')}, {part('end_j', 'size')}"
-    return spans.selectExpr(
-        text,
-        f"xxhash64({target_length}, i, j, {rest}) AS bucket",
-        f"{part('start_i', 'end_i')} || {part('start_j', 'end_j')} AS gap",
-    )
+    return spans.selectExpr(*texts.columns, f"xxhash64({target_length}, i, j, {rest}) AS bucket")

@@ -6,6 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 
+from stockcast.operators import similarity
 from stockcast.operators.similarity import candidate_pairs, near_matches
 from stockcast.queries import catalog
 from stockcast.queries.catalog_sql import ITEM_ID_MAPPING
@@ -48,13 +49,15 @@ def random_texts(alphabet: str, longest: int, count: int) -> set[str]:
         ),
     ],
 )
-def test_the_join_finds_exactly_the_pairs_within_two_edits(spark, targets, alphabet):
+@pytest.mark.parametrize("crowded", ["false", "true", "bucket % 2 = 0"], ids=["none", "all", "some"])
+def test_the_join_finds_exactly_the_pairs_within_two_edits(spark, monkeypatch, targets, alphabet, crowded):
+    monkeypatch.setattr(similarity, "_CROWDED", crowded)
     rng = random.Random(6)
     probes = {mistype(text, alphabet, rng) for text in rng.choices(sorted(targets), k=300)}
     found = near_matches(texts(spark, "probe", probes), texts(spark, "target", targets))
-    assert {(row.probe, row.distance, row.target) for row in found.distinct().collect()} == {
+    assert sorted((row.probe, row.distance, row.target) for row in found.collect()) == sorted(
         (probe, *match) for probe in probes for match in within_two(probe, targets)
-    }
+    )
 
 
 def test_a_large_family_is_not_compared_pairwise(spark):
@@ -63,7 +66,7 @@ def test_a_large_family_is_not_compared_pairwise(spark):
         return spark.range(first, first + size).selectExpr(names)
 
     candidates = candidate_pairs(family("probe", 0, 200), family("target", 100, 5_000))
-    assert 100 <= candidates.distinct().count() < 1_000
+    assert 100 <= candidates.count() < 1_000
 
 
 def test_suggestions_are_the_nearest_registered_items(spark, tables):
