@@ -30,8 +30,9 @@ def matrix_udf(kernel: Kernel, result: pa.StructType, min_length: int = 1) -> Ca
     return F.arrow_udf(apply, from_arrow_type(result))
 
 
-def _apply_by_length(kernel: Kernel, result: pa.StructType, min_length: int, column: pa.Array):
+def _apply_by_length(kernel: Kernel, result: pa.StructType, min_length: int, column: pa.Array) -> pa.Array:
     lengths = _usable_lengths(column)
+    # Every row points at its answer. Answer 0 is the null that unusable rows keep.
     answers, answer_of_row, answered = [pa.nulls(1, result)], np.zeros(len(lengths), int), 1
     for length in np.unique(lengths[lengths >= min_length]):
         alike = np.flatnonzero(lengths == length)

@@ -42,4 +42,5 @@ def economic_order_quantity(demand: Column, order: Column, holding: Column) -> C
 
 def reorder_point(daily_demand: Column, lead_days: Column, safety_days: Column) -> Column:
     """The stock at which to order: demand until the delivery comes, plus a reserve."""
-    return daily_demand * lead_days + daily_demand * safety_days
+    daily = daily_demand.cast("double")
+    return daily * lead_days + daily * safety_days + 0.0

@@ -42,8 +42,8 @@ def annual_demand(forecasted: DataFrame) -> DataFrame:
 
 def plan_inventory(demand: DataFrame, policy: StockPolicy = StockPolicy()) -> DataFrame:
     """The stock plan for the rows of ``annual_demand``; see ``PLAN_SCHEMA``."""
-    terms = [f"double({'NULL' if v is None else v}) AS {name}" for name, v in asdict(policy).items()]
-    plan = _apply_policy(demand.selectExpr("*", *terms), *demand.columns)
+    terms = {name: F.lit(value) for name, value in asdict(policy).items()}
+    plan = _apply_policy(demand.withColumns(terms), *demand.columns)
     return plan.withColumn("order_cost", whole_number("order_cost"))
 
 

@@ -21,12 +21,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "
 
 def keep_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``members``, however often."""
-    return rows.join(members.select(key), key, "left_semi")
+    return rows.join(distinct_keys(members, key), key, "left_semi")
 
 
 def exclude_items(rows: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of items that ``items`` does not name. Null and unknown entries change nothing."""
-    return rows.join(items.select("item"), "item", "left_anti")
+    return rows.join(distinct_keys(items, "item"), "item", "left_anti")
 
 
 def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:

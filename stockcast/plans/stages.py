@@ -15,8 +15,10 @@ from stockcast.operators.pricing import attach_prices
 from stockcast.operators.relational import exclude_items
 from stockcast.plans import outputs
 from stockcast.plans.outputs import OutputFolder
+from stockcast.plans.registry import ItemRegistry
 from stockcast.settings import Settings
 from stockcast.sources.csv_files import table_name
+from stockcast.sources.tables import empty_table
 from stockcast.sources.targets import Target
 
 log = logging.getLogger(__name__)
@@ -38,7 +40,8 @@ def extract_and_transform(
         cleaning.fail_on_fatal(folder.read(outputs.QUARANTINE))
 
     lines = cleaning.clean_lines(checked)
-    mapping = items.assign_item_ids(items.canonical_census(items.description_census(lines), aliases))
+    census = items.canonical_census(items.description_census(lines), aliases)
+    mapping = _lasting_ids(census, folder) if settings.keep_ids else items.assign_item_ids(census)
     folder.write(outputs.LINES, items.attach_item_ids(lines, aliases, mapping))
     folder.write_all(
         {outputs.MAPPING: lambda: mapping, outputs.LINES_CSV: lambda: folder.read(outputs.LINES)}
@@ -107,3 +110,10 @@ def load_to_database(folder: OutputFolder, target: Target, settings: Settings =
     run_together(folder.spark, [partial(evaluate, rows) for rows in tables.values()])
     target.publish_tables(folder.spark, tables)
     log.info("Published %s", ", ".join(tables))
+
+
+def _lasting_ids(census: DataFrame, folder: OutputFolder) -> DataFrame:
+    """The ids of all runs in this folder, this one included. Items no longer sold keep theirs."""
+    registry = ItemRegistry(f"{folder.path}/registry", empty_table(folder.spark, outputs.MAPPING.schema))
+    registry.add(census, "run")
+    return registry.read()

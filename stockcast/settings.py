@@ -98,17 +98,19 @@ class StockPolicy:
 class Settings:
     """Everything that shapes a monthly run.
 
-    ``strict`` stops the run at the first unusable file or malformed row instead of setting it
-    aside. With ``in_sample`` the published reports score the seasonal model that makes the plan,
-    which was trained on the test year too; without it all models are compared on a held-out year.
-    With ``exclude_above_zero_pct``, items with a larger percentage of empty months get no forecast,
-    in addition to those on the hand-kept list.
+    * ``strict`` stops the run at the first unusable file or malformed row, instead of setting it aside.
+    * ``keep_ids`` keeps the item ids of earlier runs that had it set, instead of numbering afresh.
+    * ``in_sample`` has the published reports score the seasonal model that makes the plan, which was
+      trained on the test year too. Without it, all models are compared on a held-out year.
+    * ``exclude_above_zero_pct`` leaves items with a larger percentage of empty months out of the
+      forecast, in addition to those on the hand-kept list.
     """
 
     calendar: Calendar = Calendar()
     headings: Headings = Headings()
     policy: StockPolicy = StockPolicy()
     strict: bool = False
+    keep_ids: bool = False
     in_sample: bool = True
     exclude_above_zero_pct: float | None = None
 

@@ -22,7 +22,7 @@ from stockcast.cluster import evaluate, task_count
 from stockcast.sources.folders import lists_ascii_only, local_path, qualified
 from stockcast.sources.xlsx import first_sheet_rows
 
-# Sheet rows count from 1. Row 0 stands for the file itself, so that empty files stay visible.
+# Sheet rows count from 1. Row 0 stands for the file itself, so that a file without rows stays visible.
 FILE_ROW = 0
 ROWS_PER_BLOCK = 2_000
 

@@ -19,6 +19,7 @@ from stockcast.queries.planning_sql import LATEST_UNIT_PRICE
 from stockcast.settings import Calendar, Settings, StockPolicy
 from stockcast.sources.tables import PlannerLists
 from stockcast.sources.targets import JdbcTarget, scratch_target
+from stockcast.sources.workbooks import read_workbooks
 from tests.support.builders import HEADER, SHAPES, month_number, sale, sales_of, workbook, write_tables
 from tests.support.by_hand import monthly_values
 from tests.support.compare import assert_same_rows, keyed, result_of, rows_of, sql_rows
@@ -122,6 +123,21 @@ def test_the_next_run_shows_edited_and_removed_ledgers_and_new_settings(office):
     assert (brush["lines"], brush["actual_2019"], brush["pieces"], brush["rop"]) == (48, 492, 492, 14)
 
 
+@pytest.mark.parametrize(("keep_ids", "soap", "comb"), [(False, "S-2", "S-1"), (True, "S-1", "S-3")])
+def test_ids_can_be_kept_when_a_new_file_sorts_first(spark, office, keep_ids, soap, comb):
+    aliases = PlannerLists.read(spark, None).aliases
+
+    def extract() -> dict:
+        workbooks = read_workbooks(spark, str(office.ledgers))
+        stages.extract_and_transform(workbooks, aliases, office.folder, Settings(keep_ids=keep_ids))
+        return dict(office.folder.read(outputs.LINES).select("description", "item").collect())
+
+    extract()
+    office.file("0.xlsx", "COMB", [1])
+    (office.ledgers / "b.xlsx").unlink()
+    assert extract() == {"SOAP": soap, "COMB": comb}
+
+
 def test_a_strict_run_stops_at_a_malformed_row(office):
     (office.ledgers / "c.xlsx").write_bytes(workbook([HEADER, ["2020-02-30", "MOP", "1", "1", "1", "5"]]))
     with pytest.raises(LedgerError, match=r"c\.xlsx, row 2: bad_date '2020-02-30'"):
