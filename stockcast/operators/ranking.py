@@ -2,7 +2,7 @@
 
 A window without partitions would do that. Here the table is sorted into ranges and checkpointed,
 which fixes the ranges. Each range then adds the row count, or the total, of the ranges before it.
-Only that one summary row per range leaves the cluster.
+Only that one summary row per range leaves the cluster. The results come in rank order.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stockcast.cluster import checkpoint
+from stockcast.cluster import checkpoint, task_count
 
 
 def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -31,7 +31,8 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], money: st
         carried[summary["_range"]] = grand_total
         grand_total += summary["total"] or 0
     within_range = F.expr(f"sum({money}) OVER (PARTITION BY _range ORDER BY _position)")
-    return ordered.withColumns(
+    one_range_per_task = ordered.repartitionById(task_count(rows.sparkSession), "_range")
+    return one_range_per_task.withColumns(
         {
             "rank": _rank(summaries),
             "running_total": within_range + _per_range(carried, "decimal(38,2)"),
@@ -42,7 +43,8 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], money: st
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     positions = ("spark_partition_id() AS _range", "monotonically_increasing_id() AS _position")
-    return checkpoint(rows.orderBy(*order).selectExpr("*", *positions))
+    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *order)
+    return checkpoint(ranges.sortWithinPartitions(*order).selectExpr("*", *positions))
 
 
 def _summaries(ordered: DataFrame, *totals: Column) -> list[Row]:

@@ -63,7 +63,7 @@ def descriptive_analysis(
             {
                 outputs.VOLATILITY: lambda: profile.volatility_shift(panel, test_start),
                 outputs.SPARSITY: lambda: profile.rank_by_sparsity(shares),
-                outputs.PARETO: lambda: profile.pareto(shares).orderBy("rank"),
+                outputs.PARETO: lambda: profile.pareto(shares),
                 outputs.DEMAND_HISTORY: lambda: profile.demand_history(panel, excluded, test_start),
                 outputs.SEASONAL_COMPONENT: lambda: seasonality.seasonal_component(panel),
                 outputs.MONTH_OF_YEAR_MEAN: lambda: seasonality.month_of_year_mean(panel),

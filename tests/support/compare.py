@@ -1,7 +1,9 @@
 """Comparing query results with SQL and with rows computed in plain Python."""
 
+import csv
 import math
 from functools import cache
+from pathlib import Path
 
 import duckdb
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,6 +28,15 @@ def keyed(rows: list[dict], *key: str) -> dict:
     return by_key
 
 
+def plain_csv_rows(folder: Path) -> list[dict]:
+    """The rows of an export as a tool other than Spark reads them, file by file in name order."""
+    rows = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            rows.extend(csv.DictReader(file, strict=True))
+    return rows
+
+
 def run_sql(sql: str, tables: str):
     with duckdb.connect() as database:
         for name in SCHEMAS:

@@ -17,12 +17,12 @@ from stockcast.plans.refresh import run_refresh
 from stockcast.queries import accuracy, forecasts, runs
 from stockcast.queries.planning_sql import LATEST_UNIT_PRICE
 from stockcast.settings import Calendar, Settings, StockPolicy
-from stockcast.sources.tables import PlannerLists
+from stockcast.sources.tables import PlannerLists, read_table
 from stockcast.sources.targets import JdbcTarget, scratch_target
 from stockcast.sources.workbooks import read_workbooks
 from tests.support.builders import HEADER, SHAPES, month_number, sale, sales_of, workbook, write_tables
 from tests.support.by_hand import monthly_values
-from tests.support.compare import assert_same_rows, keyed, result_of, rows_of, sql_rows
+from tests.support.compare import assert_same_rows, keyed, plain_csv_rows, result_of, rows_of, sql_rows
 from tests.support.workbook_lines import workbook_lines
 
 PLAN = outputs.plan_report(Calendar())
@@ -176,6 +176,14 @@ def test_a_sql_database_is_replaced_and_keeps_its_types(spark, finished):
     assert "made-up" not in repr(target)
 
 
+def test_ranked_reports_are_written_in_rank_order(spark, odd_tables, tmp_path):
+    lines, excluded = (read_table(spark, odd_tables, name) for name in ("ledger_lines", "excluded_items"))
+    stages.descriptive_analysis(lines, excluded, OutputFolder(spark, str(tmp_path)))
+    for report in (outputs.VOLATILITY, outputs.SPARSITY, outputs.PARETO):
+        ranks = [int(row["rank"]) for row in plain_csv_rows(tmp_path / report.name)]
+        assert ranks == list(range(1, lines.select("item").distinct().count() + 1))
+
+
 def test_the_predictive_stage_agrees_with_the_single_queries(spark, tables):
     plan = keyed(rows_of(runs.predictive_analysis(spark, tables)), "item")
     forecast = monthly_values(result_of(forecasts.holt_winters_forecast, spark, tables), "pieces")

@@ -110,8 +110,8 @@ def test_a_sale_copied_into_thousands_of_files_is_split_over_tasks(spark, config
     assert "skew=true" in final_plan(audit.overlapping_ledgers(cluster.checkpoint(lines)))
 
 
-def test_ranks_and_running_totals_continue_across_ranges(spark, configure):
-    configure(TINY_PARTITIONS)
+def test_ranks_and_running_totals_continue_across_ranges(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "task_count", lambda session: 8)
     rows = spark.range(6_000).selectExpr("id", "if(id % 3 = 0, 0, id % 97 - 20) * 1.25 AS amount")
     ranked = ranking.with_running_total(rows, [F.desc("amount"), "id"], "amount")
     result = sorted(ranked.collect(), key=lambda row: (-row.amount, row.id))

@@ -1,4 +1,3 @@
-import csv
 import shutil
 from datetime import date
 from itertools import product
@@ -13,7 +12,7 @@ from stockcast.sources.tables import SCHEMAS
 from stockcast.sources.targets import CatalogTarget
 from stockcast.sources.versioned import VersionedTable, YearlyTable
 from tests.support.builders import frame, sale
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, plain_csv_rows, rows_of
 from tests.support.odd_tables import AWKWARD_TEXTS
 
 
@@ -21,14 +20,6 @@ def files_in(folder: Path, pattern: str) -> list[Path]:
     return sorted(folder.glob(pattern))
 
 
-def plain_csv_rows(folder: Path) -> list[dict]:
-    rows = []
-    for path in files_in(folder, "*.csv"):
-        with path.open(encoding="utf-8", newline="") as file:
-            rows.extend(csv.DictReader(file, strict=True))
-    return rows
-
-
 def test_every_short_mix_of_awkward_characters_survives_a_csv_export(spark, tmp_path):
     alphabet = ' ,"\\\r\n\t#a\x00\ufeff\u2028\U0001f33f'
     texts = ["".join(characters) for length in range(5) for characters in product(alphabet, repeat=length)]
