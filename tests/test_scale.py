@@ -86,6 +86,20 @@ def test_a_hot_description_is_split_over_tasks(spark, configure, final_plan):
     assert "skew=true" in final_plan(aliases.canonicalize_items(lines, links))
 
 
+def test_a_target_of_many_aliases_is_split_over_tasks(spark, configure, final_plan, monkeypatch):
+    configure(NO_BROADCASTS | TINY_PARTITIONS)
+    plans = []
+
+    def explain_and_checkpoint(rows):
+        plans.append(final_plan(rows))
+        return cluster.checkpoint(rows)
+
+    monkeypatch.setattr(aliases, "checkpoint", explain_and_checkpoint)
+    links = skewed_keys(spark).selectExpr("md5(string(id)) AS spelling", "key AS canonical")
+    aliases.resolve_alias_chains(links.union(spark.sql("SELECT 'hot', 'end'")))
+    assert len(plans) == 2 and all("skew=true" in plan for plan in plans)
+
+
 def test_a_huge_sheet_is_spread_over_tasks_even_without_adaptive_execution(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     grid = spark.range(1, 200_001).select(
@@ -125,7 +139,12 @@ def test_ranks_and_running_totals_continue_across_ranges(spark, monkeypatch):
 
 def test_a_long_alias_chain_takes_few_passes(spark, monkeypatch):
     passes = []
-    monkeypatch.setattr(aliases, "checkpoint", lambda rows: passes.append(1) or cluster.checkpoint(rows))
+
+    def count_and_checkpoint(rows):
+        passes.append(rows)
+        return cluster.checkpoint(rows)
+
+    monkeypatch.setattr(aliases, "checkpoint", count_and_checkpoint)
     chain = spark.range(1_000).selectExpr("string(id) AS spelling", "string(id + 1) AS canonical")
     resolved = aliases.resolve_alias_chains(chain).collect()
     assert set(resolved) == {(str(n), "1000", 1_000 - n, False) for n in range(1_000)}
