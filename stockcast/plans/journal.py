@@ -32,11 +32,12 @@ class RunJournal:
     def begin(self, inputs: str, stages: Collection[str]) -> Attempt:
         """Continue the last run if it is unfinished and had the same inputs, else start a new one."""
         entries = self._last_run().collect()
-        attempt = Attempt(entries[0].run + 1 if entries else 1, 1, inputs)
+        run, earlier_inputs = (entries[0].run, entries[0].inputs) if entries else (0, None)
         finished = frozenset(entry.stage for entry in entries if entry.stage)
-        if entries and entries[0].inputs == inputs and not finished.issuperset(stages):
-            number = max(entry.attempt for entry in entries) + 1
-            attempt = Attempt(entries[0].run, number, inputs, finished)
+        if inputs == earlier_inputs and not finished.issuperset(stages):
+            attempt = Attempt(run, max(entry.attempt for entry in entries) + 1, inputs, finished)
+        else:
+            attempt = Attempt(run + 1, 1, inputs)
         self.record(attempt, stage=None)
         return attempt
 
