@@ -43,7 +43,7 @@ class LedgerError(ValueError):
 
 
 def check_rows(texts: DataFrame) -> DataFrame:
-    """Parse the rows of ``select_by_anchor`` and add ``verdict`` and ``bad_text``."""
+    """Parse the ledger texts of cropped rows, and turn their ``status`` into ``verdict`` and ``bad_text``."""
     parsed = evaluate_once(
         texts,
         sold_at=parse_sale_date(F.col("date_text")),
@@ -55,28 +55,22 @@ def check_rows(texts: DataFrame) -> DataFrame:
     verdicts = " ".join(f"WHEN {condition} THEN '{verdict}'" for verdict, condition, _ in _FAULTS)
     offenders = " ".join(f"WHEN {condition} THEN {text}" for _, condition, text in _FAULTS)
     return parsed.selectExpr(
-        "* EXCEPT (date_text, pack_text, cases_text, pieces_text, amount_text)",
-        f"CASE {verdicts} ELSE 'kept' END AS verdict",
+        "* EXCEPT (date_text, pack_text, cases_text, pieces_text, amount_text, status)",
+        f"CASE WHEN row_idx = {FILE_ROW} THEN status {verdicts} ELSE 'kept' END AS verdict",
         f"CASE {offenders} END AS bad_text",
     )
 
 
 def check_sheets(grid: DataFrame, headings: Headings = Headings()) -> DataFrame:
     """Check every file and every ledger row of a cell grid."""
-    layouts = locate_header(grid, headings)
-    rows = check_rows(select_by_anchor(crop_to_header(grid, layouts)))
-    files = layouts.selectExpr("source_file", f"{FILE_ROW} AS row_idx", "status AS verdict")
-    return rows.unionByName(files, allowMissingColumns=True)
+    return check_rows(select_by_anchor(crop_to_header(grid, locate_header(grid, headings)), "status"))
 
 
 def check_workbooks(workbooks: DataFrame, headings: Headings = Headings()) -> DataFrame:
     """Decode and check workbooks in one pass without a shuffle; also works on a stream of them."""
     cropped = crop_blocks(decode_workbooks(workbooks, headings.probe_rows), headings)
-    return check_rows(select_by_anchor(cropped, "received_at", "status", "error")).selectExpr(
-        "* EXCEPT (status, error, verdict, bad_text)",
-        f"if(row_idx = {FILE_ROW}, status, verdict) AS verdict",
-        "coalesce(error, bad_text) AS bad_text",
-    )
+    checked = check_rows(select_by_anchor(cropped, "status", "received_at", "error"))
+    return checked.withColumn("bad_text", F.coalesce("error", "bad_text")).drop("error")
 
 
 def clean_lines(checked: DataFrame, *kept: str) -> DataFrame:

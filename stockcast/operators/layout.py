@@ -56,20 +56,23 @@ def locate_header(grid: DataFrame, headings: Headings = Headings()) -> DataFrame
 
 
 def crop_to_header(grid: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The grid rows below a usable header, each with its file's layout.
+    """The grid rows below a usable header and a ``FILE_ROW`` per file, each with the file's layout.
 
-    A long sheet is joined stripe by stripe, so that its rows spread over many tasks.
+    A long sheet is joined stripe by stripe, so that its rows spread over many tasks. Stripe -1
+    matches no row and becomes the ``FILE_ROW``.
     """
-    stripes = layouts.selectExpr("*", "explode(sequence(0, last_stripe)) AS stripe")
+    stripes = layouts.selectExpr("*", "explode(sequence(-1, last_stripe)) AS stripe")
     rows = grid.selectExpr("*", f"{_STRIPE} AS stripe")
     # Layouts grow with the grid, so neither is broadcast; hashing them spares sorting the grid.
-    return rows.join(stripes.hint("shuffle_hash"), ["source_file", "stripe"]).where(_BELOW_HEADER)
+    joined = rows.join(stripes.hint("shuffle_hash"), ["source_file", "stripe"], "right")
+    cropped = joined.where(f"stripe = -1 OR ({_BELOW_HEADER})")
+    return cropped.fillna(FILE_ROW, "row_idx")
 
 
 def crop_blocks(blocks: DataFrame, headings: Headings = Headings()) -> DataFrame:
     """``locate_header`` and ``crop_to_header`` for decoded workbooks, without a shuffle.
 
-    Each file also keeps its ``FILE_ROW``, whose ``status`` may also be ``unreadable``, with an ``error``.
+    A file's ``status`` may also be ``unreadable``, and then it has an ``error``.
     """
     candidates = F.filter(
         "top_rows",

@@ -42,7 +42,8 @@ def locate_header(spark: SparkSession, tables: str) -> DataFrame:
 def select_ledger_columns(spark: SparkSession, tables: str) -> DataFrame:
     """The six ledger texts of every row below a usable header, unparsed."""
     grid = read_table(spark, tables, "ledger_cells")
-    return layout.select_by_anchor(layout.crop_to_header(grid, layout.locate_header(grid)))
+    cropped = layout.crop_to_header(grid, layout.locate_header(grid))
+    return layout.select_by_anchor(cropped.where(f"row_idx != {workbooks.FILE_ROW}"))
 
 
 def clean_ledger_lines(spark: SparkSession, tables: str) -> DataFrame:

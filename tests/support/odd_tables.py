@@ -116,6 +116,7 @@ SHEETS = {
         1: ["DATE", "CS", "PC", "AMT", "DEPARTMENT", "ITEM DESCRIPTION"],
         2: ["2020-03-01", "1", None, "18", "HOME", "COMB", "6 PCS"],
     },
+    "far apart.xlsx": {1: HEADER, 20_000: _row(name="MOP")},
     "header only.xlsx": {1: HEADER},
 }
 

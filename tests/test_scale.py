@@ -105,7 +105,7 @@ def test_a_huge_sheet_is_spread_over_tasks_even_without_adaptive_execution(spark
     grid = spark.range(1, 200_001).select(
         F.lit("huge.xlsx").alias("source_file"), F.expr("int(id) AS row_idx"), F.lit(HEADER).alias("cells")
     )
-    rows = layout.crop_to_header(grid, layout.locate_header(grid))
+    rows = layout.crop_to_header(grid, layout.locate_header(grid)).where("row_idx > 0")
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 199_999 and max(sizes) < 60_000
 
