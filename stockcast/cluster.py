@@ -93,7 +93,7 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
 
 
 @contextmanager
-def configured(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+def configured(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
     """Set a session option for the duration of a block."""
     previous = spark.conf.get(name)
     spark.conf.set(name, value)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 # Spark writes this file last, so a folder that has it is complete.
@@ -25,6 +26,13 @@ def local_path(qualified_path: str) -> str | None:
     return re.sub(r"\Afile:/+", "/", qualified_path) if qualified_path.startswith("file:") else None
 
 
+def open_folder(qualified_path: str) -> tuple[FileSystem, str]:
+    """A folder's file system and path for use inside a task, where there is no session."""
+    if path := local_path(qualified_path):
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", qualified_path))
+
+
 def lists_ascii_only(spark: SparkSession, folder: str) -> bool:
     """Whether Spark overlooks other names in ``folder``, as on a local disk without a UTF-8 locale."""
     name_encoding = spark._jvm.System.getProperty("sun.jnu.encoding")

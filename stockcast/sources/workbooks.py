@@ -14,12 +14,11 @@ from pathlib import Path
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.cluster import evaluate, task_count
-from stockcast.sources.folders import lists_ascii_only, local_path, qualified
+from stockcast.sources.folders import lists_ascii_only, local_path, open_folder, qualified
 from stockcast.sources.xlsx import first_sheet_rows
 
 # Sheet rows count from 1. Row 0 stands for the file itself, so that a file without rows stays visible.
@@ -65,7 +64,7 @@ def arrival_options(files_per_batch: int | None) -> dict[str, str]:
 def restore_workbooks(archive: DataFrame, folder: str) -> None:
     """Write archived workbooks back as files, from the executors. A retried task does no harm."""
     folder = qualified(archive.sparkSession, folder)
-    file_system, path = _open_folder(folder)
+    file_system, path = open_folder(folder)
     file_system.create_dir(path)
     write = partial(_write_files, folder=folder, ascii_only=lists_ascii_only(archive.sparkSession, folder))
     evaluate(archive.select("source_file", "content").mapInArrow(write, "source_file string"))
@@ -114,16 +113,10 @@ def _as_workbooks(files: DataFrame) -> DataFrame:
     )
 
 
-def _open_folder(folder: str) -> tuple[FileSystem, str]:
-    if path := local_path(folder):
-        return LocalFileSystem(), path
-    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folder))
-
-
 def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, ascii_only: bool
 ) -> Iterator[pa.RecordBatch]:
-    file_system, path = _open_folder(folder)
+    file_system, path = open_folder(folder)
     for batch in batches:
         for name, content in zip(batch["source_file"].to_pylist(), batch["content"]):
             if _UNLISTABLE_NAME.search(name) or (ascii_only and not name.isascii()):
