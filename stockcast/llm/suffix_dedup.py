@@ -111,7 +111,10 @@ def _fold_periodic_runs(
     needed, periodic_end = np.ones(len(cores), bool), np.zeros(len(cores), np.int64)
     period = found.end - found.start
     echoed = np.flatnonzero((np.diff(cores) == 0) & (np.diff(period) == 0) & (np.diff(found.text) == 0))
-    for first, last in zip(*arrays.merge_spans(echoed, echoed + 1)):
+    firsts, lasts = arrays.merge_spans(echoed, echoed + 1)
+    # The windows at either end of a run reach into the text around it.
+    firsts, lasts = firsts + 1, lasts - 1 - length // period[firsts]
+    for first, last in zip(firsts[firsts < lasts], lasts[firsts < lasts]):
         end = found.end[last] + length - 1
         stretch = data[found.start[first] : end]
         if np.array_equal(stretch[period[first] :], stretch[: -period[first]]):
