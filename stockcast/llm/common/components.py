@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.llm.common.staging import save
+from stockcast.llm.common.staging import broadcast_if_small, save
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add ``component``: the smallest node that each row's ``node`` reaches, itself included."""
-    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    joined = rows.join(broadcast_if_small(components), "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -37,7 +38,7 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    grandparents = _lowest_parents(edges).withColumnRenamed("child", "parent")
+    grandparents = broadcast_if_small(save(_lowest_parents(edges))).withColumnRenamed("child", "parent")
     return edges.join(grandparents, "parent", "left").selectExpr("child", "coalesce(lowest, parent) AS parent")
 
 

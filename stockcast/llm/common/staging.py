@@ -20,7 +20,8 @@ _PARQUET_OPTIONS = {
 def save(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a table that outlives any executor, and free the shuffle files behind it.
 
-    Joins in ``rows`` split their hot keys even where that costs one more shuffle.
+    Joins in ``rows`` split their hot keys even where that costs one more shuffle. Spark cannot do so
+    when one side is aggregated by the join key in the same plan, so such a side is saved first.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "corpus")

@@ -65,7 +65,7 @@ def group_similar_vectors(
     labelled = with_component(nodes, connected_components(found))
     first_ids = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    findings = labelled.join(links, "node", "left").join(first_ids, "component")
+    findings = labelled.join(links, "node", "left").join(save(first_ids), "component")
     findings = findings.selectExpr("embedding", "copies - 1 + coalesce(links, 0) AS n_links", "component_id")
     joined = vectors.drop("n_links", "component_id").join(save(findings), "embedding", "left")
     joined = joined.fillna({"n_links": 0}).withColumn("component_id", F.coalesce("component_id", "vec_id"))

@@ -85,7 +85,7 @@ def _groups(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
     labelled = with_component(nodes, _components(corpus, nodes, settings))
     summary = ("min(doc_id) AS group_id", "sum(copies) AS group_size", "min(key) AS keeper")
     groups = labelled.groupBy("component").agg(*map(F.expr, summary))
-    by_content = labelled.select("content", "component").join(groups, "component")
+    by_content = labelled.select("content", "component").join(save(groups), "component")
     members = sketches.select("key", "content").distinct().join(by_content, "content")
     return members.selectExpr("key", "group_id", "group_size", "key = keeper AS kept")
 
@@ -93,7 +93,7 @@ def _groups(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
 def _components(corpus: DataFrame, nodes: DataFrame, settings: NearDedupSettings) -> DataFrame:
     entries = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
     pivots = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    members = save(entries.join(pivots.where("size > 1"), "bucket"))
+    members = save(entries.join(broadcast_if_small(save(pivots.where("size > 1"))), "bucket"))
     wanted = nodes.select("key", "node").join(members.select("node").distinct(), "node")
     node_texts = save(corpus.join(wanted, "key").groupBy("node").agg(F.first("text").alias("text")))
     followers = members.where("node != pivot")
@@ -113,7 +113,7 @@ def _components(corpus: DataFrame, nodes: DataFrame, settings: NearDedupSettings
 def _pivot_tiles(followers: DataFrame, slice_bytes: int) -> DataFrame:
     """Each pivot against slices of the nodes that follow it in any bucket."""
     pairs = followers.select("pivot", "node", "load").distinct()
-    slices = pairs.groupBy("pivot").agg(F.ceil(F.sum("load") / slice_bytes).alias("slices"))
+    slices = save(pairs.groupBy("pivot").agg(F.ceil(F.sum("load") / slice_bytes).alias("slices")))
     right = pairs.join(slices, "pivot").selectExpr("pivot", "node", "pmod(xxhash64(node), slices) AS slice")
     left = slices.selectExpr("pivot", "pivot AS node", "explode(sequence(0L, slices - 1)) AS slice")
     sides = ("node AS component", "node = pivot AS on_left", "node != pivot AS on_right")

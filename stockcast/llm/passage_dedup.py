@@ -90,7 +90,7 @@ def _candidate_blocks(corpus: DataFrame, window: int) -> DataFrame:
     schema = f"{KEY}, core bigint, start int, end int"
     segments = save(corpus.mapInArrow(partial(_segments, window=window), schema))
     cores = segments.groupBy("core").agg(F.expr("min(key.id) < max(key.id) AS shared")).where("shared")
-    shared = segments.join(cores, "core", "left_semi")
+    shared = segments.join(save(cores), "core", "left_semi")
     stretches = save(shared.groupBy("key").agg(F.expr("collect_set(struct(start, end)) AS stretches")))
     blocks = corpus.join(stretches, "key").mapInArrow(partial(_blocks, window=window), _BLOCKS)
     return save(blocks.withColumn("block", F.monotonically_increasing_id()))
