@@ -84,4 +84,4 @@ def _children(
     contexts, context = parent[new_context], np.cumsum(new_context) - 1
     base, last = words[pointers[contexts]], pointers[contexts + 1]
     index, equal = words.successor(base[context] + word)
-    return np.where(equal & (index <= last[context]), index - 1, -1)[asked]
+    return np.where(equal & (word > 0) & (index <= last[context]), index - 1, -1)[asked]
