@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
 MONTHS_PER_YEAR = 12
+# Endings that upload tools give to a file until it is complete.
+UNFINISHED_ENDINGS = (".part", "._COPYING_")
 
 
 @dataclass(frozen=True)
@@ -104,6 +106,7 @@ class Settings:
       trained on the test year too. Without it, all models are compared on a held-out year.
     * ``exclude_above_zero_pct`` leaves items with a larger percentage of empty months out of the
       forecast, in addition to those on the hand-kept list.
+    * ``unfinished_endings`` mark files that are still being uploaded. Every other file is read.
     """
 
     calendar: Calendar = Calendar()
@@ -113,6 +116,7 @@ class Settings:
     keep_ids: bool = False
     in_sample: bool = True
     exclude_above_zero_pct: float | None = None
+    unfinished_endings: Sequence[str] = UNFINISHED_ENDINGS
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Settings:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
@@ -50,22 +51,43 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return is_file(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the folders in ``folder``; none if it does not exist."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing file or folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in ``folder``, fetched from the JVM in one piece; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    entries = file_system.listStatus(location)
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears only when it is complete."""
+    file_system, location = _locate(spark, path)
+    unfinished = location.suffix(".part")
+    with closing(file_system.create(unfinished)) as file:
+        file.write(text.encode())
+    if not file_system.rename(unfinished, location):
+        raise OSError(f"{path} could not be put in place")
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise unless ``path`` is unused or holds the output of an earlier Spark write, whole or not."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location) and not is_complete(spark, path):
-        names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-        if not all(map(_WRITTEN_BY_SPARK.match, names)):
-            raise FileExistsError(f"{path} holds other files than an earlier output")
+    if not is_complete(spark, path) and not all(map(_WRITTEN_BY_SPARK.match, entry_names(spark, path))):
+        raise FileExistsError(f"{path} holds other files than an earlier output")
 
 
 def _locate(spark: SparkSession, path: str):

@@ -7,10 +7,9 @@ folder or from an archive table, so every job accepts either.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain, islice
-from pathlib import Path
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,41 +17,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.cluster import evaluate, task_count
-from stockcast.sources.folders import lists_ascii_only, local_path, open_folder, qualified
+from stockcast.settings import UNFINISHED_ENDINGS
+from stockcast.sources.folders import lists_ascii_only, open_folder, qualified
+from stockcast.sources.overlooked import FILE_SCHEMA, OverlookedFiles
 from stockcast.sources.xlsx import first_sheet_rows
 
 # Sheet rows count from 1. Row 0 stands for the file itself, so that a file without rows stays visible.
 FILE_ROW = 0
 ROWS_PER_BLOCK = 2_000
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SHEET_ROWS = "array<struct<row_idx int, cells array<string>>>"
 BLOCK_SCHEMA = (
     "source_file string, received_at timestamp_ntz, error string, "
     f"top_rows {_SHEET_ROWS}, rows {_SHEET_ROWS}"
 )
-# Spark skips or cannot open files with such names. They are restored percent-encoded behind a mark.
-_UNLISTABLE_NAME = re.compile(r"\A(?:[_.]|%%|\Z)|[/:\x00]|\._COPYING_\Z")
+# Such names cannot be files, or would not count as files. They are restored percent-encoded between marks.
+_UNUSABLE_NAME = re.compile(r"\A(?:%%|\.{0,2}\Z)|[/:\x00]|\.crc\Z")
 _ENCODED_MARK = "%%"
 
 
-def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The path, change time and length of each file in a folder. No file is opened."""
-    return _scan_files(spark, folder).drop("content")
+def list_workbooks(spark: SparkSession, folder: str, unfinished: Sequence[str] = UNFINISHED_ENDINGS) -> DataFrame:
+    """The path, change time and length of each file that ``read_workbooks`` reads. No file is opened."""
+    overlooked = _overlooked(spark, folder, unfinished)
+    seen = spark.read.format("binaryFile").load(folder).where(overlooked.left_to_spark())
+    return seen.drop("content").union(overlooked.listing(spark))
 
 
-def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in a folder. Spark skips empty ones and names that start with ``_`` or ``.``."""
+def read_workbooks(spark: SparkSession, folder: str, unfinished: Sequence[str] = UNFINISHED_ENDINGS) -> DataFrame:
+    """Every file in a folder, empty and hidden ones too, unless its name has an ``unfinished`` ending."""
+    overlooked = _overlooked(spark, folder, unfinished)
+    seen = spark.read.format("binaryFile").load(folder).where(overlooked.left_to_spark())
     # Left alone, Spark starts a task, and later writes a file, for every few dozen small workbooks.
     # It lists them largest first, so a second wave of tasks evens out the first.
-    return _as_workbooks(_scan_files(spark, folder)).coalesce(2 * task_count(spark))
+    return _as_workbooks(seen.coalesce(2 * task_count(spark)).union(overlooked.read(spark)))
 
 
-def watch_workbooks(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the files that land in a folder."""
-    _require_visible_names(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_workbooks(reader.options(**arrival_options(files_per_batch)).load(folder))
+def watch_workbooks(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    unfinished: Sequence[str] = UNFINISHED_ENDINGS,
+) -> DataFrame:
+    """A stream of the files that land in a folder: the same that ``read_workbooks`` would find there."""
+    overlooked = _overlooked(spark, folder, unfinished)
+    # An upload may get its final name between being listed and being passed over.
+    options = arrival_options(files_per_batch) | {"ignoreMissingFiles": "true"}
+    seen = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).options(**options).load(folder)
+    return _as_workbooks(seen.where(overlooked.left_to_spark()).union(overlooked.watch(spark)))
 
 
 def arrival_options(files_per_batch: int | None) -> dict[str, str]:
@@ -66,7 +77,7 @@ def restore_workbooks(archive: DataFrame, folder: str) -> None:
     folder = qualified(archive.sparkSession, folder)
     file_system, path = open_folder(folder)
     file_system.create_dir(path)
-    write = partial(_write_files, folder=folder, ascii_only=lists_ascii_only(archive.sparkSession, folder))
+    write = partial(_write_files, folder=folder)
     evaluate(archive.select("source_file", "content").mapInArrow(write, "source_file string"))
 
 
@@ -91,36 +102,27 @@ def unreadable_files(blocks: DataFrame) -> DataFrame:
     return blocks.where("error IS NOT NULL").select("source_file", "error")
 
 
-def _scan_files(spark: SparkSession, folder: str) -> DataFrame:
-    _require_visible_names(spark, folder)
-    return spark.read.format("binaryFile").load(folder)
-
-
-def _require_visible_names(spark: SparkSession, folder: str) -> None:
-    if lists_ascii_only(spark, folder):
-        for file in Path(local_path(qualified(spark, folder))).glob("*"):
-            if not file.name.isascii():
-                raise OSError(f"Spark would overlook {file}; start it with LC_ALL=C.UTF-8")
+def _overlooked(spark: SparkSession, folder: str, unfinished: Sequence[str]) -> OverlookedFiles:
+    return OverlookedFiles(qualified(spark, folder), lists_ascii_only(spark, folder), unfinished)
 
 
 def _as_workbooks(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
-    decoded = F.try_url_decode(F.substr(name, F.lit(len(_ENCODED_MARK) + 1)))
+    encoded = rf"\A{_ENCODED_MARK}(.*){_ENCODED_MARK}\z"
+    decoded = F.try_url_decode(F.regexp_extract(name, encoded, 1))
     return files.select(
-        F.coalesce(F.when(name.startswith(_ENCODED_MARK), decoded), name).alias("source_file"),
+        F.coalesce(F.when(name.rlike(encoded), decoded), name).alias("source_file"),
         F.expr("CAST(modificationTime AS timestamp_ntz) AS received_at"),
         "content",
     )
 
 
-def _write_files(
-    batches: Iterator[pa.RecordBatch], folder: str, ascii_only: bool
-) -> Iterator[pa.RecordBatch]:
+def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     file_system, path = open_folder(folder)
     for batch in batches:
         for name, content in zip(batch["source_file"].to_pylist(), batch["content"]):
-            if _UNLISTABLE_NAME.search(name) or (ascii_only and not name.isascii()):
-                name = _ENCODED_MARK + quote(name, safe="").replace("_", "%5F")
+            if _UNUSABLE_NAME.search(name) or name.endswith(UNFINISHED_ENDINGS):
+                name = _ENCODED_MARK + quote(name, safe="") + _ENCODED_MARK
             with file_system.open_output_stream(f"{path}/{name}", compression=None) as file:
                 file.write(content.as_buffer())
         yield batch.select(["source_file"])

@@ -112,9 +112,20 @@ def test_no_file_is_lost_under_an_ascii_locale(spark, tmp_path, monkeypatch):
     workbooks.restore_workbooks(archive, str(tmp_path))
     assert workbooks.read_workbooks(spark, str(tmp_path)).first().source_file == "año.xlsx"
 
-    (tmp_path / "año.xlsx").write_bytes(workbook([]))
-    with pytest.raises(OSError, match="would overlook"):
-        workbooks.read_workbooks(spark, str(tmp_path))
+    (tmp_path / "niño.xlsx").write_bytes(workbook([]))
+    (tmp_path / "plain.xlsx").write_bytes(workbook([]))
+    assert names_in(workbooks.read_workbooks(spark, str(tmp_path))) == ["año.xlsx", "niño.xlsx", "plain.xlsx"]
+
+
+def test_any_archived_name_comes_back_from_a_folder(spark, tmp_path):
+    names = ["", ".", "..", "_a", "_a=b", ".a", "a", ".a.crc"]
+    names += ["a.part", "a._COPYING_", "a/b", "a:b", "%%a%%", "_metadata"]
+    workbooks.restore_workbooks(frame(spark, [(name, None, b"x") for name in names], "ledger_workbooks"), str(tmp_path))
+    assert names_in(workbooks.read_workbooks(spark, str(tmp_path))) == sorted(names)
+
+
+def names_in(files) -> list[str]:
+    return sorted(row.source_file for row in files.collect())
 
 
 def test_a_long_sheet_is_read_against_its_header_in_every_block(spark):
