@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Money is summed as a decimal, so that the order of the rows cannot change a total.
 MONEY_TOTAL = "decimal(28,2)"
-# Whole and half pieces add up exactly. Other fractions leave less than this behind, in any order.
-PIECE_TOLERANCE = 1e-9
+# Whole and half pieces add up exactly. Other fractions may leave this share of all that was added behind.
+PIECE_TOLERANCE = 1e-14
 
 
 def round_half_even(value: Column, places: int = 0) -> Column:
@@ -26,14 +26,16 @@ def whole_number(value: Column | str) -> Column:
     return F.rint(value).try_cast("long")
 
 
-def net_pieces(total: str) -> str:
+def net_pieces(column: str, where: str) -> str:
     """SQL for a sum of pieces that is exactly 0 if it is empty, or if sales and returns cancel."""
-    return f"if(abs({total}) > {PIECE_TOLERANCE}, {total}, 0D)"
+    total = f"sum({column}) FILTER (WHERE {where})"
+    noise = f"sum(abs({column}) * {PIECE_TOLERANCE}) FILTER (WHERE {where})"
+    return f"if(abs({total}) > {noise}, {total}, 0D)"
 
 
 def total_pieces(column: str = "pieces", where: str = "true") -> Column:
     """Sum a quantity over the rows that meet the SQL condition ``where``; nothing sums to 0."""
-    return F.expr(net_pieces(f"sum({column}) FILTER (WHERE {where})"))
+    return F.expr(net_pieces(column, where))
 
 
 def total_amount(column: str = "amount", where: str = "true") -> Column:

@@ -3,7 +3,7 @@
 * A *rollup* has a row for each item and month that had sales.
 * A *panel* has a row for each item and month of the calendar, with zeros in the gaps.
 * A *series* table holds the same as one row per item: ``first_month`` and the arrays ``pieces``
-  and ``cents``. The forecasting models work on this shape.
+  and ``amounts``. The forecasting models work on this shape.
 
 Lines are summed per item before any shuffle, so an item with a third of all lines weighs no more
 than any other. Series are partitioned by item, and steps that group or window by item reuse that.
@@ -26,9 +26,9 @@ def monthly_rollup(lines: DataFrame) -> DataFrame:
     return months.agg(F.expr("count(*) AS lines"), *sales_totals())
 
 
-def add_rollups(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The rollup of the lines behind two rollups together."""
-    months = first.unionByName(second).groupBy("item", "year_month")
+def add_rollups(stacked: DataFrame) -> DataFrame:
+    """The rollup of all lines behind the rows of several rollups."""
+    months = stacked.groupBy("item", "year_month")
     return months.agg(F.expr("sum(lines) AS lines"), *sales_totals())
 
 
@@ -42,28 +42,21 @@ def pack_series(rows: DataFrame, calendar: Calendar = Calendar(), time: str = "y
     """Sum ``pieces`` and ``amount`` into series. An item sold only outside the calendar is all zeros.
 
     A year is one row with a sum per month, which shuffles a twelfth of the rows of a rollup and
-    leaves zeros in the gaps. Money is summed in whole cents, which is far cheaper than decimals and
-    as exact, up to 9e16 per item and month.
+    leaves zeros in the gaps.
     """
-    sales = rows.selectExpr(
-        "item",
-        f"year({time}) AS year",
-        f"month({time}) AS month",
-        "coalesce(pieces, 0D) AS pieces",
-        "coalesce(bigint(amount * 100), 0L) AS cents",
-    )
-    months = range(1, MONTHS_PER_YEAR + 1)
-    pieces = ", ".join(net_pieces(f"sum(if(month = {month}, pieces, 0D))") for month in months)
-    cents = ", ".join(f"sum(if(month = {month}, cents, 0L))" for month in months)
+    sales = rows.selectExpr("item", f"year({time}) AS year", f"month({time}) AS month", "pieces", "amount")
+    months = [f"month = {month}" for month in range(1, MONTHS_PER_YEAR + 1)]
+    pieces = ", ".join(net_pieces("pieces", month) for month in months)
+    amounts = ", ".join(f"coalesce(sum(amount) FILTER (WHERE {month}), 0)" for month in months)
     return (
         sales.groupBy("item", "year")
-        .agg(F.expr(f"array({pieces}) AS pieces"), F.expr(f"array({cents}) AS cents"))
+        .agg(F.expr(f"array({pieces}) AS pieces"), F.expr(f"array({amounts}) AS amounts"))
         .repartition(task_count(rows.sparkSession), "item")
         .groupBy("item")
         .agg(
             F.expr(f"DATE '{calendar.first_month}' AS first_month"),
             _zero_fill("pieces", calendar),
-            _zero_fill("cents", calendar),
+            _zero_fill("amounts", calendar),
         )
     )
 
@@ -71,13 +64,13 @@ def pack_series(rows: DataFrame, calendar: Calendar = Calendar(), time: str = "y
 def unpack_series(series: DataFrame, *kept: str) -> DataFrame:
     """Turn series into a panel, repeating the columns named in ``kept`` in every month."""
     months = series.selectExpr(
-        "item", "first_month", "cents", *kept, "posexplode_outer(pieces) AS (position, pieces)"
+        "item", "first_month", "amounts", *kept, "posexplode_outer(pieces) AS (position, pieces)"
     )
     return months.selectExpr(
         "item",
         "add_months(first_month, position) AS year_month",
         "pieces",
-        f"CAST(get(cents, position) * 0.01 AS {MONEY_TOTAL}) AS amount",
+        f"CAST(get(amounts, position) AS {MONEY_TOTAL}) AS amount",
         *kept,
     )
 

@@ -73,12 +73,9 @@ def in_sample_gap(series: DataFrame) -> DataFrame:
     """How much better the seasonal model scores on the last year when it was trained on it."""
     seasonal = {"holdout": MODELS["holt_winters"]}
     predictions = backtest.holdout_predictions(backtest.with_seasonal_fit(series), seasonal)
-    errors = with_scores(predictions, ["in_sample", "holdout"]).selectExpr(
-        "item",
-        f"{vectors.total('actuals')} AS test_pieces",
-        "scores['in_sample'].mad AS mad_in_sample",
-        "scores['holdout'].mad AS mad_holdout",
-    )
+    as_published = vectors.let(_score("in_sample"), actuals=_to_two_places("actuals"))
+    scored = evaluate_once(predictions, mad_in_sample=f"{as_published}.mad", mad_holdout=f"{_score('holdout')}.mad")
+    errors = scored.selectExpr("item", f"{vectors.total('actuals')} AS test_pieces", "mad_in_sample", "mad_holdout")
     return errors.withColumn("gap", round_half_even(F.expr("mad_holdout - mad_in_sample"), 2))
 
 

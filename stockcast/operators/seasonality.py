@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-from math import factorial, prod
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,9 +48,7 @@ def month_of_year_interval(
 ) -> DataFrame:
     """The ``month_of_year_mean`` of series, with a percentile bootstrap interval from ``low`` to ``high``.
 
-    If no more than ``resamples`` different resamples exist, as with five years, all of them are
-    used and the interval has no sampling error. Otherwise they are drawn from ``seed``. Either way
-    the result depends on nothing but the values.
+    The resamples are drawn from ``seed`` and applied to the sorted values, so reruns agree.
     """
     tail = (100 - level) / 200
 
@@ -76,13 +71,9 @@ def _bootstrap_quantiles(
     values: np.ndarray, fractions: tuple[float, ...], resamples: int, seed: int
 ) -> list[np.ndarray]:
     size = values.shape[1]
-    if size**size <= resamples:
-        # The order within a resample does not matter: the 3,125 of five values are 126 distinct ones.
-        draws = np.array(list(combinations_with_replacement(range(size), size)))
-        weights = np.array([factorial(size) // prod(map(factorial, np.bincount(draw))) for draw in draws])
-    else:
-        draws = np.random.default_rng(seed).integers(size, size=(resamples, size))
-        weights = np.ones(resamples, int)
+    drawn = np.random.default_rng(seed).integers(size, size=(resamples, size))
+    # The order within a resample does not matter, so equal ones are evaluated once and weighted.
+    draws, weights = np.unique(np.sort(drawn), axis=0, return_counts=True)
 
     means = sum(values.take(picked, axis=1) for picked in draws.T) / size
     order = means.argsort()
