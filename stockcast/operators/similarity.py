@@ -4,14 +4,16 @@ Cut a target text into segments. Two edits touch at most two of them, so a probe
 equals the target everywhere else. Targets are filed in one bucket per pair of segments left out,
 and a probe looks into the buckets it could belong to (after Li et al., "Pass-Join", 2011).
 
-A product family can fill a bucket, since its names differ only in the part left out. The texts of
-such a crowded bucket are matched by the ways of deleting up to two characters from them instead:
-texts within two edits always share one (Bocek et al., "Fast Similarity Search", 2007). The work for
-a probe then depends on its length and not on the size of the family. No candidate is ever dropped.
+A product family can fill a bucket, since its names differ only in the part left out. Such a crowded
+bucket is split again on that part, less the beginning and the end that all its targets share: cutting
+equally many characters off two texts never moves them apart. Once the rest is short, texts are matched
+by the ways of deleting up to two characters from it, of which texts within two edits always share one
+(Bocek et al., "Fast Similarity Search", 2007). No candidate is ever dropped.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations, product
 from string import ascii_lowercase, ascii_uppercase
 
@@ -24,12 +26,13 @@ from stockcast.operators.relational import distinct_keys, lookup
 MAX_EDITS = 2
 SEGMENTS = 5
 
-# A bucket is crowded once comparing its probes with its targets costs more than listing their deletions.
-_CROWDED = "double(probes) * targets > (probes + targets) * greatest(16, pow(longest, 2) / 32)"
-# The hashes of a text without its characters i and j, which may lie past its end.
+# Outside crowded buckets there are at most 16 pairs for each text.
+_CROWDED = "double(probes) * targets > 16 * (probes + targets)"
+_SHORT_REST = 12
+# The hashes of a bucket's rest without its characters i and j, which may lie past its end.
 _DELETION_KEYS = """array_distinct(flatten(
-    transform(sequence(1, length(text) + 1), i -> transform(sequence(i + 1, length(text) + 2), j ->
-        xxhash64(left(text, i - 1) || substr(text, i + 1, j - i - 1) || substr(text, j + 1))
+    transform(sequence(1, length(rest) + 1), i -> transform(sequence(i + 1, length(rest) + 2), j ->
+        xxhash64(bucket, left(rest, i - 1) || substr(rest, i + 1, j - i - 1) || substr(rest, j + 1))
     ))))"""
 
 
@@ -46,29 +49,56 @@ def near_matches(probes: DataFrame, targets: DataFrame) -> DataFrame:
 
 def candidate_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """The ``(probe, target)`` pairs that share a bucket: a small superset of the near matches."""
-    looking = _buckets(probes.selectExpr("probe AS text", "true AS is_probe"), length_changes=[-1, 0, 1])
-    filed = _buckets(targets.selectExpr("target AS text", "false AS is_probe"), length_changes=[0])
-    entries = looking.unionByName(filed)
-    shared = entries.groupBy("bucket").agg(
-        F.expr("count_if(is_probe) AS probes"),
-        F.expr("count_if(NOT is_probe) AS targets"),
-        F.expr("max(length(text)) AS longest"),
-    )
+    probes, targets = probes.selectExpr("probe AS text"), targets.selectExpr("target AS text")
+    texts = probes.withColumn("is_probe", F.lit(True)).union(targets.withColumn("is_probe", F.lit(False)))
+    # Texts travel as hashes. Two that share one only add a pair, which the distance then rules out.
+    texts = checkpoint(texts.withColumn("id", F.xxhash64("text")))
+    crowded, keyed = texts.selectExpr("id", "is_probe", "0L AS bucket", "text AS rest"), []
+    while not keyed or not crowded.isEmpty():
+        entries = checkpoint(_split(crowded))
+        settled = entries.where(f"NOT crowded OR target_rest <= {_SHORT_REST}")
+        keyed.append(settled.selectExpr("*", f"explode(if(crowded, {_DELETION_KEYS}, array(bucket))) AS key"))
+        crowded = entries.where(f"crowded AND target_rest > {_SHORT_REST}")
+
+    keys = reduce(DataFrame.union, keyed)
+    probe_keys = keys.where("is_probe").selectExpr("id AS probe_id", "key")
+    target_keys = keys.where("NOT is_probe").selectExpr("id AS target_id", "key")
     # Spark's size estimates ignore how many rows an explode makes, so the hints rule out broadcasts.
-    in_play = checkpoint(
-        lookup(entries, shared.where("probes > 0 AND targets > 0").hint("merge"), "bucket", "inner")
-        .selectExpr("text", "is_probe", f"if({_CROWDED}, NULL, bucket) AS bucket")
-        .repartition(task_count(probes.sparkSession), "text")
-        .distinct()
+    pairs = distinct_keys(probe_keys.join(target_keys.hint("merge"), "key"), "probe_id", "target_id")
+    for side, own in {"probe": "is_probe", "target": "NOT is_probe"}.items():
+        pairs = pairs.join(texts.where(own).selectExpr(f"id AS {side}_id", f"text AS {side}"), f"{side}_id")
+    return pairs.select("probe", "target")
+
+
+def _split(texts: DataFrame) -> DataFrame:
+    """File texts in the next level of buckets, and keep those where probes and targets meet."""
+    looking = _buckets(texts.where("is_probe"), length_changes=[-1, 0, 1])
+    filed = _buckets(texts.where("NOT is_probe"), length_changes=[0])
+
+    def shared_start(text: str) -> str:
+        alike = f"zip_with(split(min({text}), ''), split(max({text}), ''), (low, high) -> low = high)"
+        return f"int(coalesce(nullif(array_position({alike}, false), 0) - 1, max(length(rest))))"
+
+    asked = looking.groupBy("bucket").agg(F.expr("count(*) AS probes"))
+    held = filed.groupBy("bucket").agg(
+        F.expr("count(*) AS targets"),
+        F.expr("max(length(rest)) AS size"),
+        F.expr(f"{shared_start('rest')} AS head"),
+        F.expr(f"{shared_start('reverse(rest)')} AS tail"),
+    )
+    shared = asked.join(held.hint("merge"), "bucket").hint("merge")
+    return lookup(looking.union(filed), shared, "bucket", "inner").selectExpr(
+        "id",
+        "is_probe",
+        "bucket",
+        f"{_CROWDED} AS crowded",
+        "size - head - tail AS target_rest",
+        "if(crowded, substr(left(rest, length(rest) - tail), head + 1), NULL) AS rest",
     )
-    keyed = in_play.selectExpr("*", f"explode(if(bucket IS NULL, {_DELETION_KEYS}, array(bucket))) AS key")
-    probe_keys = keyed.where("is_probe").selectExpr("text AS probe", "key")
-    target_keys = keyed.where("NOT is_probe").selectExpr("text AS target", "key")
-    return distinct_keys(probe_keys.join(target_keys.hint("merge"), "key"), "probe", "target")
 
 
 def _buckets(texts: DataFrame, length_changes: list[int]) -> DataFrame:
-    """One row per way of leaving out two segments: its ``bucket`` is the hash of the rest.
+    """One row per way of leaving out two segments: they are the new ``rest``, and all else the ``bucket``.
 
     Segment borders are those of the target. A probe does not know the target's length, so it tries
     each of the ``length_changes`` that an edit may have made to either segment.
@@ -85,7 +115,7 @@ def _buckets(texts: DataFrame, length_changes: list[int]) -> DataFrame:
 
     spans = (
         texts.repartition(task_count(texts.sparkSession))
-        .selectExpr("*", "length(text) AS size")
+        .selectExpr("*", "length(rest) AS size")
         .selectExpr("*", f"inline(array({cuts}))")
         .selectExpr(
             "*",
@@ -98,7 +128,12 @@ def _buckets(texts: DataFrame, length_changes: list[int]) -> DataFrame:
     )
 
     def part(start: str, end: str) -> str:
-        return f"substr(text, {start} + 1, {end} - {start})"
-
-    rest = f"{part('0', 'start_i')}, {part('end_i', 'start_j')}, {part('end_j', 'size')}"
-    return spans.selectExpr(*texts.columns, f"xxhash64({target_length}, i, j, {rest}) AS bucket")
+        return f"substr(rest, {start} + 1, {end} - {start})"
+
+    outside = f"{part('0', 'start_i')}, {part('end_i', 'start_j')}, {part('end_j', 'size')}"
+    return spans.selectExpr(
+        "id",
+        "is_probe",
+        f"xxhash64(bucket, {target_length}, i, j, {outside}) AS bucket",
+        f"{part('start_i', 'end_i')} || {part('start_j', 'end_j')} AS rest",
+    )

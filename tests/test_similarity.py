@@ -47,6 +47,9 @@ def random_texts(alphabet: str, longest: int, count: int) -> set[str]:
         pytest.param(
             {f"HAND SOAP {''.join(code)}" for code in product("0123456", repeat=3)}, "0189 ", id="family"
         ),
+        pytest.param(
+            {f"{a} MILD HAND SOAP WITH ALOE AND LIME {b}" for a, b in product(range(12), repeat=2)}, "01 L", id="long"
+        ),
     ],
 )
 @pytest.mark.parametrize("crowded", ["false", "true", "bucket % 2 = 0"], ids=["none", "all", "some"])
@@ -60,12 +63,16 @@ def test_the_join_finds_exactly_the_pairs_within_two_edits(spark, monkeypatch, t
     )
 
 
-def test_a_large_family_is_not_compared_pairwise(spark):
-    def family(name: str, first: int, size: int):
-        names = f"concat('HOUSE BRAND HAND SOAP 100ML LOT ', left(md5(string(id)), 8)) AS {name}"
-        return spark.range(first, first + size).selectExpr(names)
+@pytest.mark.parametrize("stem_length", [32, 300, 2_000])
+def test_a_large_family_is_not_compared_pairwise(spark, stem_length):
+    stem = "".join(random.Random(7).choices(ascii_uppercase, k=stem_length))
+
+    def family(first: int, size: int):
+        return spark.range(first, first + size).selectExpr("id", f"'{stem}' || left(md5(string(id)), 8) AS name")
 
-    candidates = candidate_pairs(family("probe", 0, 200), family("target", 100, 5_000))
+    # Every other probe also has a typing error somewhere in the stem.
+    mistyped = f"if(id % 2 = 0, name, overlay(name, '?', int(id * 37 % {stem_length}) + 1)) AS probe"
+    candidates = candidate_pairs(family(0, 200).selectExpr(mistyped), family(100, 5_000).selectExpr("name AS target"))
     assert 100 <= candidates.count() < 1_000
 
 
