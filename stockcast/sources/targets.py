@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from functools import partial
 from typing import Protocol
 from urllib.parse import unquote
@@ -12,14 +14,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.cluster import run_together, scratch_folder
-from stockcast.sources.folders import MARK_SUCCESS, require_replaceable
 
 
 class Target(Protocol):
     """A place that holds named tables."""
 
     def publish_tables(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
-        """Create or replace each table; never append."""
+        """Create or replace each table; never append. No table changes until all new rows are written."""
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """The rows of a published table."""
@@ -27,7 +28,11 @@ class Target(Protocol):
 
 @dataclass(frozen=True)
 class CatalogTarget:
-    """Parquet tables in a database of the session's catalog, created at ``location`` if missing."""
+    """Parquet tables in a database of the session's catalog, created at ``location`` if missing.
+
+    Each publication is a new ``release-`` folder there, to which the tables are then pointed. Older
+    releases stay for the queries that still read them, until their owner removes them.
+    """
 
     database: str
     location: str | None = None
@@ -37,15 +42,11 @@ class CatalogTarget:
         place = " LOCATION :location" if self.location else ""
         spark.sql(create + place, {"database": self.database, "location": self.location})
         home = unquote(spark.catalog.getDatabase(self.database).locationUri)
-
-        # With its path named, a table is replaced even if this session's catalog has not heard of it.
-        def replace(name: str) -> None:
-            path = f"{home}/{name.lower()}"
-            require_replaceable(spark, path)
-            writer = tables[name].write.options(**MARK_SUCCESS, path=path)
-            writer.saveAsTable(self._qualified(name), format="parquet", mode="overwrite")
-
-        run_together(spark, [partial(replace, name) for name in tables])
+        release = f"{home}/release-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        run_together(spark, [partial(rows.write.parquet, f"{release}/{name}") for name, rows in tables.items()])
+        for name, rows in tables.items():
+            spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
+            spark.catalog.createTable(self._qualified(name), f"{release}/{name}", "parquet", rows.schema)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.table(self._qualified(name))
@@ -58,8 +59,8 @@ class CatalogTarget:
 class JdbcTarget:
     """A SQL database. ``properties`` are JDBC options, such as ``user`` and ``password``.
 
-    Executors write in parallel over at most ``connections`` connections, one table at a time.
-    ``quote`` is the database's identifier quote, which keeps the case of table names.
+    Executors write in parallel over at most ``connections`` connections, into staging tables that then take the
+    place of the old ones. ``quote`` is the database's identifier quote, which keeps the case of table names.
     """
 
     url: str = field(repr=False)
@@ -68,13 +69,53 @@ class JdbcTarget:
     quote: str = '"'
 
     def publish_tables(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
-        for name, rows in tables.items():
-            writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
-            writer.jdbc(self.url, _quoted(name, self.quote), "overwrite", dict(self.properties))
+        staged = {name: f"staged{uuid.uuid4().hex[:20]}" for name in tables}
+        try:
+            for name, rows in tables.items():
+                writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
+                writer.jdbc(self.url, _quoted(staged[name], self.quote), "error", dict(self.properties))
+        except Exception:
+            self._switch(spark, dropped=staged.values(), renamed={})
+            raise
+        self._switch(spark, dropped=staged, renamed={old: new for new, old in staged.items()})
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """Read in parallel, by ranges of the first time column or else by the last digit of the item id."""
         table = _quoted(name, self.quote)
-        return spark.read.jdbc(self.url, table, properties=dict(self.properties))
+        read = partial(spark.read.jdbc, self.url, properties=dict(self.properties))
+        times = [column for column, kind in read(table).dtypes if kind == "timestamp"]
+        if times:
+            time = _quoted(times[0], self.quote)
+            span = read(f"(SELECT MIN({time}) AS earliest, MAX({time}) AS latest FROM {table}) span")
+            first, last = span.selectExpr("string(earliest)", "string(latest)").first()
+            if first is not None:
+                ranges = spark.read.options(partitionColumn=times[0], lowerBound=first, upperBound=last)
+                ranges = ranges.option("numPartitions", self.connections)
+                return ranges.jdbc(self.url, table, properties=dict(self.properties))
+        item = _quoted("item", self.quote)
+        endings = [f"{item} LIKE '%{digit}'" for digit in range(10)]
+        return read(table, predicates=[*endings, f"{item} IS NULL OR NOT ({' OR '.join(endings)})"])
+
+    def _switch(self, spark: SparkSession, dropped: Iterable[str], renamed: Mapping[str, str]) -> None:
+        """Drop those of some tables that exist and rename others, in one transaction."""
+        jvm = spark._jvm
+        has_own_verb = self.url.startswith(("jdbc:derby:", "jdbc:db2:"))
+        rename = "RENAME TABLE {} TO {}" if has_own_verb else "ALTER TABLE {} RENAME TO {}"
+        login = jvm.java.util.Properties()
+        login.putAll(dict(self.properties))
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                execute = connection.createStatement().executeUpdate
+                for name in dropped:
+                    if connection.getMetaData().getTables(None, connection.getSchema(), name, None).next():
+                        execute(f"DROP TABLE {_quoted(name, self.quote)}")
+                for names in renamed.items():
+                    execute(rename.format(*(_quoted(name, self.quote) for name in names)))
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
 
 
 def scratch_target(spark: SparkSession) -> CatalogTarget:
