@@ -10,7 +10,7 @@ from stockcast.functions.numbers import MONEY_TOTAL, sales_totals
 from stockcast.operators.panel import calendar_spine, monthly_rollup
 from stockcast.operators.relational import distinct_keys, exclude_items, select_series
 from stockcast.settings import Calendar
-from stockcast.sources.versioned import YearlyTable
+from stockcast.sources.versioned import LayeredTable
 
 # The last two columns number the deliveries that created the row and that last sold in its month.
 _SCHEMA = (
@@ -19,10 +19,10 @@ _SCHEMA = (
 
 
 class StoredPanel:
-    """Each delivery of lines is merged once, and rewrites only the years it touches."""
+    """Each delivery of lines is merged once, and writes only the months it touches and the items it adds."""
 
     def __init__(self, spark: SparkSession, path: str, calendar: Calendar = Calendar()) -> None:
-        self._table, self._calendar = YearlyTable(spark, path, _SCHEMA), calendar
+        self._table, self._calendar = LayeredTable(spark, path, _SCHEMA, "item", _add_up), calendar
 
     def merge(self, lines: DataFrame, delivery: str) -> None:
         """Add lines to the months of their sale, and insert whole series for new items."""
@@ -32,12 +32,12 @@ class StoredPanel:
         first, last = self._calendar.first_month, self._calendar.last_month
         monthly = checkpoint(monthly_rollup(lines).drop("lines"))
         # Every stored item has every month, so one month lists them all.
-        stored_items = select_series(self._table.read_years([first.year]), year_month=first)
+        stored_items = select_series(self._table.read_keys(monthly), year_month=first)
         new_items = exclude_items(distinct_keys(monthly, "item"), stored_items)
 
         blank_series = calendar_spine(new_items, self._calendar).withColumn("inserted_by", number)
         sales = monthly.where(F.col("year_month").between(first, last)).withColumn("updated_by", number)
-        self._table.merge(sales.unionByName(blank_series, allowMissingColumns=True), delivery, _add_up)
+        self._table.add(_add_up(sales.unionByName(blank_series, allowMissingColumns=True)), delivery)
 
     def read(self) -> DataFrame:
         """The panel. ``action`` says if the last delivery inserted, updated or kept the row."""
@@ -46,6 +46,6 @@ class StoredPanel:
         return self._table.read().selectExpr("item", "year_month", "pieces", "amount", f"{action} AS action")
 
 
-def _add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    months = stored.unionByName(changes).groupBy("item", "year_month")
+def _add_up(changes: DataFrame) -> DataFrame:
+    months = changes.groupBy("item", "year_month")
     return months.agg(*sales_totals(), *(F.max(name).alias(name) for name in ("inserted_by", "updated_by")))

@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from urllib.parse import quote, unquote
+import json
+from collections.abc import Callable
+from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stockcast.sources.folders import MARK_SUCCESS, is_complete, subfolders
-from stockcast.sources.tables import empty_table
+from stockcast.sources.folders import entry_names, is_file, read_text, write_text
+from stockcast.sources.tables import column_names, empty_table
+
+_MANIFEST = "_manifest.json"
+# Up to this many keys are handed to the Parquet reader, which then skips the row groups without them.
+_PUSHED_KEYS = 100
+
+
+class _Manifest(NamedTuple):
+    """The labels of all updates so far, and the folders that hold the table's rows."""
+
+    labels: list[str]
+    live: list[str]
 
 
 class VersionedTable:
     """A table whose every update is a new folder, ``<number>-<label>``.
 
-    A version counts only once Spark has finished writing it, so a job that dies midway leaves the
-    table as it was. The label names the batch or delivery behind the update, which lets a repeated
-    one be recognised. A table has one writer at a time. It never deletes old versions itself, but
-    works on if they are removed.
+    A version counts only once it has its manifest, so a job that dies midway leaves the table as it
+    was. The label names the batch or delivery behind the update, which lets a repeated one be
+    recognised. A table has one writer at a time. It never deletes a folder itself, but all except the
+    ``live_folders`` may be removed.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -26,101 +38,100 @@ class VersionedTable:
 
     def labels(self) -> list[str]:
         """The labels of all finished updates, oldest first."""
-        return [_label(version) for version in self._versions()]
+        return self._manifest().labels
 
     def version(self) -> int:
         """The number of the last finished update, counting from 1; 0 before the first."""
-        versions = self._versions()
-        return int(versions[-1].partition("-")[0]) if versions else 0
+        return len(self.labels())
+
+    def live_folders(self) -> list[str]:
+        """The names of the folders that hold the current rows."""
+        return self._manifest().live
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The current rows, or those right after the update labelled ``as_of``."""
-        versions = self._versions()
-        if as_of is not None:
-            versions = versions[: [_label(version) for version in versions].index(as_of) + 1]
-        return self._scan(self._live_folders(versions))
+        number = None if as_of is None else self.labels().index(as_of) + 1
+        manifest = self._manifest() if number is None else self._manifest_in(_folder(number, as_of))
+        return self._scan(manifest.live)
 
     def commit(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the next version."""
-        self._save(rows, f"{self.path}/{self.version() + 1:09d}-{quote(label, safe='')}")
-
-    def _versions(self) -> list[str]:
-        # A number is reused until a write under it finishes. So only the newest number, and one
-        # that several folders share, can be unfinished, and a long history costs one listing.
-        attempts: dict[str, list[str]] = {}
-        for name in subfolders(self.spark, self.path):
-            attempts.setdefault(name.partition("-")[0], []).append(name)
-        newest = max(attempts, default=None)
-        return [
-            name
-            for number, names in attempts.items()
-            for name in names
-            if (number != newest and len(names) == 1)
-            or is_complete(self.spark, f"{self.path}/{name}")
-        ]
-
-    def _live_folders(self, versions: list[str]) -> list[str]:
-        return versions[-1:]
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.options(**MARK_SUCCESS).parquet(folder, mode="overwrite")
+        self._write(rows, label, self._manifest()._replace(live=[]))
+
+    def _write(self, rows: DataFrame, label: str, kept: _Manifest) -> None:
+        folder = _folder(len(kept.labels) + 1, label)
+        rows.select(*column_names(self.schema)).write.parquet(f"{self.path}/{folder}", mode="overwrite")
+        manifest = _Manifest([*kept.labels, label], [*kept.live, folder])
+        write_text(self.spark, f"{self.path}/{folder}/{_MANIFEST}", json.dumps(manifest._asdict()))
+
+    def _manifest(self) -> _Manifest:
+        for folder in reversed(entry_names(self.spark, self.path)):
+            if is_file(self.spark, f"{self.path}/{folder}/{_MANIFEST}"):
+                return self._manifest_in(folder)
+        return _Manifest([], [])
+
+    def _manifest_in(self, folder: str) -> _Manifest:
+        return _Manifest(**json.loads(read_text(self.spark, f"{self.path}/{folder}/{_MANIFEST}")))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
 
 class GrowingTable(VersionedTable):
-    """A versioned table whose versions add to the earlier ones, so all of them must be kept."""
+    """A versioned table whose versions add to the earlier ones."""
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless ``label`` was appended before."""
-        if label not in self.labels():
-            self.commit(rows, label)
-
-    def _live_folders(self, versions: list[str]) -> list[str]:
-        return versions
+        manifest = self._manifest()
+        if label not in manifest.labels:
+            self._write(rows, label, manifest)
 
 
-class YearlyTable(VersionedTable):
-    """A versioned table with a ``year_month``, whose versions hold only the years they change.
+class LayeredTable(VersionedTable):
+    """A versioned table that stores only what each update changes, and combines the layers on reading.
 
-    A version must be kept for as long as it has the latest rows of any year.
+    ``combine`` must give the same whether it sees layers at once or some of them combined before, as
+    sums and latest-wins rules do. Every ``fan_in`` layers of like age are folded into one, so both the
+    number of layers and the rewrites of a row grow with the logarithm of the number of updates.
     """
 
-    def read_years(self, years: Collection[int]) -> DataFrame:
-        """The current rows of some years, without opening the files of the others."""
-        folders = self._year_folders(self._versions())
-        return self._scan([folder for year, folder in folders.items() if year in years])
-
-    def merge(
-        self, changes: DataFrame, label: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        combine: Callable[[DataFrame], DataFrame],
+        fan_in: int = 8,
     ) -> None:
-        """Replace the years that ``changes`` touch by ``combine(stored rows, changes)``.
+        super().__init__(spark, path, schema)
+        self._key, self._combine, self._fan_in = key, combine, fan_in
 
-        ``changes`` are read twice. Nothing happens if ``label`` was merged before.
-        """
-        if label in self.labels():
+    def read(self, as_of: str | None = None) -> DataFrame:
+        return self._combine(super().read(as_of))
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``, which is read up to twice."""
+        keys, layers = wanted.select(self._key).distinct(), super().read()
+        few = [key for (key,) in keys.take(_PUSHED_KEYS + 1)]
+        if len(few) <= _PUSHED_KEYS:
+            return self._combine(layers.where(layers[self._key].isin(few)))
+        return self._combine(layers.join(keys, self._key, "left_semi"))
+
+    def add(self, changes: DataFrame, label: str) -> None:
+        """Lay ``changes`` over the table, unless ``label`` was added before."""
+        labels, live = self._manifest()
+        if label in labels:
             return
-        years = changes.agg(F.collect_set(F.year("year_month"))).first()[0]
-        self.commit(combine(self.read_years(years), changes), label)
-
-    def _year_folders(self, versions: list[str]) -> dict[int, str]:
-        return {
-            int(name.removeprefix("year=")): f"{version}/{name}"
-            for version in versions
-            for name in subfolders(self.spark, f"{self.path}/{version}")
-        }
-
-    def _live_folders(self, versions: list[str]) -> list[str]:
-        return list(self._year_folders(versions).values())
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        by_year = rows.withColumn("year", F.year("year_month")).write.partitionBy("year")
-        by_year.options(**MARK_SUCCESS).parquet(folder, mode="overwrite")
+        number, kept = len(labels) + 1, len(live)
+        while number % self._fan_in == 0:
+            number, kept = number // self._fan_in, max(0, kept - self._fan_in + 1)
+        if live[kept:]:
+            changes = self._combine(self._scan(live[kept:]).unionByName(changes))
+        self._write(changes.sortWithinPartitions(self._key), label, _Manifest(labels, live[:kept]))
 
 
-def _label(version: str) -> str:
-    return unquote(version.partition("-")[2])
+def _folder(number: int, label: str) -> str:
+    return f"{number:09d}-{quote(label, safe='')}"

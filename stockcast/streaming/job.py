@@ -13,6 +13,9 @@ from stockcast.sources.tables import SCHEMAS
 from stockcast.sources.workbooks import arrival_options
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Lets a stream stop at the files present even if one of its sources has no such mode of its own.
+_ANY_SOURCE_MAY_STOP = "spark.sql.streaming.triggerAvailableNowWrapper.enabled"
+_ORIGIN = "origin"
 
 
 def watch_table(
@@ -20,14 +23,10 @@ def watch_table(
 ) -> DataFrame:
     """A stream of the Parquet files that land in a folder, with the schema of an input table.
 
-    A path with a glob character makes Spark deliver the other files of its batch twice, so it stops
-    the stream rather than double any sales.
+    Each row also has its ``origin``, the file and position by which a job takes it in only once.
     """
     reader = spark.readStream.schema(SCHEMAS[table]).options(**arrival_options(files_per_batch))
-    path = F.col("_metadata.file_path")
-    refusal = F.raise_error(F.concat(F.lit("Glob characters are not allowed in "), path))
-    unsafe = F.expr("_metadata.row_index = 0") & F.url_decode(path).rlike(r"[\[\]{}*?\\]")
-    return reader.parquet(folder).where(F.when(unsafe, refusal).otherwise(True))
+    return reader.parquet(folder).selectExpr("*", f"struct(_metadata.file_path, _metadata.row_index) AS {_ORIGIN}")
 
 
 class StreamingJob(ABC):
@@ -37,6 +36,9 @@ class StreamingJob(ABC):
     state. Each update is labelled with its batch, so a batch that is replayed counts once.
     """
 
+    # The columns that the job reads, if not all. Spark cannot prune the scan from inside a batch.
+    needed_columns: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
 
@@ -47,7 +49,10 @@ class StreamingJob(ABC):
     def catch_up(self, arrivals: DataFrame) -> None:
         """Work off the files that have arrived since the last time, then stop."""
         # By default Spark looks up each new file in a task of its own, which dwarfs reading small ones.
-        with configured(self.spark, _LISTING_TASKS, task_count(self.spark)):
+        with (
+            configured(self.spark, _LISTING_TASKS, task_count(self.spark)),
+            configured(self.spark, _ANY_SOURCE_MAY_STOP, "true"),
+        ):
             self._resumable(arrivals).trigger(availableNow=True).start().awaitTermination()
 
     @abstractmethod
@@ -58,13 +63,19 @@ class StreamingJob(ABC):
     def add_batch(self, batch: DataFrame, label: str) -> None:
         """Take in one batch. Taking in the same label again changes nothing."""
 
-    def _needed(self, arrivals: DataFrame) -> DataFrame:
-        """The columns that the job reads. Spark cannot prune the scan from inside a batch."""
-        return arrivals
-
     def _resumable(self, arrivals: DataFrame) -> DataStreamWriter:
-        return (
-            self._needed(arrivals)
-            .writeStream.foreachBatch(lambda batch, number: self.add_batch(batch, f"batch-{number}"))
-            .option("checkpointLocation", f"{self.folder}/progress")
-        )
+        def take_in(batch: DataFrame, number: int) -> None:
+            self.add_batch(_each_row_once(batch), f"batch-{number}")
+
+        unused = set(arrivals.columns) - {*(self.needed_columns or arrivals.columns), _ORIGIN}
+        writer = arrivals.drop(*unused).writeStream.foreachBatch(take_in)
+        return writer.option("checkpointLocation", f"{self.folder}/progress")
+
+
+def _each_row_once(batch: DataFrame) -> DataFrame:
+    """If one name holds a glob character, as in "May [2].parquet", Spark delivers the other files twice."""
+    if _ORIGIN not in batch.columns:
+        return batch
+    names = batch.where(f"{_ORIGIN}.row_index = 0").select(F.url_decode(f"{_ORIGIN}.file_path").alias("name"))
+    doubled = names.where(F.col("name").rlike(r"[\[\]{}*?\\]")).count()
+    return (batch.dropDuplicates([_ORIGIN]) if doubled else batch).drop(_ORIGIN)

@@ -3,37 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockcast.cluster import checkpoint
 from stockcast.functions.numbers import MONEY_TOTAL
 from stockcast.operators.panel import add_rollups, monthly_rollup
 from stockcast.operators.pricing import current_prices
-from stockcast.operators.relational import exclude_items, keep_members
-from stockcast.sources.versioned import VersionedTable, YearlyTable
+from stockcast.sources.versioned import LayeredTable
 from stockcast.streaming.job import StreamingJob
 
 _ROLLUP_SCHEMA = f"item string, year_month date, lines bigint, pieces double, amount {MONEY_TOTAL}"
-_PRICE_SCHEMA = "item string, price_month date, unit_price double"
+_PRICE_SCHEMA = "item string, price_month date, unit_price double, version int"
 
 
 class MonthlyTotals(StreamingJob):
     """Keeps ``monthly_rollup`` of all lines so far. A late line revises the month of its sale."""
 
+    needed_columns = ("item", "sold_at", "pieces", "amount")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._months = YearlyTable(spark, f"{folder}/months", _ROLLUP_SCHEMA)
+        self._months = LayeredTable(spark, f"{folder}/months", _ROLLUP_SCHEMA, "item", add_rollups)
 
     def read(self) -> DataFrame:
         return self._months.read()
 
     def add_batch(self, batch: DataFrame, label: str) -> None:
-        self._add_rollup(checkpoint(monthly_rollup(batch)), label)
-
-    def _add_rollup(self, rollup: DataFrame, label: str) -> None:
-        self._months.merge(rollup, label, add_rollups)
-
-    def _needed(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.select("item", "sold_at", "pieces", "amount")
+        self._months.add(monthly_rollup(batch), label)
 
 
 class LatestPrices(MonthlyTotals):
@@ -45,13 +41,20 @@ class LatestPrices(MonthlyTotals):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._prices = VersionedTable(spark, f"{folder}/prices", _PRICE_SCHEMA)
+        self._prices = LayeredTable(spark, f"{folder}/prices", _PRICE_SCHEMA, "item", _newest_prices)
 
     def read(self) -> DataFrame:
-        return self._prices.read()
+        return self._prices.read().drop("version")
+
+    def add_batch(self, batch: DataFrame, label: str) -> None:
+        if label in self._prices.labels():
+            return
+        rollup = checkpoint(monthly_rollup(batch))
+        self._months.add(rollup, label)
+        repriced = current_prices(self._months.read_keys(rollup))
+        self._prices.add(repriced.withColumn("version", F.lit(self._prices.version() + 1)), label)
+
 
-    def _add_rollup(self, rollup: DataFrame, label: str) -> None:
-        super()._add_rollup(rollup, label)
-        if label not in self._prices.labels():
-            repriced = current_prices(keep_members(self._months.read(), rollup, "item"))
-            self._prices.commit(exclude_items(self.read(), rollup).unionByName(repriced), label)
+def _newest_prices(layers: DataFrame) -> DataFrame:
+    newest = (F.max_by(name, "version").alias(name) for name in ("price_month", "unit_price", "version"))
+    return layers.groupBy("item").agg(*newest)

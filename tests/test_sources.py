@@ -1,8 +1,8 @@
 import shutil
-from datetime import date
 from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
@@ -10,7 +10,7 @@ from stockcast.sources import staging
 from stockcast.sources.csv_files import export_csv, scan_csv, table_name
 from stockcast.sources.tables import SCHEMAS
 from stockcast.sources.targets import CatalogTarget
-from stockcast.sources.versioned import VersionedTable, YearlyTable
+from stockcast.sources.versioned import LayeredTable, VersionedTable
 from tests.support.builders import frame, sale
 from tests.support.compare import assert_same_rows, plain_csv_rows, rows_of
 from tests.support.odd_tables import AWKWARD_TEXTS
@@ -104,16 +104,26 @@ def test_a_versioned_table_outlives_the_removal_of_old_versions(spark, tmp_path)
     assert (table.version(), table.read().count()) == (4, 4)
 
 
-def test_a_yearly_table_rewrites_only_the_years_that_change(spark, tmp_path):
-    table = YearlyTable(spark, str(tmp_path), "year_month date")
+def test_a_layered_table_stays_shallow_and_remembers_labels_without_their_folders(spark, tmp_path):
+    def add_up(layers):
+        return layers.groupBy("id").sum("n").toDF("id", "n")
 
-    def append(label: str, *years: int) -> None:
-        months = frame(spark, [(date(year, 1, 1),) for year in years], table.schema)
-        table.merge(months, label, lambda stored, changes: stored.union(changes))
+    table = LayeredTable(spark, str(tmp_path), "id bigint, n bigint", "id", add_up, fan_in=3)
+    for number in range(1, 51):
+        table.add(spark.sql(f"SELECT {number % 2}L AS id, 1L AS n"), f"batch-{number}")
+        live = table.live_folders()
+        assert len(live) == sum(map(int, np.base_repr(number, 3)))
+        for superseded in set(files_in(tmp_path, "*")) - {tmp_path / name for name in live}:
+            shutil.rmtree(superseded)
+    table.add(spark.sql("SELECT 1L AS id, 1L AS n"), "batch-1")
+    assert sorted(table.read().collect()) == [(0, 25), (1, 25)]
+    assert table.read_keys(spark.range(1, 3)).collect() == table.read_keys(spark.range(1, 500)).collect() == [(1, 25)]
 
-    append("both", 2019, 2020)
-    append("one", 2020)
-    append("one", 2020)
-    append("none")
-    assert sorted(row.year_month.year for row in table.read().collect()) == [2019, 2020, 2020]
-    assert [path.name for path in files_in(tmp_path, "*-one/year=*")] == ["year=2020"]
+
+def test_a_write_that_fails_on_the_last_table_changes_none(spark, tmp_path):
+    target, names = CatalogTarget("interrupted", str(tmp_path)), ["a", "b", "c", "d", "e"]
+    target.publish_tables(spark, dict.fromkeys(names, spark.range(2)))
+    failing = spark.range(9).selectExpr("if(id = 8, raise_error('disk full'), id) AS id")
+    with pytest.raises(PySparkException):
+        target.publish_tables(spark, dict.fromkeys(names, spark.range(5)) | {"e": failing})
+    assert [target.read(spark, name).count() for name in names] == [2] * 5

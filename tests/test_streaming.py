@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from stockcast.operators.panel import monthly_rollup
 from stockcast.sources.tables import read_table
@@ -55,13 +54,32 @@ def test_monthly_totals_count_every_line_once(spark, odd_tables, inbox, folder):
     assert_same_rows(rows_of(job.read()), rows_of(monthly_rollup(lines)))
 
 
-def test_a_file_name_that_would_double_other_files_stops_the_stream(spark, inbox, folder):
-    for name in ("May.parquet", "May [2].parquet"):
-        pq.write_table(arrow_table([sale("S-1", "2020-05-01", 1, 1)], "ledger_lines"), f"{inbox}/{name}")
-    job = MonthlyTotals(spark, folder)
-    with pytest.raises(StreamingQueryException, match="Glob characters"):
+def test_files_count_once_whatever_their_names_and_repeated_rows_repeatedly(spark, inbox, folder):
+    typed_twice = arrow_table([sale("S-1", "2020-05-01", 1, 1)] * 2, "ledger_lines")
+
+    def lines_after(*names: str) -> int:
+        for name in names:
+            pq.write_table(typed_twice, f"{inbox}/{name}")
+        job = MonthlyTotals(spark, folder)
         job.catch_up(watch_table(spark, inbox, "ledger_lines"))
-    assert job.read().isEmpty()
+        return job.read().first().lines
+
+    assert lines_after("May.parquet", "May [2].parquet") == 4
+    crash_before_commit(folder, 0)
+    assert lines_after("June.parquet", "June {b}*.parquet") == 8
+
+
+def test_hidden_and_empty_files_are_taken_in_but_uploads_are_not(spark, inbox, folder):
+    job = WorkbookIngest(folder, frame(spark, [], "item_aliases"))
+    deliveries = [{"_north.xlsx": ledger("SOAP"), "zero.xlsx": b""}]
+    deliveries += [{".south.xlsx": ledger("MOP"), "big.xlsx.part": b"PK"}]
+    for batch_id, files in enumerate(deliveries):
+        for name, content in files.items():
+            Path(inbox, name).write_bytes(content)
+        job.catch_up(watch_workbooks(spark, inbox))
+        crash_before_commit(folder, batch_id)
+    assert sorted(row.source_file for row in job.read().collect()) == [".south.xlsx", "_north.xlsx"]
+    assert job.rejected().select("source_file", "reason").collect() == [("zero.xlsx", "unreadable")]
 
 
 def test_a_return_that_cancels_a_month_moves_the_price_back(spark, inbox, folder):
@@ -101,7 +119,7 @@ def test_a_running_job_takes_up_files_however_old_they_are(spark, inbox, folder)
     query = job.start(watch_workbooks(spark, inbox), every="100 milliseconds")
     try:
         for name, written in {"new.xlsx": datetime.now(), "old.xlsx": datetime(2001, 1, 1)}.items():
-            upload = Path(inbox, f"_{name}")
+            upload = Path(inbox, f"{name}.part")
             upload.write_bytes(ledger("SOAP"))
             os.utime(upload, (written.timestamp(), written.timestamp()))
             upload.rename(Path(inbox, name))
