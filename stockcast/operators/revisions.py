@@ -29,16 +29,31 @@ def merge_revisions(lines: DataFrame, latest: DataFrame) -> DataFrame:
     return untouched.unionByName(revised_lines(latest).select(*lines.columns))
 
 
-def merge_summary(before: DataFrame, after: DataFrame, latest: DataFrame) -> DataFrame:
+def affected_items(lines: DataFrame, latest: DataFrame) -> DataFrame:
+    """The items in the old or the new lines of revised files. No other item's history can change."""
+    replaced = lookup(lines, latest.select("source_file"), "source_file", "left_semi")
+    return replaced.select("item").union(revised_lines(latest).select("item")).distinct()
+
+
+def file_totals(lines: DataFrame) -> DataFrame:
+    """Count ``lines`` and sum ``pieces`` and ``amount`` per file."""
+    return lines.groupBy("source_file").agg(F.expr("count(*) AS lines"), *sales_totals())
+
+
+def merge_summary(totals_before: DataFrame, latest: DataFrame) -> DataFrame:
     """Per file: the revision in force, its lines before and after the merge, and its new totals."""
-    sides = (
-        after.selectExpr("source_file", "true AS merged", "pieces", "amount")
-        .unionByName(before.selectExpr("source_file", "false AS merged"), allowMissingColumns=True)
-        .unionByName(latest.select("source_file", "revision_id"), allowMissingColumns=True)
-    )
-    return sides.groupBy("source_file").agg(
-        F.expr("max(revision_id) AS revision_id"),
-        F.expr("count_if(NOT merged) AS lines_before"),
-        F.expr("count_if(merged) AS lines_after"),
-        *sales_totals(),
+    revised = latest.select("source_file", "revision_id")
+    revised = revised.join(file_totals(revised_lines(latest)), "source_file", "left")
+
+    def after(figure: str) -> str:
+        return f"coalesce(if(revision_id IS NULL, old.{figure}, new.{figure}), 0)"
+
+    files = totals_before.alias("old").join(revised.alias("new"), "source_file", "full")
+    return files.selectExpr(
+        "source_file",
+        "revision_id",
+        "coalesce(old.lines, 0) AS lines_before",
+        f"{after('lines')} AS lines_after",
+        f"{after('pieces')} AS pieces",
+        f"{after('amount')} AS amount",
     )

@@ -6,6 +6,7 @@ they next change, give every later run without reading the lines again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,18 +18,36 @@ from stockcast.operators.panel import month_spine
 from stockcast.settings import Calendar
 
 
-def last_run_month(lines: DataFrame) -> date | None:
-    """The month of the first run that sees every line; None if there are no lines."""
-    return lines.agg(first_run_month(F.max("received_at"))).first()[0]
+def with_first_run(lines: DataFrame) -> DataFrame:
+    """Add ``run``: the month of the first run that sees the line."""
+    return lines.withColumn("run", first_run_month(F.col("received_at")))
 
 
-def history_by_run(lines: DataFrame, last_run: date, calendar: Calendar = Calendar()) -> DataFrame:
-    """One row per run up to the month ``last_run``: what it saw, and its best-selling item."""
-    arrivals = lines.withColumn("run", first_run_month(F.col("received_at")))
-    last = f"DATE '{last_run}'"
-    arrivals = arrivals.where(f"run <= {last}")
-    runs = _files_seen(arrivals, last).join(_sales_seen(arrivals, last, calendar), "year_month")
-    return runs.select(run_time(F.col("year_month")).alias("run_at"), "*").drop("year_month")
+def due_runs(rows: DataFrame, through: date | None = None) -> list[date]:
+    """Every month from the earliest ``run`` of ``rows`` to ``through``, by default their latest."""
+    span = rows.agg(F.min("run").alias("first"), (F.lit(through) if through else F.max("run")).alias("last"))
+    return [row.year_month for row in month_spine(span.where("first <= last"), "first", "last").collect()]
+
+
+def arrival_totals(lines: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
+    """What is new in each run, from one pass over the lines: rows ``per_item``, and rows per file."""
+    inside = f"year(sold_at) BETWEEN {calendar.first_year} AND {calendar.last_year}"
+    groups = with_first_run(lines).groupingSets([("item", "run"), ("source_file", "run")], "item", "source_file", "run")
+    return groups.agg(
+        F.expr("grouping(item) = 0 AS per_item"),
+        F.expr("count(*) AS new_lines"),
+        total_pieces(where=inside).alias("pieces"),
+        total_amount(where=inside).alias("amount"),
+    )
+
+
+def history_by_run(totals: DataFrame, runs: Sequence[date]) -> DataFrame:
+    """From ``arrival_totals``, one row for each of the ``runs``: what it saw, and its best-selling item."""
+    last = f"DATE '{max(runs)}'"
+    arrived = totals.where(f"run <= {last}")
+    files, sales = _files_seen(arrived.where("NOT per_item"), last), _sales_seen(arrived.where("per_item"), last)
+    wanted = files.join(sales, "year_month").where(F.col("year_month").isin(*runs))
+    return wanted.select(run_time(F.col("year_month")).alias("run_at"), "*").drop("year_month")
 
 
 def _files_seen(arrivals: DataFrame, last: str) -> DataFrame:
@@ -37,13 +56,7 @@ def _files_seen(arrivals: DataFrame, last: str) -> DataFrame:
     return from_then_on.groupBy("year_month").agg(F.sum("count").alias("files"))
 
 
-def _sales_seen(arrivals: DataFrame, last: str, calendar: Calendar) -> DataFrame:
-    inside = f"year(sold_at) BETWEEN {calendar.first_year} AND {calendar.last_year}"
-    increments = arrivals.groupBy("item", "run").agg(
-        F.expr("count(*) AS new_lines"),
-        total_pieces(where=inside).alias("pieces"),
-        total_amount(where=inside).alias("amount"),
-    )
+def _sales_seen(increments: DataFrame, last: str) -> DataFrame:
     so_far = "OVER (PARTITION BY item ORDER BY run)"
     standings = increments.selectExpr(
         "item",

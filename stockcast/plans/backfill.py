@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.cluster import task_count
-from stockcast.operators.run_history import history_by_run, last_run_month
+from stockcast.cluster import checkpoint, task_count
+from stockcast.operators.run_history import arrival_totals, due_runs, history_by_run, with_first_run
 from stockcast.settings import Calendar
-from stockcast.sources.folders import subfolders
+from stockcast.sources.folders import entry_names
 from stockcast.sources.tables import column_names, empty_table
 
 _SCHEMA = (
@@ -24,20 +24,22 @@ def backfill_runs(
     """Write the result of each missing run to its own ``run_at=`` folder; others are not touched.
 
     ``through`` is the month of the last run that is due. By default that is the first run that
-    sees every line.
+    sees every line. If no run is missing, only the times of arrival are read.
     """
-    spark = lines.sparkSession
-    through = through or last_run_month(lines)
-    if through is None:
+    spark, through = lines.sparkSession, through and through.replace(day=1)
+    written = {row.run_at.date() for row in read_runs(spark, path).select("run_at").collect()}
+    if written and written.issuperset(due_runs(with_first_run(lines), through)):
         return
-    runs = history_by_run(lines, through.replace(day=1), calendar)
-    missing = runs.join(read_runs(spark, path), "run_at", "left_anti")
+    totals = checkpoint(arrival_totals(lines, calendar))
+    if not (runs := [run for run in due_runs(totals, through) if run not in written]):
+        return
+    missing = history_by_run(totals, runs)
     writer = missing.repartition(task_count(spark), "run_at").write.partitionBy("run_at")
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
 def read_runs(spark: SparkSession, path: str) -> DataFrame:
     """The results of all runs written so far."""
-    if not subfolders(spark, path):
+    if not any(name.startswith("run_at=") for name in entry_names(spark, path)):
         return empty_table(spark, _SCHEMA)
     return spark.read.schema(_SCHEMA).parquet(path).select(*column_names(_SCHEMA))

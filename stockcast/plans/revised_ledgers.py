@@ -4,36 +4,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stockcast.operators.revisions import latest_revisions, merge_revisions
+from stockcast.functions.numbers import MONEY_TOTAL
+from stockcast.operators.revisions import file_totals, latest_revisions, merge_revisions, merge_summary
 from stockcast.sources.tables import SCHEMAS
-from stockcast.sources.versioned import VersionedTable
+from stockcast.sources.versioned import LayeredTable, VersionedTable
+
+_TOTALS_SCHEMA = f"source_file string, lines bigint, pieces double, amount {MONEY_TOTAL}"
 
 
 class RevisedLedgers:
-    """Keeps the winning revision of each file beside ``lines``, which are never modified.
+    """A table of merged lines: one copy of ``lines``, which are never modified, under a layer per delivery.
 
-    Applying deliveries touches only that small table, and the winner does not depend on the order
-    or the number of times they are applied. The lines are rewritten only by ``write_merged``.
+    A delivery writes only the files that it revises. The winner for a file does not depend on the order
+    of the deliveries or on how often they are applied.
     """
 
     def __init__(self, folder: str, lines: DataFrame) -> None:
         spark, self._lines = lines.sparkSession, lines
-        self._winners = VersionedTable(spark, f"{folder}/revisions", SCHEMAS["ledger_revisions"])
-        self._merged = VersionedTable(spark, f"{folder}/lines", SCHEMAS["ledger_lines"])
+        schema = SCHEMAS["ledger_revisions"]
+        self._winners = LayeredTable(spark, f"{folder}/revisions", schema, "source_file", latest_revisions)
+        self._copy = VersionedTable(spark, f"{folder}/lines", SCHEMAS["ledger_lines"])
+        self._original_totals = VersionedTable(spark, f"{folder}/totals", _TOTALS_SCHEMA)
 
     def apply(self, revisions: DataFrame) -> None:
         """Take in deliveries, all of them or none."""
-        self._winners.commit(latest_revisions(self.in_force().unionByName(revisions)), "applied")
+        self._winners.add(latest_revisions(revisions), f"delivery-{self._winners.version() + 1}")
 
     def in_force(self) -> DataFrame:
         """The winning revision of each revised file."""
         return self._winners.read()
 
     def lines(self) -> DataFrame:
-        """The current lines, merged as they are read."""
-        return merge_revisions(self._lines, self.in_force())
+        """The current lines."""
+        return merge_revisions(self._copy.read() if self._copy.version() else self._lines, self.in_force())
 
     def write_merged(self) -> DataFrame:
-        """Write the current lines as a table of their own, and return its rows."""
-        self._merged.commit(self.lines(), "merged")
-        return self._merged.read()
+        """The current lines, from this folder alone. Only the first call has to copy any."""
+        if not self._copy.version():
+            self._copy.commit(self.lines(), "merged")
+        return self.lines()
+
+    def summary(self) -> DataFrame:
+        """``merge_summary`` against the original lines. Only the first call has to read them."""
+        if not self._original_totals.version():
+            self._original_totals.commit(file_totals(self._lines), "original")
+        return merge_summary(self._original_totals.read(), self.in_force())

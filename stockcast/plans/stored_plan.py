@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stockcast.cluster import checkpoint
+from stockcast.cluster import checkpoint, materialize
 from stockcast.functions.numbers import PIECE_TOLERANCE
 from stockcast.operators.inventory import PLAN_SCHEMA, plan_with_weights
-from stockcast.operators.relational import exclude_items
+from stockcast.operators.panel import demand_series
+from stockcast.operators.relational import exclude_items, lookup
+from stockcast.operators.revisions import affected_items, merge_revisions
 from stockcast.settings import Settings, Weights
 from stockcast.sources.versioned import VersionedTable
 
@@ -33,6 +35,14 @@ class StoredPlan:
         """Plan every item."""
         self._table.commit(self._plan(series), "rebuilt")
 
+    def revise(self, lines: DataFrame, latest: DataFrame, excluded: DataFrame) -> DataFrame:
+        """``replan`` for the ``latest_revisions`` of some files, summing only their items' lines again."""
+        items = materialize(exclude_items(affected_items(lines, latest), excluded))
+        sales = lines.select("item", "sold_at", "pieces", "amount", "source_file")
+        before = materialize(lookup(sales, items, "item", "left_semi"))
+        after = exclude_items(demand_series(merge_revisions(before, latest), self._settings.calendar), excluded)
+        return self.replan(demand_series(before, self._settings.calendar), after)
+
     def replan(self, before: DataFrame, after: DataFrame) -> DataFrame:
         """Move the plan from the series ``before`` to those ``after``; return the changed items.
 
@@ -58,7 +68,7 @@ class StoredPlan:
 
 def changed_series(before: DataFrame, after: DataFrame) -> DataFrame:
     """The series of ``after`` that are new or differ in any month, and nulls for vanished items."""
-    former = before.selectExpr("item", "pieces AS old_pieces", "cents AS old_cents")
-    largest_move = "array_max(zip_with(pieces, old_pieces, (new, old) -> abs(new - old)))"
-    changed = f"NOT cents <=> old_cents OR {largest_move} > {PIECE_TOLERANCE}"
+    former = before.selectExpr("item", "pieces AS old_pieces", "amounts AS old_amounts")
+    moved = f"zip_with(pieces, old_pieces, (new, old) -> abs(new - old) > (abs(new) + abs(old)) * {PIECE_TOLERANCE})"
+    changed = f"NOT amounts <=> old_amounts OR array_contains({moved}, true)"
     return after.join(former, "item", "full").where(changed).select(*after.columns)

@@ -7,10 +7,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockcast.cluster import cached, scratch_folder
-from stockcast.operators import revisions
-from stockcast.operators.panel import demand_series
-from stockcast.operators.relational import exclude_items
+from stockcast.cluster import run_together, scratch_folder
+from stockcast.operators.revisions import latest_revisions
 from stockcast.plans.backfill import backfill_runs, read_runs
 from stockcast.plans.model_states import ModelStates
 from stockcast.plans.revised_ledgers import RevisedLedgers
@@ -30,10 +28,10 @@ def monthly_run_backfill(spark: SparkSession, tables: str) -> DataFrame:
 
 def merge_revised_ledgers(spark: SparkSession, tables: str) -> DataFrame:
     """Apply edited, withdrawn and new files to the stored lines, and report the effect per file."""
-    lines = read_table(spark, tables, "ledger_lines")
-    ledgers = RevisedLedgers(scratch_folder(spark, "ledgers"), lines)
+    ledgers = RevisedLedgers(scratch_folder(spark, "ledgers"), read_table(spark, tables, "ledger_lines"))
     ledgers.apply(read_table(spark, tables, "ledger_revisions"))
-    return revisions.merge_summary(lines, ledgers.write_merged(), ledgers.in_force())
+    _, summary = run_together(spark, [ledgers.write_merged, ledgers.summary])
+    return summary
 
 
 def upsert_monthly_panel(
@@ -50,13 +48,10 @@ def upsert_monthly_panel(
 
 def replan_changed_items(spark: SparkSession, tables: str) -> DataFrame:
     """Store the plan, then plan again only the items whose history the revisions change."""
-    latest = revisions.latest_revisions(read_table(spark, tables, "ledger_revisions"))
-    merged = revisions.merge_revisions(read_table(spark, tables, "ledger_lines"), latest)
-    after = exclude_items(demand_series(merged), read_table(spark, tables, "excluded_items"))
+    lines, excluded = (read_table(spark, tables, name) for name in ("ledger_lines", "excluded_items"))
     plan = StoredPlan(scratch_folder(spark, "plan"), read_table(spark, tables, "price_exceptions"))
-    with cached(planned_series(spark, tables)) as before:
-        plan.rebuild(before)
-        return plan.replan(before, after)
+    plan.rebuild(planned_series(spark, tables))
+    return plan.revise(lines, latest_revisions(read_table(spark, tables, "ledger_revisions")), excluded)
 
 
 def holt_winters_state_update(spark: SparkSession, tables: str, *, months: int = 3) -> DataFrame:

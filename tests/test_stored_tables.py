@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from stockcast.operators.inventory import plan_with_weights
@@ -16,6 +17,8 @@ from stockcast.plans.stored_plan import StoredPlan
 from stockcast.queries.inputs import sheet_census
 from stockcast.queries.updates_sql import MONTHLY_RUN_BACKFILL
 from stockcast.sources.tables import read_table
+from stockcast.streaming.sales import LatestPrices
+from tests.support.builders import frame, sale
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -29,13 +32,14 @@ def revisions(spark, odd_tables):
     return read_table(spark, odd_tables, "ledger_revisions")
 
 
-def test_a_second_backfill_adds_only_the_missing_runs(spark, odd_tables, lines, tmp_path):
+def test_a_second_backfill_adds_only_the_missing_runs(spark, odd_tables, lines, tmp_path, monkeypatch):
     backfill_runs(lines, str(tmp_path), through=date(2016, 3, 1))
     early = set(tmp_path.glob("*/*.parquet"))
     assert len(early) == 3
 
     backfill_runs(lines, str(tmp_path))
     complete = set(tmp_path.glob("*/*.parquet"))
+    monkeypatch.delattr("stockcast.plans.backfill.arrival_totals")
     backfill_runs(lines, str(tmp_path))
     assert early < complete == set(tmp_path.glob("*/*.parquet"))
     assert_matches_sql(read_runs(spark, str(tmp_path)), MONTHLY_RUN_BACKFILL, odd_tables)
@@ -57,6 +61,32 @@ def test_revisions_may_be_applied_in_any_order_and_twice(lines, revisions, tmp_p
     assert_same_rows(rows_of(ledgers.write_merged()), rows_of(at_once))
 
 
+def test_a_later_revision_writes_only_its_own_file(spark, lines, revisions, tmp_path):
+    ledgers = RevisedLedgers(str(tmp_path), lines)
+    ledgers.apply(revisions.where("revision_id != 2"))
+    ledgers.write_merged()
+    earlier = set(tmp_path.rglob("*.parquet"))
+    ledgers.apply(revisions.where("revision_id = 2"))
+    assert_same_rows(rows_of(ledgers.write_merged()), rows_of(merge_revisions(lines, latest_revisions(revisions))))
+    assert [row["revision_id"] for row in written_since(earlier, tmp_path)] == [2]
+
+
+def test_one_late_line_writes_rows_for_its_item_only(spark, lines, tmp_path):
+    panel, prices = StoredPanel(spark, f"{tmp_path}/panel"), LatestPrices(spark, f"{tmp_path}/prices")
+    late = frame(spark, [sale("line", "2017-03-04", 1, 5)], "ledger_lines")
+    for label, delivery in {"all": lines, "late": late}.items():
+        earlier = set(tmp_path.rglob("*.parquet"))
+        panel.merge(delivery, label)
+        prices.add_batch(delivery, label)
+    assert [row["item"] for row in written_since(earlier, tmp_path)] == ["line"] * 3
+
+
+def written_since(earlier: set, folder) -> list[dict]:
+    present = set(folder.rglob("*.parquet"))
+    assert earlier <= present
+    return [row for path in present - earlier for row in pq.read_table(path).to_pylist()]
+
+
 def test_a_delivery_enters_the_panel_once(spark, lines, tmp_path):
     panel = StoredPanel(spark, str(tmp_path))
     for delivery in ("year(sold_at) > 2019", "year(sold_at) < 2019", "year(sold_at) = 2019") * 2:
@@ -74,7 +104,8 @@ def test_replanning_ends_where_a_full_plan_would(spark, tables, tmp_path):
     after = demand_series(merge_revisions(lines, latest_revisions(revisions)))
     plan = StoredPlan(str(tmp_path), exceptions)
     plan.rebuild(before)
-    assert 0 < plan.replan(before, after).count() < before.count()
+    changed = plan.revise(lines, latest_revisions(revisions), frame(spark, [], "excluded_items"))
+    assert 0 < changed.count() < before.count()
     assert_same_rows(rows_of(plan.read()), rows_of(plan_with_weights(after, exceptions)))
 
 
