@@ -17,8 +17,8 @@ from stockcast.plans.refresh import run_refresh
 from stockcast.queries import available_queries
 from stockcast.settings import Settings
 from stockcast.sources.csv_files import export_csv
+from stockcast.sources.planner_lists import PlannerLists
 from stockcast.sources.staging import stage_table
-from stockcast.sources.tables import PlannerLists
 from stockcast.sources.targets import CatalogTarget, JdbcTarget, Target
 from stockcast.sources.workbooks import watch_workbooks
 from stockcast.streaming.job import StreamingJob, watch_table
@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     ledgers = argparse.ArgumentParser(add_help=False)
     ledgers.add_argument("workbooks", help="folder of .xlsx ledgers")
     ledgers.add_argument("output", help="folder for everything that the job writes")
-    ledgers.add_argument("--lists", help="folder of the alias, exclusion and price lists")
+    ledgers.add_argument("--lists", help="folder of the alias, exclusion and price lists, as CSV or Parquet")
     ledgers.add_argument("--settings", type=Path, help="TOML file that overrides default settings")
 
     refresh = commands.add_parser("refresh", parents=[ledgers], help="do or resume the monthly run")
@@ -87,7 +87,7 @@ def _ingest(options: argparse.Namespace) -> None:
     settings, spark = _settings(options), build_session()
     aliases = PlannerLists.read(spark, options.lists).aliases
     job = WorkbookIngest(options.output, aliases, settings.headings)
-    _run_stream(job, watch_workbooks(spark, options.workbooks), options.every)
+    _run_stream(job, watch_workbooks(spark, options.workbooks, unfinished=settings.unfinished_endings), options.every)
 
 
 def _follow(options: argparse.Namespace) -> None:

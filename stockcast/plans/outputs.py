@@ -50,7 +50,7 @@ DEMAND_HISTORY = Output(
     "demand_history", "item string, year_month date, pieces double, period string, sparse boolean"
 )
 SEASONAL_COMPONENT = Output("seasonal_component", "item string, month int, seasonal double")
-MONTH_OF_YEAR_MEAN = Output("month_of_year_mean", "item string, month int, mean_pieces double")
+MONTH_OF_YEAR_MEAN = Output("month_of_year_mean", "item string, month int, mean_pieces double, low double, high double")
 PANEL = Output(
     "monthly_panel",
     "item string, year_month date, year int, month int, pieces double, amount decimal(28,2)",
@@ -69,6 +69,11 @@ BACKTEST_HISTORY = Output(
     "backtest_history", "item string, model string, year_month date, value double, actual double"
 )
 DEMAND_OUTLOOK = Output("demand_outlook", "item string, month_label string, kind string, pieces bigint")
+CHART_POINTS = Output(
+    "chart_points",
+    "chart string, item string, series string, position bigint, sparse boolean, "
+    "value double, forecast double, low double, high double",
+)
 
 
 def forecast_report(calendar: Calendar) -> Output:

@@ -9,10 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from stockcast.plans import outputs, stages
+from stockcast.plans.charts import write_chart_points
 from stockcast.plans.journal import RunJournal
 from stockcast.plans.outputs import OutputFolder
 from stockcast.settings import Settings
-from stockcast.sources.tables import PlannerLists
+from stockcast.sources.planner_lists import PlannerLists
 from stockcast.sources.targets import Target
 from stockcast.sources.workbooks import list_workbooks, read_workbooks
 
@@ -32,20 +33,24 @@ def run_refresh(
     or a setting has changed since. After a complete run it starts from the workbooks again.
     """
     spark = folder.spark
+
+    def predict() -> None:
+        stages.predictive_analysis(lists.price_exceptions, folder, settings)
+        write_chart_points(folder, settings.calendar)
+
     steps = {
         "extract_and_transform": lambda: stages.extract_and_transform(
-            read_workbooks(spark, workbook_folder), lists.aliases, folder, settings
+            read_workbooks(spark, workbook_folder, settings.unfinished_endings), lists.aliases, folder, settings
         ),
         "descriptive_analysis": lambda: stages.descriptive_analysis(
             folder.read(outputs.LINES), lists.excluded_items, folder, settings
         ),
-        "predictive_analysis": lambda: stages.predictive_analysis(
-            lists.price_exceptions, folder, settings
-        ),
+        "predictive_analysis": predict,
         "load_to_database": lambda: stages.load_to_database(folder, target, settings),
     }
     journal = RunJournal(spark, folder.path)
-    attempt = journal.begin(_digest(list_workbooks(spark, workbook_folder), lists, settings), steps)
+    files = list_workbooks(spark, workbook_folder, settings.unfinished_endings)
+    attempt = journal.begin(_digest(files, lists, settings), steps)
     for stage, run_stage in steps.items():
         if stage in attempt.finished:
             log.info("Run %d: %s had finished already", attempt.run, stage)

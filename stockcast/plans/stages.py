@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from stockcast.cluster import cached, checkpoint, evaluate, run_together
+from stockcast.cluster import cached, checkpoint
 from stockcast.operators import backtest, cleaning, items, outlook, profile, scoring, seasonality
 from stockcast.operators.inventory import annual_demand, plan_inventory
 from stockcast.operators.panel import demand_series, pack_series, unpack_series, with_calendar_parts
@@ -66,7 +65,7 @@ def descriptive_analysis(
                 outputs.PARETO: lambda: profile.pareto(shares),
                 outputs.DEMAND_HISTORY: lambda: profile.demand_history(panel, excluded, test_start),
                 outputs.SEASONAL_COMPONENT: lambda: seasonality.seasonal_component(panel),
-                outputs.MONTH_OF_YEAR_MEAN: lambda: seasonality.month_of_year_mean(panel),
+                outputs.MONTH_OF_YEAR_MEAN: lambda: seasonality.month_of_year_interval(series),
                 outputs.PANEL: lambda: with_calendar_parts(exclude_items(panel, excluded)),
             }
         )
@@ -78,7 +77,7 @@ def predictive_analysis(
     """Backtest three models on the saved panel, forecast the plan year, and plan the stock."""
     calendar = settings.calendar
     panel = folder.read(outputs.PANEL)
-    priced = attach_prices(pack_series(panel, calendar), price_exceptions, calendar).drop("cents")
+    priced = attach_prices(pack_series(panel, calendar), price_exceptions, calendar).drop("amounts")
     # The fits are the expensive step. They run once, and every report is a projection of them.
     fits = checkpoint(backtest.published_predictions(priced, settings.in_sample))
     forecasted = fits.selectExpr(
@@ -101,13 +100,12 @@ def predictive_analysis(
 def load_to_database(folder: OutputFolder, target: Target, settings: Settings = Settings()) -> None:
     """Replace the dashboard's five tables by the CSV reports.
 
-    All five are parsed to the end first, so a missing or malformed one changes no table.
+    The target stages all five before it switches, so a missing or malformed one changes no table.
     """
     tables = {
         table_name(folder.path_of(report)): folder.read(report)
         for report in outputs.published(settings.calendar)
     }
-    run_together(folder.spark, [partial(evaluate, rows) for rows in tables.values()])
     target.publish_tables(folder.spark, tables)
     log.info("Published %s", ", ".join(tables))
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.cluster import checkpoint, scratch_folder
-from stockcast.operators import aliases, items
+from stockcast.operators import aliases, cleaning, items, list_review
 from stockcast.operators.relational import lookup
 from stockcast.plans.registry import ItemRegistry
-from stockcast.queries.inputs import sheet_census, sheet_lines
+from stockcast.queries.inputs import archived_workbooks, sheet_census, sheet_lines
+from stockcast.sources.planner_lists import PlannerLists
 from stockcast.sources.tables import read_table
 
 
@@ -55,3 +58,14 @@ def alias_candidates(spark: SparkSession, tables: str) -> DataFrame:
 def resolve_alias_chains(spark: SparkSession, tables: str) -> DataFrame:
     """The alias list flattened so that one replacement suffices, with its loops marked."""
     return aliases.resolve_alias_chains(read_table(spark, tables, "item_aliases"))
+
+
+def item_id_drift(spark: SparkSession, tables: str, *, earlier_run: datetime = datetime(2020, 7, 1, 6)) -> DataFrame:
+    """The ids that a full run gives differently now than at an earlier run, and the lists that name them."""
+    files, removals = (read_table(spark, tables, name) for name in ("ledger_workbooks", "workbook_removals"))
+    by_then = f"<= TIMESTAMP_NTZ '{earlier_run}'"
+    removed_then = removals.where(f"removed_at {by_then}")
+    then = files.where(f"received_at {by_then}").join(removed_then, "source_file", "left_anti")
+    now = files.join(removals, "source_file", "left_anti")
+    lines = cleaning.clean_lines(cleaning.check_workbooks(archived_workbooks(spark, tables)))
+    return list_review.id_drift(lines, then, now, PlannerLists.read(spark, tables))

@@ -13,7 +13,8 @@ from stockcast.plans.outputs import OutputFolder
 from stockcast.plans.refresh import run_refresh
 from stockcast.queries.inputs import planned_series, workbook_folder
 from stockcast.settings import Calendar
-from stockcast.sources.tables import PlannerLists, read_table
+from stockcast.sources.planner_lists import PlannerLists
+from stockcast.sources.tables import read_table
 from stockcast.sources.targets import scratch_target
 from stockcast.sources.workbooks import read_workbooks
 
@@ -54,3 +55,10 @@ def full_refresh(spark: SparkSession, tables: str) -> DataFrame:
     folder, target = OutputFolder(spark, scratch_folder(spark, "refresh")), scratch_target(spark)
     run_refresh(workbook_folder(spark, tables), folder, target, PlannerLists.read(spark, tables))
     return item_overview(spark, target)
+
+
+def refresh_chart_feeds(spark: SparkSession, tables: str) -> DataFrame:
+    """The points of all charts that the monthly run delivers, error bars included."""
+    folder = OutputFolder(spark, scratch_folder(spark, "refresh"))
+    run_refresh(workbook_folder(spark, tables), folder, scratch_target(spark), PlannerLists.read(spark, tables))
+    return folder.read(outputs.CHART_POINTS)

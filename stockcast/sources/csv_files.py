@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stockcast.sources.folders import MARK_SUCCESS, is_complete, is_file, require_replaceable
+from stockcast.sources.tables import column_names
 
 # A file with quoted line breaks cannot be split, so its size bounds the task that reads it.
 ROWS_PER_FILE = 2_000_000
@@ -41,23 +42,33 @@ def export_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None
     ).csv(path, mode="overwrite")
 
 
-def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: str | None = None, **options: str) -> DataFrame:
     """Read a CSV file or a finished export. Types are inferred only if there is no ``schema``.
 
     A header that does not match the schema, or a malformed row, fails the job that reads it.
     """
     if not (is_complete(spark, path) or is_file(spark, path)):
         raise FileNotFoundError(f"The CSV export {path} is missing or unfinished")
-    return spark.read.options(**_DIALECT).csv(
+    return spark.read.options(**_DIALECT | {"enforceSchema": "false"} | options).csv(
         path,
         schema=schema,
         inferSchema=schema is None,
-        enforceSchema=False,
         multiLine=True,
         mode="FAILFAST",
     )
 
 
+def scan_edited_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Like ``scan_csv``, but also for the byte order mark and the CRLF line ends that spreadsheets save."""
+    header = spark.read.text(path, lineSep="\n").first()
+    if header is None:
+        return scan_csv(spark, path, schema)
+    if header.value.strip("\ufeff\r").replace('"', "").split(",") != column_names(schema):
+        raise ValueError(f"{path} does not start with the header of {schema}")
+    line_end = "\r\n" if header.value.endswith("\r") else "\n"
+    return scan_csv(spark, path, schema, enforceSchema="true", lineSep=line_end)
+
+
 def table_name(path: str) -> str:
     """The table that a CSV export fills: its name without folder and ``.csv``."""
     return path.rstrip("/").rpartition("/")[2].removesuffix(".csv")

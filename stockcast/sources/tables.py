@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,6 +12,7 @@ SALE_COLUMNS = (
 
 SCHEMAS = {
     "ledger_workbooks": "source_file string, received_at timestamp_ntz, content binary",
+    "workbook_removals": "source_file string, removed_at timestamp_ntz",
     "ledger_cells": "source_file string, row_idx int, cells array<string>",
     "ledger_lines": (
         f"item string, {SALE_COLUMNS}, source_file string, row_idx int, received_at timestamp_ntz"
@@ -46,20 +45,3 @@ def column_names(schema: str) -> list[str]:
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan that uses it."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
-
-
-@dataclass(frozen=True)
-class PlannerLists:
-    """The three hand-kept lists that steer a run. All may hold nulls, repeats and dead entries."""
-
-    aliases: DataFrame
-    excluded_items: DataFrame
-    price_exceptions: DataFrame
-
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str | None) -> PlannerLists:
-        """The lists in ``folder``, or three empty lists if there is no folder."""
-        names = ("item_aliases", "excluded_items", "price_exceptions")
-        if folder is None:
-            return cls(*(empty_table(spark, SCHEMAS[name]) for name in names))
-        return cls(*(read_table(spark, folder, name) for name in names))

@@ -34,6 +34,16 @@ def test_refresh_publishes_under_the_given_settings(spark, ledgers, tmp_path):
     assert (plan.pieces, plan.unit_price, plan.rop) == (492, 2, 20)
 
 
+def test_refresh_takes_csv_lists_and_writes_error_bars(spark, ledgers, tmp_path):
+    (tmp_path / "item_aliases.csv").write_text('spelling,canonical\nSOAP,"SOAP, MILD"\n')
+    (tmp_path / "excluded_items.csv").write_text("item,note\nS-1,\n")
+    main(["refresh", ledgers, str(tmp_path / "out"), "--database=listed", f"--lists={tmp_path}"])
+    assert spark.table("listed.item_id_mapping").collect() == [("S-1", "SOAP, MILD")]
+    assert spark.table("listed.EOQ_ROP_2021_annual").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/out/month_of_year_mean").where("low <= high").count() == 12
+    assert spark.read.parquet(f"{tmp_path}/out/chart_points").where("sparse").count() == 85
+
+
 def test_ingest_takes_each_workbook_once(spark, ledgers, tmp_path):
     for _ in range(2):
         main(["ingest", ledgers, str(tmp_path / "out")])

@@ -17,7 +17,8 @@ from stockcast.plans.refresh import run_refresh
 from stockcast.queries import accuracy, forecasts, runs
 from stockcast.queries.planning_sql import LATEST_UNIT_PRICE
 from stockcast.settings import Calendar, Settings, StockPolicy
-from stockcast.sources.tables import PlannerLists, read_table
+from stockcast.sources.planner_lists import PlannerLists
+from stockcast.sources.tables import read_table
 from stockcast.sources.targets import JdbcTarget, scratch_target
 from stockcast.sources.workbooks import read_workbooks
 from tests.support.builders import HEADER, SHAPES, month_number, sale, sales_of, workbook, write_tables
@@ -166,6 +167,38 @@ def test_one_bad_report_changes_no_table(spark, finished, tmp_path, plan_file):
     assert finished.target.read(spark, "clean_df").count() == 120
 
 
+def test_every_file_in_the_folder_is_accounted_for(office):
+    with pytest.raises(OSError, match="no space"):
+        office.run(folder_type=DiskFull)
+    office.file("_north.xlsx", "MOP", [1])
+    office.file(".south.xlsx", "COMB", [1])
+    office.file("upload.xlsx.part", "PAIL", [1])
+    (office.ledgers / "zero.xlsx").touch()
+    office.run()
+    assert {row["description"] for row in office.overview().values()} == {"SOAP", 'BRUSH, "SOFT"', "MOP", "COMB"}
+    quarantine = office.folder.read(outputs.QUARANTINE)
+    assert quarantine.select("source_file", "reason").collect() == [("zero.xlsx", "unreadable")]
+    with pytest.raises(LedgerError, match="zero.xlsx"):
+        office.run(Settings(strict=True))
+
+
+def test_chart_points_follow_the_outputs_of_the_run(finished):
+    points = keyed(rows_of(finished.folder.read(outputs.CHART_POINTS)), "chart", "item", "series", "position")
+    assert len(points) == 2 * 253 and not any(point["sparse"] for point in points.values())
+    expected = {
+        ("history", "S-2", "actual", 1): (70, None),
+        ("pareto", "S-2", "actual", 2): (100, None),
+        ("season", "S-2", "actual", 7): (30, None),
+        ("month_bars", "S-1", "actual", 12): (205, None),
+        ("backtest", "S-1", "linear_trend", 49): (None, 205),
+        ("backtest", "S-2", "actual", 60): (198, None),
+        ("outlook", "S-2", "forecast", 61): (None, 190),
+    }
+    for key, figures in expected.items():
+        bars = (205, 205) if key[0] == "month_bars" else (None, None)
+        assert [points[key][name] for name in ("value", "forecast", "low", "high")] == approx(figures + bars)
+
+
 def test_a_sql_database_is_replaced_and_keeps_its_types(spark, finished):
     target = JdbcTarget("jdbc:derby:memory:dashboard;create=true", {"password": "made-up"}, 1)
     for _ in range(2):
