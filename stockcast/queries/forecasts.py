@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.functions.months import month_period
+from stockcast.functions.numbers import round_half_even
 from stockcast.models import arima, holt_winters, linear
-from stockcast.operators import backtest, outlook, panel
+from stockcast.operators import backtest, intervals, outlook, panel
 from stockcast.queries.inputs import planned_series
 from stockcast.settings import Calendar, Weights
 from stockcast.sources.tables import read_table
@@ -94,9 +95,29 @@ def demand_outlook(spark: SparkSession, tables: str) -> DataFrame:
 
 def forecast_tracking(spark: SparkSession, tables: str) -> DataFrame:
     """Next year's forecast beside the sales that have come in since, up to the latest sale."""
-    latest = read_table(spark, tables, "ledger_lines").agg(month_period(F.max("sold_at"))).scalar()
     series = planned_series(spark, tables, Calendar().through_plan_year())
-    return outlook.forecast_tracking(series, until=latest)
+    return outlook.forecast_tracking(series, until=_latest_sales_month(spark, tables))
+
+
+def forecast_intervals(spark: SparkSession, tables: str) -> DataFrame:
+    """95% prediction intervals for the test year and the plan year, beside the demand known so far."""
+    series = planned_series(spark, tables, Calendar().through_plan_year())
+    known = F.col("year_month") <= _latest_sales_month(spark, tables)
+    # The test year repeats the backtest's forecasts, which are published to two places.
+    tested = F.year("year_month") == Calendar().last_year
+    forecast = F.when(tested, round_half_even(F.col("forecast"), 2)).otherwise(F.col("forecast"))
+    return intervals.forecast_margins(series, years=2).select(
+        "item",
+        "year_month",
+        forecast.alias("forecast"),
+        (forecast - F.col("margin")).alias("low"),
+        (forecast + F.col("margin")).alias("high"),
+        F.when(known, F.col("actual")).alias("actual"),
+    )
+
+
+def _latest_sales_month(spark: SparkSession, tables: str) -> Column:
+    return read_table(spark, tables, "ledger_lines").agg(month_period(F.max("sold_at"))).scalar()
 
 
 def _training_series(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockcast.cluster import checkpoint
 from stockcast.models.holt_winters import holt_winters_fit, holt_winters_forecast
 from stockcast.operators import inventory, outlook, pricing
+from stockcast.operators.replay import replay_policy
 from stockcast.queries.inputs import all_series, planned_series
 from stockcast.settings import Calendar, Weights
 from stockcast.sources.tables import read_table
@@ -41,6 +43,11 @@ def inventory_policy_scenarios(spark: SparkSession, tables: str) -> DataFrame:
     return inventory.policy_scenarios(demand, read_table(spark, tables, "planning_policies"))
 
 
+def stock_policy_replay(spark: SparkSession, tables: str) -> DataFrame:
+    """The orders, stock-outs and stock that ``inventory_plan`` would have meant on the past daily sales."""
+    return replay_policy(checkpoint(inventory_plan(spark, tables)), read_table(spark, tables, "ledger_lines"))
+
+
 def safety_stock_review(spark: SparkSession, tables: str) -> DataFrame:
     """How far the reserve in ``inventory_plan`` falls short of a 95% chance to avoid running out."""
     return inventory.safety_stock_review(holt_winters_fit(planned_series(spark, tables), Weights()))

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stockcast import cluster
-from stockcast.operators import aliases, audit, cleaning, layout, profile, ranking
+from stockcast.operators import aliases, audit, cleaning, items, layout, profile, ranking, revisions
 from stockcast.plans import stages
 from stockcast.plans.outputs import LINES, OutputFolder
 from stockcast.queries import accuracy, forecasts, planning, profiles, sales
@@ -18,7 +18,7 @@ from stockcast.queries.profiles_sql import REVENUE_PARETO
 from stockcast.sources.tables import read_table
 from stockcast.streaming.job import watch_table
 from stockcast.streaming.sales import MonthlyTotals
-from tests.support.builders import HEADER
+from tests.support.builders import HEADER, frame
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.workbook_lines import workbook_lines
 
@@ -110,7 +110,7 @@ def test_a_huge_sheet_is_spread_over_tasks_even_without_adaptive_execution(spark
     assert sum(sizes) == 199_999 and max(sizes) < 60_000
 
 
-def test_a_sale_copied_into_thousands_of_files_is_split_over_tasks(spark, configure, final_plan):
+def test_a_sale_copied_into_thousands_of_files_is_split_over_tasks(spark, configure, final_plan, monkeypatch):
     configure(NO_BROADCASTS | TINY_PARTITIONS)
     lines = skewed_keys(spark).selectExpr(
         "key AS item",
@@ -121,9 +121,24 @@ def test_a_sale_copied_into_thousands_of_files_is_split_over_tasks(spark, config
         "1.00 AS amount",
         "md5(string(id)) AS source_file",
     )
+
+    def checkpoint_split_join(rows):
+        assert "skew=true" in final_plan(rows)
+        return cluster.checkpoint(rows)
+
+    monkeypatch.setattr(audit, "checkpoint", checkpoint_split_join)
     assert "skew=true" in final_plan(audit.overlapping_ledgers(cluster.checkpoint(lines)))
 
 
+def test_lines_of_one_description_or_file_are_split_over_tasks(spark, configure, final_plan):
+    configure(NO_BROADCASTS | TINY_PARTITIONS)
+    lines = skewed_keys(spark).selectExpr("key AS description", "key AS source_file", "int(id) AS row_idx")
+    mapping = lines.selectExpr("description", "upper(description) AS item").distinct()
+    assert "skew=true" in final_plan(items.attach_item_ids(lines, frame(spark, [], "item_aliases"), mapping))
+    withdrawn = frame(spark, [(number, f"key {number}", None, []) for number in range(50)], "ledger_revisions")
+    assert "skew=true" in final_plan(revisions.merge_revisions(lines, revisions.latest_revisions(withdrawn)))
+
+
 def test_ranks_and_running_totals_continue_across_ranges(spark, monkeypatch):
     monkeypatch.setattr(ranking, "task_count", lambda session: 8)
     rows = spark.range(6_000).selectExpr("id", "if(id % 3 = 0, 0, id % 97 - 20) * 1.25 AS amount")
