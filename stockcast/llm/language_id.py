@@ -27,6 +27,7 @@ from stockcast.llm.kernels import arrays, lattice, texts
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+_LETTER = r"\pL"
 # A language's own piece shares are blended with the mean of all languages and with equal shares.
 _OWN, _POOLED, _EQUAL = 0.95, 0.04, 0.01
 
@@ -89,7 +90,12 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, models: LanguageModels, min_score: float = 0.5) -> DataFrame:
-    """The rows whose ``score`` from ``identify_languages`` exceeds ``min_score``, unchanged."""
+    """The rows whose ``score`` from ``identify_languages`` exceeds ``min_score``, unchanged.
+
+    If no language was learned there is nothing to judge by, and every text with a letter stays.
+    """
+    if not models.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     return docs.where(_prediction(models)["score"] > min_score)
 
 
@@ -136,7 +142,7 @@ def _predict(text: pa.Array, models: LanguageModels) -> pa.StructArray:
     owner, word = arrays.owners(split.counts), encoded.indices.to_numpy()
     scores = models.log_priors + np.column_stack([np.bincount(owner, own[word], len(text)) for own in per_word.T])
     posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-    has_letter = pc.match_substring_regex(text, r"\pL").fill_null(False)
+    has_letter = pc.match_substring_regex(text, _LETTER).fill_null(False)
     best = pa.array(models.languages).take(scores.argmax(axis=1))
     columns = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posterior, 0.0)]
     return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])

@@ -38,6 +38,13 @@ def test_languages_of_short_long_and_letterless_texts(spark):
     assert keep_identified(docs, models).count() == len(expected)
 
 
+def test_without_labels_nothing_is_identified_and_only_letterless_texts_are_dropped(spark):
+    docs = documents(spark, ["some words", "123", None])
+    models = train_language_models(docs.withColumn("lang", F.lit(None).cast("string")), [b"so", b"me"])
+    assert identify_languages(docs, models).select("lang_pred", "score").distinct().collect() == [("und", 0)]
+    assert keep_identified(docs, models).collect() == [(0, "some words")]
+
+
 def test_language_report_is_accurate_on_held_out_documents(spark, sample_tables):
     docs = read_corpus_table(spark, sample_tables, "documents")
     rows = rows_of(language_identification(spark, sample_tables).join(docs.select("doc_id", "lang"), "doc_id"))
