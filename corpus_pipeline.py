@@ -6,9 +6,12 @@ extra ones included. Each operator's docstring says what it does with nulls, tie
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockcast.cluster import build_session
 from stockcast.llm.common.staging import save
 from stockcast.llm.decontamination import drop_contaminated
 from stockcast.llm.language_id import keep_identified, read_vocabulary, train_language_models
@@ -22,7 +25,7 @@ from stockcast.llm.tables import read_corpus_table
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those where no language is likelier than all others together.
 
-    The languages are learned from the documents that name theirs. If none does, none can be accepted.
+    The languages are learned from the documents that name theirs.
     """
     return keep_identified(docs, train_language_models(docs, read_vocabulary()))
 
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the mix of a folder of tables."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mixed corpus")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
