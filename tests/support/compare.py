@@ -8,8 +8,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stockcast.sources.tables import SCHEMAS
-
 
 def rows_of(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
@@ -39,8 +37,8 @@ def plain_csv_rows(folder: Path) -> list[dict]:
 
 def run_sql(sql: str, tables: str):
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{tables}/{name}.parquet").create_view(name)
+        for table in Path(tables).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 
