@@ -1,24 +1,48 @@
-"""Cutting the comparisons within a bucket of any size into tiles of bounded size."""
+"""Cutting the comparisons within a bucket of any size into tiles of bounded size.
+
+Members are rows of ``(node, component, load)``, and those of one component need not be compared. A
+bucket's largest component therefore fills its last, *settled* slices, which never meet one another.
+However large it is, its members are compared only with the *open* slices that hold all others.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TILE = ("left_slice", "right_slice")
 
 
-def deal_to_tiles(members: DataFrame, own_slice: Column, partner_slices: Column) -> DataFrame:
-    """Send each member to the tiles where its slice meets the bucket's first ``partner_slices`` slices.
+def plan_slices(members: DataFrame, bucket: Sequence[str], slice_load: int) -> DataFrame:
+    """Per bucket: its ``largest`` component, its numbers of slices, and a ``roster`` hash of its nodes."""
+    shares = members.groupBy(*bucket, "component").agg(
+        F.expr("sum(load) AS load"), F.expr("bit_xor(xxhash64(node)) AS roster")
+    )
+    return shares.groupBy(*bucket).agg(
+        F.expr("max(struct(load, component)).component AS largest"),
+        F.expr(f"ceil(max(load) / {slice_load}) AS settled_slices"),
+        F.expr(f"ceil((sum(load) - max(load)) / {slice_load}) AS open_slices"),
+        F.expr("bit_xor(roster) AS roster"),
+    )
+
+
+def deal_to_tiles(members: DataFrame) -> DataFrame:
+    """Send each member, joined to its bucket's plan, to the tiles where its slice meets another.
 
     Adds the ``TILE`` columns, and ``on_left`` and ``on_right``. Both hold where a slice meets itself.
     """
-    partners = F.explode(F.sequence(F.lit(0), partner_slices - 1))
-    dealt = members.select("*", own_slice.alias("_own"), partners.alias("_partner"))
-    return dealt.selectExpr(
+    settled_slice = "open_slices + pmod(xxhash64(node), settled_slices)"
+    dealt = members.where("open_slices > 0").selectExpr(
         "*",
-        "least(_own, _partner) AS left_slice",
-        "greatest(_own, _partner) AS right_slice",
-        "_own <= _partner AS on_left",
-        "_own >= _partner AS on_right",
-    ).drop("_own", "_partner")
+        f"if(component = largest, {settled_slice}, pmod(xxhash64(node), open_slices)) AS own",
+        "explode(sequence(0L, open_slices + if(component = largest, 0, settled_slices) - 1)) AS partner",
+    )
+    return dealt.selectExpr(
+        "* EXCEPT (own, partner, largest, settled_slices, open_slices, roster)",
+        "least(own, partner) AS left_slice",
+        "greatest(own, partner) AS right_slice",
+        "own <= partner AS on_left",
+        "own >= partner AS on_right",
+    )

@@ -3,6 +3,9 @@
 Equal vectors are one weighted node. Every table hashes a vector to the signs of some random
 projections. Buckets are compared in tiles of bounded size, and a pair counts in the first table where
 it collides. A tile returns link counts and a spanning forest, never the pairs.
+
+Close copies crowd a bucket in every table. Vectors within half the threshold's angle of one centre all
+link with each other, so such a clique is counted without comparing its members.
 """
 
 from __future__ import annotations
@@ -16,9 +19,12 @@ from pyspark.sql import functions as F
 
 from stockcast.llm.common.components import connected_components, with_component
 from stockcast.llm.common.staging import broadcast_if_small, parts, save
-from stockcast.llm.common.tiles import TILE, deal_to_tiles
+from stockcast.llm.common.tiles import TILE, deal_to_tiles, plan_slices
 from stockcast.llm.kernels import arrays
 
+_BUCKET = ["length", "table", "code"]
+_ROUNDING = 1e-9
+
 
 def group_similar_vectors(
     vectors: DataFrame,
@@ -54,13 +60,11 @@ def group_similar_vectors(
         return _compare_tile(rows, threshold)
 
     hashed = save(nodes.select("node", "copies", "embedding", codes("embedding").alias("codes")))
-    bucket = ["length", "table", "code"]
     entries = hashed.selectExpr("*", "size(embedding) AS length", "posexplode(codes) AS (table, code)")
-    slices = entries.groupBy(bucket).agg(F.ceil(F.count("*") / slice_vectors).alias("slices"))
-    members = entries.join(broadcast_if_small(save(slices.where("slices > 1"))), bucket, "left")
-    members = members.fillna({"slices": 1}).withColumn("codes", F.slice("codes", 1, F.col("table")))
-    tiles = deal_to_tiles(members, F.expr("pmod(xxhash64(node), slices)"), F.col("slices"))
-    found = save(tiles.groupBy(*bucket, *TILE).applyInArrow(compare, "node bigint, other bigint, links bigint"))
+    crowds = _crowds(entries, slice_vectors)
+    cliques = _cliques(crowds, nodes, threshold)
+    tiles = _tiles(entries, crowds, cliques.selectExpr("node", "other AS component"), slice_vectors)
+    found = save(tiles.groupBy(*_BUCKET, *TILE).applyInArrow(compare, cliques.schema)).union(cliques)
 
     labelled = with_component(nodes, connected_components(found))
     first_ids = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -84,17 +88,58 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
+def _crowds(entries: DataFrame, slice_vectors: int) -> DataFrame:
+    """The members of the buckets that exceed one slice, each with one of them as the bucket's ``centre``."""
+    sizes = entries.groupBy(_BUCKET).agg(F.expr("count(*) AS size"), F.expr("min_by(node, xxhash64(node)) AS centre"))
+    crowded = broadcast_if_small(save(sizes.where(F.col("size") > slice_vectors)))
+    return save(entries.join(crowded, _BUCKET).select(*_BUCKET, "node", "centre"))
+
+
+def _cliques(crowds: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """For each node close to a centre: its clique's smallest node as ``other``, and its ``links`` there."""
+
+    @F.arrow_udf("double")
+    def cosine(one: pa.Array, other: pa.Array) -> pa.Array:
+        return pa.array(_paired_cosines(one, other))
+
+    centres = nodes.selectExpr("node AS centre", "embedding AS central")
+    offers = crowds.select("node", "centre").distinct().join(nodes, "node").join(centres, "centre")
+    close = offers.where(cosine("embedding", "central") > math.cos(math.acos(threshold) / 2) + _ROUNDING)
+    chosen = save(close.groupBy("node", "copies").agg(F.expr("min_by(centre, xxhash64(centre)) AS centre")))
+    cliques = save(chosen.groupBy("centre").agg(F.expr("min(node) AS other"), F.expr("sum(copies) AS members")))
+    return save(chosen.join(cliques, "centre").selectExpr("node", "other", "members - copies AS links"))
+
+
+def _tiles(entries: DataFrame, crowds: DataFrame, cliques: DataFrame, slice_vectors: int) -> DataFrame:
+    """Every bucket's tiles, with the codes of the earlier tables. A bucket without a crowd is one tile."""
+    plans = plan_slices(with_component(crowds, cliques).withColumn("load", F.lit(1)), _BUCKET, slice_vectors)
+    members = with_component(entries, cliques).join(broadcast_if_small(save(plans)), _BUCKET, "left")
+    members = members.fillna({"open_slices": 1, "settled_slices": 0})
+    return deal_to_tiles(members.withColumn("codes", F.slice("codes", 1, F.col("table"))))
+
+
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one length, each scaled by a power of two so that its squares stay in range."""
     values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
-def _sign_codes(vectors: pa.ListArray, bits: int, tables: int, seed: int) -> pa.ListArray:
+def _rows_by_length(vectors: pa.ListArray) -> dict[int, np.ndarray]:
     lengths = arrays.list_lengths(vectors)
+    return {length: np.flatnonzero(lengths == length) for length in np.unique(lengths)}
+
+
+def _paired_cosines(ones: pa.ListArray, others: pa.ListArray) -> np.ndarray:
+    cosines = np.empty(len(ones))
+    for rows in _rows_by_length(ones).values():
+        one, other = _matrix(ones.take(rows)), _matrix(others.take(rows))
+        cosines[rows] = np.vecdot(one, other) / np.sqrt(np.vecdot(one, one) * np.vecdot(other, other))
+    return cosines
+
+
+def _sign_codes(vectors: pa.ListArray, bits: int, tables: int, seed: int) -> pa.ListArray:
     codes = np.zeros((len(vectors), tables), np.int64)
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
+    for length, rows in _rows_by_length(vectors).items():
         matrix, random = _matrix(vectors.take(rows)), np.random.default_rng(seed)
         for table in range(tables):
             codes[rows, table] = (matrix @ random.standard_normal((length, bits)) > 0) @ (1 << np.arange(bits))
@@ -102,13 +147,13 @@ def _sign_codes(vectors: pa.ListArray, bits: int, tables: int, seed: int) -> pa.
 
 
 def _compare_tile(rows: pa.Table, threshold: float) -> pa.Table:
-    """For each node with links that no earlier table found: their weight, and a node that they reach."""
-    node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+    """For each node with links that no clique or earlier table has: their weight, and a node that they reach."""
+    node, copies, clique = (rows[name].to_numpy() for name in ("node", "copies", "component"))
     left, right = (np.flatnonzero(rows[side].to_numpy()) for side in ("on_left", "on_right"))
     matrix = _matrix(rows["embedding"].combine_chunks())
-    squares = np.einsum("ij,ij->i", matrix, matrix)
+    squares = np.vecdot(matrix, matrix)
     cosines = matrix[left] @ matrix[right].T / np.sqrt(np.outer(squares[left], squares[right]))
-    one, other = np.nonzero(cosines >= threshold)
+    one, other = np.nonzero((cosines >= threshold) & (clique[left, None] != clique[right]))
     one, other = left[one], right[other]
     if np.array_equal(left, right):
         one, other = one[one < other], other[one < other]

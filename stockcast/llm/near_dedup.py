@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stockcast.llm.common.components import connected_components, with_component
 from stockcast.llm.common.documents import KEY, WORD, attach, document_key, row_digest, unused_name
 from stockcast.llm.common.staging import broadcast_if_small, save
-from stockcast.llm.common.tiles import TILE, deal_to_tiles
+from stockcast.llm.common.tiles import TILE, deal_to_tiles, plan_slices
 from stockcast.llm.kernels import arrays, probminhash, texts
 
 # Even the shortest text takes up this much of a slice, which bounds the number of texts in a tile.
@@ -121,27 +121,10 @@ def _pivot_tiles(followers: DataFrame, slice_bytes: int) -> DataFrame:
 
 
 def _open_tiles(followers: DataFrame, slice_bytes: int) -> DataFrame:
-    """Tiles for the buckets whose followers span several components. Equal buckets are taken once.
-
-    The largest component fills the bucket's last slices, which never meet one another.
-    """
+    """Tiles for the buckets whose followers span several components. Equal buckets are taken once."""
     followers = save(followers.select("bucket", "node", "component", "load"))
-    shares = followers.groupBy("bucket", "component").agg(
-        F.expr("sum(load) AS load"), F.expr("bit_xor(xxhash64(node)) AS roster")
-    )
-    buckets = shares.groupBy("bucket").agg(
-        F.expr("max(struct(load, component)).component AS largest"),
-        F.expr(f"ceil(max(load) / {slice_bytes}) AS settled_slices"),
-        F.expr(f"ceil((sum(load) - max(load)) / {slice_bytes}) AS open_slices"),
-        F.expr("bit_xor(roster) AS roster"),
-    )
-    undecided = save(buckets.where("open_slices > 0").dropDuplicates(["roster"]))
-    settled_slice = "open_slices + pmod(xxhash64(node), settled_slices)"
-    return deal_to_tiles(
-        followers.join(undecided, "bucket"),
-        own_slice=F.expr(f"if(component = largest, {settled_slice}, pmod(xxhash64(node), open_slices))"),
-        partner_slices=F.expr("open_slices + if(component = largest, 0, settled_slices)"),
-    )
+    undecided = plan_slices(followers, ["bucket"], slice_bytes).where("open_slices > 0").dropDuplicates(["roster"])
+    return deal_to_tiles(followers.join(save(undecided), "bucket"))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], settings: NearDedupSettings) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 
+from stockcast.llm.common.tiles import deal_to_tiles
 from stockcast.llm.embedding_dedup import group_similar_vectors, table_layout
 from tests.llm.support import components, table
 from tests.support.compare import rows_of
@@ -21,7 +22,8 @@ def test_links_and_components_equal_brute_force(spark):
     cloud = random.standard_normal(24) + 0.35 * random.standard_normal((150, 24))
     angles = 0.3 * np.arange(15)
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, 22)])
-    matrix = random.permutation(np.vstack([cloud, chain, [cloud[0]] * 100, random.standard_normal((100, 24))]))
+    copies = [*(cloud[1] + 0.12 * random.standard_normal((120, 24))), *[cloud[0]] * 100, *[cloud[1]] * 9]
+    matrix = random.permutation(np.vstack([cloud, chain, copies, random.standard_normal((100, 24))]))
     unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     linked = (unit @ unit.T >= 0.9) & ~np.eye(len(unit), dtype=bool)
     lowest = components(range(len(unit)), np.argwhere(linked).tolist())
@@ -30,6 +32,21 @@ def test_links_and_components_equal_brute_force(spark):
     assert found == {row: (linked[row].sum(), lowest[row], lowest[row] == row) for row in lowest}
 
 
+def test_a_large_group_of_close_copies_is_not_compared_pairwise(spark, monkeypatch):
+    dealt = []
+
+    def count_and_deal(members):
+        dealt.append(deal_to_tiles(members).count() / members.count())
+        return deal_to_tiles(members)
+
+    monkeypatch.setattr("stockcast.llm.embedding_dedup.deal_to_tiles", count_and_deal)
+    matrix = np.random.default_rng(0).standard_normal((2100, 32))
+    matrix[100:] = matrix[100] + 0.05 * matrix[100:]
+    found = results(table(spark, enumerate(matrix.tolist()), SCHEMA), slice_vectors=50)
+    assert found == {row: (0, row, True) if row < 100 else (1999, 100, row == 100) for row in range(2100)}
+    assert dealt[0] < 3
+
+
 def test_unusable_vectors_link_with_nothing_and_the_threshold_is_inclusive(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [[3.0, 1.0, 0.0], [3.0, 0.0, 1.0], [1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0, 0.0, 0.0]]
