@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.cluster import task_count
+from stockcast.functions.vectors import let
 from stockcast.llm.common.documents import KEY, attach, document_key, with_fields
 from stockcast.llm.common.staging import parts, save, total
 from stockcast.llm.kernels import arrays, texts
@@ -69,9 +70,11 @@ def repeated_spans(docs: DataFrame, length: int, bucket_suffixes: int) -> DataFr
     shared = segments.join(shared_cores, "core", "left_semi")
     candidates = save(shared.groupBy("key").agg(F.expr("collect_set(struct(anchor, start, end)) AS segments")))
     buckets = max(task_count(docs.sparkSession), parts(total(shared_cores, "count"), bucket_suffixes))
-    contexts = (
+    # Spark copies a binary column whenever it is read, so the text is read once for all its segments.
+    contexts = let(
         "transform(segments, s -> struct(s.anchor AS anchor, s.anchor - s.start AS lead, "
-        f"substring(text, s.start + 1, s.end - s.start + {length - 1}) AS context))"
+        f"substring(bytes, s.start + 1, s.end - s.start + {length - 1}) AS context))",
+        bytes="text",
     )
     suffixes = corpus.join(candidates, "key").selectExpr("key", f"inline({contexts})")
     ranged = suffixes.repartitionByRange(buckets, F.expr("substring(context, lead + 1)"), "key", "anchor")

@@ -64,6 +64,12 @@ def test_a_very_long_periodic_text_is_one_span(spark):
     assert (row["removed_spans"], row["kept_bytes"]) == ([{"start": 1, "end": 4_000_001}], b"[]")
 
 
+def test_a_very_long_copy_is_one_span(spark):
+    text = random.Random(0).randbytes(2_000_000).hex()
+    rows = rows_of(remove_repeated_bytes(documents(spark, [f"[{text}]", f"({text})"])).select("kept_bytes"))
+    assert sorted(row["kept_bytes"] for row in rows) == [b"()", b"[]"]
+
+
 def test_partly_covered_characters_stay_whole(spark):
     shared = prose(0, 40)
     rows = rows_of(remove_repeated_bytes(documents(spark, [f"é{shared}🙂", f"ĩ{shared}🙃"])))
