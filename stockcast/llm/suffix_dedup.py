@@ -66,7 +66,7 @@ def repeated_spans(docs: DataFrame, length: int, bucket_suffixes: int) -> DataFr
     corpus = corpus.where(F.length("text") >= length)
     segments = save(corpus.mapInArrow(partial(_segments, length=length, core=core), _SEGMENTS))
 
-    shared_cores = segments.groupBy("core").count().where("count > 1")
+    shared_cores = save(segments.groupBy("core").count().where("count > 1"))
     shared = segments.join(shared_cores, "core", "left_semi")
     candidates = save(shared.groupBy("key").agg(F.expr("collect_set(struct(anchor, start, end)) AS segments")))
     buckets = max(task_count(docs.sparkSession), parts(total(shared_cores, "count"), bucket_suffixes))
