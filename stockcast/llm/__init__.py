@@ -2,4 +2,8 @@
 
 Each top-level module is one operator on DataFrames. ``common`` holds the Spark steps that several of
 them share, and ``kernels`` the array routines that run inside tasks.
+
+All operators read every text to its end, so a task needs memory in proportion to the longest one. An
+empty table gives an empty result with the usual columns. Extra columns never affect a result's values,
+except that they order rows of equal id in a mix, and one that is named like a result column is replaced.
 """

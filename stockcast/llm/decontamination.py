@@ -65,7 +65,8 @@ def flag_contamination(
     item, and ``reparameterised`` says that some slot was filled differently.
 
     Null and empty texts match nothing, on either side. Ids may be null or repeat, repeated items count
-    once, and repeated documents get the same answer. The new columns replace any of the same names.
+    once, and repeated documents get the same answer. Texts of any length are searched whole, and with an
+    empty benchmark all are clean. An empty table stays empty. The new columns replace any of the same names.
     """
     per_document = find_items(docs, benchmark, settings).groupBy("key").agg(
         F.lit(True).alias("contaminated"),

@@ -43,7 +43,8 @@ def group_similar_vectors(
     ``n_links`` counts the other rows linked directly, repeated rows included. ``component_id`` is the
     smallest id that links reach, and ``kept`` says that it is the row's own; a null id is never kept.
     Vectors that are null, empty or zero, or have null or non-finite components, link with nothing, and
-    neither do vectors of different lengths. The new columns replace any of the same names.
+    neither do vectors of different lengths. An empty table stays empty, and the new columns replace any
+    of the same names.
     """
     if not 0 < threshold <= 1 or not 0 < miss_probability < 1:
         raise ValueError("threshold must be in (0, 1] and miss_probability in (0, 1)")

@@ -36,7 +36,8 @@ def plan_mix(
 
     A null text has size 0, and null is a source like any other. A source without a positive weight gives
     nothing, and repeated weights add up. Repeated rows are separate documents. The order depends on
-    ``seed`` and the id, and for equal or null ids on the row's values, so reruns agree.
+    ``seed`` and the id, and for equal or null ids on the row's values, so reruns agree. Texts of any length
+    are counted whole, an empty table gives an empty plan, and no other column can clash.
     """
     sizes = docs.select(
         "doc_id",

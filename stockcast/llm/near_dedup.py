@@ -50,7 +50,8 @@ def group_near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDed
     and each is kept as a group of one.
 
     ``kept`` marks the document with the smallest id, null ids last and ties by a hash of the text. Rows
-    equal in id and text get the same answer. The new columns replace any of the same names.
+    equal in id and text get the same answer. Texts of any length are compared whole, an empty table stays
+    empty, and the new columns replace any of the same names.
     """
     grouped = attach(docs, save(_groups(docs, settings)))
     alone = {"group_id": F.col("doc_id"), "group_size": F.lit(1), "kept": F.lit(True)}
