@@ -1,7 +1,12 @@
 """From raw documents to a training mix: filter by language, deduplicate, decontaminate and mix.
 
 Every stage takes the documents that the one before it kept. All but the last return the same columns,
-extra ones included. Each operator's docstring says what it does with nulls, ties and repeated rows.
+extra ones of any name included, and the last replaces only ``epoch`` and ``n_words``. Texts of any length
+are read whole, and an empty table stays empty.
+
+Null and empty texts go in the first stage. Given to the next three they would pass unchanged, and the mix
+has no use for them. Of rows equal in id and text, the second stage keeps one. A null id loses against any
+other, a null language is only not learned from, and a null source is a source of its own.
 """
 
 from __future__ import annotations
