@@ -92,9 +92,7 @@ def _groups(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
 
 
 def _components(corpus: DataFrame, nodes: DataFrame, settings: NearDedupSettings) -> DataFrame:
-    entries = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
-    pivots = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    members = save(entries.join(broadcast_if_small(save(pivots.where("size > 1"))), "bucket"))
+    members = save(_bucket_members(nodes))
     wanted = nodes.select("key", "node").join(members.select("node").distinct(), "node")
     node_texts = save(corpus.join(wanted, "key").groupBy("node").agg(F.first("text").alias("text")))
     followers = members.where("node != pivot")
@@ -111,6 +109,19 @@ def _components(corpus: DataFrame, nodes: DataFrame, settings: NearDedupSettings
     return connected_components(remaining.union(first))
 
 
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """The nodes of every shared bucket, with its ``pivot``: the one that has most company over all bands.
+
+    In a family of edited copies that is the least edited one, to which most others are close enough.
+    """
+    entries = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
+    sizes = save(entries.groupBy("bucket").count().where("count > 1"))
+    company = F.sum("count").over(Window.partitionBy("node"))
+    members = save(entries.join(broadcast_if_small(sizes), "bucket").withColumn("company", company))
+    pivots = save(members.groupBy("bucket").agg(F.expr("max(struct(company, node)).node AS pivot")))
+    return members.join(broadcast_if_small(pivots), "bucket").drop("count", "company")
+
+
 def _pivot_tiles(followers: DataFrame, slice_bytes: int) -> DataFrame:
     """Each pivot against slices of the nodes that follow it in any bucket."""
     pairs = followers.select("pivot", "node", "load").distinct()

@@ -7,6 +7,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from stockcast.llm.common.tiles import deal_to_tiles
 from stockcast.llm.kernels import probminhash
 from stockcast.llm.near_dedup import NearDedupSettings, drop_near_duplicates, group_near_duplicates
 from tests.llm.support import components, documents, edited, prose, split_words
@@ -65,6 +66,17 @@ def test_groups_are_the_components_of_all_similar_pairs(spark):
     assert found == {doc: (group, sizes[group], doc == group) for doc, group in expected.items()}
 
 
+def test_edited_copies_of_one_text_are_settled_without_comparing_them_to_each_other(spark, monkeypatch):
+    def refuse_any(members):
+        assert members.isEmpty()
+        return deal_to_tiles(members)
+
+    monkeypatch.setattr("stockcast.llm.near_dedup.deal_to_tiles", refuse_any)
+    original = prose(0, 150)
+    grouped = group_near_duplicates(documents(spark, [*(edited(original, seed, 3) for seed in range(1500)), original]))
+    assert grouped.select("group_id", "group_size").distinct().collect() == [(0, 1501)]
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     staying = [(1, None), (2, None), (3, ""), (4, " "), (5, "Two words"), (8, "two more"), (9, prose(0, 30))]
     staying += [(9, prose(1, 30)), (None, prose(2, 30))]
