@@ -79,8 +79,10 @@ class OverlookedFiles:
         file_system, _ = open_folder(self.folder)
         for path in paths:
             described = pa.RecordBatch.from_pylist([_describe(file_system.get_file_info(path))], _LISTING)
+            # A visible name was listed for being empty. Should it have been filled since, Spark reads it.
+            hidden = re.search(self._hidden_name, path.rpartition("/")[2])
             with file_system.open_input_file(path) as file:
-                yield described.append_column("content", pa.array([file.read()], pa.binary()))
+                yield described.append_column("content", pa.array([file.read() if hidden else b""], pa.binary()))
 
     @property
     def _hidden_name(self) -> str:

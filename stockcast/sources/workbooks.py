@@ -25,6 +25,7 @@ from stockcast.sources.xlsx import first_sheet_rows
 # Sheet rows count from 1. Row 0 stands for the file itself, so that a file without rows stays visible.
 FILE_ROW = 0
 ROWS_PER_BLOCK = 2_000
+_SPLITS_PER_TASK = 8
 
 _SHEET_ROWS = "array<struct<row_idx int, cells array<string>>>"
 BLOCK_SCHEMA = (
@@ -49,7 +50,8 @@ def read_workbooks(spark: SparkSession, folder: str, unfinished: Sequence[str] =
     seen = spark.read.format("binaryFile").load(folder).where(overlooked.left_to_spark())
     # Left alone, Spark starts a task, and later writes a file, for every few dozen small workbooks.
     # It lists them largest first, so a second wave of tasks evens out the first.
-    return _as_workbooks(seen.coalesce(2 * task_count(spark)).union(overlooked.read(spark)))
+    tasks = max(2 * task_count(spark), seen.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    return _as_workbooks(seen.coalesce(tasks).union(overlooked.read(spark)))
 
 
 def watch_workbooks(
