@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from stockcast.llm.common.staging import save
 from stockcast.llm.kernels import arrays, texts
-from stockcast.llm.kernels.packing import pack
+from stockcast.llm.kernels.packing import pack, unpack
 
 # The token that ends every text. No word is empty, and it is the last of each block's dictionary.
 END = b""
+COMMON_WORDS = 1_000_000
 
 _BLOCKS = (
     "doc_ids array<bigint>, n_tokens bigint, lengths binary, training binary, tokens binary, "
@@ -24,7 +25,7 @@ _BLOCKS = (
 )
 
 
-def tokenize(docs: DataFrame, training: Column | bool = True, block_bytes: int = 6 * 2**20) -> DataFrame:
+def tokenize(docs: DataFrame, training: Column | bool = True, block_bytes: int = 7 * 2**20) -> DataFrame:
     """Split every ``text`` into words with A-Z lower-cased, and one end token. A null text is empty.
 
     ``training`` marks the rows that a model may learn from; null counts as false. Repeated rows count
@@ -42,18 +43,38 @@ def tokenize(docs: DataFrame, training: Column | bool = True, block_bytes: int =
 def with_word_values(blocks: DataFrame, vocabulary: DataFrame, *names: str) -> DataFrame:
     """The blocks with whole-numbered columns of ``vocabulary`` in place of their dictionaries.
 
-    Each is a packed array with a value for every word of the block, 0 for unknown words.
+    Each is a packed array with a value for every word of the block, 0 for unknown words. The
+    ``COMMON_WORDS`` most frequent words are broadcast, and all others are found by a join.
     """
-    entries = blocks.selectExpr("block", "posexplode(words) AS (slot, word)")
-    found = entries.join(vocabulary, "word", "left").select("block", "slot", *names).fillna(0)
-
-    def gather(rows: pa.Table) -> pa.Table:
-        order = np.argsort(rows["slot"].to_numpy())
-        packed = {name: [pack(rows[name].to_numpy()[order])] for name in names}
-        return pa.table({"block": rows["block"][:1], **packed})
+    vocabulary = vocabulary.fillna(0)
+    common = vocabulary.where(F.col("id") <= COMMON_WORDS).select("word", *names).toArrow()
+    shared = blocks.sparkSession.sparkContext.broadcast(common.combine_chunks())
+
+    def fill_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words in zip(batch["block"], batch["words"]):
+                row = pc.index_in(words.values, shared.value["word"])
+                values = {name: [pack(shared.value[name].take(row).fill_null(0).to_numpy())] for name in names}
+                slots = pc.indices_nonzero(row.is_null()).cast(pa.int32())
+                rare = pa.StructArray.from_arrays([slots, words.values.take(slots)], ["slot", "word"])
+                yield pa.record_batch({"block": [block], **values, "rare": arrays.nest(rare, [len(rare)])})
+
+    def fill_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for position, block in enumerate(batch["block"]):
+                found = batch["found"].slice(position, 1).flatten()
+                values = {name: unpack(batch[name][position].as_py()) for name in names}
+                for name in names:
+                    values[name][found.field("slot").to_numpy()] = found.field(name).to_numpy()
+                yield pa.record_batch({"block": [block], **{name: [pack(values[name])] for name in names}})
 
     schema = ", ".join(["block bigint", *(f"{name} binary" for name in names)])
-    return blocks.drop("words", "counts").join(save(found.groupBy("block").applyInArrow(gather, schema)), "block")
+    with_rare = f"{schema}, rare array<struct<slot int, word binary>>"
+    partly = save(blocks.select("block", "words").mapInArrow(fill_common, with_rare))
+    matches = partly.selectExpr("block", "inline(rare)").join(vocabulary.where(F.col("id") > COMMON_WORDS), "word")
+    found = matches.groupBy("block").agg(F.collect_list(F.struct("slot", *names)).alias("found"))
+    filled = save(partly.drop("rare").join(found, "block", "left").mapInArrow(fill_rare, schema))
+    return blocks.drop("words", "counts").join(filled, "block")
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,13 @@ class Layout:
 
         A pair is no more frequent than its rarer word.
         """
-        at_most = self.count_of(np.maximum(first, second))
-        return np.clip(np.ceil(4 * self.shards * (at_most / self.n_tokens)), 1, self.shards).astype(np.int64)
+        return self._fans.take(np.maximum(first, second), mode="clip")
+
+    @cached_property
+    def _fans(self) -> np.ndarray:
+        """The fan by word id. Word k has at most a k-th of all tokens, so from the last one on it is 1."""
+        share = self.count_of(np.arange(4 * self.shards + 2)) / max(self.n_tokens, 1)
+        return np.clip(np.ceil(4 * self.shards * share), 1, self.shards).astype(np.int64)
 
     def deal(self, triples: Sequence[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
         """Each shard that gets any of the triples, with their positions."""
