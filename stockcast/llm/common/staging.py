@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,12 @@ from stockcast.cluster import configured, scratch_folder
 
 BROADCAST_ROWS = 1_000_000
 
+_SESSION_OPTIONS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch is held off the heap by the JVM and again by its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
 # Small row groups, so that readers cope with rows of several megabytes.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -25,10 +33,9 @@ def save(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "corpus")
-    with (
-        configured(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
-        configured(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true"),
-    ):
+    with ExitStack() as settings:
+        for name, value in _SESSION_OPTIONS.items():
+            settings.enter_context(configured(spark, name, value))
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -129,7 +129,7 @@ def _prediction(models: LanguageModels) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(text: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_predict(text[portion], models) for portion in texts.portions(text, 2**23)])
+        return pa.concat_arrays([_predict(text[portion], models) for portion in texts.portions(text, 2**22)])
 
     return predict("text")
 

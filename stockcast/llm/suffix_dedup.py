@@ -35,7 +35,7 @@ _MATCHES = f"{KEY}, start bigint, end bigint, at_boundary binary"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 200, whole_characters: bool = True, bucket_suffixes: int = 80_000
+    docs: DataFrame, length: int = 200, whole_characters: bool = True, bucket_suffixes: int = 40_000
 ) -> DataFrame:
     """Cut every byte covered by a string of ``length`` UTF-8 bytes that also starts anywhere else.
 
