@@ -69,8 +69,9 @@ def later_occurrences(docs: DataFrame, window: int, shard_characters: int, task_
     # Passages from one block share a shard, so a copy of that block visits few shards.
     shards = parts(total(passages, "length(phrase)"), shard_characters)
     passages = passages.withColumn("shard", F.pmod(F.xxhash64("block"), F.lit(shards))).drop("block")
-    heads = windows.join(passages, F.expr("digest = head AND doc > owner"))
-    visits = save(heads.selectExpr(f"place DIV {BLOCK_WINDOWS} AS block", "shard").distinct())
+    heads = broadcast_if_small(passages.select("head", "owner", "shard"))
+    openings = windows.join(heads, F.expr("digest = head AND doc > owner"))
+    visits = save(openings.selectExpr(f"place DIV {BLOCK_WINDOWS} AS block", "shard").distinct())
 
     # A shard with many visitors is compiled several times over.
     loads = visits.groupBy("shard").agg(F.ceil(F.count("*") / task_blocks).alias("replicas"))
