@@ -61,10 +61,9 @@ def group_similar_vectors(
         return _compare_tile(rows, threshold)
 
     hashed = save(nodes.select("node", "copies", "embedding", codes("embedding").alias("codes")))
-    entries = hashed.selectExpr("*", "size(embedding) AS length", "posexplode(codes) AS (table, code)")
-    crowds = _crowds(entries, slice_vectors)
+    crowds = _crowds(_entries(hashed), slice_vectors)
     cliques = _cliques(crowds, nodes, threshold)
-    tiles = _tiles(entries, crowds, cliques.selectExpr("node", "other AS component"), slice_vectors)
+    tiles = _tiles(hashed, crowds, cliques.selectExpr("node", "other AS component"), slice_vectors)
     found = save(tiles.groupBy(*_BUCKET, *TILE).applyInArrow(compare, cliques.schema)).union(cliques)
 
     labelled = with_component(nodes, connected_components(found))
@@ -89,6 +88,11 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
+def _entries(hashed: DataFrame) -> DataFrame:
+    """Each node once per table, with the columns of its bucket there."""
+    return hashed.selectExpr("*", "size(embedding) AS length", "posexplode(codes) AS (table, code)")
+
+
 def _crowds(entries: DataFrame, slice_vectors: int) -> DataFrame:
     """The members of the buckets that exceed one slice, each with one of them as the bucket's ``centre``."""
     sizes = entries.groupBy(_BUCKET).agg(F.expr("count(*) AS size"), F.expr("min_by(node, xxhash64(node)) AS centre"))
@@ -111,10 +115,10 @@ def _cliques(crowds: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame
     return save(chosen.join(cliques, "centre").selectExpr("node", "other", "members - copies AS links"))
 
 
-def _tiles(entries: DataFrame, crowds: DataFrame, cliques: DataFrame, slice_vectors: int) -> DataFrame:
+def _tiles(hashed: DataFrame, crowds: DataFrame, cliques: DataFrame, slice_vectors: int) -> DataFrame:
     """Every bucket's tiles, with the codes of the earlier tables. A bucket without a crowd is one tile."""
     plans = plan_slices(with_component(crowds, cliques).withColumn("load", F.lit(1)), _BUCKET, slice_vectors)
-    members = with_component(entries, cliques).join(broadcast_if_small(save(plans)), _BUCKET, "left")
+    members = _entries(with_component(hashed, cliques)).join(broadcast_if_small(save(plans)), _BUCKET, "left")
     members = members.fillna({"open_slices": 1, "settled_slices": 0})
     return deal_to_tiles(members.withColumn("codes", F.slice("codes", 1, F.col("table"))))
 
