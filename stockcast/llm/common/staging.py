@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.cluster import configured, scratch_folder
+from stockcast.sources.folders import open_folder, qualified
 
 BROADCAST_ROWS = 1_000_000
 
@@ -31,13 +33,16 @@ def save(rows: DataFrame) -> DataFrame:
     Joins in ``rows`` split their hot keys even where that costs one more shuffle. Spark cannot do so
     when one side is aggregated by the join key in the same plan, so such a side is saved first.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "corpus")
-    with ExitStack() as settings:
-        for name, value in _SESSION_OPTIONS.items():
-            settings.enter_context(configured(spark, name, value))
-        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_folder(rows.sparkSession, "corpus"))
+
+
+@contextmanager
+def saved_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``save``, for a large table that only one block needs. Its new folder is removed after that."""
+    path = scratch_folder(rows.sparkSession, "corpus")
+    yield _write(rows, path)
+    file_system, own_folder = open_folder(qualified(rows.sparkSession, path))
+    file_system.delete_dir(own_folder)
 
 
 def broadcast_if_small(saved: DataFrame) -> DataFrame:
@@ -53,3 +58,11 @@ def total(rows: DataFrame, amount: str) -> int:
 def parts(amount: int, per_part: int) -> int:
     """How many parts of at most ``per_part`` hold ``amount``; at least one."""
     return max(1, -(-amount // per_part))
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    with ExitStack() as settings:
+        for name, value in _SESSION_OPTIONS.items():
+            settings.enter_context(configured(rows.sparkSession, name, value))
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

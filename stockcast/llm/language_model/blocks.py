@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.llm.common.staging import save
+from stockcast.llm.common.staging import save, saved_briefly
 from stockcast.llm.kernels import arrays, texts
 from stockcast.llm.kernels.packing import pack, unpack
 
@@ -70,10 +70,10 @@ def with_word_values(blocks: DataFrame, vocabulary: DataFrame, *names: str) -> D
 
     schema = ", ".join(["block bigint", *(f"{name} binary" for name in names)])
     with_rare = f"{schema}, rare array<struct<slot int, word binary>>"
-    partly = save(blocks.select("block", "words").mapInArrow(fill_common, with_rare))
-    matches = partly.selectExpr("block", "inline(rare)").join(vocabulary.where(F.col("id") > COMMON_WORDS), "word")
-    found = matches.groupBy("block").agg(F.collect_list(F.struct("slot", *names)).alias("found"))
-    filled = save(partly.drop("rare").join(found, "block", "left").mapInArrow(fill_rare, schema))
+    with saved_briefly(blocks.select("block", "words").mapInArrow(fill_common, with_rare)) as partly:
+        rare = partly.selectExpr("block", "inline(rare)").join(vocabulary.where(F.col("id") > COMMON_WORDS), "word")
+        found = rare.groupBy("block").agg(F.collect_list(F.struct("slot", *names)).alias("found"))
+        filled = save(partly.drop("rare").join(found, "block", "left").mapInArrow(fill_rare, schema))
     return blocks.drop("words", "counts").join(filled, "block")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockcast.cluster import scratch_folder
 from stockcast.llm.common.prefix_sums import with_prefix_sums
-from stockcast.llm.common.staging import parts, save
+from stockcast.llm.common.staging import parts, save, saved_briefly
 from stockcast.llm.kernels import arrays
 from stockcast.llm.kernels.ngram_trie import build_trie
 from stockcast.llm.kernels.packing import pack, unpack, unpack_all
@@ -42,9 +42,9 @@ def train_model(blocks: DataFrame, shard_tokens: int = 1_000_000) -> TrigramMode
     """
     spark = blocks.sparkSession
     seen = blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)").where("count > 0")
-    counted = save(seen.groupBy("word").agg(F.sum("count").alias("count")))
-    ranked = with_prefix_sums(counted, [], [F.desc("count"), "word"], id=F.lit(1))
-    vocabulary = save(ranked.withColumn("id", F.col("id") + 1))
+    with saved_briefly(seen.groupBy("word").agg(F.sum("count").alias("count"))) as counted:
+        ranked = with_prefix_sums(counted, [], [F.desc("count"), "word"], id=F.lit(1))
+        vocabulary = save(ranked.withColumn("id", F.col("id") + 1))
     layout = _plan_layout(vocabulary, shard_tokens, qualified(spark, scratch_folder(spark, "tries")))
 
     def merge(rows: pa.Table) -> pa.Table:
@@ -54,12 +54,11 @@ def train_model(blocks: DataFrame, shard_tokens: int = 1_000_000) -> TrigramMode
     schema = ", ".join(["shard bigint", *(f"{name} binary" for name in _TRIPLE)])
     counts = numbered.mapInArrow(partial(_count_triples, layout=layout), schema)
     schema = f"shard bigint, pairs array<binary>, triples array<binary>, spread array<{_SPREAD_PAIR}>"
-    merged = save(counts.groupBy("shard").applyInArrow(merge, schema))
-
-    shards = spark.range(layout.shards).toDF("shard").join(merged.drop("spread"), "shard", "left")
-    complete = shards.join(_spread_totals(merged, layout.shards), "shard", "left")
-    retained = complete.mapInArrow(partial(_write_tries, layout=layout), "id bigint, retained bigint")
-    retained = save(retained.groupBy("id").agg(F.sum("retained").alias("retained")))
+    with saved_briefly(counts.groupBy("shard").applyInArrow(merge, schema)) as merged:
+        shards = spark.range(layout.shards).toDF("shard").join(merged.drop("spread"), "shard", "left")
+        complete = shards.join(_spread_totals(merged, layout.shards), "shard", "left")
+        retained = complete.mapInArrow(partial(_write_tries, layout=layout), "id bigint, retained bigint")
+        retained = save(retained.groupBy("id").agg(F.sum("retained").alias("retained")))
     return TrigramModel(save(vocabulary.join(retained, "id", "left").select("word", "id", "retained")), layout)
 
 
