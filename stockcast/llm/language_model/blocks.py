@@ -17,7 +17,7 @@ from stockcast.llm.kernels.packing import pack, unpack
 
 # The token that ends every text. No word is empty, and it is the last of each block's dictionary.
 END = b""
-COMMON_WORDS = 1_000_000
+COMMON_WORDS = 250_000
 
 _BLOCKS = (
     "doc_ids array<bigint>, n_tokens bigint, lengths binary, training binary, tokens binary, "
