@@ -81,6 +81,13 @@ def distinct_rows(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     return [column[example] for column in columns], place
 
 
+def positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    """Where each of some non-negative values occurs, in order."""
+    order = np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(np.diff(values[order].astype(np.int64, copy=False), prepend=-1))
+    return dict(zip(values[order[starts]].tolist(), np.split(order, starts[1:])))
+
+
 def nest(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive pieces of ``values`` as lists."""
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)

@@ -90,6 +90,11 @@ def split_words(texts: pa.Array) -> Words:
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
+def join_words(words: pa.Array) -> bytes:
+    """Words as one value, which ``split_words`` takes apart again."""
+    return pc.binary_join(arrays.nest(words, [len(words)]), b" ")[0].as_py()
+
+
 def count_terms(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Count hashed terms in up to 65,536 texts. Returns text number, 48-bit term and count, sorted."""
     tagged = (text.astype(np.uint64) << _TERM_BITS) | (hashes >> (64 - _TERM_BITS))

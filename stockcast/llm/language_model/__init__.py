@@ -9,11 +9,12 @@ All n-grams of the corpus are counted. One that was seen once adds only to its c
 so it needs no node. Neither the vocabulary nor the tries are ever collected or broadcast: blocks of text
 send their distinct n-grams to the shards and get codes back.
 
-Typical use is ``blocks = tokenize(docs)``, ``model = train_model(blocks)``, ``score_blocks(blocks, model)``.
+Typical use is ``model = train_model(tokenize(docs))``, then ``score_corpus(model)`` for those documents or
+``score_blocks(tokenize(others), model)`` for others.
 """
 
 from stockcast.llm.language_model.blocks import tokenize
-from stockcast.llm.language_model.scoring import score_blocks
+from stockcast.llm.language_model.scoring import score_blocks, score_corpus
 from stockcast.llm.language_model.training import TrigramModel, train_model
 
-__all__ = ["TrigramModel", "score_blocks", "tokenize", "train_model"]
+__all__ = ["TrigramModel", "score_blocks", "score_corpus", "tokenize", "train_model"]

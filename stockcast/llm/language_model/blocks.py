@@ -11,17 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockcast.llm.common.staging import save, saved_briefly
+from stockcast.llm.common.staging import save
 from stockcast.llm.kernels import arrays, texts
 from stockcast.llm.kernels.packing import pack, unpack
 
-# The token that ends every text. No word is empty, and it is the last of each block's dictionary.
-END = b""
-COMMON_WORDS = 250_000
+# The token that ends every text, last in each block's dictionary. No word equals it, as none has capitals.
+END = b"END"
 
 _BLOCKS = (
     "doc_ids array<bigint>, n_tokens bigint, lengths binary, training binary, tokens binary, "
-    "words array<binary>, counts array<bigint>"
+    "n_words bigint, words binary, counts binary"
 )
 
 
@@ -40,43 +39,6 @@ def tokenize(docs: DataFrame, training: Column | bool = True, block_bytes: int =
     return save(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def with_word_values(blocks: DataFrame, vocabulary: DataFrame, *names: str) -> DataFrame:
-    """The blocks with whole-numbered columns of ``vocabulary`` in place of their dictionaries.
-
-    Each is a packed array with a value for every word of the block, 0 for unknown words. The
-    ``COMMON_WORDS`` most frequent words are broadcast, and all others are found by a join.
-    """
-    vocabulary = vocabulary.fillna(0)
-    common = vocabulary.where(F.col("id") <= COMMON_WORDS).select("word", *names).toArrow()
-    shared = blocks.sparkSession.sparkContext.broadcast(common.combine_chunks())
-
-    def fill_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, words in zip(batch["block"], batch["words"]):
-                row = pc.index_in(words.values, shared.value["word"])
-                values = {name: [pack(shared.value[name].take(row).fill_null(0).to_numpy())] for name in names}
-                slots = pc.indices_nonzero(row.is_null()).cast(pa.int32())
-                rare = pa.StructArray.from_arrays([slots, words.values.take(slots)], ["slot", "word"])
-                yield pa.record_batch({"block": [block], **values, "rare": arrays.nest(rare, [len(rare)])})
-
-    def fill_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for position, block in enumerate(batch["block"]):
-                found = batch["found"].slice(position, 1).flatten()
-                values = {name: unpack(batch[name][position].as_py()) for name in names}
-                for name in names:
-                    values[name][found.field("slot").to_numpy()] = found.field(name).to_numpy()
-                yield pa.record_batch({"block": [block], **{name: [pack(values[name])] for name in names}})
-
-    schema = ", ".join(["block bigint", *(f"{name} binary" for name in names)])
-    with_rare = f"{schema}, rare array<struct<slot int, word binary>>"
-    with saved_briefly(blocks.select("block", "words").mapInArrow(fill_common, with_rare)) as partly:
-        rare = partly.selectExpr("block", "inline(rare)").join(vocabulary.where(F.col("id") > COMMON_WORDS), "word")
-        found = rare.groupBy("block").agg(F.collect_list(F.struct("slot", *names)).alias("found"))
-        filled = save(partly.drop("rare").join(found, "block", "left").mapInArrow(fill_rare, schema))
-    return blocks.drop("words", "counts").join(filled, "block")
-
-
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """Wide rows as dictionaries, converted one at a time."""
     for batch in batches:
@@ -99,7 +61,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
                 "lengths": [pack(words.counts + 1)],
                 "training": [pack(training)],
                 "tokens": [pack(tokens)],
-                "words": arrays.nest(dictionary, [len(dictionary)]),
-                "counts": arrays.nest(pa.array(counts), [len(counts)]),
+                "n_words": [len(dictionary)],
+                "words": [texts.join_words(dictionary)],
+                "counts": [pack(counts)],
             }
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,6 +14,9 @@ from pyarrow.fs import LocalFileSystem
 from stockcast.llm.kernels import arrays
 from stockcast.sources.folders import open_folder
 
+# A shard's two files: the trie of its n-grams, and for each of its words the count that bigrams retain.
+TRIE, WORDS = "trie", "words"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -51,28 +54,29 @@ class Layout:
         share = self.count_of(np.arange(4 * self.shards + 2)) / max(self.n_tokens, 1)
         return np.clip(np.ceil(4 * self.shards * share), 1, self.shards).astype(np.int64)
 
-    def deal(self, triples: Sequence[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    def deal(self, triples: Sequence[np.ndarray]) -> dict[int, np.ndarray]:
         """Each shard that gets any of the triples, with their positions."""
         first, second, third = triples
-        shard = (self.home(first, second) + third % self.fan(first, second)) % self.shards
-        order = np.argsort(shard.astype(np.min_scalar_type(self.shards)), kind="stable")
-        starts = np.flatnonzero(np.diff(shard[order], prepend=-1))
-        return zip(shard[order[starts]].tolist(), np.split(order, starts[1:]))
+        return arrays.positions_by_value((self.home(first, second) + third % self.fan(first, second)) % self.shards)
+
+    def deal_words(self, ids: np.ndarray) -> dict[int, np.ndarray]:
+        """Each shard that holds any of the words, with their positions. It has word k at ``k // shards``."""
+        return arrays.positions_by_value(ids % self.shards)
 
-    def write(self, shard: int, trie: bytes) -> None:
-        """Put a trie in place in one step. A repeated task writes the same bytes."""
+    def write(self, shard: int, kind: str, content: bytes) -> None:
+        """Put a shard's file in place in one step. A repeated task writes the same bytes."""
         file_system, path = open_folder(self.folder)
         file_system.create_dir(path)
         unfinished = f"{path}/{uuid.uuid4().hex}.part"
         with file_system.open_output_stream(unfinished) as file:
-            file.write(trie)
-        file_system.move(unfinished, f"{path}/{shard}.trie")
+            file.write(content)
+        file_system.move(unfinished, f"{path}/{shard}.{kind}")
 
-    def open(self, shard: int) -> np.ndarray:
-        """Map a trie into memory. From a store that cannot be mapped, the one shard is read."""
+    def open(self, shard: int, kind: str) -> np.ndarray:
+        """Map a shard's file into memory. From a store that cannot be mapped, that one file is read."""
         file_system, path = open_folder(self.folder)
         opener = pa.memory_map if isinstance(file_system, LocalFileSystem) else file_system.open_input_file
-        with opener(f"{path}/{shard}.trie") as file:
+        with opener(f"{path}/{shard}.{kind}") as file:
             return np.frombuffer(file.read_buffer(), np.uint8)
 
 

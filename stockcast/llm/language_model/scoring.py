@@ -13,37 +13,45 @@ from pyspark.sql import functions as F
 from stockcast.llm.common.staging import parts, save, total
 from stockcast.llm.kernels import arrays, ngram_trie
 from stockcast.llm.kernels.packing import pack, unpack, unpack_all
-from stockcast.llm.language_model.blocks import each_row, with_word_values
-from stockcast.llm.language_model.layout import Layout, triples_around
+from stockcast.llm.language_model.blocks import each_row
+from stockcast.llm.language_model.layout import TRIE, WORDS, Layout, triples_around
 from stockcast.llm.language_model.training import TrigramModel
+from stockcast.llm.language_model.vocabulary import number_words
 
-_WORDS = ("first", "second", "third")
-_QUESTIONS = "block bigint, shard bigint, size bigint, first binary, second binary, third binary"
+_TRIPLE = ("first", "second", "third")
+_QUESTIONS = "block bigint, shard bigint, size bigint, first binary, second binary, third binary, words binary"
+_ANSWERS = "block bigint, shard bigint, codes binary, retained binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_NO_POSITIONS = np.zeros(0, np.int64)
+TASK_TOKENS = 1_500_000
 
 
-def score_blocks(blocks: DataFrame, model: TrigramModel, task_tokens: int = 1_500_000) -> DataFrame:
+def score_blocks(blocks: DataFrame, model: TrigramModel, task_tokens: int = TASK_TOKENS) -> DataFrame:
     """One row for each row that ``tokenize`` was given, whether or not the model learned from it.
 
     ``n_tokens`` counts its words and the end, and ``n_known`` those seen in training. ``score`` is the
     log10 probability of the whole text, and ``base_score`` that under the add-one unigram alone. A shard
     is opened by as many tasks as keep each at about ``task_tokens`` questions.
     """
-    layout = model.layout
-    numbered = with_word_values(blocks, model.vocabulary, "id", "retained")
-    questions = numbered.select("block", "tokens", "id").mapInArrow(partial(_ask, layout=layout), _QUESTIONS)
-    replicas = parts(total(blocks, "n_tokens"), layout.shards * task_tokens)
+    return _score_numbered(number_words(blocks, model.vocabulary), model.layout, task_tokens)
+
+
+def score_corpus(model: TrigramModel, task_tokens: int = TASK_TOKENS) -> DataFrame:
+    """``score_blocks`` for the blocks that ``model`` was built from, whose words are numbered already."""
+    return _score_numbered(model.corpus, model.layout, task_tokens)
+
+
+def _score_numbered(numbered: DataFrame, layout: Layout, task_tokens: int) -> DataFrame:
+    questions = numbered.select("block", "tokens", "ids").mapInArrow(partial(_ask, layout=layout), _QUESTIONS)
+    replicas = parts(total(numbered, "n_tokens"), layout.shards * task_tokens)
     asked = questions.withColumn("replica", F.pmod(F.xxhash64("block"), F.lit(replicas)))
 
     def answer(rows: pa.Table) -> pa.Table:
-        trie = layout.open(rows["shard"][0].as_py())
-        codes = ngram_trie.look_up(trie, [unpack_all(rows[name]) for name in _WORDS])
-        per_block = np.split(codes, np.cumsum(rows["size"].to_numpy())[:-1])
-        return rows.select(["block", "shard"]).append_column("codes", [[own.T.tobytes() for own in per_block]])
+        return _answer(rows, layout)
 
-    answers = asked.groupBy("shard", "replica").applyInArrow(answer, "block bigint, shard bigint, codes binary")
-    gathered = save(answers).groupBy("block").agg(F.expr("collect_list(struct(shard, codes)) AS answers"))
-    return numbered.join(gathered, "block", "left").mapInArrow(partial(_score, layout=layout), _SCORES)
+    answers = save(asked.groupBy("shard", "replica").applyInArrow(answer, _ANSWERS))
+    gathered = answers.groupBy("block").agg(F.expr("collect_list(struct(shard, codes, retained)) AS answers"))
+    return numbered.join(gathered, "block").mapInArrow(partial(_score, layout=layout), _SCORES)
 
 
 def _known_triples(tokens: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
@@ -55,22 +63,41 @@ def _known_triples(tokens: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, lis
 
 def _ask(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     for block in each_row(batches):
-        _, triples, _ = _known_triples(unpack(block["tokens"]), unpack(block["id"]))
-        rows = [
-            {"block": block["block"], "shard": shard, "size": len(own)}
-            | {name: pack(words[own]) for name, words in zip(_WORDS, triples)}
-            for shard, own in layout.deal(triples)
-        ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+        ids = unpack(block["ids"])
+        _, triples, _ = _known_triples(unpack(block["tokens"]), ids)
+        triples_at, words_at = layout.deal(triples), layout.deal_words(ids)
+        rows = []
+        for shard in triples_at | words_at:
+            own, slots = triples_at.get(shard, _NO_POSITIONS), words_at.get(shard, _NO_POSITIONS)
+            asked = {name: pack(column[own]) for name, column in zip(_TRIPLE, triples)}
+            asked["words"] = pack(ids[slots] // layout.shards)
+            rows.append({"block": block["block"], "shard": shard, "size": len(own), **asked})
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _answer(rows: pa.Table, layout: Layout) -> pa.Table:
+    shard = rows["shard"][0].as_py()
+    codes = ngram_trie.look_up(layout.open(shard, TRIE), [unpack_all(rows[name]) for name in _TRIPLE])
+    retained = layout.open(shard, WORDS).view("<i8")
+    return pa.table(
+        {
+            "block": rows["block"],
+            "shard": rows["shard"],
+            "codes": [own.T.tobytes() for own in np.split(codes, np.cumsum(rows["size"].to_numpy())[:-1])],
+            "retained": [pack(retained[unpack(places)]) for places in rows["words"].to_pylist()],
+        }
+    )
 
 
 def _score(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     for block in each_row(batches):
-        tokens, ids, lengths = unpack(block["tokens"]), unpack(block["id"]), unpack(block["lengths"])
-        pair, pair_backoff, triple = _token_codes(tokens, ids, block["answers"] or [], layout)
-        counts = layout.count_of(ids)
-        word_backoff = 1 - unpack(block["retained"]) / np.maximum(counts, 1)
+        tokens, ids, lengths = unpack(block["tokens"]), unpack(block["ids"]), unpack(block["lengths"])
+        answers = {answer["shard"]: answer for answer in block["answers"]}
+        pair, pair_backoff, triple = _token_codes(tokens, ids, answers, layout)
+        counts, retained = layout.count_of(ids), np.empty_like(ids)
+        for shard, slots in layout.deal_words(ids).items():
+            retained[slots] = unpack(answers[shard]["retained"])
+        word_backoff = 1 - retained / np.maximum(counts, 1)
         previous = np.roll(tokens, 1)
 
         decoded = ngram_trie.PROBABILITY_OF
@@ -90,13 +117,12 @@ def _score(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.Rec
         )
 
 
-def _token_codes(tokens: np.ndarray, ids: np.ndarray, answers: list[dict], layout: Layout) -> np.ndarray:
+def _token_codes(tokens: np.ndarray, ids: np.ndarray, answers: dict[int, dict], layout: Layout) -> np.ndarray:
     """Lay the shards' answers out along the block: three rows of codes with a column per token."""
     wanted, triples, place = _known_triples(tokens, ids)
-    by_shard = {answer["shard"]: answer["codes"] for answer in answers}
     distinct = np.empty((3, len(triples[0])), np.uint8)
-    for shard, own in layout.deal(triples):
-        distinct[:, own] = np.frombuffer(by_shard[shard], np.uint8).reshape(3, -1)
+    for shard, own in layout.deal(triples).items():
+        distinct[:, own] = np.frombuffer(answers[shard]["codes"], np.uint8).reshape(3, -1)
     codes = np.repeat(ngram_trie.UNSEEN[:, None], len(tokens), axis=1)
     codes[:, wanted] = distinct[:, place]
     return codes

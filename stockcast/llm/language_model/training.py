@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.cluster import scratch_folder
-from stockcast.llm.common.prefix_sums import with_prefix_sums
 from stockcast.llm.common.staging import parts, save, saved_briefly
 from stockcast.llm.kernels import arrays
 from stockcast.llm.kernels.ngram_trie import build_trie
 from stockcast.llm.kernels.packing import pack, unpack, unpack_all
-from stockcast.llm.language_model.blocks import each_row, with_word_values
-from stockcast.llm.language_model.layout import Layout, triples_around
+from stockcast.llm.language_model.blocks import each_row
+from stockcast.llm.language_model.layout import TRIE, WORDS, Layout, triples_around
+from stockcast.llm.language_model.vocabulary import Vocabulary, build_vocabulary, number_words
 from stockcast.sources.folders import qualified
 
 _TRIPLE = ("first", "second", "third", "count")
@@ -28,10 +28,11 @@ _SPREAD_PAIR = "struct<first bigint, second bigint, count bigint, successors big
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """``vocabulary`` has ``(word, id, retained)``: the part of a word's count that its bigrams keep."""
+    """``corpus`` holds the blocks that the model was built from, held-out rows too, with numbered words."""
 
-    vocabulary: DataFrame
+    vocabulary: Vocabulary
     layout: Layout
+    corpus: DataFrame
 
 
 def train_model(blocks: DataFrame, shard_tokens: int = 1_000_000) -> TrigramModel:
@@ -41,16 +42,14 @@ def train_model(blocks: DataFrame, shard_tokens: int = 1_000_000) -> TrigramMode
     the probabilities.
     """
     spark = blocks.sparkSession
-    seen = blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)").where("count > 0")
-    with saved_briefly(seen.groupBy("word").agg(F.sum("count").alias("count"))) as counted:
-        ranked = with_prefix_sums(counted, [], [F.desc("count"), "word"], id=F.lit(1))
-        vocabulary = save(ranked.withColumn("id", F.col("id") + 1))
+    vocabulary = build_vocabulary(blocks, part_entries=parts(shard_tokens, 4))
     layout = _plan_layout(vocabulary, shard_tokens, qualified(spark, scratch_folder(spark, "tries")))
 
     def merge(rows: pa.Table) -> pa.Table:
         return _merge_shard(rows, layout)
 
-    numbered = with_word_values(blocks, vocabulary, "id").select("lengths", "training", "tokens", "id")
+    corpus = number_words(blocks, vocabulary)
+    numbered = corpus.select("lengths", "training", "tokens", "ids")
     schema = ", ".join(["shard bigint", *(f"{name} binary" for name in _TRIPLE)])
     counts = numbered.mapInArrow(partial(_count_triples, layout=layout), schema)
     schema = f"shard bigint, pairs array<binary>, triples array<binary>, spread array<{_SPREAD_PAIR}>"
@@ -58,12 +57,12 @@ def train_model(blocks: DataFrame, shard_tokens: int = 1_000_000) -> TrigramMode
         shards = spark.range(layout.shards).toDF("shard").join(merged.drop("spread"), "shard", "left")
         complete = shards.join(_spread_totals(merged, layout.shards), "shard", "left")
         retained = complete.mapInArrow(partial(_write_tries, layout=layout), "id bigint, retained bigint")
-        retained = save(retained.groupBy("id").agg(F.sum("retained").alias("retained")))
-    return TrigramModel(save(vocabulary.join(retained, "id", "left").select("word", "id", "retained")), layout)
+        _write_words(retained, layout)
+    return TrigramModel(vocabulary, layout, corpus)
 
 
-def _plan_layout(vocabulary: DataFrame, shard_tokens: int, folder: str) -> Layout:
-    steps = vocabulary.groupBy("count").agg(F.min("id").alias("first"), F.count("*").alias("words"))
+def _plan_layout(vocabulary: Vocabulary, shard_tokens: int, folder: str) -> Layout:
+    steps = vocabulary.runs.groupBy("count").agg(F.min("first_id").alias("first"), F.sum("size").alias("words"))
     counts, first_ids, words = (column.to_numpy() for column in steps.toArrow().sort_by("first").columns)
     n_tokens = int(counts @ words)
     shards = parts(n_tokens, shard_tokens)
@@ -79,14 +78,28 @@ def _spread_totals(merged: DataFrame, shards: int) -> DataFrame:
     return by_shard.agg(F.collect_list(F.struct(*_PAIR)).alias("spread"))
 
 
+def _write_words(retained: DataFrame, layout: Layout) -> None:
+    """Add up the tries' ``(id, retained)`` and give every shard the totals of its words."""
+
+    def write(rows: pa.Table) -> pa.Table:
+        totals = np.zeros(layout.n_words // layout.shards + 1, "<i8")
+        totals[rows["id"].to_numpy() // layout.shards] = rows["retained"].to_numpy()
+        layout.write(rows["shard"][0].as_py(), WORDS, totals.tobytes())
+        return rows.select(["shard"])[:1]
+
+    one_per_shard = retained.sparkSession.range(layout.shards).withColumn("retained", F.lit(0))
+    summed = retained.union(one_per_shard).groupBy("id").agg(F.sum("retained").alias("retained"))
+    save(summed.withColumn("shard", F.col("id") % layout.shards).groupBy("shard").applyInArrow(write, "shard bigint"))
+
+
 def _count_triples(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     for block in each_row(batches):
         training = np.repeat(unpack(block["training"]) > 0, unpack(block["lengths"]))
-        triples, place = triples_around(unpack(block["tokens"]), unpack(block["id"]), training)
+        triples, place = triples_around(unpack(block["tokens"]), unpack(block["ids"]), training)
         columns = dict(zip(_TRIPLE, [*triples, np.bincount(place)]))
         rows = [
             {"shard": shard, **{name: pack(values[own]) for name, values in columns.items()}}
-            for shard, own in layout.deal(triples)
+            for shard, own in layout.deal(triples).items()
         ]
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
@@ -127,7 +140,7 @@ def _write_tries(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[
             triples=triples[:3],
             triple_probability=(triples[3] - 1) / context_count,
         )
-        layout.write(shard["shard"], trie)
+        layout.write(shard["shard"], TRIE, trie)
 
         at_home = layout.home(first, second) == shard["shard"]
         (ids,), place = arrays.distinct_rows(first[at_home])

@@ -10,7 +10,7 @@ from stockcast.llm.common.documents import words
 from stockcast.llm.decontamination import flag_contamination
 from stockcast.llm.embedding_dedup import group_similar_vectors
 from stockcast.llm.language_id import identify_languages, read_vocabulary, train_language_models
-from stockcast.llm.language_model import score_blocks, tokenize, train_model
+from stockcast.llm.language_model import score_corpus, tokenize, train_model
 from stockcast.llm.mixing import cycling_weights, plan_mix
 from stockcast.llm.near_dedup import group_near_duplicates
 from stockcast.llm.passage_dedup import remove_repeated_passages
@@ -55,10 +55,9 @@ def suffix_array_dedup(spark: SparkSession, tables: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's log10 probability under a trigram model of six sevenths of the corpus."""
     held_out = _in_fold(2, of=7)
-    blocks = tokenize(_documents(spark, tables), training=~held_out)
-    model = train_model(blocks)
+    model = train_model(tokenize(_documents(spark, tables), training=~held_out))
     train_tokens = F.lit(model.layout.n_tokens).cast("bigint").alias("train_tokens")
-    scores = score_blocks(blocks, model)
+    scores = score_corpus(model)
     return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 

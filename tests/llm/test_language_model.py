@@ -68,8 +68,7 @@ def test_the_formulas_give_a_distribution():
 
 
 @pytest.mark.parametrize("shard_tokens", [300, 1_000_000])
-def test_scores_follow_the_formulas_however_the_model_is_sharded(spark, monkeypatch, shard_tokens):
-    monkeypatch.setattr("stockcast.llm.language_model.blocks.COMMON_WORDS", shard_tokens // 30)
+def test_scores_follow_the_formulas_however_the_model_is_sharded(spark, shard_tokens):
     model = train_model(tokenize(documents(spark, TRAINING), block_bytes=2000), shard_tokens)
     texts = [*map(walk, range(500, 520)), "w0 w1 unseen w0 w1 w7 é", *TRAINING[-30:]]
     rows = keyed(rows_of(score_blocks(tokenize(documents(spark, texts)), model, task_tokens=50)), "doc_id")
@@ -82,6 +81,15 @@ def test_scores_follow_the_formulas_however_the_model_is_sharded(spark, monkeypa
     assert sum(row["score"] for row in unseen) > 0.7 * sum(row["base_score"] for row in unseen)
 
 
+def test_a_small_model_scores_a_larger_corpus_and_no_word_passes_for_the_end(spark):
+    training = ["END end End w0", "w0 w1 END", "w0 w1"]
+    texts = [*map(walk, range(30)), "END", "end END w0 w1", None]
+    model = train_model(tokenize(documents(spark, training)), shard_tokens=4)
+    rows = keyed(rows_of(score_blocks(tokenize(documents(spark, texts), block_bytes=500), model)), "doc_id")
+    expected = CountingModel(training, as_stored)
+    assert [rows[doc_id]["score"] for doc_id in range(len(texts))] == pytest.approx(list(map(expected.score, texts)))
+
+
 def test_without_training_rows_every_token_is_unknown_and_certain(spark):
     blocks = tokenize(documents(spark, [(None, "a b"), (None, "a b")]), training=False)
     row = {"doc_id": None, "n_tokens": 3, "n_known": 0, "base_score": 0.0, "score": 0.0}
