@@ -69,16 +69,30 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def distinct_rows(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """The sorted distinct rows of non-negative columns, and each input row's place among them."""
-    code = columns[0]
+    code = columns[0].astype(np.int64, copy=False)
     for column in columns[1:]:
         radix = int(column.max(initial=0)) + 1
         if (int(code.max(initial=0)) + 1) * radix >= 2**63:
             code = np.unique(code, return_inverse=True)[1]
         code = code * radix + column
-    distinct, place = np.unique(code, return_inverse=True)
-    example = np.empty(len(distinct), np.int64)
-    example[place] = np.arange(len(code))
-    return [column[example] for column in columns], place
+    order, ordered = _sort(code)
+    opens = np.ones(len(code), bool)
+    opens[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty_like(order)
+    place[order] = np.cumsum(opens) - 1
+    example = order[opens]
+    return [column.take(example) for column in columns], place
+
+
+def _sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of non-negative values, and the values in it. Where it fits, a value carries its position."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(values)
+        return order, values.take(order)
+    tagged = values.astype(np.int64, copy=False) << bits | np.arange(len(values))
+    tagged.sort()
+    return tagged & (2**bits - 1), tagged >> bits
 
 
 def positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:

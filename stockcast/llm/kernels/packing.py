@@ -10,8 +10,9 @@ import zstandard
 def pack(values: np.ndarray) -> bytes:
     """Compress byte plane by byte plane; the higher planes are nearly constant."""
     width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
-    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+    digits = values.astype("<u4" if width <= 4 else "<u8")
+    planes = b"".join((digits >> 8 * plane).astype(np.uint8) for plane in range(width))
+    return bytes([width]) + zstandard.compress(planes, 1)
 
 
 def unpack(packed: bytes | None) -> np.ndarray:
@@ -21,7 +22,8 @@ def unpack(packed: bytes | None) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
     values = planes[-1].astype(np.int64)
     for plane in planes[-2::-1]:
-        values = values << 8 | plane
+        values <<= 8
+        values |= plane
     return values
 
 

@@ -86,7 +86,7 @@ def triples_around(tokens: np.ndarray, ids: np.ndarray, wanted: np.ndarray) -> t
     ``tokens`` index ``ids``, whose last is the end token. It also stands before each text and after itself.
     """
     ordered, rank = np.unique(ids, return_inverse=True)
-    own, end = rank[tokens], rank[-1]
+    own, end = rank.astype(np.int32).take(tokens), int(rank[-1])
     following = np.where(own == end, end, np.roll(own, -1))
     columns, place = arrays.distinct_rows(np.roll(own, 1)[wanted], own[wanted], following[wanted])
-    return [ordered[column] for column in columns], place
+    return [ordered.take(column) for column in columns], place

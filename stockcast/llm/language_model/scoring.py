@@ -120,9 +120,11 @@ def _score(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.Rec
 def _token_codes(tokens: np.ndarray, ids: np.ndarray, answers: dict[int, dict], layout: Layout) -> np.ndarray:
     """Lay the shards' answers out along the block: three rows of codes with a column per token."""
     wanted, triples, place = _known_triples(tokens, ids)
-    distinct = np.empty((3, len(triples[0])), np.uint8)
+    # The last row is for the tokens that were not asked about.
+    distinct = np.tile(ngram_trie.UNSEEN, (len(triples[0]) + 1, 1))
     for shard, own in layout.deal(triples).items():
-        distinct[:, own] = np.frombuffer(answers[shard]["codes"], np.uint8).reshape(3, -1)
-    codes = np.repeat(ngram_trie.UNSEEN[:, None], len(tokens), axis=1)
-    codes[:, wanted] = distinct[:, place]
-    return codes
+        for column, codes in zip(distinct.T, np.frombuffer(answers[shard]["codes"], np.uint8).reshape(3, -1)):
+            column[own] = codes
+    row = np.full(len(tokens), -1)
+    row[wanted] = place
+    return distinct.take(row, axis=0).T

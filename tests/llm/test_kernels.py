@@ -31,6 +31,29 @@ def test_words_and_their_hashes(rows):
     assert len(set(zip(expected, hashes, strict=True))) == len(set(expected)) == len(set(hashes))
 
 
+@examples
+@given(st.lists(st.text("ab\x00é", min_size=1, max_size=12), max_size=8))
+def test_joined_words_split_again(words):
+    spelled = pa.array([word.encode() for word in words], pa.binary())
+    assert texts.split_words(pa.array([texts.join_words(spelled)])).values().equals(spelled)
+
+
+@examples
+@given(st.lists(st.sampled_from([0, 1, 255, 256, 70_000]), max_size=30))
+def test_positions_by_value(values):
+    found = arrays.positions_by_value(np.array(values, np.uint64))
+    expected = {value: [at for at, own in enumerate(values) if own == value] for value in values}
+    assert {value: positions.tolist() for value, positions in found.items()} == expected
+
+
+@pytest.mark.parametrize("largest", [3, 2**29, 2**30, 2**31 - 1, 2**58])
+def test_distinct_rows_with_and_without_room_for_positions(largest):
+    rows = [(largest, 0), (0, largest), (largest, largest), (0, largest), (1, 1), (largest, 0)]
+    columns, place = arrays.distinct_rows(*np.array(rows, np.min_scalar_type(-largest)).T)
+    distinct = list(zip(*(column.tolist() for column in columns)))
+    assert distinct == sorted(set(rows)) and [distinct[at] for at in place] == rows
+
+
 @examples
 @given(st.lists(st.lists(st.sampled_from([0, 1, 255]), min_size=19, max_size=19), min_size=1, max_size=60))
 def test_multikey_quicksort_and_common_prefixes(rows):
