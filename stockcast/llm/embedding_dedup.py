@@ -11,6 +11,7 @@ link with each other, so such a clique is counted without comparing its members.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,7 @@ def group_similar_vectors(
         return _sign_codes(embedding, bits, tables, seed)
 
     def compare(rows: pa.Table) -> pa.Table:
-        return _compare_tile(rows, threshold)
+        return _compare_tile(rows, threshold, bits, seed)
 
     hashed = save(nodes.select("node", "copies", "embedding", codes("embedding").alias("codes")))
     crowds = _crowds(_entries(hashed), slice_vectors)
@@ -116,11 +117,11 @@ def _cliques(crowds: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame
 
 
 def _tiles(hashed: DataFrame, crowds: DataFrame, cliques: DataFrame, slice_vectors: int) -> DataFrame:
-    """Every bucket's tiles, with the codes of the earlier tables. A bucket without a crowd is one tile."""
+    """Every bucket's tiles. A bucket without a crowd is one tile."""
     plans = plan_slices(with_component(crowds, cliques).withColumn("load", F.lit(1)), _BUCKET, slice_vectors)
     members = _entries(with_component(hashed, cliques)).join(broadcast_if_small(save(plans)), _BUCKET, "left")
     members = members.fillna({"open_slices": 1, "settled_slices": 0})
-    return deal_to_tiles(members.withColumn("codes", F.slice("codes", 1, F.col("table"))))
+    return deal_to_tiles(members.drop("codes"))
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -142,16 +143,45 @@ def _paired_cosines(ones: pa.ListArray, others: pa.ListArray) -> np.ndarray:
     return cosines
 
 
+def _hyperplanes(length: int, bits: int, tables: int, seed: int) -> Iterator[np.ndarray]:
+    """The normals of the first ``tables`` tables, a column per bit. Every task draws the same ones."""
+    random = np.random.default_rng(seed)
+    return (random.standard_normal((length, bits)) for _ in range(tables))
+
+
+def _signs(matrix: np.ndarray, normals: np.ndarray) -> np.ndarray:
+    return (matrix @ normals > 0) @ (1 << np.arange(normals.shape[1]))
+
+
 def _sign_codes(vectors: pa.ListArray, bits: int, tables: int, seed: int) -> pa.ListArray:
     codes = np.zeros((len(vectors), tables), np.int64)
     for length, rows in _rows_by_length(vectors).items():
-        matrix, random = _matrix(vectors.take(rows)), np.random.default_rng(seed)
-        for table in range(tables):
-            codes[rows, table] = (matrix @ random.standard_normal((length, bits)) > 0) @ (1 << np.arange(bits))
+        matrix = _matrix(vectors.take(rows))
+        for table, normals in enumerate(_hyperplanes(length, bits, tables, seed)):
+            codes[rows, table] = _signs(matrix, normals)
     return arrays.nest(pa.array(codes.ravel()), np.full(len(vectors), tables))
 
 
-def _compare_tile(rows: pa.Table, threshold: float) -> pa.Table:
+def _never_together(
+    matrix: np.ndarray, one: np.ndarray, other: np.ndarray, tables: Iterator[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that share a bucket in none of ``tables``.
+
+    Hashing the few linked vectors again spares every vector from carrying all its codes to every table.
+    """
+    codes = np.zeros(len(matrix), np.int64)
+    for normals in tables:
+        if not len(one):
+            break
+        linked = np.zeros(len(matrix), bool)
+        linked[one] = linked[other] = True
+        codes[linked] = _signs(matrix[linked], normals)
+        apart = codes[one] != codes[other]
+        one, other = one[apart], other[apart]
+    return one, other
+
+
+def _compare_tile(rows: pa.Table, threshold: float, bits: int, seed: int) -> pa.Table:
     """For each node with links that no clique or earlier table has: their weight, and a node that they reach."""
     node, copies, clique = (rows[name].to_numpy() for name in ("node", "copies", "component"))
     left, right = (np.flatnonzero(rows[side].to_numpy()) for side in ("on_left", "on_right"))
@@ -162,9 +192,8 @@ def _compare_tile(rows: pa.Table, threshold: float) -> pa.Table:
     one, other = left[one], right[other]
     if np.array_equal(left, right):
         one, other = one[one < other], other[one < other]
-    for earlier in rows["codes"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).T:
-        apart = earlier[one] != earlier[other]
-        one, other = one[apart], other[apart]
+    earlier_tables = _hyperplanes(matrix.shape[1], bits, rows["table"][0].as_py(), seed)
+    one, other = _never_together(matrix, one, other, earlier_tables)
 
     links = np.bincount(one, copies[other], len(rows)) + np.bincount(other, copies[one], len(rows))
     root = np.arange(len(rows))
