@@ -2,7 +2,8 @@
 
 Equal vectors are one weighted node. Every table hashes a vector to the signs of some random
 projections. Buckets are compared in tiles of bounded size, and a pair counts in the first table where
-it collides. A tile returns link counts and a spanning forest, never the pairs.
+it collides. A tile returns link counts and a spanning forest, never the pairs. A billion vectors need
+over 200 tables, so tables are compared in passes, each of which frees its shuffle before the next starts.
 
 Close copies crowd a bucket in every table. Vectors within half the threshold's angle of one centre all
 link with each other, so such a clique is counted without comparing its members.
@@ -34,12 +35,14 @@ def group_similar_vectors(
     bucket_vectors: int = 512,
     slice_vectors: int = 1024,
     seed: int = 0,
+    pass_vectors: int = 2**22,
 ) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` to rows of ``(vec_id, embedding)``.
 
     Two rows are linked only if their cosine, in double precision, reaches ``threshold``. The code length
     grows with the table to keep about ``bucket_vectors`` in a bucket, and there are always enough tables
-    to miss a pair at the threshold with at most ``miss_probability``.
+    to miss a pair at the threshold with at most ``miss_probability``. A pass shuffles as many tables as
+    hold ``pass_vectors`` together, and at least one; that sets the disk in use, not the result.
 
     ``n_links`` counts the other rows linked directly, repeated rows included. ``component_id`` is the
     smallest id that links reach, and ``kept`` says that it is the row's own; a null id is never kept.
@@ -52,7 +55,8 @@ def group_similar_vectors(
     usable = vectors.where(_is_usable(F.col("embedding")))
     distinct = usable.groupBy("embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     nodes = save(distinct.withColumn("node", F.monotonically_increasing_id()))
-    bits, tables = table_layout(nodes.count(), threshold, miss_probability, bucket_vectors)
+    n_nodes = nodes.count()
+    bits, tables = table_layout(n_nodes, threshold, miss_probability, bucket_vectors)
 
     @F.arrow_udf("array<bigint>")
     def codes(embedding: pa.Array) -> pa.Array:
@@ -62,10 +66,11 @@ def group_similar_vectors(
         return _compare_tile(rows, threshold, bits, seed)
 
     hashed = save(nodes.select("node", "copies", "embedding", codes("embedding").alias("codes")))
-    crowds = _crowds(_entries(hashed), slice_vectors)
+    crowds = _crowds(_entries(hashed, range(tables)), slice_vectors)
     cliques = _cliques(crowds, nodes, threshold)
-    tiles = _tiles(hashed, crowds, cliques.selectExpr("node", "other AS component"), slice_vectors)
-    found = save(tiles.groupBy(*_BUCKET, *TILE).applyInArrow(compare, cliques.schema)).union(cliques)
+    found = cliques
+    for tiles in _tiles(hashed, crowds, cliques, slice_vectors, table_passes(n_nodes, tables, pass_vectors)):
+        found = found.union(save(tiles.groupBy(*_BUCKET, *TILE).applyInArrow(compare, cliques.schema)))
 
     labelled = with_component(nodes, connected_components(found))
     first_ids = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -84,14 +89,22 @@ def table_layout(n_vectors: int, threshold: float, miss_probability: float, buck
     return bits, math.ceil(math.log(miss_probability) / math.log1p(-min(collision, 0.9)))
 
 
+def table_passes(n_vectors: int, tables: int, pass_vectors: int) -> list[range]:
+    """The numbers of the tables that each pass compares."""
+    step = max(1, pass_vectors // max(1, n_vectors))
+    return [range(first, min(first + step, tables)) for first in range(0, tables, step)]
+
+
 def _is_usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _entries(hashed: DataFrame) -> DataFrame:
+def _entries(hashed: DataFrame, tables: range) -> DataFrame:
     """Each node once per table, with the columns of its bucket there."""
-    return hashed.selectExpr("*", "size(embedding) AS length", "posexplode(codes) AS (table, code)")
+    codes = f"posexplode(slice(codes, {tables.start + 1}, {len(tables)})) AS (table, code)"
+    entries = hashed.selectExpr("* EXCEPT (codes)", "size(embedding) AS length", codes)
+    return entries.withColumn("table", F.col("table") + tables.start)
 
 
 def _crowds(entries: DataFrame, slice_vectors: int) -> DataFrame:
@@ -116,12 +129,17 @@ def _cliques(crowds: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame
     return save(chosen.join(cliques, "centre").selectExpr("node", "other", "members - copies AS links"))
 
 
-def _tiles(hashed: DataFrame, crowds: DataFrame, cliques: DataFrame, slice_vectors: int) -> DataFrame:
-    """Every bucket's tiles. A bucket without a crowd is one tile."""
-    plans = plan_slices(with_component(crowds, cliques).withColumn("load", F.lit(1)), _BUCKET, slice_vectors)
-    members = _entries(with_component(hashed, cliques)).join(broadcast_if_small(save(plans)), _BUCKET, "left")
-    members = members.fillna({"open_slices": 1, "settled_slices": 0})
-    return deal_to_tiles(members.drop("codes"))
+def _tiles(
+    hashed: DataFrame, crowds: DataFrame, cliques: DataFrame, slice_vectors: int, passes: list[range]
+) -> Iterator[DataFrame]:
+    """For each pass, the tiles of its tables' buckets. A bucket without a crowd is one tile."""
+    settled = cliques.selectExpr("node", "other AS component")
+    crowded = with_component(crowds, settled).withColumn("load", F.lit(1))
+    plans = broadcast_if_small(save(plan_slices(crowded, _BUCKET, slice_vectors)))
+    labelled = with_component(hashed, settled)
+    for tables in passes:
+        members = _entries(labelled, tables).join(plans, _BUCKET, "left")
+        yield deal_to_tiles(members.fillna({"open_slices": 1, "settled_slices": 0}))
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

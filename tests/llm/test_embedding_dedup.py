@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pytest
 
 from stockcast.llm.common.tiles import deal_to_tiles
-from stockcast.llm.embedding_dedup import group_similar_vectors, table_layout
+from stockcast.llm.embedding_dedup import group_similar_vectors, table_layout, table_passes
 from tests.llm.support import components, table
 from tests.support.compare import rows_of
 
@@ -17,7 +18,8 @@ def results(vectors, **options) -> dict:
     return {row["vec_id"]: (row["n_links"], row["component_id"], row["kept"]) for row in rows}
 
 
-def test_links_and_components_equal_brute_force(spark):
+@pytest.mark.parametrize("passes", [{}, {"pass_vectors": 3_000}], ids=["one pass", "several passes"])
+def test_links_and_components_equal_brute_force(spark, passes):
     random = np.random.default_rng(0)
     cloud = random.standard_normal(24) + 0.35 * random.standard_normal((150, 24))
     angles = 0.3 * np.arange(15)
@@ -28,7 +30,7 @@ def test_links_and_components_equal_brute_force(spark):
     linked = (unit @ unit.T >= 0.9) & ~np.eye(len(unit), dtype=bool)
     lowest = components(range(len(unit)), np.argwhere(linked).tolist())
 
-    found = results(table(spark, enumerate(matrix.tolist()), SCHEMA), bucket_vectors=8, slice_vectors=30)
+    found = results(table(spark, enumerate(matrix.tolist()), SCHEMA), bucket_vectors=8, slice_vectors=30, **passes)
     assert found == {row: (linked[row].sum(), lowest[row], lowest[row] == row) for row in lowest}
 
 
@@ -60,3 +62,11 @@ def test_the_chance_of_missing_a_link_is_the_same_at_every_size():
         bits, tables = table_layout(n_vectors, 0.9, 1e-4, 512)
         assert n_vectors / 2**bits <= 512
         assert (1 - (1 - math.acos(0.9) / math.pi) ** bits) ** tables <= 1e-4
+
+
+def test_passes_take_every_table_once_and_shuffle_a_large_input_once_at_a_time():
+    for n_vectors in (0, 10**3, 10**6, 10**9):
+        _, tables = table_layout(n_vectors, 0.9, 1e-4, 512)
+        passes = table_passes(n_vectors, tables, 2**22)
+        assert [number for numbers in passes for number in numbers] == list(range(tables))
+        assert max(map(len, passes)) * n_vectors <= max(n_vectors, 2**22)
