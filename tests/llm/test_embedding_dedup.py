@@ -7,6 +7,7 @@ import pytest
 
 from stockcast.llm.common.tiles import deal_to_tiles
 from stockcast.llm.embedding_dedup import group_similar_vectors, table_layout, table_passes
+from stockcast.llm.tables import read_corpus_table
 from tests.llm.support import components, table
 from tests.support.compare import rows_of
 
@@ -18,6 +19,13 @@ def results(vectors, **options) -> dict:
     return {row["vec_id"]: (row["n_links"], row["component_id"], row["kept"]) for row in rows}
 
 
+def brute_force(matrix: np.ndarray, ids: list[int]) -> dict:
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.9) & ~np.eye(len(unit), dtype=bool)
+    lowest = components(ids, np.array(ids)[np.argwhere(linked)].tolist())
+    return {vec_id: (links.sum(), lowest[vec_id], lowest[vec_id] == vec_id) for vec_id, links in zip(ids, linked)}
+
+
 @pytest.mark.parametrize("passes", [{}, {"pass_vectors": 3_000}], ids=["one pass", "several passes"])
 def test_links_and_components_equal_brute_force(spark, passes):
     random = np.random.default_rng(0)
@@ -26,12 +34,15 @@ def test_links_and_components_equal_brute_force(spark, passes):
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, 22)])
     copies = [*(cloud[1] + 0.12 * random.standard_normal((120, 24))), *[cloud[0]] * 100, *[cloud[1]] * 9]
     matrix = random.permutation(np.vstack([cloud, chain, copies, random.standard_normal((100, 24))]))
-    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-    linked = (unit @ unit.T >= 0.9) & ~np.eye(len(unit), dtype=bool)
-    lowest = components(range(len(unit)), np.argwhere(linked).tolist())
 
     found = results(table(spark, enumerate(matrix.tolist()), SCHEMA), bucket_vectors=8, slice_vectors=30, **passes)
-    assert found == {row: (linked[row].sum(), lowest[row], lowest[row] == row) for row in lowest}
+    assert found == brute_force(matrix, list(range(len(matrix))))
+
+
+def test_the_default_settings_find_every_link_of_the_sample(spark, sample_tables):
+    vectors = read_corpus_table(spark, sample_tables, "embeddings")
+    ids, embeddings = map(list, zip(*vectors.select("vec_id", "embedding").collect()))
+    assert results(vectors) == brute_force(np.array(embeddings), ids)
 
 
 def test_a_large_group_of_close_copies_is_not_compared_pairwise(spark, monkeypatch):
