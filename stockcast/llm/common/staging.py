@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ _PARQUET_OPTIONS = {
     "parquet.block.size": str(16 * 2**20),
     "parquet.page.size.row.check.min": "1",
 }
+_STEP_FOLDER: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def save(rows: DataFrame) -> DataFrame:
@@ -33,9 +36,32 @@ def save(rows: DataFrame) -> DataFrame:
     Joins in ``rows`` split their hot keys even where that costs one more shuffle. Spark cannot do so
     when one side is aggregated by the join key in the same plan, so such a side is saved first.
     """
+    if step_folder := _STEP_FOLDER.get():
+        return _write(rows, f"{step_folder}/{uuid.uuid4().hex}")
     return _write(rows, scratch_folder(rows.sparkSession, "corpus"))
 
 
+def run_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply ``steps`` one after the other, each to the written result of the one before.
+
+    Every step has a new folder for that input and for the tables that it saves. The folder is removed
+    when the step ends or fails, so only the last result stays. The files behind ``rows`` are not touched.
+    """
+    spark = rows.sparkSession
+    own_folder = scratch_folder(spark, "step")
+    for step in steps:
+        next_folder = scratch_folder(spark, "step")
+        outer = _STEP_FOLDER.set(own_folder)
+        try:
+            rows = _write(step(rows), f"{next_folder}/rows")
+        finally:
+            _STEP_FOLDER.reset(outer)
+            location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(own_folder)
+            location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+        own_folder = next_folder
+    return rows
+
+
 @contextmanager
 def saved_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``save``, for a large table that only one block needs. Its new folder is removed after that."""

@@ -1,12 +1,15 @@
 """The shared Spark steps, and what all operators promise about empty tables and extra columns."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from stockcast.llm import queries
 from stockcast.llm.common.components import connected_components
 from stockcast.llm.common.prefix_sums import with_prefix_sums
+from stockcast.llm.common.staging import run_in_turn, save
+from stockcast.sources.folders import local_path
 from tests.llm.support import components, table
 from tests.support.compare import rows_of
 
@@ -40,6 +43,38 @@ def test_prefix_sums_run_across_ranges(spark):
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
 
 
+def files_of(rows) -> list[Path]:
+    return [Path(local_path(file)) for file in rows.inputFiles()]
+
+
+def test_steps_leave_only_the_first_input_and_the_last_result(spark):
+    read = []
+
+    def double(rows):
+        intermediate = save(rows.selectExpr("2 * id AS id"))
+        read.extend(files_of(rows) + files_of(intermediate))
+        return intermediate
+
+    given = save(spark.range(5))
+    result = run_in_turn(given, [double] * 3)
+    assert sorted(row["id"] for row in result.collect()) == [0, 8, 16, 24, 32]
+    assert {file for file in read if file.exists()} == set(files_of(given)) < set(read)
+
+
+def test_a_failed_step_removes_its_tables_and_no_others(spark):
+    written = []
+
+    def fail(rows):
+        written.extend(files_of(save(rows)))
+        raise RuntimeError("stopped")
+
+    given = save(spark.range(5))
+    with pytest.raises(RuntimeError, match="stopped"):
+        run_in_turn(given, [fail])
+    assert save(given).count() == 5
+    assert written and not any(file.parent.parent.exists() for file in written)
+
+
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
 def test_every_odd_row_gets_an_answer_and_empty_tables_give_none(spark, odd_corpus, empty_corpus, report):
     answered, empty = report(spark, odd_corpus), report(spark, empty_corpus)
