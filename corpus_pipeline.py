@@ -12,12 +12,13 @@ other, a null language is only not learned from, and a null source is a source o
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockcast.cluster import build_session
-from stockcast.llm.common.staging import save
+from stockcast.llm.common.staging import run_in_turn
 from stockcast.llm.decontamination import drop_contaminated
 from stockcast.llm.language_id import keep_identified, read_vocabulary, train_language_models
 from stockcast.llm.mixing import apply_mix, cycling_weights, plan_mix
@@ -70,11 +71,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table in ``sf_dir``, through Parquet in the shared folder."""
+    """Apply the stages to the ``documents`` table in ``sf_dir``, through Parquet in the shared folder.
+
+    The tables that a stage wrote are removed once they are no longer needed, so only the mix stays there.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir))
-    return docs
+    return run_in_turn(docs, [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES])
 
 
 def main() -> None:
