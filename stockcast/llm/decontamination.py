@@ -45,8 +45,10 @@ _VIEWS = ("with_names", "without_names")
 class TemplateSettings:
     """A document holds an item if matching windows cover ``min_tokens`` of it, or all of a shorter item.
 
-    A window counts only with ``min_fixed_tokens`` that are no placeholders, since any two lists of
-    numbers would match otherwise. An item shorter than ``window`` is one window.
+    Slots may be filled differently only where the windows that line up have ``min_fixed_tokens`` between
+    them that are no placeholders, since any two lists of numbers would match otherwise. Unchanged windows
+    always count. An item shorter than ``window`` is one window, and one shorter than ``min_fixed_tokens``
+    matches nothing.
     """
 
     window: int = 8
@@ -88,14 +90,16 @@ def drop_contaminated(
 def find_items(docs: DataFrame, benchmark: DataFrame, settings: TemplateSettings) -> DataFrame:
     """``(key, item_id, matched_tokens, reparameterised)`` for each item that a document holds."""
     index = save(_item_windows(benchmark, settings))
-    widths = {settings.window} | {row["width"] for row in index.select("width").distinct().collect()}
-    windows = _document_windows(docs, sorted(widths))
+    kinds = {(False, settings.window), *map(tuple, index.select("literal", "width").distinct().collect())}
+    shapes = [(view, width) for literal, width in sorted(kinds) for view in (["tokens"] if literal else _VIEWS)]
+    windows = _document_windows(docs, shapes)
     known = windows.join(broadcast_if_small(index.select("digest")), "digest", "left_semi")
     hits = known.join(index, "digest").selectExpr(
         "key",
         "item",
         "position - item_position AS shift",
         "sequence(item_position, item_position + width - 1) AS covered",
+        "fixed",
         "transform(slots, s -> struct(s.type AS type, s.value AS old, tokens[s.offset] AS new)) AS fillings",
     )
 
@@ -104,10 +108,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, settings: TemplateSettings
 
     alignments = hits.groupBy("key", "item", "shift").agg(
         F.expr(union("covered")).alias("covered"),
+        F.size(F.expr(union("fixed"))).alias("n_fixed"),
         F.expr(union("if(forall(fillings, f -> f.old = f.new), covered, NULL)")).alias("unchanged"),
         F.expr(union("fillings")).alias("fillings"),
     )
-    checked = alignments.withColumn("consistent", _one_for_one(F.col("fillings")))
+    distinctive = F.col("n_fixed") >= settings.min_fixed_tokens
+    checked = alignments.withColumn("consistent", distinctive & _one_for_one(F.col("fillings")))
     found = checked.groupBy("key", "item").agg(
         F.size(F.expr(union("if(consistent, covered, unchanged)"))).alias("matched_tokens"),
         F.expr("bool_or(consistent AND exists(fillings, f -> f.old != f.new)) AS reparameterised"),
@@ -134,25 +140,47 @@ def with_templates(rows: DataFrame) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, settings: TemplateSettings) -> DataFrame:
-    items = with_templates(benchmark.select("item_id", "text").distinct()).select(
-        F.expr("struct(item_id, xxhash64(tokens) AS digest, size(tokens) AS n_tokens) AS item"),
-        F.least(F.size("tokens"), F.lit(settings.window)).alias("width"),
+    """Windows that cover every token of the items, with their ``slots`` and their ``fixed`` positions.
+
+    A window of placeholders alone would join with every list of numbers. It is indexed by its ``literal``
+    tokens instead, and as a template within the stretches of ``min_tokens`` that have enough fixed ones.
+    """
+    templates = with_templates(benchmark.select("item_id", "text").distinct())
+    views = [f"struct({view} AS view, {view not in _VIEWS} AS literal)" for view in (*_VIEWS, "tokens")]
+    items = templates.where(F.size("tokens") >= settings.min_fixed_tokens).selectExpr(
+        "struct(item_id, xxhash64(tokens) AS digest, size(tokens) AS n_tokens) AS item",
         "tokens",
-        F.explode(F.array(*_VIEWS)).alias("view"),
+        "without_names",
+        f"inline(array({', '.join(views)}))",
     )
-    windows = items.selectExpr("*", "explode(sequence(0, size(tokens) - width)) AS item_position")
+    usual, wide = (F.least(F.size("tokens"), F.lit(width)) for width in (settings.window, settings.min_tokens))
+    windows = items.withColumn("width", F.explode(F.array_distinct(F.array(usual, wide))))
+    windows = windows.selectExpr("*", "explode(sequence(0, size(tokens) - width)) AS item_position")
     windows = windows.withColumn("window", F.expr("slice(view, item_position + 1, width)"))
     cells = F.expr("transform(window, (t, i) -> struct(i AS offset, t AS type, tokens[item_position + i] AS value))")
-    slots = F.filter(cells, lambda cell: _is_slot(cell["type"])).alias("slots")
-    indexed = windows.select(F.xxhash64("window").alias("digest"), "item", "item_position", "width", slots)
-    return indexed.where(f"width - size(slots) >= {settings.min_fixed_tokens}").distinct()
+    words = F.filter(cells, lambda cell: ~_is_slot(cell["type"]))
+    windows = evaluate_once(
+        windows,
+        slots=F.filter(cells, lambda cell: _is_slot(cell["type"])),
+        fixed=F.transform(words, lambda cell: F.col("item_position") + cell["offset"]),
+    )
+
+    only_quantities = F.forall(F.expr("slice(without_names, item_position + 1, width)"), _is_slot)
+    pattern = F.array_join(F.transform("window", lambda token: F.when(_is_slot(token), "_").otherwise("x")), "")
+    needed = (
+        F.when(F.col("literal"), (F.col("width") == usual) & only_quantities)
+        .when(F.col("width") == usual, F.size("fixed") >= min(1, settings.min_fixed_tokens))
+        .otherwise((F.size("fixed") >= settings.min_fixed_tokens) & pattern.contains("_" * settings.window))
+    )
+    indexed = windows.where(needed).withColumn("digest", F.xxhash64("window"))
+    return indexed.select("digest", "item", "item_position", "literal", "width", "slots", "fixed").distinct()
 
 
-def _document_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
+def _document_windows(docs: DataFrame, shapes: list[tuple[str, int]]) -> DataFrame:
     templates = with_templates(docs.select(document_key(), "text"))
     positions = templates.selectExpr("*", "explode(sequence(0, size(tokens) - 1)) AS position")
-    digests = [F.expr(f"xxhash64(slice({view}, position + 1, {width}))") for view in _VIEWS for width in widths]
-    tokens = F.expr(f"slice(tokens, position + 1, {widths[-1]}) AS tokens")
+    digests = [F.expr(f"xxhash64(slice({view}, position + 1, {width}))") for view, width in shapes]
+    tokens = F.expr(f"slice(tokens, position + 1, {max(width for _, width in shapes)}) AS tokens")
     windows = positions.select("key", "position", tokens, F.array(*digests).alias("digests"))
     return windows.select("key", "position", "tokens", F.explode_outer("digests").alias("digest"))
 

@@ -49,6 +49,33 @@ def test_leaks_are_found_and_lookalikes_are_not(spark, configure, monkeypatch, b
     assert all(row["item_ids"] == [] and row["matched_tokens"] == 0 for row in rows if not row["contaminated"])
 
 
+def test_questions_rich_in_numbers_are_found_verbatim_and_with_other_numbers(spark):
+    questions = {
+        "How many seconds are in {} hours and {} minutes?": [3, 20],
+        "What is the median of {}, {}, {}, {}, {}?": [3, 9, 4, 7, 12],
+        "Find the mean of the numbers " + "{}, " * 8: range(12, 34, 3),
+        "Give the sum of " + "{}, " * 20: range(40, 60),
+        "Sort " + "{}, " * 20 + "in ascending order": range(80, 60, -1),
+    }
+    items = [(item_id, form.format(*numbers)) for item_id, (form, numbers) in enumerate(questions.items())]
+    expected = {f"{prose(1, 9)} {text} {prose(2, 9)}": ([item_id], False) for item_id, text in items}
+    expected |= {form.format(*range(100, 120)): ([item_id], True) for item_id, form in enumerate(questions)}
+    items += [(10, "What is 12 + 7?"), (11, NUMBERS), (12, "5 kg, 7 kg, 9 kg")]
+    expected |= {f"Try this: {text}": ([item_id], False) for item_id, text in items[-3:]}
+    lookalikes = [
+        "How many seconds are in 3 hours and 20 apples?",
+        "How many days are in 3 days and 20 days?",
+        "What is the median of 3, 9, 4?",
+        "Give the sum of 1, 3, 5, 7, 9, 11, 13 and stop",
+        "What is 3 + 4?",
+        "6 kg, 8 kg, 10 kg",
+        " ".join(map(str, range(100, 200))),
+    ]
+    expected |= dict.fromkeys(lookalikes, ([], False))
+    rows = rows_of(flag_contamination(documents(spark, expected), table(spark, items, "benchmark")))
+    assert {row["text"]: (row["item_ids"], row["reparameterised"]) for row in rows} == expected
+
+
 def test_only_the_leaking_rows_of_an_id_are_dropped(spark):
     docs = documents(spark, [(1, QUESTION), (1, "clean"), (1, "clean"), (None, QUESTION), (None, None)])
     kept = drop_contaminated(docs, table(spark, ITEMS, "benchmark"))
