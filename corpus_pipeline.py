@@ -31,7 +31,8 @@ from stockcast.llm.tables import read_corpus_table
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those where no language is likelier than all others together.
 
-    The languages are learned from the documents that name theirs.
+    The languages are learned from the documents that name theirs. Texts that fit even their likeliest one
+    badly, such as gibberish or another language, are dropped too.
     """
     return keep_identified(docs, train_language_models(docs, read_vocabulary()))
 

@@ -30,16 +30,23 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 _LETTER = r"\pL"
 # A language's own piece shares are blended with the mean of all languages and with equal shares.
 _OWN, _POOLED, _EQUAL = 0.95, 0.04, 0.01
+# The log likelihood that any text may fall short by, so that one odd word does not condemn a short one.
+_LEEWAY = 20.0
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """``probabilities`` has a row per piece and a column per language, which bounds what tasks receive."""
+    """``probabilities`` has a row per piece and a column per language, which bounds what tasks receive.
+
+    A word's gain is its log likelihood in a language less that under equal shares for all pieces.
+    ``usual_gains`` has each language's gain per byte on the words that it was learned from.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     trie: lattice.PieceTrie
     probabilities: np.ndarray
+    usual_gains: np.ndarray
 
 
 def read_vocabulary(path: str | None = None) -> list[bytes]:
@@ -65,7 +72,8 @@ def train_language_models(
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     pieces = [piece for piece in dict.fromkeys([*pieces, *(bytes([byte]) for byte in range(256))]) if piece]
     equal_shares = np.full((len(pieces), len(sizes)), 1 / len(pieces))
-    models = LanguageModels(list(sizes), np.log(list(sizes.values())), lattice.PieceTrie.build(pieces), equal_shares)
+    trie = lattice.PieceTrie.build(pieces)
+    models = LanguageModels(list(sizes), np.log(list(sizes.values())), trie, equal_shares, np.zeros(len(sizes)))
     if not sizes:
         return models
 
@@ -77,7 +85,7 @@ def train_language_models(
     neutral = np.array([not re.search(rb"[A-Za-z\x80-\xff]", piece) for piece in pieces])
     for _ in range(rounds):
         models = _reestimate(models, word_counts, neutral)
-    return models
+    return replace(models, usual_gains=_usual_gains(models, word_counts))
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -89,14 +97,23 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return with_fields(docs, _prediction(models))
 
 
-def keep_identified(docs: DataFrame, models: LanguageModels, min_score: float = 0.5) -> DataFrame:
-    """The rows whose ``score`` from ``identify_languages`` exceeds ``min_score``, unchanged.
+def keep_identified(docs: DataFrame, models: LanguageModels, min_score: float = 0.5, min_fit: float = 0.4) -> DataFrame:
+    """The rows whose ``score`` from ``identify_languages`` exceeds ``min_score`` and that fit that language, unchanged.
+
+    The score only compares the learned languages, so gibberish and other languages can have a high one. A text
+    fits if its words with letters have ``min_fit`` of the language's usual gain per byte, less a fixed leeway.
 
     If no language was learned there is nothing to judge by, and every text with a letter stays.
     """
     if not models.languages:
         return docs.where(F.col("text").rlike(_LETTER))
-    return docs.where(_prediction(models)["score"] > min_score)
+
+    @F.arrow_udf("boolean")
+    def identified(text: pa.Array) -> pa.Array:
+        portions = texts.portions(text, 2**22)
+        return pa.concat_arrays([_is_identified(text[portion], models, min_score, min_fit) for portion in portions])
+
+    return docs.where(identified("text"))
 
 
 def _reestimate(models: LanguageModels, word_counts: DataFrame, neutral: np.ndarray) -> LanguageModels:
@@ -123,6 +140,38 @@ def _piece_uses(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> It
     yield pa.record_batch({"language": language, "piece": piece, "uses": uses[language, piece]})
 
 
+def _usual_gains(models: LanguageModels, word_counts: DataFrame) -> np.ndarray:
+    totals = word_counts.mapInArrow(partial(_gain_totals, models=models), "language long, gain double, size double")
+    usual = dict(totals.groupBy("language").agg(F.expr("sum(gain) / greatest(sum(size), 1)")).collect())
+    return np.array([usual.get(language, 0.0) for language in range(len(models.languages))])
+
+
+def _gain_totals(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        language, counts = batch["language"].to_numpy(), batch["count"].to_numpy()
+        _, gains, sizes = _measure_words(pc.utf8_lower(batch["word"]), models)
+        gain, size = (np.bincount(language, counts * own) for own in (gains[np.arange(len(batch)), language], sizes))
+        yield pa.record_batch({"language": np.arange(len(gain)), "gain": gain, "size": size})
+
+
+def _measure_words(spelled: pa.Array, models: LanguageModels) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's log likelihood and gain by language, and its bytes. Without a letter, the last two are 0."""
+    equal_shares = np.full(len(models.probabilities), 1 / len(models.probabilities))
+    scores = lattice.log_likelihoods(spelled, models.trie, np.column_stack([models.probabilities, equal_shares]))
+    has_letter = np.asarray(pc.match_substring_regex(spelled.cast(pa.string(), safe=False), _LETTER))
+    gains = (scores[:, :-1] - scores[:, -1:]) * has_letter[:, None]
+    return scores[:, :-1], gains, (pc.binary_length(spelled).to_numpy() + 1) * has_letter
+
+
+def _is_identified(text: pa.Array, models: LanguageModels, min_score: float, min_fit: float) -> pa.Array:
+    distinct, owner, word = _distinct_words(text)
+    per_word, gains, sizes = _measure_words(distinct, models)
+    best, posterior = _best_language(per_word, owner, word, len(text), models)
+    gain, size = (np.bincount(owner, own, len(text)) for own in (gains[word, best[owner]], sizes[word]))
+    fits = gain + _LEEWAY >= min_fit * models.usual_gains[best] * size
+    return pa.array((np.where(size > 0, posterior, 0.0) > min_score) & fits)
+
+
 def _prediction(models: LanguageModels) -> Column:
     if not models.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
@@ -135,14 +184,25 @@ def _prediction(models: LanguageModels) -> Column:
 
 
 def _predict(text: pa.Array, models: LanguageModels) -> pa.StructArray:
-    """Words are independent, so each distinct word of the batch is scored once."""
-    split = texts.split_words(pc.utf8_lower(text))
-    encoded = split.values().dictionary_encode()
-    per_word = lattice.log_likelihoods(encoded.dictionary, models.trie, models.probabilities)
-    owner, word = arrays.owners(split.counts), encoded.indices.to_numpy()
-    scores = models.log_priors + np.column_stack([np.bincount(owner, own[word], len(text)) for own in per_word.T])
-    posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+    distinct, owner, word = _distinct_words(text)
+    per_word = lattice.log_likelihoods(distinct, models.trie, models.probabilities)
+    language, posterior = _best_language(per_word, owner, word, len(text), models)
     has_letter = pc.match_substring_regex(text, _LETTER).fill_null(False)
-    best = pa.array(models.languages).take(scores.argmax(axis=1))
+    best = pa.array(models.languages).take(language)
     columns = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posterior, 0.0)]
     return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+
+
+def _distinct_words(text: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Words are independent, so each is scored once: the distinct ones, and each occurrence's text and word."""
+    split = texts.split_words(pc.utf8_lower(text))
+    encoded = split.values().dictionary_encode()
+    return encoded.dictionary, arrays.owners(split.counts), encoded.indices.to_numpy()
+
+
+def _best_language(
+    per_word: np.ndarray, owner: np.ndarray, word: np.ndarray, n_texts: int, models: LanguageModels
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's likeliest language and its posterior probability."""
+    scores = models.log_priors + np.column_stack([np.bincount(owner, own[word], n_texts) for own in per_word.T])
+    return scores.argmax(axis=1), 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)

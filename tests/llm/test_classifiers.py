@@ -38,6 +38,19 @@ def test_languages_of_short_long_and_letterless_texts(spark):
     assert keep_identified(docs, models).count() == len(expected)
 
 
+def test_gibberish_and_unlearned_languages_are_dropped(spark):
+    # Made-up gibberish: words of random letters.
+    letters = np.random.default_rng(0).choice(list("abcdefghijklmnopqrstuvwxyz"), (60, 6))
+    foreign = [" ".join(map("".join, letters)), prose(1, 40, "cc"), prose(2, 5_000, "cc"), "这是一个测试句子。" * 9]
+    for learned in (["aa"], ["aa", "bb"]):
+        labelled = [(prose(seed, 40, language), language) for language in learned for seed in range(20)]
+        models = train_language_models(table(spark, labelled, "text string, lang string"), read_vocabulary())
+        clean = [prose(99, n_words, language) for language in learned for n_words in (1, 40, 5_000)]
+        clean += [f"{prose(98, 3)} Zyxwell", f"{prose(97, 10)} {' '.join(map(str, range(500)))}"]
+        kept = keep_identified(documents(spark, clean + foreign), models)
+        assert sorted(row["doc_id"] for row in kept.collect()) == list(range(len(clean)))
+
+
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_are_dropped(spark):
     docs = documents(spark, ["some words", "123", None])
     models = train_language_models(docs.withColumn("lang", F.lit(None).cast("string")), [b"so", b"me"])
