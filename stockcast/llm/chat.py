@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockcast.llm.common.prefix_sums import with_prefix_sums
-from stockcast.llm.common.staging import broadcast_if_small, save
+from stockcast.llm.common.staging import save
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,7 @@ class ChatTemplate:
 
 
 def rotate_perspectives(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_chars: int = 1_000_000, part_turns: int = 4_000
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_chars: int | None = None, part_turns: int = 4_000
 ) -> DataFrame:
     """One training example per conversation and participant, from rows of ``(conv_id, turn, role, text)``.
 
@@ -33,10 +33,11 @@ def rotate_perspectives(
     contents with their closing marks, ``n_loss_chars`` in all. It is counted, not searched for, so marks
     inside a content cannot shift it.
 
-    A conversation that fills more than ``part_chars`` continues in further parts (``part``, from 0), cut
-    between turns; a turn fills at least one ``part_turns``-th of a part. Each part is rendered for those
-    who speak in it, or once with a null perspective if only the system does. The system messages that open
-    the first part head every later one too, on top of its size and outside the mask.
+    An example holds its whole conversation, however long, and its ``part`` is 0. To fit a context window,
+    give ``part_chars``: conversations are then cut between turns into parts of that size (``part``, from 0),
+    in which a turn fills at least one ``part_turns``-th. Each part is rendered for those who speak in it,
+    or once with a null perspective if only the system does. The system messages that open the first part
+    head every later one too, on top of its size and outside the mask.
 
     No turn is lost. Turns sort by number, nulls last, then by speaker and text, and repeated rows are
     rendered repeatedly. A null text is empty, a null role is the unknown speaker, and the rows without
@@ -50,9 +51,12 @@ def rotate_perspectives(
         F.coalesce("text", F.lit("")).alias("content"),
     )
     order = ["unnumbered", "turn", "speaker", "content"]
-    parts = _with_part(spoken, order, part_chars, part_turns, template.system_speaker).groupBy("conv_id", "part")
+    if part_chars is None:
+        placed = spoken.withColumn("part", F.lit(0).cast("bigint"))
+    else:
+        placed = _with_part(spoken, order, part_chars, part_turns, template.system_speaker)
     participant = F.nullif(F.col("speaker"), F.lit(template.system_speaker))
-    dialogues = parts.agg(
+    dialogues = placed.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list(F.struct(*order))).alias("turns"),
         F.collect_set(participant).alias("participants"),
     )
@@ -68,16 +72,12 @@ def rotate_perspectives(
 
 
 def _with_part(spoken: DataFrame, order: list[str], part_chars: int, part_turns: int, system_speaker: str) -> DataFrame:
-    """Add ``part`` and the later parts' openings. Only conversations that overflow their first part need sorting."""
+    """Add ``part`` and the later parts' openings."""
     load = F.greatest(F.length("content"), F.lit(max(1, part_chars // part_turns)))
-    loads = spoken.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(load).alias("load"))
-    long_ids = broadcast_if_small(save(loads.where(F.col("load") > part_chars).select("long_id")))
-    is_long = F.expr("conv_id <=> long_id")
-    long = save(spoken.join(long_ids, is_long, "left_semi").withColumn("row", F.monotonically_increasing_id()))
-    placed = with_prefix_sums(long, ["conv_id"], [*order, "row"], before=load)
-    short = spoken.join(long_ids, is_long, "left_anti").withColumn("part", F.lit(0))
+    numbered = save(spoken.withColumn("row", F.monotonically_increasing_id()))
+    placed = with_prefix_sums(numbered, ["conv_id"], [*order, "row"], before=load)
     placed = placed.selectExpr(*spoken.columns, f"before DIV {part_chars} AS part")
-    return placed.unionByName(_repeated_openings(placed, order, system_speaker)).unionByName(short)
+    return placed.unionByName(_repeated_openings(placed, order, system_speaker))
 
 
 def _repeated_openings(placed: DataFrame, order: list[str], system_speaker: str) -> DataFrame:
@@ -122,5 +122,20 @@ def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
         spans = F.when(message["train"], extended).otherwise(state["spans"])
         return F.struct((end + 1).alias("position"), spans.alias("spans"))
 
-    initial = F.expr("struct(0L AS position, CAST(array() AS array<struct<start bigint, end bigint>>) AS spans)")
-    return F.aggregate(messages, initial, advance, lambda state: state["spans"])
+    def starting_at(position: Column) -> Column:
+        no_spans = F.expr("CAST(array() AS array<struct<start bigint, end bigint>>)")
+        return F.struct(position.alias("position"), no_spans.alias("spans"))
+
+    # Appending copies the spans so far. Going block by block keeps that cheap in a long conversation.
+    block_size = F.greatest(F.lit(64), F.sqrt(F.size(messages)).cast("int"))
+
+    def advance_block(state: Column, first: Column) -> Column:
+        return F.aggregate(
+            F.slice(messages, first, block_size),
+            starting_at(state["position"]),
+            advance,
+            lambda block: block.withField("spans", F.concat(state["spans"], block["spans"])),
+        )
+
+    firsts = F.sequence(F.lit(1), F.size(messages), block_size)
+    return F.aggregate(firsts, starting_at(F.lit(0).cast("bigint")), advance_block, lambda state: state["spans"])

@@ -78,3 +78,20 @@ def test_the_opening_system_messages_head_every_part_outside_the_mask(spark):
         assert [message["content"] for message in row["messages"]] == repeated + [text for _, text in own]
         assert row["text"].startswith("".join(f"<|im_start|>system\n{text}<|im_end|>\n" for text in opening))
         assert trained_on(row) == [f"{text}<|im_end|>" for role, text in own if role == row["perspective"]]
+
+
+def test_conversations_of_any_size_are_rendered_whole_for_every_participant(spark):
+    # Made-up dialogues: a short one, one of many turns and one of many characters. "c" speaks only last.
+    contents = {1: ["hi", "ho"], 2: [f"turn {n}" for n in range(9_000)], 3: ["x" * 600_000, "y" * 600_000]}
+    dialogues = {
+        conv_id: [("system", "Be brief"), *(("ab"[n % 2], text) for n, text in enumerate(texts)), ("c", "Bye")]
+        for conv_id, texts in contents.items()
+    }
+    turns = [(conv_id, n, *turn) for conv_id, dialogue in dialogues.items() for n, turn in enumerate(dialogue)]
+    rows = rows_of(rotate_perspectives(table(spark, turns, "conversations")))
+    views = sorted((row["conv_id"], row["part"], row["perspective"]) for row in rows)
+    assert views == [(conv_id, 0, speaker) for conv_id in dialogues for speaker in "abc"]
+    for row in rows:
+        dialogue = dialogues[row["conv_id"]]
+        assert [message["content"] for message in row["messages"]] == [text for _, text in dialogue]
+        assert trained_on(row) == [f"{text}<|im_end|>" for role, text in dialogue if role == row["perspective"]]
