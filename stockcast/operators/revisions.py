@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from stockcast.functions.numbers import sales_totals
 from stockcast.operators.relational import drop_incomplete, lookup
 
+# Revised files are marked in a bitmap of at most this many 64-bit words, however many there are.
+_MARK_WORDS = 2**20
+
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """The last delivery of each file; of two at the same instant, the higher ``revision_id``."""
@@ -29,9 +32,16 @@ def merge_revisions(lines: DataFrame, latest: DataFrame) -> DataFrame:
     return untouched.unionByName(revised_lines(latest).select(*lines.columns))
 
 
+def apply_revisions(lines: DataFrame, latest: DataFrame) -> DataFrame:
+    """``merge_revisions`` for a stored table, which is scanned twice so that untouched files skip the shuffle."""
+    untouched, candidates = _split_by_marks(lines, latest)
+    return untouched.unionByName(merge_revisions(candidates, latest))
+
+
 def affected_items(lines: DataFrame, latest: DataFrame) -> DataFrame:
     """The items in the old or the new lines of revised files. No other item's history can change."""
-    replaced = lookup(lines, latest.select("source_file"), "source_file", "left_semi")
+    _, candidates = _split_by_marks(lines, latest)
+    replaced = lookup(candidates, latest.select("source_file"), "source_file", "left_semi")
     return replaced.select("item").union(revised_lines(latest).select("item")).distinct()
 
 
@@ -57,3 +67,17 @@ def merge_summary(totals_before: DataFrame, latest: DataFrame) -> DataFrame:
         f"{after('pieces')} AS pieces",
         f"{after('amount')} AS amount",
     )
+
+
+def _split_by_marks(lines: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of files that are certainly not revised, and all others, without moving a line.
+
+    Each revised file sets the bit that its name hashes to. Other files can share that bit, so the
+    second part still has to be compared by name.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64(source_file), 6), {_MARK_WORDS})")
+    bit = F.expr("shiftleft(1L, int(xxhash64(source_file) & 63))")
+    marks = latest.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    looked_up = lines.join(F.broadcast(marks), word == F.col("_word"), "left")
+    marked = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return looked_up.where(~marked).drop(*marks.columns), looked_up.where(marked).drop(*marks.columns)

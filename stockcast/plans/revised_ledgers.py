@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stockcast.functions.numbers import MONEY_TOTAL
-from stockcast.operators.revisions import file_totals, latest_revisions, merge_revisions, merge_summary
+from stockcast.operators.revisions import apply_revisions, file_totals, latest_revisions, merge_summary
 from stockcast.sources.tables import SCHEMAS
 from stockcast.sources.versioned import LayeredTable, VersionedTable
 
@@ -36,7 +36,7 @@ class RevisedLedgers:
 
     def lines(self) -> DataFrame:
         """The current lines."""
-        return merge_revisions(self._copy.read() if self._copy.version() else self._lines, self.in_force())
+        return apply_revisions(self._copy.read() if self._copy.version() else self._lines, self.in_force())
 
     def write_merged(self) -> DataFrame:
         """The current lines, from this folder alone. Only the first call has to copy any."""

@@ -9,7 +9,7 @@ from stockcast.functions.numbers import PIECE_TOLERANCE
 from stockcast.operators.inventory import PLAN_SCHEMA, plan_with_weights
 from stockcast.operators.panel import demand_series
 from stockcast.operators.relational import exclude_items, lookup
-from stockcast.operators.revisions import affected_items, merge_revisions
+from stockcast.operators.revisions import affected_items, apply_revisions
 from stockcast.settings import Settings, Weights
 from stockcast.sources.versioned import VersionedTable
 
@@ -40,7 +40,7 @@ class StoredPlan:
         items = materialize(exclude_items(affected_items(lines, latest), excluded))
         sales = lines.select("item", "sold_at", "pieces", "amount", "source_file")
         before = materialize(lookup(sales, items, "item", "left_semi"))
-        after = exclude_items(demand_series(merge_revisions(before, latest), self._settings.calendar), excluded)
+        after = exclude_items(demand_series(apply_revisions(before, latest), self._settings.calendar), excluded)
         return self.replan(demand_series(before, self._settings.calendar), after)
 
     def replan(self, before: DataFrame, after: DataFrame) -> DataFrame:

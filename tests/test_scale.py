@@ -13,6 +13,7 @@ from stockcast import cluster
 from stockcast.operators import aliases, audit, cleaning, items, layout, profile, ranking, revisions
 from stockcast.plans import stages
 from stockcast.plans.outputs import LINES, OutputFolder
+from stockcast.plans.revised_ledgers import RevisedLedgers
 from stockcast.queries import accuracy, forecasts, planning, profiles, sales
 from stockcast.queries.profiles_sql import REVENUE_PARETO
 from stockcast.sources.tables import read_table
@@ -139,6 +140,32 @@ def test_lines_of_one_description_or_file_are_split_over_tasks(spark, configure,
     assert "skew=true" in final_plan(revisions.merge_revisions(lines, revisions.latest_revisions(withdrawn)))
 
 
+def shuffled_rows(collected) -> int:
+    """The rows in the largest shuffle of a table that has been collected."""
+    plan = collected._sc._jvm.PythonSQLUtils.explainString(collected._jdf.queryExecution(), "formatted")
+    return max(int(float(count)) for count in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan))
+
+
+def test_lines_of_unrevised_files_are_not_shuffled(spark, configure, tmp_path):
+    configure(NO_BROADCASTS)
+    lines = skewed_keys(spark).selectExpr("key AS item", "key AS source_file", "int(id) AS row_idx")
+    ledgers = RevisedLedgers(str(tmp_path), lines)
+    ledgers.apply(frame(spark, [(1, "key 1", None, [])], "ledger_revisions"))
+    merged, affected = ledgers.lines(), revisions.affected_items(lines, ledgers.in_force())
+    assert sorted(row.row_idx for row in merged.collect()) == [n for n in range(30_000) if n % 300 != 1]
+    assert affected.collect() == [("key 1",)]
+    assert shuffled_rows(merged) < 500 and shuffled_rows(affected) < 500
+
+
+def test_files_that_share_a_mark_with_a_revised_one_keep_their_lines(spark, monkeypatch):
+    monkeypatch.setattr(revisions, "_MARK_WORDS", 1)
+    names = [None, *(f"file {n}" for n in range(200))]
+    lines = frame(spark, [(name, name) for name in names] * 2, "item string, source_file string")
+    withdrawn = frame(spark, [(n, name, None, []) for n, name in enumerate(names[:40])], "ledger_revisions")
+    assert sorted(row.item for row in revisions.apply_revisions(lines, withdrawn).collect()) == sorted(names[40:] * 2)
+    assert {row.item for row in revisions.affected_items(lines, withdrawn).collect()} == set(names[:40])
+
+
 def test_ranks_and_running_totals_continue_across_ranges(spark, monkeypatch):
     monkeypatch.setattr(ranking, "task_count", lambda session: 8)
     rows = spark.range(6_000).selectExpr("id", "if(id % 3 = 0, 0, id % 97 - 20) * 1.25 AS amount")
