@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockcast.cluster import configured
 from stockcast.sources.folders import MARK_SUCCESS, is_complete, require_replaceable
 
+# A task keeps a file open for each of up to this many years, and buffers one row group in each.
+_OPEN_YEARS = 64
+_ROW_GROUP_BYTES = 16 * 2**20
+
 
 def stage_table(rows: DataFrame, path: str) -> None:
     """Write a table, replacing an older one."""
@@ -17,12 +22,12 @@ def stage_table(rows: DataFrame, path: str) -> None:
 def stage_by_year(lines: DataFrame, path: str) -> None:
     """Write sales lines divided by ``year`` of sale, replacing an older table."""
     require_replaceable(lines.sparkSession, path)
-    _by_year(lines, overwrite="static").parquet(path)
+    _write_by_year(lines, path, overwrite="static")
 
 
 def replace_years(lines: DataFrame, path: str) -> None:
     """Replace the years that ``lines`` were sold in, and leave the files of other years alone."""
-    _by_year(lines, overwrite="dynamic").parquet(path)
+    _write_by_year(lines, path, overwrite="dynamic")
 
 
 def read_staged(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -32,11 +37,15 @@ def read_staged(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _by_year(lines: DataFrame, overwrite: str) -> DataFrameWriter:
+def _write_by_year(lines: DataFrame, path: str, overwrite: str) -> None:
     # No shuffle by year: there are few years, and each would become one task.
-    return (
+    writer = (
         lines.withColumn("year", F.year("sold_at"))
         .write.mode("overwrite")
         .options(**MARK_SUCCESS, partitionOverwriteMode=overwrite)
+        .option("parquet.block.size", _ROW_GROUP_BYTES)
         .partitionBy("year")
     )
+    # With a single open file, each task would first hold all its lines to sort them by year.
+    with configured(lines.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_YEARS):
+        writer.parquet(path)

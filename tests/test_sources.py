@@ -55,6 +55,20 @@ def test_a_year_is_replaced_without_touching_the_others(spark, tmp_path):
     assert files_in(tmp_path, "year=2019/*.parquet") == before
 
 
+@pytest.mark.parametrize("write", [staging.stage_by_year, staging.replace_years])
+def test_lines_of_mixed_years_are_staged_without_sorting_them(spark, tmp_path, write):
+    lines = spark.range(0, 700, numPartitions=1).selectExpr(
+        "id", "make_timestamp_ntz(2015 + int(id % 7), 1, 1, 0, 0, 0) AS sold_at"
+    )
+    write(lines, str(tmp_path))
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
+    assert sorted(spark.read.parquet(str(tmp_path)).select("id", "year").collect()) == [
+        (n, 2015 + n % 7) for n in range(700)
+    ]
+
+
 @pytest.mark.parametrize("write", [export_csv, staging.stage_table])
 def test_a_write_never_replaces_files_of_another_origin(spark, tmp_path, write):
     notes = tmp_path / "notes.txt"
