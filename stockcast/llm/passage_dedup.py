@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockcast.llm.common.documents import KEY, attach, document_key, with_fields
-from stockcast.llm.common.staging import broadcast_if_small, parts, save, total
+from stockcast.llm.common.staging import broadcast_if_small, parts, run_in_turn, save, total
 from stockcast.llm.kernels import arrays, texts
 from stockcast.llm.kernels.anchors import find_segments
 
 # A stretch travels in blocks of this many windows. Blocks overlap by the longest passage.
 BLOCK_WINDOWS = 512
 PASSAGE_WINDOWS = 128
+BROADCAST_SPANS = 500_000
 
 _BLOCKS = f"{KEY}, first_word bigint, n_windows bigint, text string"
 _WINDOWS = "digest bigint, next_word int, doc bigint, place bigint"
@@ -47,21 +48,34 @@ def remove_repeated_passages(
     other, and a null id ranks after all others. ``shard_characters`` bounds an automaton and
     ``task_blocks`` the text that one task streams through it; neither changes the result.
     """
-    spans = later_occurrences(docs, window, shard_characters, task_blocks)
-    per_document = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("removed_spans"))
+    per_document = _per_document(later_occurrences(docs, window, shard_characters, task_blocks))
 
     @F.arrow_udf(f"n_words bigint, n_removed bigint, removed_spans {texts.SPANS}, kept_text string")
     def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut(text[portion], spans[portion]) for portion in texts.portions(text)])
 
-    return with_fields(attach(docs, save(per_document)), cut("text", "removed_spans"))
+    return with_fields(attach(docs, per_document), cut("text", "removed_spans"))
 
 
 def later_occurrences(docs: DataFrame, window: int, shard_characters: int, task_blocks: int) -> DataFrame:
     """``(key, start, end)``: word spans, possibly overlapping, of passages that an earlier document has."""
     if window < 2:
         raise ValueError("window must be at least 2 words")
-    blocks = _candidate_blocks(docs.select(document_key(), "text"), window)
+    steps = [
+        partial(_candidate_blocks, window=window),
+        partial(_match_blocks, window=window, shard_characters=shard_characters, task_blocks=task_blocks),
+    ]
+    return run_in_turn(docs.select(document_key(), "text"), steps)
+
+
+def _per_document(spans: DataFrame) -> DataFrame:
+    """``(key, removed_spans)``. Few enough spans travel to the texts, so that the texts need no shuffle."""
+    lists = save(spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("removed_spans")))
+    return F.broadcast(lists) if total(lists, "size(removed_spans)") <= BROADCAST_SPANS else lists
+
+
+def _match_blocks(blocks: DataFrame, window: int, shard_characters: int, task_blocks: int) -> DataFrame:
+    """Find the recurring passages of ``blocks``, and stream the blocks through their automata."""
     numbered = blocks.selectExpr("block", "key.id AS doc", "n_windows", "text")
     windows = numbered.mapInArrow(partial(_windows, window=window), _WINDOWS)
     passages = save(_confirm_passages(windows, blocks, window))
@@ -79,7 +93,7 @@ def later_occurrences(docs: DataFrame, window: int, shard_characters: int, task_
     phrases = passages.join(loads, "shard").selectExpr(
         "shard AS phrase_shard", "explode(sequence(0L, replicas - 1)) AS replica", "phrase", "owner"
     )
-    streams = visits.join(loads, "shard").join(blocks, "block").selectExpr(
+    streams = blocks.join(broadcast_if_small(visits), "block").join(loads, "shard").selectExpr(
         "shard", "pmod(xxhash64(block, shard), replicas) AS replica", "key", "first_word", "text"
     )
     paired = phrases.groupBy("phrase_shard", "replica").cogroup(streams.groupBy("shard", "replica"))
@@ -94,7 +108,7 @@ def _candidate_blocks(corpus: DataFrame, window: int) -> DataFrame:
     shared = segments.join(save(cores), "core", "left_semi")
     stretches = save(shared.groupBy("key").agg(F.expr("collect_set(struct(start, end)) AS stretches")))
     blocks = corpus.join(stretches, "key").mapInArrow(partial(_blocks, window=window), _BLOCKS)
-    return save(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def _confirm_passages(windows: DataFrame, blocks: DataFrame, window: int) -> DataFrame:

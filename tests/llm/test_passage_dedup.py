@@ -2,13 +2,17 @@
 
 import math
 import random
+from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
+from stockcast.cluster import shared_folder
 from stockcast.llm.passage_dedup import remove_repeated_passages
 from stockcast.llm.queries import substring_dedup
 from stockcast.llm.queries_sql import SUBSTRING_DEDUP
+from stockcast.sources.folders import local_path, qualified
 from tests.llm.support import AWKWARD_TEXTS, documents, edited, prose, runs, split_words
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -61,3 +65,15 @@ def test_report_equals_sql(spark, sample_tables):
         expected = database.sql(SUBSTRING_DEDUP).to_arrow_table().to_pylist()
     assert any(row["n_removed"] for row in expected)
     assert_same_rows(rows_of(substring_dedup(spark, sample_tables)), expected)
+
+
+def test_only_spans_stay_on_disk_and_a_few_are_cut_without_moving_the_texts(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shared = Path(local_path(qualified(spark, shared_folder(spark))))
+    before = set(shared.iterdir())
+    cut = remove_repeated_passages(documents(spark, [prose(0, 80), prose(1, 80), prose(0, 80)]))
+    left = [file for folder in set(shared.iterdir()) - before for file in folder.rglob("*.parquet")]
+    assert {name for file in left for name in pq.read_schema(file).names} == {"key", "start", "end", "removed_spans"}
+    assert {row["doc_id"]: row["n_removed"] for row in cut.collect()} == {0: 0, 1: 0, 2: 80}
+    cut.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
