@@ -6,7 +6,7 @@ model added, that is a table of *predictions*: still one row per item, so nothin
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -81,14 +81,23 @@ def with_seasonal_fit(series: DataFrame) -> DataFrame:
     )
 
 
-def published_predictions(series: DataFrame, in_sample: bool = True) -> DataFrame:
+def published_predictions(
+    series: DataFrame, in_sample: bool = True, store: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Everything that a monthly run fits: the predictions of all models, and ``next_year``.
 
     With ``in_sample``, the seasonal model is not trained a second time without the test year.
+
+    A task holds one Python worker for every search in its stage. ``store`` gets the rows between two
+    searches. If it writes them out, as a checkpoint does, the searches take turns on a single worker.
     """
-    fitted = with_seasonal_fit(series)
+
+    def refit(rows: DataFrame, steps: int) -> DataFrame:
+        return MODELS["holt_winters"](store(rows), steps)
+
+    fitted = store(with_seasonal_fit(series))
     if not in_sample:
-        return holdout_predictions(fitted.drop("in_sample"))
+        return holdout_predictions(fitted.drop("in_sample"), {**MODELS, "holt_winters": refit})
     others = {name: model for name, model in MODELS.items() if name != "holt_winters"}
     return holdout_predictions(fitted.withColumnRenamed("in_sample", "holt_winters"), others)
 

@@ -79,7 +79,7 @@ def predictive_analysis(
     panel = folder.read(outputs.PANEL)
     priced = attach_prices(pack_series(panel, calendar), price_exceptions, calendar).drop("amounts")
     # The fits are the expensive step. They run once, and every report is a projection of them.
-    fits = checkpoint(backtest.published_predictions(priced, settings.in_sample))
+    fits = checkpoint(backtest.published_predictions(priced, settings.in_sample, store=checkpoint))
     forecasted = fits.selectExpr(
         "item", "first_month", "pieces || actuals AS pieces", "next_year AS forecast", "unit_price"
     )

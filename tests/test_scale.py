@@ -10,12 +10,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stockcast import cluster
-from stockcast.operators import aliases, audit, cleaning, items, layout, profile, ranking, revisions
+from stockcast.operators import aliases, audit, cleaning, items, layout, panel, profile, ranking, revisions
 from stockcast.plans import stages
-from stockcast.plans.outputs import LINES, OutputFolder
+from stockcast.plans.outputs import LINES, PANEL, OutputFolder
 from stockcast.plans.revised_ledgers import RevisedLedgers
 from stockcast.queries import accuracy, forecasts, planning, profiles, sales
 from stockcast.queries.profiles_sql import REVENUE_PARETO
+from stockcast.settings import Settings
 from stockcast.sources.tables import read_table
 from stockcast.streaming.job import watch_table
 from stockcast.streaming.sales import MonthlyTotals
@@ -74,6 +75,27 @@ def test_each_search_runs_once_per_item(spark, sample_tables, final_plan):
     assert plan.count("ArrowEvalPython") == 2
 
 
+@pytest.mark.parametrize(("in_sample", "searches"), [(True, 2), (False, 3)])
+def test_a_monthly_run_needs_one_python_worker_per_task(spark, tmp_path, final_plan, monkeypatch, in_sample, searches):
+    plans = []
+
+    def explain_and_checkpoint(rows):
+        plans.append(final_plan(rows))
+        return cluster.checkpoint(rows)
+
+    monkeypatch.setattr(stages, "checkpoint", explain_and_checkpoint)
+    months = spark.range(60).selectExpr(
+        "'A' AS item",
+        "add_months(DATE '2016-01-01', int(id)) AS year_month",
+        "double(id % 7) AS pieces",
+        "CAST(id AS decimal(28,2)) AS amount",
+    )
+    folder = OutputFolder(spark, str(tmp_path))
+    folder.write(PANEL, panel.with_calendar_parts(months))
+    stages.predictive_analysis(frame(spark, [], "price_exceptions"), folder, Settings(in_sample=in_sample))
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [1] * searches
+
+
 def test_workbooks_become_lines_without_a_shuffle(spark, odd_tables, final_plan):
     checked = cleaning.check_workbooks(read_table(spark, odd_tables, "ledger_workbooks"))
     plan = final_plan(cleaning.clean_lines(checked))
